@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
-    """The SQL identifier of a column whose name came from the data and may hold any character."""
+    """How to address a column whose name came from the data and may hold dots, backticks or anything else."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def double_literal(value: float | None) -> str:
-    """A double in SQL text, to its last bit."""
-    return "CAST(NULL AS double)" if value is None else f"CAST('{float(value)!r}' AS double)"
-
-
 def constant_list(values: Iterable, element_type: str) -> Column:
     """A constant list, sent to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

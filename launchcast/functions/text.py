@@ -1,10 +1,15 @@
 """Text clean-up and measurement. White space always means Unicode white space."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AUDIO_FOOTNOTE = "languages with full audio support"
 
+_ASCII_GAPS = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
@@ -38,7 +43,12 @@ def char_count(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of unbroken runs of characters other than white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"(?U)\S++")), F.lit(0)).cast("long")
+    trimmed = F.trim(F.coalesce(text, F.lit("")))
+    size = F.octet_length(trimmed)
+    # In ASCII text with single spaces, counting the spaces is several times faster than matching the words.
+    irregular = reduce(or_, [trimmed.contains(gap) for gap in _ASCII_GAPS], (size == 0) | (size > F.length(trimmed)))
+    spaces = size - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    return F.when(irregular, F.regexp_count(trimmed, F.lit(r"(?U)\S++"))).otherwise(spaces + 1).cast("long")
 
 
 def language_list(html: Column) -> Column:

@@ -14,6 +14,10 @@ _VALUE = rf"""{DECIMAL}|'[+-]?[0-9]++'|"[+-]?[0-9]++["]"""
 _PAIR = rf"(?s:({_KEY})\s*+:\s*+({_VALUE}))"
 _DICTIONARY = rf"\A\s*+\{{\s*+(?:{_PAIR}\s*+(?:,\s*+|(?=\}})))*+\}}\s*+\z"
 
+# Nearly all dictionaries have whole numbers and no escapes, and the JSON reader takes those several times faster.
+_USUAL_DICTIONARY = r"""\A\{(?:(?:'[^'\\]*+'|"[^"\\]*+"): ?[0-9]{1,18}+(?:, ?(?=['"])|\}\z))++\z"""
+_LENIENT_JSON = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true", "allowNumericLeadingZeros": "true"}
+
 # What the character after a backslash stands for. Before any other character the backslash stays.
 _ESCAPED, _UNESCAPED = "\\'\"abfnrtv", "\\'\"\a\b\f\n\r\t\v"
 _HEX_ESCAPE = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
@@ -27,8 +31,18 @@ def parse_vote_map(text: Column) -> Column:
     Text that is not exactly one dictionary of numbers or quoted integers gives an empty map.
     """
     keys, values = (F.regexp_extract_all(text, F.lit(_PAIR), group) for group in (1, 2))
-    entries = F.zip_with(keys, values, lambda key, value: F.struct(_tag(key).alias("tag"), _votes(value).alias("n")))
-    return F.when(text.rlike(_DICTIONARY), let(entries, _last_value_map)).otherwise(F.create_map().cast(VOTE_MAP))
+    entries = (
+        F.when(text.rlike(_USUAL_DICTIONARY), F.map_entries(F.from_json(text, VOTE_MAP, _LENIENT_JSON)))
+        .when(text.rlike(_DICTIONARY), F.zip_with(keys, values, _entry))
+        .otherwise(F.array())
+    )
+    return let(entries, _last_value_map)
+
+
+def _entry(quoted_tag: Column, votes: Column) -> Column:
+    number = F.btrim(votes, F.lit("'\""))
+    whole = F.coalesce(number.try_cast("long"), number.try_cast("double").try_cast("long"))
+    return F.struct(_tag(quoted_tag).alias("key"), whole.alias("value"))
 
 
 def _tag(quoted: Column) -> Column:
@@ -50,18 +64,14 @@ def _unescape(piece: Column) -> Column:
     )
 
 
-def _votes(value: Column) -> Column:
-    number = F.btrim(value, F.lit("'\""))
-    return F.coalesce(number.try_cast("long"), number.try_cast("double").try_cast("long"))
-
-
 def _last_value_map(entries: Column) -> Column:
-    def first_per_tag(tags: Column, votes: Column) -> Column:
-        return F.transform(F.array_distinct(tags), lambda tag: F.struct(tag, votes[F.array_position(tags, tag) - 1]))
+    def last_of_each_run(ordered: Column) -> Column:
+        ends = F.filter(ordered, lambda entry, i: ~entry["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
+        return F.transform(ends, lambda entry: entry.dropFields("position"))
 
-    backwards = F.struct(F.reverse(entries["tag"]).alias("tags"), F.reverse(entries["n"]).alias("votes"))
-    return (
-        F.when(F.exists(entries["n"], F.isnull), F.create_map().cast(VOTE_MAP))
-        .when(F.size(F.array_distinct(entries["tag"])) == F.size(entries), F.map_from_entries(entries))
-        .otherwise(let(backwards, lambda back: F.map_from_entries(first_per_tag(back["tags"], back["votes"]))))
-    )
+    def with_position(entry: Column, position: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), position.alias("position"), entry["value"].alias("value"))
+
+    numbered = F.transform(entries, with_position)
+    has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+    return F.map_from_entries(F.when(has_repeats, let(F.sort_array(numbered), last_of_each_run)).otherwise(entries))

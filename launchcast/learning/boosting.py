@@ -13,11 +13,10 @@ query planning and for turning rows into arrays.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -50,9 +49,49 @@ class BoostedSettings:
     feature_share: float = 0.8
 
 
+def fit_boosted_models(
+    trainings: Sequence[TrainingSet],
+    candidates: Sequence[BoostedSettings],
+    seed: int = SEED,
+    feature_sets: Sequence[Sequence[str]] | None = None,
+) -> list[list[TreeClassifier]]:
+    """For each training set, one classifier per candidate, confined to its entry of ``feature_sets`` if given.
+
+    Candidates that differ only in their number of rounds share one model.
+    """
+    n_rounds, depth = max(c.n_rounds for c in candidates), max(c.max_depth for c in candidates)
+    usable = feature_sets or [trainings[0].preprocessing.features] * len(candidates)
+    grown_as = [_Model(replace(c, n_rounds=n_rounds), frozenset(u)) for c, u in zip(candidates, usable, strict=True)]
+    models = list(dict.fromkeys(grown_as))
+    boosters = [_Booster(training, models, seed) for training in trainings]
+
+    context = trainings[0].rows.sparkSession.sparkContext
+    blocks = _store(context.union([booster.blocks(owner) for owner, booster in enumerate(boosters)]))
+    merge_levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), MAX_SUMS_PER_MERGE)))
+    # Storing the margins costs a write; until then every pass applies the newly finished trees again.
+    passes_between_stores = max(10, 50 // len(models))
+    for step in range(n_rounds + depth - 1):
+        if step and step % passes_between_stores == 0:
+            updates = [booster.take_margin_update() for booster in boosters]
+            outdated, blocks = blocks, _store(blocks.map(partial(_apply_own, functions=updates)))
+            outdated.unpersist()
+        summers = [booster.gradient_summer(step) for booster in boosters]
+        sums = blocks.map(partial(_apply_own, functions=summers)).treeAggregate({}, _merge, _merge, merge_levels)
+        for owner, booster in enumerate(boosters):
+            booster.grow(step, sums[owner] / _GRADIENT_UNITS)
+    blocks.unpersist()
+    return [booster.classifiers(candidates, [models.index(model) for model in grown_as]) for booster in boosters]
+
+
+class _Model(NamedTuple):
+    settings: BoostedSettings
+    features: frozenset[str]
+
+
 class _Block(NamedTuple):
-    """Some games, with each model's log odds for them (one row per model) as last stored."""
+    """Some games of training set number ``owner``, with each model's log odds (one row per model) as last stored."""
 
+    owner: int
     appids: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
@@ -60,10 +99,10 @@ class _Block(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """What stays the same in all passes.
+    """The shape of the sums of a pass.
 
     A model's sums fill consecutive slots from ``first_slot``, one per inner node, each level belonging to another of
-    its trees. Column ``i`` of the sums is the cut ``cut_bin[i]`` of ``cut_feature[i]``; column 0 stands for no cut.
+    its trees. Column ``i`` is the cut ``cut_bin[i]`` of ``cut_feature[i]``; column 0 stands for no cut.
     """
 
     depth: np.ndarray
@@ -71,71 +110,83 @@ class _Layout(NamedTuple):
     first_slot: np.ndarray
     cut_feature: np.ndarray
     cut_bin: np.ndarray
-    seed: int
-
-
-def fit_boosted_models(
-    training: TrainingSet,
-    candidates: Sequence[BoostedSettings],
-    seed: int = SEED,
-    feature_sets: Sequence[Sequence[str]] | None = None,
-) -> list[TreeClassifier]:
-    """One classifier per candidate, each confined to its entry of ``feature_sets`` if those are given.
 
-    Candidates that differ only in their number of rounds share one model.
-    """
-    features, cut_points = training.preprocessing.features, training.preprocessing.cut_points
-    n_rounds, depth = max(c.n_rounds for c in candidates), max(c.max_depth for c in candidates)
-    grown_as = [
-        (replace(candidate, n_rounds=n_rounds), frozenset(usable))
-        for candidate, usable in zip(candidates, feature_sets or [features] * len(candidates), strict=True)
-    ]
-    models = list(dict.fromkeys(grown_as))
-    layout = _lay_out([settings for settings, _ in models], cut_points, seed)
-    learning_rates = np.array([settings.learning_rate for settings, _ in models])
-    offered = np.vstack([_offered_features(*model, features, seed) for model in models])
-    first_tree = np.arange(len(models)) * n_rounds
-    trees = Trees.unsplit(len(models) * n_rounds, depth)
-    base_margin = math.log(training.class_counts[1] / training.class_counts[0])
-
-    n_tasks = task_count(training.size, ROWS_WORTH_A_TASK)
-    merge_levels = max(1, math.ceil(math.log(n_tasks, MAX_SUMS_PER_MERGE)))
-    to_blocks = partial(_to_blocks, cut_points=cut_points, margins=np.full((len(models), 1), base_margin))
-    blocks = _store(training.rows.repartition(n_tasks, "appid").rdd.mapPartitions(to_blocks))
-    # Storing the margins costs a write; until then every pass applies the newly finished trees again.
-    passes_between_stores = max(10, 50 // len(models))
-    finished: list[tuple[np.ndarray, Trees]] = []
-    for step in range(n_rounds + depth - 1):
-        if len(finished) == passes_between_stores:
-            outdated, blocks = blocks, _store(blocks.map(partial(_advance, finished=finished, layout=layout)))
-            outdated.unpersist()
-            finished = []
-        growing = [trees.select(first_tree + (step - level) % n_rounds, level) for level in range(depth)]
-        sum_gradients = partial(_sum_gradients, step=step, growing=growing, finished=finished, layout=layout)
-        sums = blocks.map(sum_gradients).treeAggregate(0, add, add, merge_levels)
-        _grow(trees, step, sums / _GRADIENT_UNITS, layout, offered, learning_rates)
-
-        last_round = step - (layout.depth - 1)
-        done = np.flatnonzero((last_round >= 0) & (last_round < n_rounds))
-        finished = [*finished, (done, trees.select((first_tree + last_round)[done], depth))]
-    blocks.unpersist()
-
-    grown = {m: trees.select(t + np.arange(n_rounds), m[0].max_depth) for m, t in zip(models, first_tree, strict=True)}
-    return [TreeClassifier(grown[m], c.n_rounds, c.max_depth, base_margin) for c, m in zip(candidates, grown_as)]
-
-
-def _lay_out(models: Sequence[BoostedSettings], cut_points: list[list[float]], seed: int) -> _Layout:
-    depth = np.array([settings.max_depth for settings in models])
-    cuts = [(0, NO_CUT), *((feature, cut) for feature, points in enumerate(cut_points) for cut in range(len(points)))]
-    row_share = np.array([settings.row_share for settings in models])
-    return _Layout(depth, row_share, np.append(0, np.cumsum(2**depth - 1)), *np.array(cuts, np.int16).T, seed)
 
-
-def _offered_features(settings: BoostedSettings, usable: frozenset[str], features: list[str], seed: int) -> np.ndarray:
+class _Booster:
+    """The growing models of one training set. Model ``m`` has its tree of round ``r`` in row ``m * n_rounds + r``."""
+
+    def __init__(self, training: TrainingSet, models: Sequence[_Model], seed: int) -> None:
+        self._training, self._seed, self._n_rounds = training, seed, models[0].settings.n_rounds
+        depth, row_share, self._learning_rate = (
+            np.array([getattr(model.settings, name) for model in models])
+            for name in ("max_depth", "row_share", "learning_rate")
+        )
+        cut_points = training.preprocessing.cut_points
+        cuts = [(0, NO_CUT), *((feature, n) for feature, points in enumerate(cut_points) for n in range(len(points)))]
+        self._layout = _Layout(depth, row_share, np.append(0, np.cumsum(2**depth - 1)), *np.array(cuts, np.int16).T)
+        self._offered = np.vstack([_offered_features(model, training.preprocessing.features, seed) for model in models])
+        self._base_margin = math.log(training.class_counts[1] / training.class_counts[0])
+        self._first_tree = np.arange(len(models)) * self._n_rounds
+        self._trees = Trees.unsplit(len(models) * self._n_rounds, int(depth.max()))
+        self._unstored: list[tuple[np.ndarray, Trees]] = []
+
+    def blocks(self, owner: int) -> RDD:
+        """The training games as blocks, before the first round."""
+        margins = np.full((len(self._first_tree), 1), self._base_margin)
+        rows = self._training.rows.repartition(task_count(self._training.size, ROWS_WORTH_A_TASK), "appid").rdd
+        return rows.mapPartitions(partial(_to_blocks, owner, self._training.preprocessing.cut_points, margins))
+
+    def take_margin_update(self) -> Callable[[_Block], _Block]:
+        """A function that adds the trees finished since the last call to a block's margins."""
+        finished, self._unstored = self._unstored, []
+        return partial(_advance, self._layout, finished)
+
+    def gradient_summer(self, step: int) -> Callable[[_Block], dict[int, np.ndarray]]:
+        """What the tasks run on each block in a pass."""
+        rounds = [(step - level) % self._n_rounds for level in range(self._trees.depth)]
+        growing = [(n, self._trees.select(self._first_tree + n, level)) for level, n in enumerate(rounds)]
+        return partial(_sum_gradients, self._layout, list(self._unstored), growing, self._seed)
+
+    def grow(self, step: int, sums: np.ndarray) -> None:
+        """Give each slot's node the cut with the highest gain, and the two children their Newton steps."""
+        layout, trees = self._layout, self._trees
+        model = np.repeat(np.arange(len(layout.depth)), np.diff(layout.first_slot))
+        node = np.arange(len(model)) - layout.first_slot[model] + 1
+        tree_round = step - np.log2(node).astype(int)
+        active = (tree_round >= 0) & (tree_round < self._n_rounds)
+        model, node, tree = model[active], node[active], (self._first_tree[model] + tree_round)[active]
+
+        left = sums[:, active]
+        right = left[:, :, :1] - left
+        left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
+        allowed = self._offered[tree].take(layout.cut_feature, axis=1)
+        allowed &= np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE
+        allowed[:, 0] = True
+        best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=1)
+
+        trees.feature[tree, node], trees.cut[tree, node] = layout.cut_feature[best], layout.cut_bin[best]
+        for child, newton_step in ((2 * node, left_step), (2 * node + 1, right_step)):
+            trees.value[tree, child] = self._learning_rate[model] * newton_step[np.arange(len(best)), best]
+        is_last_node = node == 2 ** layout.depth[model] - 1
+        self._unstored.append((model[is_last_node], trees.select(tree[is_last_node], trees.depth)))
+
+    def classifiers(self, candidates: Sequence[BoostedSettings], models: Sequence[int]) -> list[TreeClassifier]:
+        """Each candidate as the first rounds of the model with the corresponding number."""
+        grown = [
+            self._trees.select(first + np.arange(self._n_rounds), int(depth))
+            for first, depth in zip(self._first_tree, self._layout.depth, strict=True)
+        ]
+        return [
+            TreeClassifier(grown[model], candidate.n_rounds, candidate.max_depth, self._base_margin)
+            for candidate, model in zip(candidates, models, strict=True)
+        ]
+
+
+def _offered_features(model: _Model, features: Sequence[str], seed: int) -> np.ndarray:
     """Whether each round (row) may cut on each feature (column)."""
-    lots = np.random.default_rng(seed).random((len(features), settings.n_rounds)).T
-    lots[:, [name not in usable for name in features]] = np.inf
-    return lots.argsort(axis=1).argsort(axis=1) < max(1, int(settings.feature_share * len(usable)))
+    lots = np.random.default_rng(seed).random((model.settings.n_rounds, len(features)))
+    lots[:, [name not in model.features for name in features]] = np.inf
+    return lots.argsort(axis=1).argsort(axis=1) < max(1, int(model.settings.feature_share * len(model.features)))
 
 
 def _store(blocks: RDD) -> RDD:
@@ -145,57 +196,46 @@ def _store(blocks: RDD) -> RDD:
     return blocks
 
 
-def _to_blocks(rows: Iterator[Row], cut_points: list[list[float]], margins: np.ndarray) -> Iterator[_Block]:
+def _apply_own[T](block: _Block, functions: Sequence[Callable[[_Block], T]]) -> T:
+    return functions[block.owner](block)
+
+
+def _merge(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return sums | {owner: sums[owner] + part if owner in sums else part for owner, part in more.items()}
+
+
+def _to_blocks(owner: int, cut_points: list[list[float]], margins: np.ndarray, rows: Iterator[Row]) -> Iterator[_Block]:
     for games in batched(rows, GAMES_PER_BLOCK):
         appids, labels, features = map(np.array, zip(*games, strict=True))
-        yield _Block(appids, labels, to_bins(features, cut_points), np.tile(margins, len(games)))
+        yield _Block(owner, appids, labels, to_bins(features, cut_points), np.tile(margins, len(games)))
 
 
-def _advance(block: _Block, finished: Sequence[tuple[np.ndarray, Trees]], layout: _Layout) -> _Block:
+def _advance(layout: _Layout, finished: Sequence[tuple[np.ndarray, Trees]], block: _Block) -> _Block:
     """The block with each entry of ``finished``, which is some models and one tree for each, added to its margins."""
     margins, games = block.margins.copy(), np.arange(len(block.appids))
     for models, trees in finished:
         tree = np.arange(len(models))[:, None]
         leaves = trees.descend(tree, block.bins, games, trees.depth) >> (trees.depth - layout.depth[models, None])
-        margins[models] += trees.value[tree, leaves]
+        margins[models] += trees.value.take(tree * trees.value.shape[1] + leaves)
     return block._replace(margins=margins)
 
 
 def _sum_gradients(
-    block: _Block, step: int, growing: Sequence[Trees], finished: Sequence[tuple[np.ndarray, Trees]], layout: _Layout
-) -> np.ndarray:
+    layout: _Layout,
+    finished: Sequence[tuple[np.ndarray, Trees]],
+    growing: Sequence[tuple[int, Trees]],
+    seed: int,
+    block: _Block,
+) -> dict[int, np.ndarray]:
     """The block's residuals and curvatures (first axis) summed per slot (second) on the left of each cut (third)."""
-    probability = logistic(_advance(block, finished, layout).margins)
+    probability = logistic(_advance(layout, finished, block).margins)
     gradients = np.rint(np.stack([block.labels - probability, probability * (1 - probability)]) * _GRADIENT_UNITS)
     games = np.arange(len(block.appids))
     per_slot = np.zeros((2, layout.first_slot[-1], len(games)))
-    for level, trees in enumerate(growing):
+    for level, (tree_round, trees) in enumerate(growing):
         models = np.flatnonzero(layout.depth > level)[:, None]
-        sampled = uniform_draws(block.appids, np.array([step - level]), layout.seed) < layout.row_share[models]
+        sampled = uniform_draws(block.appids, np.array([tree_round]), seed) < layout.row_share[models]
         slots = layout.first_slot[models] + trees.descend(models, block.bins, games, level) - 1
         per_slot[:, slots, games] = gradients[:, models[:, 0]] * sampled
     goes_left = (block.bins.take(layout.cut_feature, axis=1) <= layout.cut_bin).astype(float)
-    return (per_slot @ goes_left).astype(np.int64)
-
-
-def _grow(
-    trees: Trees, step: int, sums: np.ndarray, layout: _Layout, offered: np.ndarray, learning_rates: np.ndarray
-) -> None:
-    """Give each slot's node the cut with the highest gain, and the two children their Newton steps."""
-    n_rounds = len(trees.cut) // len(layout.depth)
-    model = np.repeat(np.arange(len(layout.depth)), np.diff(layout.first_slot))
-    node = np.arange(len(model)) - layout.first_slot[model] + 1
-    tree_round = step - np.log2(node).astype(int)
-    active = (tree_round >= 0) & (tree_round < n_rounds)
-    model, node, tree = model[active], node[active], (model * n_rounds + tree_round)[active]
-
-    left = sums[:, active]
-    right = left[:, :, :1] - left
-    left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
-    allowed = offered[tree].take(layout.cut_feature, axis=1) & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE)
-    allowed[:, 0] = True
-    best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=1)
-
-    trees.feature[tree, node], trees.cut[tree, node] = layout.cut_feature[best], layout.cut_bin[best]
-    for child, newton_step in ((2 * node, left_step), (2 * node + 1, right_step)):
-        trees.value[tree, child] = learning_rates[model] * newton_step[np.arange(len(best)), best]
+    return {block.owner: (per_slot @ goes_left).astype(np.int64)}

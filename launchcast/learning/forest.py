@@ -9,7 +9,7 @@ is a function of the seed, so the forests do not depend on how the games are par
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
@@ -31,8 +31,13 @@ ROWS_WORTH_A_TASK = 10_000
 
 _FEATURES_PER_NODE = {"log2": math.log2, "sqrt": math.sqrt}
 
-# A bootstrap sample holds each game a Poisson(1) number of times; these are that distribution's cumulative shares.
-_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
+# The cumulative shares of the Poisson distribution with mean 1.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(10)])
+
+# What is decided for an open node. A share is the weighted share of successes.
+_CUT = np.dtype(
+    [("feature", "i2"), ("cut", "u1"), ("share", "f4"), ("child_shares", "f4", 2), ("child_is_open", "?", 2)]
+)
 
 
 @dataclass(frozen=True)
@@ -47,168 +52,172 @@ class ForestSettings:
 
 
 class _Batch(NamedTuple):
-    """Consecutive trees of one forest as far as they are grown, and which nodes of their last level may be cut."""
+    """Consecutive trees of one forest, which nodes of their newest level may be cut, and the rules for cutting."""
 
     first_tree: int
     trees: Trees
     is_open: np.ndarray
+    n_bins: np.ndarray
     features_per_node: int
     min_leaf: int
     class_weights: tuple[float, float]
+    seed: int
 
 
 def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], seed: int = SEED) -> list[TreeClassifier]:
     """One classifier per candidate."""
     depth, n_trees = max(c.max_depth for c in candidates), max(c.n_trees for c in candidates)
     grown_as = {candidate: replace(candidate, max_depth=depth, n_trees=n_trees) for candidate in candidates}
-    forests = {settings: Trees.unsplit(n_trees, depth) for settings in grown_as.values()}
-    cut_points = training.preprocessing.cut_points
+    forests = {settings: Trees.unsplit(n_trees, depth) for settings in dict.fromkeys(grown_as.values())}
+    growing = dict(enumerate(batch for entry in forests.items() for batch in _plant(*entry, training, seed)))
 
-    growing = dict(enumerate(batch for item in forests.items() for batch in _plant(*item, training)))
-    rows, n_lanes = _deal_into_lanes(training, len(growing))
-    context = rows.sparkSession.sparkContext
+    n_cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    rows, n_lanes = _deal_into_lanes(training, min(n_cores, len(growing)))
     for level in range(depth):
-        batches = {key: batch._replace(trees=_cuts_above(batch.trees, level)) for key, batch in growing.items()}
-        count = partial(_count_games, batches=batches, n_lanes=n_lanes, cut_points=cut_points, seed=seed)
-        choose = partial(_choose_cuts, batches=batches, cut_points=cut_points, seed=seed)
+        batches = {key: _as_shipped(batch, level) for key, batch in growing.items() if batch.is_open.any()}
+        count = partial(_count_games, batches=batches, n_lanes=n_lanes, cut_points=training.preprocessing.cut_points)
         cuts = (
-            rows.mapInArrow(count, "batch int, dtype string, counts binary")
-            .repartition(min(len(growing), context.defaultParallelism), "batch")
+            rows.mapInArrow(count, "batch bigint, dtype string, counts binary")
+            .repartitionById(min(n_cores, len(growing)), F.col("batch").cast("int"))
             .sortWithinPartitions("batch")
-            .mapInArrow(choose, "batch int, cuts binary")
+            .mapInArrow(partial(_choose_cuts, batches=batches), "batch bigint, cuts binary")
         )
-        extended = {key: _extend(growing[key], level, np.frombuffer(found, _CUT)) for key, found in cuts.collect()}
-        growing |= extended
+        for key, chosen in cuts.collect():
+            growing[key] = _extend(growing[key], np.frombuffer(chosen, _CUT))
     return [TreeClassifier(forests[grown_as[c]], c.n_trees, c.max_depth) for c in candidates]
 
 
-_CUT = np.dtype([("feature", "i2"), ("cut", "u1"), ("shares", "f4", 2), ("is_open", "?", 2)])
-
-
-def _plant(settings: ForestSettings, forest: Trees, training: TrainingSet) -> Iterator[_Batch]:
-    """Batches whose trees are views of ``forest``, all predicting the weighted success share so far."""
-    weights = training.class_weights(settings.class_weight)
-    forest.value[:] = weights[1] * training.class_counts[1] / training.size
-    per_node = max(1, int(_FEATURES_PER_NODE[settings.max_features](len(training.preprocessing.features))))
+def _plant(settings: ForestSettings, forest: Trees, training: TrainingSet, seed: int) -> Iterator[_Batch]:
+    """Batches of open roots, whose trees are views of ``forest``."""
+    n_bins = np.array([len(cuts) + 1 for cuts in training.preprocessing.cut_points])
+    per_node = max(1, int(_FEATURES_PER_NODE[settings.max_features](len(n_bins))))
+    rules = n_bins, per_node, settings.min_leaf, training.class_weights(settings.class_weight), seed
     for first in range(0, settings.n_trees, TREES_PER_BATCH):
         trees = forest.select(slice(first, first + TREES_PER_BATCH), forest.depth)
-        yield _Batch(first, trees, np.ones((len(trees.cut), 1), bool), per_node, settings.min_leaf, weights)
+        yield _Batch(first, trees, np.ones((len(trees.cut), 1), bool), *rules)
 
 
-def _deal_into_lanes(training: TrainingSet, n_batches: int) -> tuple[DataFrame, int]:
-    """Partition the games. If that leaves cores idle, repeat each partition in lanes that share out the batches."""
+def _deal_into_lanes(training: TrainingSet, min_tasks: int) -> tuple[DataFrame, int]:
+    """Partition the games. If that gives too few tasks, repeat each partition in lanes that share out the batches."""
     n_shards = task_count(training.size, ROWS_WORTH_A_TASK)
-    n_lanes = min(n_batches, math.ceil(training.rows.sparkSession.sparkContext.defaultParallelism / n_shards))
+    n_lanes = math.ceil(min_tasks / n_shards)
     laned = training.rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
     task = F.pmod(F.hash("appid"), F.lit(n_shards)) * n_lanes + F.col("lane")
     return materialize(laned.repartitionById(n_shards * n_lanes, task)), n_lanes
 
 
-def _cuts_above(trees: Trees, level: int) -> Trees:
-    return replace(trees.select(slice(None), level), value=np.empty(0))
+def _as_shipped(batch: _Batch, level: int) -> _Batch:
+    """The batch with only what tasks need to route games down to ``level``."""
+    return batch._replace(trees=replace(batch.trees.select(slice(None), level), value=np.empty(0)))
 
 
-def _draw_features(batch: _Batch, n_features: int, seed: int) -> np.ndarray:
-    """For each open node, distinct features drawn by Floyd's sampling algorithm; the same in every task."""
-    generator = np.random.default_rng([seed, batch.first_tree, batch.trees.depth])
-    drawn = np.empty((batch.features_per_node, np.count_nonzero(batch.is_open)), np.intp)
+def _draw_features(batch: _Batch) -> np.ndarray:
+    """For each open node (row), distinct features drawn by Floyd's sampling algorithm; the same in every task."""
+    generator, n_features = np.random.default_rng([batch.seed, batch.first_tree, batch.trees.depth]), len(batch.n_bins)
+    luck = generator.random((*batch.is_open.shape, batch.features_per_node))[batch.is_open].T
+    drawn = np.empty(luck.shape, np.intp)
     for slot, highest in enumerate(range(n_features - batch.features_per_node, n_features)):
-        pick = generator.integers(highest + 1, size=batch.is_open.shape)[batch.is_open]
+        pick = (luck[slot] * (highest + 1)).astype(np.intp)
         drawn[slot] = np.where((drawn[:slot] == pick).any(axis=0), highest, pick)
     return np.ascontiguousarray(drawn.T)
 
 
+def bootstrap_copies(draws: np.ndarray) -> np.ndarray:
+    """How often a bootstrap sample holds a game, a Poisson(1) number, from a uniform draw."""
+    return sum((draws >= step).view(np.uint8) for step in _POISSON_STEPS)
+
+
 def _count_games(
-    partition: Iterator[pa.RecordBatch], batches: dict[int, _Batch], n_lanes: int, cut_points: list[list[float]], seed: int
+    partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch], n_lanes: int, cut_points: list[list[float]]
 ) -> Iterator[pa.RecordBatch]:
-    """For each batch of this lane, the partition's sampled games per open node, drawn feature, bin and label."""
-    chunks = [
-        (*(rows[name].to_numpy() for name in ("lane", "appid", "is_successful")), rows["features"])
-        for rows in partition
-    ]
-    if not chunks:
-        return
-    lanes, appids, labels = (np.concatenate([chunk[i] for chunk in chunks]) for i in range(3))
-    bins = np.vstack([to_bins(as_matrix(chunk[3]), cut_points) for chunk in chunks])
-    cell_of = (bins * 2 + labels[:, None].astype(np.uint8)).ravel()
-    n_bins = np.array([len(cuts) + 1 for cuts in cut_points])
-
+    """The histograms of this partition's games for each batch of its lane."""
+    lane, chunks = None, []
+    for rows in partition:
+        lane, bins = rows["lane"][0].as_py(), to_bins(as_matrix(rows["features"]), cut_points)
+        chunks.append((rows["appid"].to_numpy(), rows["is_successful"].to_numpy().astype(np.uint8), bins))
+    games = [np.concatenate(column) for column in zip(*chunks, strict=True)]
     for key, batch in batches.items():
-        if key % n_lanes != lanes[0] or not batch.is_open.any():
-            continue
-        level, n_trees = batch.trees.depth, len(batch.is_open)
-        drawn = _draw_features(batch, len(n_bins), seed)
-        ends = np.cumsum(2 * n_bins[drawn]).reshape(drawn.shape)
-        starts = ends - 2 * n_bins[drawn]
-        number_of = np.where(batch.is_open.ravel(), np.cumsum(batch.is_open) - 1, -1)
-        counts = np.zeros(ends[-1, -1])
-        step = PATHS_PER_STEP // n_trees
-        for first in range(0, len(appids), step):
-            draws = uniform_draws(appids[first : first + step], batch.first_tree + np.arange(n_trees), seed)
-            tree, game = np.nonzero(draws >= _POISSON_STEPS[0])
-            copies = np.searchsorted(_POISSON_STEPS, draws[tree, game], side="right")
-            game += first
-            node = number_of.take(((tree - 1) << level) + batch.trees.descend(tree, bins, game, level))
-            node, game, copies = (column[node >= 0] for column in (node, game, copies))
-            cells = starts.take(node, axis=0) + cell_of.take(drawn.take(node, axis=0) + (game * len(n_bins))[:, None])
-            counts += np.bincount(cells.ravel(), np.repeat(copies.astype(float), drawn.shape[1]), len(counts))
-        packed = counts.astype(np.min_scalar_type(int(counts.max())))
-        yield pa.record_batch({"batch": pa.array([key], "int32"), "dtype": [packed.dtype.str], "counts": [packed.tobytes()]})
-
-
-def _choose_cuts(
-    partition: Iterator[pa.RecordBatch], batches: dict[int, _Batch], cut_points: list[list[float]], seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Add up each batch's counts as they stream in, and pick the cut of each open node."""
-    n_bins = np.array([len(cuts) + 1 for cuts in cut_points])
+        if key % n_lanes == lane:
+            counts = _histograms(batch, *games)
+            packed = counts.astype(np.min_scalar_type(int(counts.max())))
+            yield pa.record_batch({"batch": [key], "dtype": [packed.dtype.str], "counts": [packed.tobytes()]})
+
+
+def _histograms(batch: _Batch, appids: np.ndarray, labels: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The sampled games per open node, drawn feature, bin and label, in that order in one flat array."""
+    level, n_trees, drawn = batch.trees.depth, len(batch.is_open), _draw_features(batch)
+    sizes = 2 * batch.n_bins[drawn]
+    first_cell = np.cumsum(sizes).reshape(drawn.shape) - sizes
+    cell_within = (2 * bins + labels[:, None]).ravel()
+    open_number = np.where(batch.is_open.ravel(), np.cumsum(batch.is_open) - 1, -1)
+
+    counts, step = np.zeros(sizes.sum()), PATHS_PER_STEP // n_trees
+    for first in range(0, len(appids), step):
+        draws = uniform_draws(appids[first : first + step], batch.first_tree + np.arange(n_trees), batch.seed)
+        samples = bootstrap_copies(draws)
+        tree, game = np.nonzero(samples)
+        copies, game = samples[tree, game].astype(float), game + first
+        node = open_number.take(((tree - 1) << level) + batch.trees.descend(tree, bins, game, level))
+        node, game, copies = (column[node >= 0] for column in (node, game, copies))
+        cells = first_cell.take(node, axis=0)
+        cells += cell_within.take(drawn.take(node, axis=0) + (game * bins.shape[1])[:, None])
+        counts += np.bincount(cells.ravel(), np.repeat(copies, drawn.shape[1]), len(counts))
+    return counts
+
+
+def _choose_cuts(partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch]) -> Iterator[pa.RecordBatch]:
+    """Add up each batch's histograms as they stream in, and pick the cut of each open node."""
     rows = (row for received in partition for row in received.to_pylist())
     for key, parts in groupby(rows, key=lambda row: row["batch"]):
-        batch = batches[key]
         counts = sum(np.frombuffer(part["counts"], part["dtype"]).astype(np.int64) for part in parts)
-        cuts = _purest_cuts(batch, _draw_features(batch, len(n_bins), seed), n_bins, counts.reshape(-1, 2).T)
-        yield pa.record_batch({"batch": pa.array([key], "int32"), "cuts": [cuts.tobytes()]})
+        yield pa.record_batch({"batch": [key], "cuts": [_purest_cuts(batches[key], counts.reshape(-1, 2).T).tobytes()]})
 
 
-def _purest_cuts(batch: _Batch, drawn: np.ndarray, n_bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _purest_cuts(batch: _Batch, counts: np.ndarray) -> np.ndarray:
     """Per open node, the cut that leaves the least weighted Gini impurity. ``counts`` has a row for each label."""
-    widths = n_bins[drawn].ravel()
+    drawn = _draw_features(batch)
+    widths = batch.n_bins[drawn].ravel()
     starts = np.cumsum(widths) - widths
     running = np.pad(np.cumsum(counts, axis=1), ((0, 0), (1, 0)))
+    before, after = running.take(starts, axis=1), running.take(starts + widths, axis=1)
+
+    def success_share(failures: np.ndarray, successes: np.ndarray) -> np.ndarray:
+        weighted = successes * batch.class_weights[1]
+        return weighted / (weighted + failures * batch.class_weights[0])
+
     cell = np.flatnonzero(counts[0] + counts[1])
     histogram = np.repeat(np.arange(len(widths)), widths)[cell]
-    left = running.take(cell + 1, axis=1) - running.take(starts[histogram], axis=1)
-    right = running.take((starts + widths)[histogram], axis=1) - running.take(cell + 1, axis=1)
-    allowed = np.flatnonzero(np.minimum(left[0] + left[1], right[0] + right[1]) >= batch.min_leaf)
-    cell, histogram, sides = cell[allowed], histogram[allowed], np.stack([left, right]).take(allowed, axis=2)
-
-    failures, successes = sides[:, 0] * batch.class_weights[0], sides[:, 1] * batch.class_weights[1]
-    shares = successes / (failures + successes)
-    impurity = (failures * shares).sum(axis=0)
-    node = histogram // drawn.shape[1]
-    least = np.full(len(drawn), np.inf)
+    so_far = running.take(cell + 1, axis=1)
+    sides = np.stack([so_far - before.take(histogram, axis=1), after.take(histogram, axis=1) - so_far], axis=1)
+    allowed = np.flatnonzero(np.minimum(*(sides[0] + sides[1])) >= batch.min_leaf)
+    cell, histogram, sides = cell[allowed], histogram[allowed], sides.take(allowed, axis=2)
+
+    shares, node = success_share(*sides), histogram // drawn.shape[1]
+    impurity, least = np.add(*(sides[0] * shares)), np.full(len(drawn), np.inf)
     np.minimum.at(least, node, impurity)
     tied = np.flatnonzero(impurity == least[node])
     best = tied[np.diff(node[tied], prepend=-1) > 0]
 
     cuts = np.zeros(len(drawn), _CUT)
     cuts["cut"] = NO_CUT
-    chosen = sides[:, :, best]
-    cuts["feature"][node[best]] = drawn.ravel()[histogram[best]]
-    cuts["cut"][node[best]] = cell[best] - starts[histogram[best]]
-    cuts["shares"][node[best]] = shares[:, best].T
-    cuts["is_open"][node[best]] = (chosen.all(axis=1) & (chosen.sum(axis=1) >= 2 * batch.min_leaf)).T
+    with np.errstate(invalid="ignore"):
+        cuts["share"] = np.nan_to_num(success_share(*(after - before)[:, :: drawn.shape[1]]), nan=0.5)
+    cuts["child_shares"] = cuts["share"][:, None]
+    node, histogram, sides = node[best], histogram[best], sides[:, :, best]
+    cuts["feature"][node], cuts["cut"][node] = drawn.ravel()[histogram], cell[best] - starts[histogram]
+    cuts["child_shares"][node] = shares[:, best].T
+    cuts["child_is_open"][node] = (sides.all(axis=0) & (sides.sum(axis=0) >= 2 * batch.min_leaf)).T
     return cuts
 
 
-def _extend(batch: _Batch, level: int, cuts: np.ndarray) -> _Batch:
-    """Write a level's cuts into the trees. Each new child passes its share on to all the nodes below it."""
-    tree, place = (index[cuts["cut"] != NO_CUT] for index in np.nonzero(batch.is_open))
-    cuts, trees, width = cuts[cuts["cut"] != NO_CUT], batch.trees, 2**level
-    trees.feature[tree, width + place], trees.cut[tree, width + place] = cuts["feature"], cuts["cut"]
-    children = trees.value[:, 2 * width : 4 * width]
-    children[tree[:, None], 2 * place[:, None] + [0, 1]] = cuts["shares"]
-    for lower in range(level + 2, trees.depth + 1):
-        trees.value[:, 2**lower : 2 << lower] = np.repeat(children, 2 ** (lower - level - 1), axis=1)
-    is_open = np.zeros((*batch.is_open.shape, 2), bool)
-    is_open[tree, place] = cuts["is_open"]
+def _extend(batch: _Batch, cuts: np.ndarray) -> _Batch:
+    """Write a level's cuts into the trees. Each child passes its share on to all the nodes below it."""
+    trees, width = batch.trees, batch.is_open.shape[1]
+    for nodes, field in ((trees.feature, "feature"), (trees.cut, "cut"), (trees.value, "share")):
+        nodes[:, width : 2 * width][batch.is_open] = cuts[field]
+    children = np.repeat(trees.value[:, width : 2 * width, None], 2, axis=2)
+    is_open = np.zeros(children.shape, bool)
+    children[batch.is_open], is_open[batch.is_open] = cuts["child_shares"], cuts["child_is_open"]
+    for level in range(width.bit_length(), trees.depth + 1):
+        trees.value[:, 2**level : 2 << level] = np.repeat(children, 2**level // (2 * width)).reshape(len(children), -1)
     return batch._replace(is_open=is_open.reshape(len(is_open), -1))

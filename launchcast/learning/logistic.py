@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from launchcast.functions.columns import constant_list
+from launchcast.functions.columns import constant_list, let
 from launchcast.learning.batches import as_matrix, sum_over_rows
 from launchcast.learning.training_set import Preprocessing, TrainingSet
 from launchcast.operators.preprocessing import learn_scales
@@ -60,15 +60,15 @@ class LinearClassifier:
         return cls(math.log(odds), [0.0] * n_features, [0.0] * n_features, [1.0] * n_features)
 
     @staticmethod
-    def probabilities(classifiers: Sequence["LinearClassifier"], features: Column, _: Preprocessing) -> Column:
+    def probabilities(classifiers: Sequence["LinearClassifier"], preprocessing: Preprocessing) -> Column:
         """A list with each classifier's probability of success."""
 
-        def probability(line: Column) -> Column:
+        def probability(features: Column, line: Column) -> Column:
             terms = F.zip_with(features, line["slopes"], lambda value, slope: value * slope)
             return 1 / (1 + F.exp(-F.aggregate(terms, line["at_zero"], lambda total, term: total + term)))
 
-        lines = [classifier._unscaled() for classifier in classifiers]
-        return F.transform(constant_list(lines, "struct<slopes: array<double>, at_zero: double>"), probability)
+        lines = constant_list((c._unscaled() for c in classifiers), "struct<slopes: array<double>, at_zero: double>")
+        return let(preprocessing.vector(), lambda row: F.transform(lines, lambda line: probability(row, line)))
 
     def _unscaled(self) -> dict:
         slopes = [weight / deviation for weight, deviation in zip(self.coefficients, self.deviations, strict=True)]

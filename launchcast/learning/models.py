@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import product
 from typing import Self
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcast.concurrency import run_together
 from launchcast.learning.batches import as_lists, as_matrix
 from launchcast.learning.boosting import BoostedSettings, fit_boosted_models
 from launchcast.learning.forest import ForestSettings, fit_forests
@@ -32,7 +34,7 @@ class Family:
     name: str
     default: Settings
     choices: Mapping[str, Sequence]
-    fit_candidates: Callable[..., Sequence[Classifier]]
+    fit_candidates: Callable[..., Sequence[Sequence[Classifier]]]
 
     @property
     def grid(self) -> list[Settings]:
@@ -40,23 +42,35 @@ class Family:
         combinations = product(*self.choices.values())
         return [type(self.default)(**dict(zip(self.choices, values, strict=True))) for values in combinations]
 
-    def fit_all(self, training: TrainingSet, candidates: Sequence[Settings], **options) -> Sequence[Classifier]:
-        """One classifier per candidate, fitted in shared passes."""
-        if len(training.class_counts) < 2:
-            return [LinearClassifier.constant(training)] * len(candidates)
-        return self.fit_candidates(training, candidates, **options)
+    def fit_all(
+        self, trainings: Sequence[TrainingSet], candidates: Sequence[Settings], **options
+    ) -> list[Sequence[Classifier]]:
+        """For each training set, one classifier per candidate; all are fitted in shared passes."""
+        learnable = [training for training in trainings if training.has_both_labels]
+        fitted = iter(self.fit_candidates(learnable, candidates, **options) if learnable else [])
+        return [
+            next(fitted) if training.has_both_labels else [LinearClassifier.constant(training)] * len(candidates)
+            for training in trainings
+        ]
 
     def fit(self, training: TrainingSet, settings: Settings | None = None) -> "Model":
         """A model with ``settings``, or with the usual ones."""
         settings = settings or self.default
-        return Model(self.name, settings, training.preprocessing, self.fit_all(training, [settings])[0])
+        [[classifier]] = self.fit_all([training], [settings])
+        return Model(self.name, settings, training.preprocessing, classifier)
+
+
+def _side_by_side(
+    fit: Callable[..., Sequence[Classifier]], trainings: Sequence[TrainingSet], candidates: Sequence[Settings]
+) -> list[Sequence[Classifier]]:
+    return run_together(trainings[0].rows.sparkSession, [partial(fit, training, candidates) for training in trainings])
 
 
 LOGISTIC = Family(
     "logistic_regression",
     LogisticSettings(),
     {"c": (0.005, 0.01, 0.03, 0.1, 1.0), "class_weight": ("none", "balanced"), "penalty": ("l1", "l2")},
-    fit_logistic_models,
+    partial(_side_by_side, fit_logistic_models),
 )
 FOREST = Family(
     "random_forest",
@@ -68,7 +82,7 @@ FOREST = Family(
         "min_leaf": (1, 2, 3),
         "n_trees": (300, 500, 800),
     },
-    fit_forests,
+    partial(_side_by_side, fit_forests),
 )
 BOOSTED = Family(
     "boosted_trees",
@@ -85,9 +99,9 @@ BOOSTED = Family(
 FAMILIES = {family.name: family for family in (LOGISTIC, FOREST, BOOSTED)}
 
 
-def probabilities(classifiers: Sequence[Classifier], features: Column, preprocessing: Preprocessing) -> Column:
+def probabilities(classifiers: Sequence[Classifier], preprocessing: Preprocessing) -> Column:
     """A list with each classifier's probability of success, for classifiers that came from the same fit."""
-    return type(classifiers[0]).probabilities(classifiers, features, preprocessing)
+    return type(classifiers[0]).probabilities(classifiers, preprocessing)
 
 
 @dataclass(frozen=True)
@@ -106,11 +120,11 @@ class Model:
 
     def probability(self) -> Column:
         """The probability of success for a row that has the model's features as columns, in any order."""
-        return probabilities([self.classifier], self.preprocessing.vector(), self.preprocessing)[0]
+        return probabilities([self.classifier], self.preprocessing)[0]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table of one row, which any engine can read and which holds no code."""
-        fields = {"name": self.name, "settings": self.settings_json, **vars(self.preprocessing), **vars(self.classifier)}
+        fields = {"name": self.name, "settings": self.settings_json} | vars(self.preprocessing) | vars(self.classifier)
         trees = fields.pop("trees", None)
         cells = {name: pa.array([value], _CELL_TYPES.get(name)) for name, value in fields.items()}
         for name, nodes in vars(trees).items() if trees else ():

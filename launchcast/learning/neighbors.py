@@ -95,11 +95,12 @@ class NeighborGraph:
             .select(F.col("point").alias("neighbor"), "members")
         )
         to_itself = ids.select("point", F.col("point").alias("neighbor"), F.lit(0.0).alias("distance"))
+        by_distance = F.sort_array(F.collect_list(F.struct("distance", "neighbor_appid")))
         nearest = (
             look_up(self.edges.unionByName(to_itself), members, "neighbor", spread_by="point")
             .select("point", "distance", F.explode("members").alias("neighbor_appid"))
             .groupBy("point")
-            .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbor_appid"))), 1, size).alias("nearest"))
+            .agg(F.slice(by_distance, 1, size).alias("nearest"))
         )
         others = F.slice(F.filter("nearest", lambda game: game["neighbor_appid"] != F.col("appid")), 1, size - 1)
         return (

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.functions.columns import double_literal, quote
+from launchcast.functions.columns import constant_list, quote
 from launchcast.learning.batches import pin_layout, task_count
 from launchcast.operators.features import feature_names
 from launchcast.operators.ordering import quantile, value_ranks
@@ -49,8 +49,7 @@ class Preprocessing:
 
     def vector(self) -> Column:
         """A row's features as one list in training order, with medians in place of nulls."""
-        filled = (f"coalesce({quote(name)}, {double_literal(median)})" for name, median in self.fills.items())
-        return F.expr(f"array({', '.join(filled)})")
+        return F.zip_with(F.array(*map(quote, self.features)), constant_list(self.medians, "double"), _either)
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,16 @@ class TrainingSet:
         """The number of games."""
         return sum(self.class_counts.values())
 
+    @property
+    def has_both_labels(self) -> bool:
+        """Whether there is anything to tell apart."""
+        return len(self.class_counts) == 2
+
     def class_weights(self, class_weight: str) -> tuple[float, float]:
         """The weights of labels 0 and 1 under the setting ``none`` or ``balanced``."""
         balanced = (self.size / (2 * self.class_counts[0]), self.size / (2 * self.class_counts[1]))
         return {"none": (1.0, 1.0), "balanced": balanced}[class_weight]
+
+
+def _either(value: Column, fallback: Column) -> Column:
+    return F.coalesce(value, fallback)

@@ -71,9 +71,7 @@ class TreeClassifier:
     base_margin: float | None = None
 
     @staticmethod
-    def probabilities(
-        classifiers: Sequence["TreeClassifier"], features: Column, preprocessing: Preprocessing
-    ) -> Column:
+    def probabilities(classifiers: Sequence["TreeClassifier"], preprocessing: Preprocessing) -> Column:
         """A list with each classifier's probability of success. The settings bound the size of what is shipped."""
         cut_points = preprocessing.cut_points
         step = max(1, PATHS_PER_STEP // max(classifier.n_trees for classifier in classifiers))
@@ -83,7 +81,7 @@ class TreeClassifier:
             bins = to_bins(as_matrix(rows), cut_points)
             return as_lists(np.vstack([_predict(classifiers, bins[i : i + step]) for i in range(0, len(bins), step)]))
 
-        return predict(features)
+        return predict(preprocessing.vector())
 
 
 def to_bins(features: np.ndarray, cut_points: Sequence[Sequence[float]]) -> np.ndarray:

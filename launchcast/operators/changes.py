@@ -29,7 +29,8 @@ def differences(before: DataFrame, after: DataFrame, columns: Sequence[str]) ->
 
     The columns show the state after; the struct ``before`` holds the earlier one. Two nulls are equal.
     """
-    old, new = (state.select("appid", F.struct(*columns).alias(name)) for state, name in ((before, "before"), (after, "after")))
+    old = before.select("appid", F.struct(*columns).alias("before"))
+    new = after.select("appid", F.struct(*columns).alias("after"))
     change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
     return (
         old.join(new, "appid", "full")

@@ -83,7 +83,6 @@ class FeatureBlocks:
 
 
 ALL_BLOCKS = FeatureBlocks()
-PLAIN_BLOCKS = FeatureBlocks(cluster=False, map=False, topics=False)
 
 
 def common_values(games: DataFrame, blocks: Mapping[str, ListBlock] = LIST_BLOCKS) -> DataFrame:

@@ -67,7 +67,9 @@ def areas(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     return steps.groupBy(*group).agg(*_areas())
 
 
-def all_metrics(steps: DataFrame, group: Sequence[str], threshold: float = THRESHOLD, strict: bool = False) -> DataFrame:
+def all_metrics(
+    steps: DataFrame, group: Sequence[str], threshold: float = THRESHOLD, strict: bool = False
+) -> DataFrame:
     """:func:`areas` and :func:`point_metrics` in one aggregate. If ``strict``, the threshold itself predicts 0."""
     predicted = F.col("threshold") > threshold if strict else F.col("threshold") >= threshold
     counts = _confusion_counts(predicted, F.col("positives"), F.col("negatives"))

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.functions.columns import double_literal, quote
+from launchcast.functions.columns import constant_list, quote
 from launchcast.operators.ordering import medians
 from launchcast.operators.reshape import melt
 
@@ -21,7 +21,8 @@ class Scale(NamedTuple):
 def column_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``feature``, ``position`` and the exact ``median`` of each column that has values."""
     per_position = medians(melt(frame, [], columns), ["position"], "value")
-    return per_position.select(F.lit(list(columns))[F.col("position")].alias("feature"), "position", "median")
+    name = constant_list(columns, "string")[F.col("position")]
+    return per_position.select(name.alias("feature"), "position", "median")
 
 
 def learn_medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -32,7 +33,7 @@ def learn_medians(training: DataFrame, columns: Sequence[str]) -> dict[str, floa
 
 def fill_missing(frame: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """The named columns as doubles, with their fill value in place of null."""
-    return _replace(frame, {name: f"coalesce({quote(name)}, {double_literal(fill)})" for name, fill in fills.items()})
+    return frame.withColumns({name: F.coalesce(quote(name), _double(fill)) for name, fill in fills.items()})
 
 
 def learn_scales(training: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
@@ -52,14 +53,9 @@ def learn_scales(training: DataFrame, columns: Sequence[str]) -> dict[str, Scale
 
 def standardize(frame: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """The named columns on their learned scale."""
-    return _replace(
-        frame,
-        {
-            name: f"({quote(name)} - {double_literal(scale.mean)}) / {double_literal(scale.deviation)}"
-            for name, scale in scales.items()
-        },
-    )
+    scaled = {name: (F.col(quote(name)) - _double(mean)) / _double(spread) for name, (mean, spread) in scales.items()}
+    return frame.withColumns(scaled)
 
 
-def _replace(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    return frame.selectExpr(*[f"{expressions.get(name, quote(name))} AS {quote(name)}" for name in frame.columns])
+def _double(value: float | None) -> Column:
+    return F.lit(value).cast("double")

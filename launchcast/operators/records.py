@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchcast.functions import json_values
 from launchcast.functions.columns import let
 
 SALTS = 1024
@@ -51,14 +50,15 @@ def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    def sole_object(values: Column) -> Column:
-        first, second = F.get(values, 0), F.get(values, 1)
-        return F.when((second.try_cast("string") == _END_OF_TEXT) & json_values.members(first).isNotNull(), first)
+    def sole_value(values: Column) -> Column:
+        reached_the_end = F.try_variant_get(values, "$[1]", "string") == _END_OF_TEXT
+        return F.when(reached_the_end, F.try_variant_get(values, "$[0]", "variant"))
 
     # Spark stops reading after the first JSON value. Inside a list, anything that follows that value is an error.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    parsed = F.when(text.rlike(r"\A\s*+\{"), let(listed, sole_value))
     # A generated column is not copied into the filters that use it, so each text is parsed once.
-    return frame.withColumn(name, F.explode(F.array(let(json_values.elements(listed), sole_object))))
+    return frame.withColumn(name, F.explode(F.array(parsed)))
 
 
 def json_objects(frame: DataFrame, name: str, text: Column) -> DataFrame:

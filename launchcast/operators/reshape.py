@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.functions.columns import quote
+from launchcast.functions.columns import constant_list, quote
 
 
 def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "feature") -> DataFrame:
     """One row per input row and numeric column: the ``keep`` columns, ``name``, ``position`` from 0 and ``value``."""
-    values = F.expr(f"CAST(array({', '.join(map(quote, columns))}) AS array<double>)")
-    names = F.lit(list(columns)).cast("array<string>")
+    # A higher-order function ends whole-stage code generation. Without that break, a wide projection and the loop
+    # over its cells become one method that is too large for the JVM to compile.
+    values = F.transform(F.array(*map(quote, columns)), lambda value: value.cast("double"))
+    names = constant_list(columns, "string")
     cells = frame.select(*keep, F.posexplode(values).alias("position", "value"))
     return cells.select(*keep, names[F.col("position")].alias(name), "position", "value")

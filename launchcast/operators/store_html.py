@@ -17,9 +17,8 @@ TAG_LINK_CLASS = "app_tag"
 SCREENSHOT_CLASS = "highlight_screenshot"
 
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNICODE_WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(
-    map(chr, range(0x2000, 0x200B))
-)
+# Unicode's white space: Python's, without the four information separators.
+_WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 _CLASS_NAME = re.compile(r"[^\t\n\f\r ]+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
@@ -92,6 +91,6 @@ class _StorePage(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _end_text_node(self) -> None:
-        if fragment := "".join(self._text_node).strip(_UNICODE_WHITE_SPACE):
+        if fragment := "".join(self._text_node).strip(_WHITE_SPACE):
             self._fragments.append(fragment)
         self._text_node.clear()

@@ -84,7 +84,8 @@ def plain_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of each plain feature, which stands in for what a planned game leaves unsaid."""
     table = PlainFeatures.load(spark, data_dir).table
-    return preprocessing.column_medians(table, features.feature_names(table)).withColumnRenamed("median", "default_value")
+    medians = preprocessing.column_medians(table, features.feature_names(table))
+    return medians.withColumnRenamed("median", "default_value")
 
 
 def modelling_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Record the settings, sizes and class balance of a run on the plain features as JSON, and list them from it."""
     table = PlainFeatures.load(spark, data_dir).table
     workspace = Workspace.open(spark, out_dir, "run-report")
-    return run_summary.list_settings(write_run_report(workspace, sampling.assign_splits(table), len(feature_names(table))))
+    document = write_run_report(workspace, sampling.assign_splits(table), len(feature_names(table)))
+    return run_summary.list_settings(document)
 
 
 def write_run_report(workspace: Workspace, assignment: DataFrame, n_features: int) -> DataFrame:

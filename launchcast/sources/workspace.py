@@ -44,7 +44,7 @@ class Workspace:
     def require(self, *names: str) -> None:
         """Fail unless all these outputs are completely written."""
         if missing := [name for name in names if not self.has(name)]:
-            raise MissingOutputError(f"{self.folder} has no complete {', '.join(missing)}: run the earlier stages first.")
+            raise MissingOutputError(f"{self.folder} has no complete {', '.join(missing)}: run earlier stages first.")
 
     def read(self, name: str) -> DataFrame:
         """A stored Parquet table."""

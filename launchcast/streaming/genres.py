@@ -51,8 +51,8 @@ def stream_genre_success(
 def label_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The games whose incoming record is their latest so far, with the ``new`` record and the ``old`` one, if any."""
     record = F.struct("fetched_at", "fetch_id", "is_successful")
-    both = stored.select("appid", record.alias("old")).join(incoming.select("appid", record.alias("new")), "appid", "right")
-    return both.where(F.isnull("old") | (F.col("new") > F.col("old")))
+    old, new = stored.select("appid", record.alias("old")), incoming.select("appid", record.alias("new"))
+    return new.join(old, "appid", "left").where(F.isnull("old") | (F.col("new") > F.col("old")))
 
 
 def updated_rates(rates: DataFrame, changes: DataFrame) -> DataFrame:
