@@ -35,7 +35,11 @@ GAMES_PER_BLOCK = 1024
 ROWS_WORTH_A_TASK = 1200
 
 # Gradients are rounded to multiples of 1 / this. Sums are then exact, whatever the order or partitioning of the games.
-_GRADIENT_UNITS = 2.0**20
+_GRADIENT_UNITS = 2**17
+
+# A block's summed curvatures fit into this many bits. Its residuals fit above them in the 53 bits of a double, so one
+# matrix product sums both.
+_CURVATURE_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,7 @@ class _Model(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some games of training set number ``owner``, with each model's log odds (one row per model) as last stored."""
+    """Some games (columns) of training set ``owner``: their bins per feature, and their stored log odds per model."""
 
     owner: int
     appids: np.ndarray
@@ -99,15 +103,10 @@ class _Block(NamedTuple):
 
 
 class _Layout(NamedTuple):
-    """The shape of the sums of a pass.
-
-    A model's sums fill consecutive slots from ``first_slot``, one per inner node, each level belonging to another of
-    its trees. Column ``i`` is the cut ``cut_bin[i]`` of ``cut_feature[i]``; column 0 stands for no cut.
-    """
+    """Each model's depth and row share, and all possible cuts as a feature and a bin. The first stands for no cut."""
 
     depth: np.ndarray
     row_share: np.ndarray
-    first_slot: np.ndarray
     cut_feature: np.ndarray
     cut_bin: np.ndarray
 
@@ -123,7 +122,8 @@ class _Booster:
         )
         cut_points = training.preprocessing.cut_points
         cuts = [(0, NO_CUT), *((feature, n) for feature, points in enumerate(cut_points) for n in range(len(points)))]
-        self._layout = _Layout(depth, row_share, np.append(0, np.cumsum(2**depth - 1)), *np.array(cuts, np.int16).T)
+        cut_feature, cut_bin = np.array(cuts).T
+        self._layout = _Layout(depth, row_share, cut_feature, cut_bin.astype(np.uint8))
         self._offered = np.vstack([_offered_features(model, training.preprocessing.features, seed) for model in models])
         self._base_margin = math.log(training.class_counts[1] / training.class_counts[0])
         self._first_tree = np.arange(len(models)) * self._n_rounds
@@ -139,36 +139,25 @@ class _Booster:
     def take_margin_update(self) -> Callable[[_Block], _Block]:
         """A function that adds the trees finished since the last call to a block's margins."""
         finished, self._unstored = self._unstored, []
-        return partial(_advance, self._layout, finished)
+        return partial(_advance, finished)
 
     def gradient_summer(self, step: int) -> Callable[[_Block], dict[int, np.ndarray]]:
         """What the tasks run on each block in a pass."""
-        rounds = [(step - level) % self._n_rounds for level in range(self._trees.depth)]
-        growing = [(n, self._trees.select(self._first_tree + n, level)) for level, n in enumerate(rounds)]
+        growing = [
+            (step - level, self._trees.select(self._first_tree[models] + step - level, level))
+            for level, models in self._growing_levels(step)
+        ]
         return partial(_sum_gradients, self._layout, list(self._unstored), growing, self._seed)
 
     def grow(self, step: int, sums: np.ndarray) -> None:
-        """Give each slot's node the cut with the highest gain, and the two children their Newton steps."""
-        layout, trees = self._layout, self._trees
-        model = np.repeat(np.arange(len(layout.depth)), np.diff(layout.first_slot))
-        node = np.arange(len(model)) - layout.first_slot[model] + 1
-        tree_round = step - np.log2(node).astype(int)
-        active = (tree_round >= 0) & (tree_round < self._n_rounds)
-        model, node, tree = model[active], node[active], (self._first_tree[model] + tree_round)[active]
-
-        left = sums[:, active]
-        right = left[:, :, :1] - left
-        left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
-        allowed = self._offered[tree].take(layout.cut_feature, axis=1)
-        allowed &= np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE
-        allowed[:, 0] = True
-        best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=1)
-
-        trees.feature[tree, node], trees.cut[tree, node] = layout.cut_feature[best], layout.cut_bin[best]
-        for child, newton_step in ((2 * node, left_step), (2 * node + 1, right_step)):
-            trees.value[tree, child] = self._learning_rate[model] * newton_step[np.arange(len(best)), best]
-        is_last_node = node == 2 ** layout.depth[model] - 1
-        self._unstored.append((model[is_last_node], trees.select(tree[is_last_node], trees.depth)))
+        """Add a level to every growing tree, from the sums of a pass."""
+        for level, models in self._growing_levels(step):
+            own, sums = np.split(sums, [len(models) << level], axis=1)
+            rows = self._first_tree[models] + step - level
+            self._cut_level(rows, level, own.reshape(2, len(models), 2**level, -1), self._learning_rate[models])
+            done = self._layout.depth[models] == level + 1
+            if done.any():
+                self._unstored.append((models[done], self._trees.select(rows[done], level + 1)))
 
     def classifiers(self, candidates: Sequence[BoostedSettings], models: Sequence[int]) -> list[TreeClassifier]:
         """Each candidate as the first rounds of the model with the corresponding number."""
@@ -181,6 +170,26 @@ class _Booster:
             for candidate, model in zip(candidates, models, strict=True)
         ]
 
+    def _growing_levels(self, step: int) -> list[tuple[int, np.ndarray]]:
+        """Each level that a pass adds, to the trees of round ``step - level``, with the models that go so deep."""
+        levels = [level for level in range(self._trees.depth) if 0 <= step - level < self._n_rounds]
+        return [(level, np.flatnonzero(self._layout.depth > level)) for level in levels]
+
+    def _cut_level(self, rows: np.ndarray, level: int, left: np.ndarray, learning_rate: np.ndarray) -> None:
+        """Give each node of a level the cut with the highest gain, and its two children their Newton steps."""
+        layout, trees = self._layout, self._trees
+        right = left[..., :1] - left
+        left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
+        offered = self._offered[rows, None].take(layout.cut_feature, axis=2)
+        allowed = offered & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE)
+        allowed[..., 0] = True
+        best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=2)
+
+        nodes, children = slice(2**level, 2 << level), slice(2 << level, 4 << level)
+        trees.feature[rows, nodes], trees.cut[rows, nodes] = layout.cut_feature[best], layout.cut_bin[best]
+        steps = np.dstack([np.take_along_axis(side, best[..., None], axis=2) for side in (left_step, right_step)])
+        trees.value[rows, children] = learning_rate[:, None] * steps.reshape(len(rows), -1)
+
 
 def _offered_features(model: _Model, features: Sequence[str], seed: int) -> np.ndarray:
     """Whether each round (row) may cut on each feature (column)."""
@@ -207,19 +216,28 @@ def _merge(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int
 def _to_blocks(owner: int, cut_points: list[list[float]], margins: np.ndarray, rows: Iterator[Row]) -> Iterator[_Block]:
     for games in batched(rows, GAMES_PER_BLOCK):
         appids, labels, features = map(np.array, zip(*games, strict=True))
-        yield _Block(owner, appids, labels, to_bins(features, cut_points), np.tile(margins, len(games)))
+        yield _Block(owner, appids, labels, to_bins(features, cut_points).T.copy(), np.tile(margins, len(games)))
 
 
-def _advance(layout: _Layout, finished: Sequence[tuple[np.ndarray, Trees]], block: _Block) -> _Block:
+def _advance(finished: Sequence[tuple[np.ndarray, Trees]], block: _Block) -> _Block:
     """The block with each entry of ``finished``, which is some models and one tree for each, added to its margins."""
-    margins, games = block.margins.copy(), np.arange(len(block.appids))
+    margins = block.margins.copy()
     for models, trees in finished:
-        tree = np.arange(len(models))[:, None]
-        leaves = trees.descend(tree, block.bins, games, trees.depth) >> (trees.depth - layout.depth[models, None])
-        margins[models] += trees.value.take(tree * trees.value.shape[1] + leaves)
+        leaf_values = trees.value[:, None, 2**trees.depth :]
+        margins[models] += (leaf_values @ _members(trees, block.bins).astype(np.float32))[:, 0]
     return block._replace(margins=margins)
 
 
+def _members(trees: Trees, bins: np.ndarray) -> np.ndarray:
+    """For each tree and node of its last level, which games reach it. On shallow trees this beats walking down."""
+    members = np.ones((len(trees.cut), 1, bins.shape[1]), bool)
+    for level in range(trees.depth):
+        nodes = slice(2**level, 2 << level)
+        right = members & (bins.take(trees.feature[:, nodes], axis=0) > trees.cut[:, nodes, None])
+        members = np.stack([members ^ right, right], axis=2).reshape(len(members), 2 << level, bins.shape[1])
+    return members
+
+
 def _sum_gradients(
     layout: _Layout,
     finished: Sequence[tuple[np.ndarray, Trees]],
@@ -227,15 +245,18 @@ def _sum_gradients(
     seed: int,
     block: _Block,
 ) -> dict[int, np.ndarray]:
-    """The block's residuals and curvatures (first axis) summed per slot (second) on the left of each cut (third)."""
-    probability = logistic(_advance(layout, finished, block).margins)
-    gradients = np.rint(np.stack([block.labels - probability, probability * (1 - probability)]) * _GRADIENT_UNITS)
-    games = np.arange(len(block.appids))
-    per_slot = np.zeros((2, layout.first_slot[-1], len(games)))
-    for level, (tree_round, trees) in enumerate(growing):
-        models = np.flatnonzero(layout.depth > level)[:, None]
-        sampled = uniform_draws(block.appids, np.array([tree_round]), seed) < layout.row_share[models]
-        slots = layout.first_slot[models] + trees.descend(models, block.bins, games, level) - 1
-        per_slot[:, slots, games] = gradients[:, models[:, 0]] * sampled
-    goes_left = (block.bins.take(layout.cut_feature, axis=1) <= layout.cut_bin).astype(float)
-    return {block.owner: (per_slot @ goes_left).astype(np.int64)}
+    """The block's residuals and curvatures (first axis) summed per node (second) on the left of each cut (third)."""
+    probability = logistic(_advance(finished, block).margins)
+    residual = np.rint((block.labels - probability) * _GRADIENT_UNITS)
+    curvature = np.rint(probability * (1 - probability) * _GRADIENT_UNITS)
+    gradients = residual * 2**_CURVATURE_BITS + curvature
+    goes_left = (block.bins.take(layout.cut_feature, axis=0) <= layout.cut_bin[:, None]).astype(float)
+
+    sums = []
+    for tree_round, trees in growing:
+        models = layout.depth > trees.depth
+        sampled = uniform_draws(block.appids, np.array([tree_round]), seed) < layout.row_share[models, None]
+        per_node = _members(trees, block.bins) * (gradients[models] * sampled)[:, None]
+        sums.append(per_node.reshape(-1, len(block.appids)) @ goes_left.T)
+    packed = np.vstack(sums).astype(np.int64)
+    return {block.owner: np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)])}

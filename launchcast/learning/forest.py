@@ -64,6 +64,14 @@ class _Batch(NamedTuple):
     seed: int
 
 
+class _Sample(NamedTuple):
+    """Part of a batch's bootstrap samples: which tree holds which game how often."""
+
+    tree: np.ndarray
+    game: np.ndarray
+    copies: np.ndarray
+
+
 def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], seed: int = SEED) -> list[TreeClassifier]:
     """One classifier per candidate."""
     depth, n_trees = max(c.max_depth for c in candidates), max(c.n_trees for c in candidates)
@@ -72,7 +80,7 @@ def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], see
     growing = dict(enumerate(batch for entry in forests.items() for batch in _plant(*entry, training, seed)))
 
     n_cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    rows, n_lanes = _deal_into_lanes(training, min(n_cores, len(growing)))
+    rows, n_lanes = _deal_into_lanes(training, min(n_cores, math.ceil(n_trees / TREES_PER_BATCH)))
     for level in range(depth):
         batches = {key: _as_shipped(batch, level) for key, batch in growing.items() if batch.is_open.any()}
         count = partial(_count_games, batches=batches, n_lanes=n_lanes, cut_points=training.preprocessing.cut_points)
@@ -135,34 +143,46 @@ def _count_games(
     for rows in partition:
         lane, bins = rows["lane"][0].as_py(), to_bins(as_matrix(rows["features"]), cut_points)
         chunks.append((rows["appid"].to_numpy(), rows["is_successful"].to_numpy().astype(np.uint8), bins))
-    games = [np.concatenate(column) for column in zip(*chunks, strict=True)]
-    for key, batch in batches.items():
-        if key % n_lanes == lane:
-            counts = _histograms(batch, *games)
-            packed = counts.astype(np.min_scalar_type(int(counts.max())))
+    if not chunks:
+        return
+    appids, labels, bins = (np.concatenate(column) for column in zip(*chunks, strict=True))
+    cells = 2 * bins + labels[:, None]
+
+    # Trees with the same number have the same bootstrap sample in every forest, so it is drawn once for all of them.
+    for first_tree in sorted({batch.first_tree for batch in batches.values()})[lane::n_lanes]:
+        alike = {key: batch for key, batch in batches.items() if batch.first_tree == first_tree}
+        samples = list(_draw_samples(next(iter(alike.values())), appids))
+        for key, batch in alike.items():
+            counts = _histograms(batch, samples, bins, cells)
+            packed = counts.astype(np.min_scalar_type(counts.max()))
             yield pa.record_batch({"batch": [key], "dtype": [packed.dtype.str], "counts": [packed.tobytes()]})
 
 
-def _histograms(batch: _Batch, appids: np.ndarray, labels: np.ndarray, bins: np.ndarray) -> np.ndarray:
+def _draw_samples(batch: _Batch, appids: np.ndarray) -> Iterator[_Sample]:
+    trees = batch.first_tree + np.arange(len(batch.is_open))
+    step = PATHS_PER_STEP // len(trees)
+    for first in range(0, len(appids), step):
+        copies = bootstrap_copies(uniform_draws(appids[first : first + step], trees, batch.seed))
+        tree, game = np.nonzero(copies)
+        yield _Sample(tree.copy(), game + first, copies[tree, game].astype(np.int32))
+
+
+def _histograms(batch: _Batch, samples: Sequence[_Sample], bins: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """The sampled games per open node, drawn feature, bin and label, in that order in one flat array."""
-    level, n_trees, drawn = batch.trees.depth, len(batch.is_open), _draw_features(batch)
+    level, drawn = batch.trees.depth, _draw_features(batch)
     sizes = 2 * batch.n_bins[drawn]
-    first_cell = np.cumsum(sizes).reshape(drawn.shape) - sizes
-    cell_within = (2 * bins + labels[:, None]).ravel()
-    open_number = np.where(batch.is_open.ravel(), np.cumsum(batch.is_open) - 1, -1)
-
-    counts, step = np.zeros(sizes.sum()), PATHS_PER_STEP // n_trees
-    for first in range(0, len(appids), step):
-        draws = uniform_draws(appids[first : first + step], batch.first_tree + np.arange(n_trees), batch.seed)
-        samples = bootstrap_copies(draws)
-        tree, game = np.nonzero(samples)
-        copies, game = samples[tree, game].astype(float), game + first
-        node = open_number.take(((tree - 1) << level) + batch.trees.descend(tree, bins, game, level))
-        node, game, copies = (column[node >= 0] for column in (node, game, copies))
-        cells = first_cell.take(node, axis=0)
-        cells += cell_within.take(drawn.take(node, axis=0) + (game * bins.shape[1])[:, None])
-        counts += np.bincount(cells.ravel(), np.repeat(copies, drawn.shape[1]), len(counts))
-    return counts
+    # Games in closed nodes are counted in spare cells at the end, which is cheaper than filtering them out.
+    feature_at = np.zeros((drawn.shape[1], batch.is_open.size), np.intp)
+    first_cell_at = np.full(feature_at.shape, sizes.sum())
+    feature_at[:, batch.is_open.ravel()] = drawn.T
+    first_cell_at[:, batch.is_open.ravel()] = (np.cumsum(sizes).reshape(drawn.shape) - sizes).T
+
+    counts = np.zeros(sizes.sum() + 2 * batch.n_bins[0], np.int32)
+    for tree, game, copies in samples:
+        node, row = batch.trees.descend(tree, bins, game, level) + ((tree - 1) << level), game * bins.shape[1]
+        for feature, first_cell in zip(feature_at, first_cell_at, strict=True):
+            np.add.at(counts, first_cell.take(node) + cells.take(row + feature.take(node)), copies)
+    return counts[: sizes.sum()]
 
 
 def _choose_cuts(partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch]) -> Iterator[pa.RecordBatch]:

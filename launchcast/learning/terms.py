@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchcast.functions.arrays import tag_terms
-from launchcast.functions.columns import constant_list
+from launchcast.functions.columns import as_rows, constant_list
 from launchcast.functions.text import letter_words
 from launchcast.learning.batches import pin_layout, task_count
 from launchcast.sources.storage import materialize
@@ -48,11 +48,12 @@ class TagVectors:
     def fit(cls, tagged: DataFrame, size: int = TAG_VOCABULARY_SIZE) -> Self:
         """Weight the ``size`` most frequent terms of :func:`tagged_games`, which are read three times."""
         n_games = tagged.count()
-        in_game = F.array_position("terms", F.col("term")) == F.col("index") + 1
+        lists = [{"once": False, "listed": F.col("terms")}, {"once": True, "listed": F.array_distinct("terms")}]
         vocabulary = (
-            tagged.select("terms", F.posexplode("terms").alias("index", "term"))
+            tagged.select(as_rows(lists))
+            .select("once", F.explode("listed").alias("term"))
             .groupBy("term")
-            .agg(F.count("*").alias("n_occurrences"), F.count_if(in_game).alias("n_games"))
+            .agg(F.count_if(~F.col("once")).alias("n_occurrences"), F.count_if("once").alias("n_games"))
             .orderBy(F.desc("n_occurrences"), "term")
             .take(size)
         )

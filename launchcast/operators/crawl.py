@@ -8,7 +8,7 @@ from launchcast.functions import arrays, numbers, text
 from launchcast.functions.columns import let
 from launchcast.functions.json_values import conform_fields, elements, member, members, scalar
 from launchcast.operators.cleaning import PRODUCT_TYPE, product_id
-from launchcast.operators.records import current_records, first_per_key, json_objects, with_json_object
+from launchcast.operators.records import current_records, first_per_key, json_objects, restrict_to, with_json_object
 from launchcast.operators.reviews import REVIEWS_PER_GAME
 from launchcast.sources.schemas import DETAILS_NUMERIC_TEXT, DETAILS_RECORD, STATS_RECORD
 
@@ -48,6 +48,11 @@ def latest_replies(responses: DataFrame, feed: str) -> DataFrame:
     return current_records(replies(responses, feed))
 
 
+def latest_replies_of(games: DataFrame, responses: DataFrame, feed: str) -> DataFrame:
+    """:func:`latest_replies` for ``games``, in which no ``appid`` comes twice."""
+    return restrict_to(latest_replies(responses, feed), games)
+
+
 def with_game_payload(details_replies: DataFrame) -> DataFrame:
     """Add ``payload``: the data under the requested id if the envelope reports success and a game, else null."""
     envelope, own_id = F.col("envelope"), F.col("appid")
@@ -119,9 +124,8 @@ def parse_detail_lines(lines: DataFrame) -> DataFrame:
 def stats_records(responses: DataFrame, games: DataFrame) -> DataFrame:
     """The statistics replies of ``games`` in the layout of the stored feed, with their number of tags."""
     record = F.col("record")
-    latest = latest_replies(responses, STATS).join(games, "appid", "left_semi")
     return (
-        json_objects(latest, "record", F.col("body"))
+        json_objects(latest_replies_of(games, responses, STATS), "record", F.col("body"))
         .where(F.size(members(record)) > 0)
         .select(
             "fetch_id",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from launchcast.functions.columns import as_rows, named
 from launchcast.functions.numbers import or_zero, ratio_or_zero
-from launchcast.operators.ordering import RANGE, accumulate, running_totals
+from launchcast.operators.ordering import running_totals
+from launchcast.operators.records import with_keys_in
 from launchcast.sources.storage import materialize
 
 THRESHOLD = 0.5
@@ -88,9 +89,9 @@ def roc_curve(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     corners = (
         steps.join(following, [*group, "point"], "left")
         .where((F.col("point") == 1) | ~step.eqNullSafe(F.col("next_step")))
-        .select(*group, RANGE, "threshold", steps.colRegex("`(total_)?(true|false)_positive`"))
+        .select(*group, "threshold", steps.colRegex("`(total_)?(true|false)_positive`"))
     )
-    numbered = accumulate(corners, group, [F.desc("threshold")], {"point": F.lit(1)})
+    numbered = running_totals(corners, group, [F.desc("threshold")], {"point": F.lit(1)})
     return _with_origin(numbered).select(
         *group,
         "point",
@@ -145,7 +146,7 @@ def bounded_roc_auc(
 
     steps = cells.where("NOT crowded").select(*group, "threshold", "positives", "negatives", "unknown")
     if not cells.where("crowded").isEmpty():
-        in_crowded_bins = binned.join(cells.where("crowded"), [*group, "bin"], "left_semi")
+        in_crowded_bins = with_keys_in(binned, cells.where("crowded").select(*group, "bin"))
         exact = in_crowded_bins.groupBy(*group, F.col("probability").alias("threshold")).agg(*_label_counts())
         steps = steps.unionByName(exact.withColumn("unknown", F.lit(0.0)))
 

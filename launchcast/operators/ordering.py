@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchcast.functions.columns import named
 from launchcast.sources.storage import materialize
 
 RANGE = "_range"
@@ -27,24 +28,30 @@ def cut_into_ranges(frame: DataFrame, group: Sequence[str], order: Sequence[Colu
 def accumulate(
     ranged: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add running sums to rows from :func:`cut_into_ranges`, or to any subset of them.
+    """Add running sums to the result of :func:`cut_into_ranges`, in which ``order`` must have no ties within a group.
 
     For each name in ``amounts``, the column ``<name>`` sums the amount over the group's rows up to and including this
-    one, and ``total_<name>`` over the whole group. Group keys must not be null, and ``order`` must have no ties.
+    one, and ``total_<name>`` over the whole group.
     """
     subtotals = ranged.groupBy(*group, RANGE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     all_ranges = Window.partitionBy(*group).orderBy(RANGE)
     earlier = all_ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = all_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = subtotals.select(
-        *group,
-        RANGE,
-        F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]).alias("_offset"),
-        *[F.sum(name).over(whole).alias(f"total_{name}") for name in amounts],
+    carried = {name: F.sum(name).over(earlier) for name in amounts}
+    totals = {f"total_{name}": F.sum(name).over(whole) for name in amounts}
+    # What the earlier ranges add up to travels as an extra first row of each range, so no join is needed.
+    heads = subtotals.select(*group, RANGE, F.struct(*named(carried | totals)).alias("_head"))
+
+    head = F.col("_head")
+    so_far = Window.partitionBy(RANGE, *group).orderBy(head.isNull(), *order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(F.when(head.isNull(), amounts[name]).otherwise(head[name])).over(so_far) for name in amounts}
+    return (
+        ranged.unionByName(heads, allowMissingColumns=True)
+        .repartitionById(max(1, ranged.rdd.getNumPartitions()), RANGE)
+        .withColumns(running | {name: F.first(head[name]).over(so_far) for name in totals})
+        .where(head.isNull())
+        .drop("_head", RANGE)
     )
-    so_far = Window.partitionBy(*group, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col("_offset")[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranged.join(offsets, [*group, RANGE]).withColumns(running).drop("_offset")
 
 
 def running_totals(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from launchcast.functions.columns import let
 
 SALTS = 1024
+MAX_BROADCAST_KEYS = 1_000_000
 
 _END_OF_TEXT = "launchcast: end of text"
 
@@ -32,6 +33,21 @@ def current_records(fetches: DataFrame) -> DataFrame:
     return first_per_key(fetches, ["appid"], [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
+def restrict_to(current: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows of :func:`current_records` that belong to ``games``, in which no ``appid`` comes twice.
+
+    This is an inner join on purpose. Spark would move a semi join below the limit per key, and so shuffle every
+    outdated fetch of a hot game to one task.
+    """
+    return current.join(games.select("appid"), "appid")
+
+
+def with_keys_in(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``stored_keys`` in all its columns. If the keys are few, they are broadcast."""
+    keys = F.broadcast(stored_keys) if stored_keys.count() <= MAX_BROADCAST_KEYS else stored_keys
+    return rows.join(keys, stored_keys.columns, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join ``rows``, a large share of which may have the same key, to a ``table`` with one row per key.
 

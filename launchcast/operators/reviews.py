@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchcast.functions.arrays import or_empty
 from launchcast.functions.text import char_count
 from launchcast.operators.records import top_per_key
 
@@ -30,6 +31,18 @@ def newest_per_game(reviews: DataFrame, limit: int = REVIEWS_PER_GAME) -> DataFr
     return newest.groupBy("appid").agg(F.sort_array(entries, asc=False).alias("newest"))
 
 
+def merge_newest(arrived: DataFrame, listed: DataFrame, limit: int = REVIEWS_PER_GAME) -> DataFrame:
+    """Merge two results of :func:`newest_per_game`, and return the games for which ``arrived`` changes the list."""
+    before = F.col("before")
+    merged = F.slice(F.array_distinct(F.sort_array(F.concat("newest", or_empty(before)), asc=False)), 1, limit)
+    return (
+        arrived.join(listed.withColumnRenamed("newest", "before"), "appid", "left")
+        .withColumn("newest", F.when(before.isNull(), F.col("newest")).otherwise(merged))
+        .where(~F.col("newest").eqNullSafe(before))
+        .drop("before")
+    )
+
+
 def review_texts(newest: DataFrame) -> DataFrame:
     """The result of :func:`newest_per_game` as the raw reviews feed: ``appid`` and a list of texts."""
     return newest.select("appid", F.col("newest.review").alias("reviews"))

@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.operators.ordering import accumulate, cut_into_ranges
+from launchcast.operators.ordering import accumulate, cut_into_ranges, running_totals
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -35,7 +35,7 @@ def mark_sample(games: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     if size <= TOP_K_SAMPLE_LIMIT:
         last_lot = drawn.orderBy("lot").limit(size).select(F.max("lot")).scalar()
         return drawn.select(*games.columns, (F.col("lot") <= last_lot).eqNullSafe(True).alias("sampled"))
-    placed = accumulate(cut_into_ranges(drawn, [], ["lot"]), [], ["lot"], {"place": F.lit(1)})
+    placed = running_totals(drawn, [], ["lot"], {"place": F.lit(1)})
     return placed.select(*games.columns, (F.col("place") <= size).alias("sampled"))
 
 

@@ -10,6 +10,7 @@ from launchcast.concurrency import run_together
 from launchcast.functions.arrays import size_or_zero
 from launchcast.operators import crawl
 from launchcast.operators.cleaning import Feeds
+from launchcast.operators.records import restrict_to
 from launchcast.operators.reviews import REVIEWS_PER_GAME
 from launchcast.operators.sampling import SEED, mark_sample
 from launchcast.operators.store_html import scrape_pages
@@ -52,9 +53,9 @@ def collect_feeds(
     games = materialize(list_games(spark, data_dir).drop("page"))
     if limit is not None:
         games = materialize(mark_sample(games, limit, seed).where("sampled").drop("sampled"))
-    accepted = materialize(crawl.accepted_payloads(responses).join(games, "appid", "left_semi"))
+    accepted = materialize(restrict_to(crawl.accepted_payloads(responses), games))
 
-    pages = crawl.latest_replies(responses, crawl.STORE).join(accepted, "appid", "left_semi")
+    pages = crawl.latest_replies_of(accepted, responses, crawl.STORE)
     side_feeds = {
         inputs.STATS_FILE: partial(
             files.write_csv, crawl.stats_records(responses, accepted).select(*schemas.STATS_RECORD.names)

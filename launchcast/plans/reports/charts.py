@@ -42,7 +42,7 @@ class Chart(NamedTuple):
 
 
 def _price_boxes(games: DataFrame) -> DataFrame:
-    return distributions.box_statistics(games.where(F.col("price_usd") <= PRICE_CAP), "is_successful", "price_usd")
+    return distributions.boxes_by_label(games.where(F.col("price_usd") <= PRICE_CAP), "price_usd")
 
 
 def _outcome_correlations(games: DataFrame) -> DataFrame:

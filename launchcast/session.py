@@ -11,6 +11,15 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates several hundred classes, and its folds and iterations reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "12g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m -Xms2g",
+    # Feeds compress well and are costly to parse, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -18,11 +27,8 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session on ``local_cores`` cores of this machine, or on whatever ``spark-submit`` was given."""
     builder = SparkSession.builder.appName("launchcast").config(map=SETTINGS)
     if local_cores:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.driver.memory", "12g")
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -1,6 +1,9 @@
-"""Parquet between stages; CSV and JSON at the edges. Every writer replaces the earlier output of its name."""
+"""Parquet between stages; CSV and JSON at the edges.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A writer replaces the earlier output at its path, and refuses a path that holds anything else.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -8,6 +11,7 @@ from launchcast.functions.columns import quote
 from launchcast.functions.json_values import conform_fields
 from launchcast.functions.text import trim_white_space
 from launchcast.operators.records import json_objects
+from launchcast.sources import storage
 
 # Standard CSV: inner quotes are doubled and a backslash is an ordinary character. Naming the line separator keeps
 # Spark from rewriting carriage returns inside cells.
@@ -25,7 +29,7 @@ _CSV = {
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and return it as stored, so that later steps do not compute it again."""
-    frame.write.mode("overwrite").parquet(path)
+    _writer(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -35,7 +39,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
         F.to_json(quote(field.name)).alias(field.name) if _is_nested(field) else quote(field.name)
         for field in frame.schema
     ]
-    frame.select(*cells).write.mode("overwrite").options(**_CSV, emptyValue="").csv(path)
+    _writer(frame.select(*cells), path).options(**_CSV, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
     """Write one JSON object per row, null fields included."""
-    frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _writer(frame, path).json(path, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -61,7 +65,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the single text column of ``lines``, one row per line."""
-    lines.write.mode("overwrite").text(path)
+    _writer(lines, path).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,6 +83,12 @@ def read_json_document(spark: SparkSession, path: str, schema: T.StructType | st
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
+def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    if not storage.holds_only_spark_output(frame.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced.")
+    return frame.write.mode("overwrite")
+
+
 def _is_nested(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType | T.MapType)
 

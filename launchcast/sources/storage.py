@@ -60,6 +60,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return completed_at(spark, folder) is not None
 
 
+def holds_only_spark_output(spark: SparkSession, folder: str) -> bool:
+    """Whether a path is free, or a folder with nothing but part files and markers in it."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return True
+    own = file_system.globStatus(_locate(spark, f"{folder}/{{part-,_,.}}*")[1])
+    return len(own) == len(file_system.listStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from launchcast.functions.columns import named
 from launchcast.functions.numbers import indicator
 from launchcast.operators.cleaning import review_outcomes
-from launchcast.operators.records import current_records
+from launchcast.operators.records import current_records, with_keys_in
 from launchcast.plans.inputs import load_catalog
+from launchcast.sources.storage import materialize
 from launchcast.sources.tables import stream_table
 from launchcast.sources.workspace import Workspace
 from launchcast.streaming.runner import each_batch, run
@@ -35,16 +36,16 @@ def stream_genre_success(
     labels = workspace.keyed_table(GAME_LABELS, StructType.fromDDL(_LABELS_SCHEMA), "appid")
     rates = workspace.keyed_table(GENRE_SUCCESS, StructType.fromDDL(_RATES_SCHEMA), "genre")
 
-    def merge_batch(number: int, batch: DataFrame) -> None:
-        changes = label_changes(labels.read(before=number), current_records(batch)).persist()
-        try:
-            rates.merge(number, updated_rates(rates.read(before=number), changes.join(genres, "appid")))
-            labels.merge(number, changes.select("appid", "new.*"))
-        finally:
-            changes.unpersist()
+    def merge_batch(number: int, incoming: DataFrame) -> None:
+        touched = incoming.select("appid")
+        changes = materialize(label_changes(with_keys_in(labels.read(before=number), touched), incoming))
+        with_genres = changes.join(with_keys_in(genres, touched), "appid")
+        rates.merge(number, updated_rates(rates.read(before=number), with_genres))
+        labels.merge(number, changes.select("appid", "new.*"))
 
     outcomes = review_outcomes(stream_table(spark, data_dir, "game_stats"), "fetched_at", "fetch_id")
-    run(each_batch(outcomes.select(*labels.schema.names), merge_batch), workspace, GENRE_SUCCESS, every)
+    writer = each_batch(outcomes.select(*labels.schema.names), merge_batch, reduce=current_records)
+    run(writer, workspace, GENRE_SUCCESS, every)
     return rates.read()
 
 

@@ -1,10 +1,10 @@
 """Keeping each game's most recent reviews current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from launchcast.operators import reviews
 from launchcast.operators.cleaning import prepare_reviews
+from launchcast.operators.records import with_keys_in
 from launchcast.sources.tables import stream_table
 from launchcast.sources.workspace import Workspace
 from launchcast.streaming.runner import each_batch, run
@@ -24,9 +24,9 @@ def stream_recent_reviews(
     arriving = reviews.usable_reviews(stream_table(spark, data_dir, "user_reviews"))
     table = workspace.keyed_table(RECENT_REVIEWS, reviews.newest_per_game(arriving).schema, "appid")
 
-    def merge_batch(number: int, batch: DataFrame) -> None:
-        listed = table.read(before=number).join(batch.select("appid").distinct(), "appid", "left_semi")
-        table.merge(number, reviews.newest_per_game(listed.select("appid", F.inline("newest")).unionByName(batch)))
+    def merge_batch(number: int, newest: DataFrame) -> None:
+        listed = with_keys_in(table.read(before=number), newest.select("appid"))
+        table.merge(number, reviews.merge_newest(newest, listed))
 
-    run(each_batch(arriving, merge_batch), workspace, RECENT_REVIEWS, every)
+    run(each_batch(arriving, merge_batch, reduce=reviews.newest_per_game), workspace, RECENT_REVIEWS, every)
     return prepare_reviews(reviews.review_texts(table.read()))

@@ -19,11 +19,15 @@ def run(writer: DataStreamWriter, workspace: Workspace, name: str, every: str |
         query.stop()
 
 
-def each_batch(updates: DataFrame, apply: Callable[[int, DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands each batch's number and changed rows to ``apply``, which must tolerate a replay."""
+def each_batch(
+    updates: DataFrame,
+    apply: Callable[[int, DataFrame], None],
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """A writer that hands each batch's number and its rows, after ``reduce``, to ``apply``, which may see a replay."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Spark saves a batch's state only as its rows are computed, which ``apply`` skips on a replay.
-        apply(number, materialize(batch))
+        # The batch is computed exactly once, however often ``apply`` reads it: that is when Spark saves its state.
+        apply(number, materialize(reduce(batch) if reduce else batch))
 
     return updates.writeStream.outputMode("update").foreachBatch(handle)

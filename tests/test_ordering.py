@@ -15,8 +15,9 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def test_a_hot_group_is_split_and_still_summed_in_order(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("group"), "id")
-    totals = ordering.running_totals(rows, ["group"], [F.desc("id")], {"so_far": F.col("id")}).toPandas()
-    assert totals.groupby(ordering.RANGE).size().max() < 1000
+    totals = ordering.running_totals(rows, ["group"], [F.desc("id")], {"so_far": F.col("id")})
+    totals = totals.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(totals) == 3000 and totals.groupby("task").size().max() < 500
     for _, group in totals.sort_values("id", ascending=False).groupby("group"):
         assert group["so_far"].tolist() == group["id"].cumsum().tolist()
         assert set(group["total_so_far"]) == {group["id"].sum()}

@@ -63,6 +63,16 @@ def test_json_lines_keep_null_fields_and_oddly_typed_records(spark, tmp_path):
     assert sorted(found.collect()) == [(1, None), (2, None), (3, ["a"])]
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    for size in (3, 2):
+        assert files.write_parquet(spark.range(size), str(tmp_path / "table")).count() == size
+    (tmp_path / "table" / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "table", tmp_path / "table" / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "table" / "notes.txt").read_text() == "mine"
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

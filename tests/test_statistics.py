@@ -46,8 +46,8 @@ def test_histogram_equals_that_of_numpy(spark):
 
 
 def test_whiskers_never_end_inside_the_box(spark):
-    games = small_table(spark, [(0, x) for x in (0.0, 0.0, 0.0, 100.0)], "label int, x double")
-    assert distributions.box_statistics(games, "label", "x").collect() == [(0, 4, 0, 0, 25, 0, 25, 1)]
+    games = small_table(spark, [(0, x) for x in (0.0, 0.0, 0.0, 100.0)], "is_successful int, x double")
+    assert distributions.boxes_by_label(games, "x").collect() == [(0, 4, 0, 0, 25, 0, 25, 1)]
 
 
 def test_estimated_quartiles_keep_their_bound(spark, small_dir):
