@@ -21,7 +21,7 @@ N_FOLDS = 5
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
 # Up to this size, the end of a sample is found by a top-k, whose candidates meet in one task.
-TOP_K_SAMPLE_LIMIT = 10_000
+TOP_K_SAMPLE_LIMIT = 1000
 
 
 def lottery_number(seed: int) -> Column:
