@@ -19,29 +19,20 @@ MONTHS = (
 )
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_MONTH = "(?:" + "|".join(f"{name}|{name[:3]}" for name in MONTHS) + ")"
-_DAY = "[0-9]{1,2}"
-_YEAR = "[0-9]{4}"
+# A month in full or in three letters, of which the three letters are captured.
+_MONTH = "(?=(?:" + "|".join(f"{name}|{name[:3]}" for name in MONTHS) + ")[ ,])(...)[a-z]*+"
+_DAY, _YEAR = "([0-9]{1,2})", "([0-9]{4})"
 
-# The accepted forms of a date, each with the pattern that reads it once the month is cut to three letters.
-DATE_FORMS = {
-    f"{_MONTH} {_DAY}, {_YEAR}": "MMM d, yyyy",
-    f"{_DAY} {_MONTH}, {_YEAR}": "d MMM, yyyy",
-    f"{_MONTH} {_YEAR}": "MMM yyyy",
-    f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}": "yyyy-MM-dd",
-    _YEAR: "yyyy",
-}
+# 'Mar 4, 2019', '4 Mar, 2019', 'Mar 2019' and '2019', or '2019-03-04'. Any other text matches and captures nothing.
+_FORMS = rf"(?is)\A(?:(?:{_MONTH} {_DAY}, |{_DAY} {_MONTH}, |{_MONTH} )?{_YEAR}|([0-9]{{4}}(?:-[0-9]{{2}}){{2}})|.*)\z"
+_YEAR_MONTH_DAY = "$6$7 $1$4$5 $2$3"
 
 
 def parse_release_date(text: Column) -> Column:
     """The date that the text names. A missing day or month is 1; vague or impossible dates are null."""
-    text = F.trim(text)
-    shortened = F.regexp_replace(text, "([A-Za-z]{3})[A-Za-z]++", "$1")
-    year = F.regexp_extract(text, _YEAR, 0).try_cast("int")
-    date = F.when(~year.between(FIRST_YEAR, LAST_YEAR), None)
-    for form, pattern in DATE_FORMS.items():
-        date = date.when(text.rlike(rf"(?i)\A{form}\z"), F.try_to_date(shortened, pattern))
-    return date
+    year = F.regexp_extract(text, _YEAR, 1).try_cast("int")
+    year_first = F.trim(F.regexp_replace(F.trim(text), _FORMS, _YEAR_MONTH_DAY))
+    return F.when(year.between(FIRST_YEAR, LAST_YEAR), F.try_to_date(year_first, "yyyy[ MMM[ d]][-MM-dd]"))
 
 
 def calendar_parts(date: Column) -> dict[str, Column]:

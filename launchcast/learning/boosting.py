@@ -16,14 +16,14 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Row
 
-from launchcast.learning.batches import MAX_SUMS_PER_MERGE, task_count, uniform_draws
+from launchcast.learning.batches import MAX_SUMS_PER_MERGE, as_matrix, task_count, uniform_draws
 from launchcast.learning.training_set import TrainingSet
 from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, logistic, to_bins
 from launchcast.operators.sampling import SEED
@@ -34,6 +34,9 @@ MIN_CHILD_CURVATURE = 1.0
 GAMES_PER_BLOCK = 1024
 ROWS_WORTH_A_TASK = 1200
 
+# Storing the margins costs a write; until then every pass applies the newly finished trees again.
+PASSES_BETWEEN_STORES = 25
+
 # Gradients are rounded to multiples of 1 / this. Sums are then exact, whatever the order or partitioning of the games.
 _GRADIENT_UNITS = 2**17
 
@@ -41,6 +44,8 @@ _GRADIENT_UNITS = 2**17
 # matrix product sums both.
 _CURVATURE_BITS = 26
 
+_PACKED_BLOCK = "appids binary, labels binary, bins binary"
+
 
 @dataclass(frozen=True)
 class BoostedSettings:
@@ -69,13 +74,12 @@ def fit_boosted_models(
     models = list(dict.fromkeys(grown_as))
     boosters = [_Booster(training, models, seed) for training in trainings]
 
+    n_tasks = task_count(trainings[0].size, ROWS_WORTH_A_TASK * len(trainings))
     context = trainings[0].rows.sparkSession.sparkContext
-    blocks = _store(context.union([booster.blocks(owner) for owner, booster in enumerate(boosters)]))
+    blocks = _store(context.union([booster.blocks(owner, n_tasks) for owner, booster in enumerate(boosters)]))
     merge_levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), MAX_SUMS_PER_MERGE)))
-    # Storing the margins costs a write; until then every pass applies the newly finished trees again.
-    passes_between_stores = max(10, 50 // len(models))
     for step in range(n_rounds + depth - 1):
-        if step and step % passes_between_stores == 0:
+        if step and step % PASSES_BETWEEN_STORES == 0:
             updates = [booster.take_margin_update() for booster in boosters]
             outdated, blocks = blocks, _store(blocks.map(partial(_apply_own, functions=updates)))
             outdated.unpersist()
@@ -130,11 +134,11 @@ class _Booster:
         self._trees = Trees.unsplit(len(models) * self._n_rounds, int(depth.max()))
         self._unstored: list[tuple[np.ndarray, Trees]] = []
 
-    def blocks(self, owner: int) -> RDD:
+    def blocks(self, owner: int, n_tasks: int) -> RDD:
         """The training games as blocks, before the first round."""
-        margins = np.full((len(self._first_tree), 1), self._base_margin)
-        rows = self._training.rows.repartition(task_count(self._training.size, ROWS_WORTH_A_TASK), "appid").rdd
-        return rows.mapPartitions(partial(_to_blocks, owner, self._training.preprocessing.cut_points, margins))
+        pack = partial(_pack_blocks, cut_points=self._training.preprocessing.cut_points)
+        packed = self._training.rows.repartition(n_tasks, "appid").mapInArrow(pack, _PACKED_BLOCK)
+        return packed.rdd.map(partial(_unpack_block, owner, np.full((len(self._first_tree), 1), self._base_margin)))
 
     def take_margin_update(self) -> Callable[[_Block], _Block]:
         """A function that adds the trees finished since the last call to a block's margins."""
@@ -210,13 +214,26 @@ def _apply_own[T](block: _Block, functions: Sequence[Callable[[_Block], T]]) ->
 
 
 def _merge(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    return sums | {owner: sums[owner] + part if owner in sums else part for owner, part in more.items()}
+    return sums | {owner: _add(sums[owner], part) if owner in sums else part for owner, part in more.items()}
+
+
+def _add(sums: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The sum, in 32 bits for as long as it fits, which halves what a small task sends."""
+    total = np.add(sums, more, dtype=np.int64)
+    return total.astype(np.int32) if np.abs(total).max() < 2**31 else total
+
+
+def _pack_blocks(partition: Iterator[pa.RecordBatch], cut_points: list[list[float]]) -> Iterator[pa.RecordBatch]:
+    for rows in partition:
+        for first in range(0, rows.num_rows, GAMES_PER_BLOCK):
+            appids, labels, features = rows.slice(first, GAMES_PER_BLOCK).columns
+            arrays = appids.to_numpy(), labels.to_numpy(), to_bins(as_matrix(features), cut_points).T
+            yield pa.record_batch([[array.tobytes()] for array in arrays], ["appids", "labels", "bins"])
 
 
-def _to_blocks(owner: int, cut_points: list[list[float]], margins: np.ndarray, rows: Iterator[Row]) -> Iterator[_Block]:
-    for games in batched(rows, GAMES_PER_BLOCK):
-        appids, labels, features = map(np.array, zip(*games, strict=True))
-        yield _Block(owner, appids, labels, to_bins(features, cut_points).T.copy(), np.tile(margins, len(games)))
+def _unpack_block(owner: int, margins: np.ndarray, packed: Row) -> _Block:
+    appids, labels, bins = map(np.frombuffer, packed, (np.int64, np.int32, np.uint8))
+    return _Block(owner, appids, labels, bins.reshape(-1, len(appids)), np.tile(margins, len(appids)))
 
 
 def _advance(finished: Sequence[tuple[np.ndarray, Trees]], block: _Block) -> _Block:
@@ -259,4 +276,4 @@ def _sum_gradients(
         per_node = _members(trees, block.bins) * (gradients[models] * sampled)[:, None]
         sums.append(per_node.reshape(-1, len(block.appids)) @ goes_left.T)
     packed = np.vstack(sums).astype(np.int64)
-    return {block.owner: np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)])}
+    return {block.owner: np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)], dtype=np.int32)}

@@ -36,7 +36,8 @@ def cluster_games(
 
     def start(number: int) -> KMeansModel:
         settings = {"k": n_clusters, "maxIter": MAX_ITERATIONS, "initSteps": SEEDING_STEPS, "seed": seed + number}
-        return KMeans(featuresCol="vector", predictionCol="centre", **settings).fit(vectors.games)
+        # The block solver, which MLlib may pick by itself, fails on fewer distinct vectors than clusters.
+        return KMeans(featuresCol="vector", predictionCol="centre", solver="row", **settings).fit(vectors.games)
 
     starts = run_together(spark, [partial(start, number) for number in range(n_starts)])
     best = min(starts, key=lambda model: model.summary.trainingCost)

@@ -64,7 +64,8 @@ class TrainingSet:
     def of(cls, table: DataFrame) -> Self:
         """Prepare the labelled rows of a feature table."""
         preprocessing, counts = Preprocessing.fit(table), class_counts(table)
-        rows = table.select("appid", "is_successful", preprocessing.vector().alias("features"))
+        key, label = F.col("appid").cast("bigint"), F.col("is_successful").cast("int")
+        rows = table.select(key, label, preprocessing.vector().alias("features"))
         return cls(pin_layout(rows, task_count(sum(counts.values()), ROWS_WORTH_A_TASK)), preprocessing, counts)
 
     @property

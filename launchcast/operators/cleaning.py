@@ -166,7 +166,7 @@ def prepare_reviews(records: DataFrame) -> DataFrame:
 def review_outcomes(stats_records: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, review counts and label of each raw statistics record. An unreadable count is 0."""
     counts = {name: numbers.or_zero(numbers.parse_count(F.col(name))) for name in ("positive", "negative")}
-    return _with_reception(stats_records.select("appid", *keep, *named(counts)))
+    return stats_records.select("appid", *keep, *named(counts)).select("*", *_reception_columns())
 
 
 def build_catalog(feeds: Feeds, coming_soon: bool = False) -> DataFrame:
@@ -184,9 +184,8 @@ def build_catalog(feeds: Feeds, coming_soon: bool = False) -> DataFrame:
         else:
             games = games.join(prepare(records), "appid", "left")
 
-    filled = {name: numbers.or_zero(F.col(name)) for name in ZERO_IF_MISSING}
-    filled["price_usd"] = F.coalesce("price_usd", "stats_price_usd")
-    return _with_reception(games.withColumns(filled)).withColumns(dates.calendar_parts(F.col("release_date")))
+    filled = games.fillna(0, list(ZERO_IF_MISSING)).withColumn("price_usd", F.coalesce("price_usd", "stats_price_usd"))
+    return filled.select("*", *_reception_columns(), *named(dates.calendar_parts(F.col("release_date"))))
 
 
 def labelled(games: DataFrame) -> DataFrame:
@@ -199,5 +198,6 @@ def unknown_as_failure(games: DataFrame) -> DataFrame:
     return games.withColumn("is_successful", numbers.or_zero(F.col("is_successful")))
 
 
-def _with_reception(games: DataFrame) -> DataFrame:
-    return games.withColumns(labels.reception(F.col("positive"), F.col("negative")))
+@cache
+def _reception_columns() -> list[Column]:
+    return named(labels.reception(F.col("positive"), F.col("negative")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from launchcast.functions import numbers
 from launchcast.functions.arrays import make_unique
-from launchcast.functions.columns import as_rows, named, quote
+from launchcast.functions.columns import as_rows, constant_list, named, quote
 from launchcast.functions.text import slug
 from launchcast.operators.preprocessing import learn_medians
 from launchcast.operators.records import top_per_key
@@ -132,14 +132,22 @@ class Vocabulary:
         """Pick the common values of ``games``."""
         return cls.from_table(common_values(games))
 
-    def columns(self, blocks: Collection[str] = tuple(LIST_BLOCKS)) -> dict[str, Column]:
-        """The flags of ``blocks`` as 1.0 or 0.0, by feature name."""
-        one, zero = F.lit(1.0), F.lit(0.0)
-        lists = {name: F.col(block.column) for name, block in LIST_BLOCKS.items()}
+    def flag_lists(self, blocks: Iterable[str] = tuple(LIST_BLOCKS)) -> dict[str, Column]:
+        """For each block, ``<block>_flags``: a 1 or 0 for each of its values, by whether the game's list holds it."""
+
+        def flag_list(block: str) -> Column:
+            values = constant_list((flag.value for flag in self.flags if flag.block == block), "string")
+            held = F.col(LIST_BLOCKS[block].column)
+            return F.transform(values, lambda value: numbers.indicator(F.array_contains(held, value)))
+
+        return {f"{block}_flags": flag_list(block) for block in blocks}
+
+    def columns(self, blocks: Iterable[str]) -> dict[str, Column]:
+        """The elements of :meth:`flag_lists` as doubles, by feature name."""
         return {
-            flag.feature: F.when(F.array_contains(lists[flag.block], flag.value), one).otherwise(zero)
-            for flag in self.flags
-            if flag.block in blocks
+            flag.feature: F.expr(f"CAST(get({block}_flags, {position}) AS double)")
+            for block in blocks
+            for position, flag in enumerate(flag for flag in self.flags if flag.block == block)
         }
 
 
@@ -209,12 +217,12 @@ def feature_table(
     allowed: Collection[str] = (),
 ) -> DataFrame:
     """The ``keep`` columns of ``games`` and one double column per feature, none of which holds a null."""
-    list_blocks = [name for name in LIST_BLOCKS if name != "tag" or blocks.tags]
+    list_blocks = list(dict.fromkeys(flag.block for flag in vocabulary.flags if flag.block != "tag" or blocks.tags))
     columns = base_columns(games) | vocabulary.columns(list_blocks)
     if structure is not None and blocks.need_structure:
         columns |= structure_columns(games, structure, blocks)
         games = games.join(structure, "appid", "left")
-    return games.select(*keep, *named(drop_leakage(columns, allowed)))
+    return games.withColumns(vocabulary.flag_lists(list_blocks)).select(*keep, *named(drop_leakage(columns, allowed)))
 
 
 def feature_names(table: DataFrame) -> list[str]:

@@ -50,9 +50,7 @@ def list_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's genres, categories and tags as 0/1 flags over the common values, in the order of their ranks."""
     catalog = materialize(load_catalog(spark, data_dir, *LIST_COLUMNS))
-    vocabulary = Vocabulary.fit(catalog)
-    flags = {f"{name}_flags": F.array(*vocabulary.columns([name]).values()).cast("array<int>") for name in LIST_BLOCKS}
-    return catalog.select("appid", *named(flags))
+    return catalog.select("appid", *named(Vocabulary.fit(catalog).flag_lists()))
 
 
 def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Batch and streaming readers of the Parquet input tables, and tables made from a few known rows."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from launchcast.sources.schemas import TABLES
 
 MAX_FILES_PER_BATCH = 1000
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -22,6 +25,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     """Like :func:`read_table`, but a table that does not exist reads as empty."""
     if storage.exists(spark, f"{data_dir}/{name}.parquet"):
         return read_table(spark, data_dir, name)
+    log.warning("%s has no table %s; it is taken as empty.", data_dir, name)
     return small_table(spark, [], TABLES[name])
 
 

@@ -113,6 +113,7 @@ def test_release_dates(spark, policy):
     same_day = ["Mar 4, 2019", "4 Mar, 2019", "04 MARCH, 2019", " march 04, 2019 ", "2019-03-04"]
     no_day = ["Feb 30, 2020", "Sept 4, 2019", "Mar 4 2019", "2019-3-4", "Q3 2026", "1677", "2262", "20189", "", None]
     cases = [(value, date(2019, 3, 4)) for value in same_day] + [(value, None) for value in no_day]
+    cases += [(value, None) for value in ("Mar 4, 2019 or later", "4 Mar, 20199", "Mar 2019-03-04", "Marc 2019")]
     cases += [("May 2019", date(2019, 5, 1)), ("1678", date(1678, 1, 1)), ("29 Feb, 2020", date(2020, 2, 29))]
     with settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
         check(spark, dates.parse_release_date, [*cases, ("2019-13-01", None), ("0 Mar, 2019", None), ("2019\n", None)])
