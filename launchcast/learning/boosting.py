@@ -10,6 +10,9 @@ only the upper cuts are chosen a few rounds early.
 
 The games live in an RDD of array blocks. Hundreds of short passes over per-block state would otherwise each pay for
 query planning and for turning rows into arrays.
+
+MLlib's boosting is not used. It is first-order, and with one job per level of every tree of every model, a grid search
+would take over a hundred thousand jobs instead of two hundred.
 """
 
 import math

@@ -6,6 +6,9 @@ is broadcast or collected is the trees, whose size the settings fix.
 
 Candidates that differ only in depth or number of trees are read off the same trees. Counts are integers and every draw
 is a function of the seed, so the forests do not depend on how the games are partitioned.
+
+MLlib's classifier is not used. It fits one candidate at a time, and it merges sibling leaves that predict the same
+label, which blurs the probabilities by which games are ranked here.
 """
 
 import math
@@ -201,35 +204,43 @@ def _purest_cuts(batch: _Batch, counts: np.ndarray) -> np.ndarray:
     running = np.pad(np.cumsum(counts, axis=1), ((0, 0), (1, 0)))
     before, after = running.take(starts, axis=1), running.take(starts + widths, axis=1)
 
-    def success_share(failures: np.ndarray, successes: np.ndarray) -> np.ndarray:
-        weighted = successes * batch.class_weights[1]
-        return weighted / (weighted + failures * batch.class_weights[0])
-
+    # Every occupied bin of every histogram offers a cut. ``sides`` counts its games by label, by side, and by cut.
     cell = np.flatnonzero(counts[0] + counts[1])
     histogram = np.repeat(np.arange(len(widths)), widths)[cell]
     so_far = running.take(cell + 1, axis=1)
     sides = np.stack([so_far - before.take(histogram, axis=1), after.take(histogram, axis=1) - so_far], axis=1)
-    allowed = np.flatnonzero(np.minimum(*(sides[0] + sides[1])) >= batch.min_leaf)
+    allowed = np.flatnonzero(sides.sum(axis=0).min(axis=0) >= batch.min_leaf)
     cell, histogram, sides = cell[allowed], histogram[allowed], sides.take(allowed, axis=2)
 
-    shares, node = success_share(*sides), histogram // drawn.shape[1]
-    impurity, least = np.add(*(sides[0] * shares)), np.full(len(drawn), np.inf)
-    np.minimum.at(least, node, impurity)
-    tied = np.flatnonzero(impurity == least[node])
-    best = tied[np.diff(node[tied], prepend=-1) > 0]
+    # Up to a constant factor, a side's weighted impurity is its failures times its share of successes.
+    shares, node = _success_share(sides, batch), histogram // drawn.shape[1]
+    best = _first_minimum_per_group((sides[0] * shares).sum(axis=0), node, len(drawn))
+    node, histogram, sides = node[best], histogram[best], sides[:, :, best]
 
     cuts = np.zeros(len(drawn), _CUT)
-    cuts["cut"] = NO_CUT
-    with np.errstate(invalid="ignore"):
-        cuts["share"] = np.nan_to_num(success_share(*(after - before)[:, :: drawn.shape[1]]), nan=0.5)
+    cuts["cut"], cuts["share"] = NO_CUT, _success_share((after - before)[:, :: drawn.shape[1]], batch)
     cuts["child_shares"] = cuts["share"][:, None]
-    node, histogram, sides = node[best], histogram[best], sides[:, :, best]
     cuts["feature"][node], cuts["cut"][node] = drawn.ravel()[histogram], cell[best] - starts[histogram]
     cuts["child_shares"][node] = shares[:, best].T
     cuts["child_is_open"][node] = (sides.all(axis=0) & (sides.sum(axis=0) >= 2 * batch.min_leaf)).T
     return cuts
 
 
+def _success_share(counts: np.ndarray, batch: _Batch) -> np.ndarray:
+    """The weighted share of successes in counts by label; a half for the root of a sample that holds no game."""
+    failures, successes = counts[0] * batch.class_weights[0], counts[1] * batch.class_weights[1]
+    total = failures + successes
+    return np.divide(successes, total, out=np.full(total.shape, 0.5), where=total > 0)
+
+
+def _first_minimum_per_group(values: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+    """The index of the least value in each group that has values. The group numbers must not fall."""
+    least = np.full(n_groups, np.inf)
+    np.minimum.at(least, group, values)
+    tied = np.flatnonzero(values == least[group])
+    return tied[np.diff(group[tied], prepend=-1) > 0]
+
+
 def _extend(batch: _Batch, cuts: np.ndarray) -> _Batch:
     """Write a level's cuts into the trees. Each child passes its share on to all the nodes below it."""
     trees, width = batch.trees, batch.is_open.shape[1]

@@ -10,6 +10,11 @@ from launchcast.sources.storage import materialize
 from launchcast.sources.workspace import Workspace
 
 CATALOG = "catalog"
+CLEANING_REPORTS = {
+    "catalog_summary": distributions.catalog_summary,
+    "catalog_labels": rates.label_shares,
+    "catalog_most_missing": quality.most_missing,
+}
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,13 +24,7 @@ def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     workspace = Workspace.open(spark, out_dir, "cleaning")
     catalog = workspace.write(CATALOG, load_catalog(spark, data_dir))
-    workspace.report(
-        {
-            "catalog_summary": partial(distributions.catalog_summary, catalog),
-            "catalog_labels": partial(rates.label_shares, catalog),
-            "catalog_most_missing": partial(quality.most_missing, catalog),
-        }
-    )
+    workspace.report({name: partial(summarize, catalog) for name, summarize in CLEANING_REPORTS.items()})
     return catalog
 
 

@@ -12,6 +12,7 @@ from launchcast.sources.tables import read_table
 from launchcast.sources.workspace import Workspace
 
 STRUCTURE = "structure"
+TOP_TAGS, TOP_TERMS, TOPIC_PROFILE = DISCOVERY_REPORTS = ("cluster_top_tags", "topic_terms", "cluster_topic_profile")
 
 
 def discover_structure(
@@ -27,9 +28,9 @@ def discover_structure(
     structure = workspace.write(STRUCTURE, found.table)
     workspace.report(
         {
-            "cluster_top_tags": partial(clusters.top_tags, found.tagged.join(structure, "appid")),
-            "topic_terms": partial(found.topics.top_terms, spark),
-            "cluster_topic_profile": partial(clusters.topic_profile, structure),
+            TOP_TAGS: partial(clusters.top_tags, found.tagged.join(structure, "appid")),
+            TOP_TERMS: partial(found.topics.top_terms, spark),
+            TOPIC_PROFILE: partial(clusters.topic_profile, structure),
         }
     )
     return structure

@@ -1,8 +1,11 @@
 """Metrics, curves and model choice from a log of scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcast.concurrency import run_together
 from launchcast.functions.numbers import fixed_point_text
 from launchcast.operators import metrics, selection
 from launchcast.operators.sampling import TEST, VALIDATION
@@ -44,9 +47,10 @@ def cv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's best tuning score beside its validation metrics. The best validation ROC-AUC marks the final one."""
-    winners = cv_leaderboard(spark, data_dir).where(F.col("rank") == 1)
+    validate = partial(selection.validation_metrics, _holdout(spark, data_dir, VALIDATION))
+    candidates, validation = run_together(spark, [partial(cv_leaderboard, spark, data_dir), validate])
+    winners = candidates.where(F.col("rank") == 1)
     tuning = winners.select("model", F.col("mean_cv_auc").alias("best_cv_auc"), F.col("params").alias("best_params"))
-    validation = selection.validation_metrics(_holdout(spark, data_dir, VALIDATION))
     return selection.mark_final(tuning.join(validation, "model", "right"))
 
 

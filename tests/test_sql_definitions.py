@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from launchcast.cli import commands
@@ -11,15 +13,20 @@ QUERIES = {name: query for name, query in commands().items() if name in statemen
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES)
+def results(request, spark, small_dir, tmp_path_factory):
+    """Both results of every selected case. A small query leaves most cores idle, so several run at a time."""
+    folders = {"sample": small_dir, "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD_TABLES)}
 
+    def compute(name: str, tables: str) -> tuple:
+        return QUERIES[name](spark, folders[tables]).toArrow(), defined_result(folders[tables], name)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), defined_result(small_dir, name))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_same_rows(QUERIES[name](spark, awkward_dir), defined_result(awkward_dir, name))
+def test_query_equals_its_definition(results, name, tables):
+    assert_same_rows(*results[name, tables].result())
