@@ -29,12 +29,17 @@ type Classifier = LinearClassifier | TreeClassifier
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its usual settings, the values that tuning tries, and the function that fits candidates."""
+    """A kind of model: its usual settings, the values that tuning tries, and the function that fits candidates.
+
+    On up to ``pass_bound_size`` games, a fit's time goes into starting its many passes and not into arithmetic. A
+    search then fits every candidate on all games along with the folds, which is quicker than refitting the winner.
+    """
 
     name: str
     default: Settings
     choices: Mapping[str, Sequence]
     fit_candidates: Callable[..., Sequence[Sequence[Classifier]]]
+    pass_bound_size: int = 0
 
     @property
     def grid(self) -> list[Settings]:
@@ -95,6 +100,7 @@ BOOSTED = Family(
         "feature_share": (0.8, 0.9),
     },
     fit_boosted_models,
+    pass_bound_size=10_000,
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, FOREST, BOOSTED)}
 
