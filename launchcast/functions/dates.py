@@ -17,6 +17,8 @@ MONTHS = (
     "November",
     "December",
 )
+
+# A year outside this span is a typing error.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 # A month in full or in three letters, of which the three letters are captured.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 MAGNITUDE_LIMIT = 1e15
+
+# How a set flag may be written as text.
 TRUE_WORDS = ("true", "1", "yes")
 
 

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The footnote that the store appends to a language list.
 AUDIO_FOOTNOTE = "languages with full audio support"
 
 _ASCII_GAPS = ("  ", "\t", "\n", "\v", "\f", "\r")

@@ -71,6 +71,7 @@ def _side_by_side(
     return run_together(trainings[0].rows.sparkSession, [partial(fit, training, candidates) for training in trainings])
 
 
+# The three kinds of model, each with the values that tuning tries for its settings.
 LOGISTIC = Family(
     "logistic_regression",
     LogisticSettings(),

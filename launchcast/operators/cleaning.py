@@ -47,6 +47,8 @@ PAGE_COLUMNS = {
 REVIEW_COLUMNS = {"reviews": "array<string>", "n_reviews_scraped": "bigint", "avg_review_len": "double"}
 
 PLAYTIME_COLUMNS = ("average_forever", "average_2weeks", "median_forever", "median_2weeks")
+
+# The counts for which a missing record or an unreadable value means none.
 ZERO_IF_MISSING = ("positive", "negative", "n_screenshots_scraped", "n_reviews_scraped", "avg_review_len")
 
 

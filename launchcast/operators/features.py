@@ -15,6 +15,7 @@ from launchcast.functions.text import slug
 from launchcast.operators.preprocessing import learn_medians
 from launchcast.operators.records import top_per_key
 
+# The catalog's numbers, flags and date parts that are known before launch, in feature order.
 NUMBER_FEATURES = (
     "price_usd",
     "required_age",
@@ -59,6 +60,7 @@ class ListBlock(NamedTuple):
     size: int
 
 
+# The blocks of list flags, by the prefix of their feature names.
 LIST_BLOCKS = {
     "genre": ListBlock("genres", 12),
     "cat": ListBlock("categories", 15),

@@ -88,9 +88,11 @@ def catalog_from_crawl(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _inventory(games: DataFrame, feeds: Feeds) -> DataFrame:
-    absent = small_table(games.sparkSession, [], schemas.REVIEWS_RECORD)
+    def or_empty(records: DataFrame | None) -> DataFrame:
+        return small_table(games.sparkSession, [], schemas.REVIEWS_RECORD) if records is None else records
+
     flags = {"accepted": feeds.details, "has_stats": feeds.stats, "has_store_page": feeds.pages}
     for name, records in flags.items():
-        games = games.join((records or absent).select("appid", F.lit(True).alias(name)), "appid", "left")
-    review_counts = (feeds.reviews or absent).select("appid", size_or_zero(F.col("reviews")).alias("n_reviews"))
+        games = games.join(or_empty(records).select("appid", F.lit(True).alias(name)), "appid", "left")
+    review_counts = or_empty(feeds.reviews).select("appid", size_or_zero(F.col("reviews")).alias("n_reviews"))
     return games.fillna(False, list(flags)).join(review_counts, "appid", "left")

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from launchcast.operators import distributions, rates
 from launchcast.operators.cleaning import labelled, unknown_as_failure
 
+# Prices in dollars above this are left out of the box plot.
 PRICE_CAP = 100
+
+# The columns of the two correlation charts: what is known before launch, and the counts seen only after it.
 PRERELEASE_FACTS = (
     "price_usd",
     "n_supported_languages",

@@ -50,5 +50,6 @@ def write_run_report(workspace: Workspace, assignment: DataFrame, n_features: in
 
 def with_splits(table: DataFrame, assignment: DataFrame | None = None) -> DataFrame:
     """A labelled feature table with each game's ``split`` and ``fold``, stored for the many reads of a fit."""
-    assignment = assignment or sampling.assign_splits(table)
+    if assignment is None:
+        assignment = sampling.assign_splits(table)
     return materialize(table.join(assignment.select("appid", "split", "fold"), "appid"))

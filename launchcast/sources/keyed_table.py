@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from launchcast.operators.records import first_per_key
+from launchcast.operators.records import first_per_key, with_keys_in
 from launchcast.sources import storage
 from launchcast.sources.files import write_parquet
 from launchcast.sources.tables import small_table
@@ -16,6 +17,11 @@ SNAPSHOT, CHANGES = "snapshot", "changes"
 SNAPSHOT_EVERY = 16
 
 
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as numbered Parquet folders of changed rows.
@@ -33,21 +39,25 @@ class KeyedTable:
 
     def latest_version(self) -> int | None:
         """The newest complete version; None for a table that was never written."""
-        return next((version for version, _ in self._live_folders()), None)
+        return next((folder.version for folder in self._live_folders()), None)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version; only those with ``keys`` if given."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else with_keys_in(rows, keys)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
         folders = self._live_folders(before)
-        if folders and folders[-1][1] == SNAPSHOT:
-            base = self.spark.read.schema(self.schema).parquet(self._folder(*folders.pop()))
+        if folders and folders[-1].kind == SNAPSHOT:
+            base = wanted(self.spark.read.schema(self.schema).parquet(self._folder(*folders.pop())))
         else:
             base = small_table(self.spark, [], self.schema)
         if not folders:
             return base
 
         reader = self.spark.read.schema(StructType([*self.schema]).add("_deleted", "boolean"))
-        versions = [reader.parquet(self._folder(*f)).withColumn("_version", F.lit(f[0])) for f in folders]
-        changes = reduce(DataFrame.unionByName, versions)
+        versions = [reader.parquet(self._folder(*f)).withColumn("_version", F.lit(f.version)) for f in folders]
+        changes = wanted(reduce(DataFrame.unionByName, versions))
         latest = changes if len(versions) == 1 else first_per_key(changes, self.key, [F.desc("_version")])
         untouched = base.join(changes, list(self.key), "left_anti").select(*self.schema.names)
         return untouched.unionByName(latest.where(~F.col("_deleted")).select(*self.schema.names))
@@ -68,14 +78,14 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}.{kind}"
 
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
         """The complete folders that make up the table, newest first, back to the latest snapshot."""
         live = []
         for name in reversed(storage.list_names(self.spark, self.path)):
             number, _, kind = name.partition(".")
             wanted = kind in (SNAPSHOT, CHANGES) and (before is None or int(number) < before)
             if wanted and storage.is_complete(self.spark, f"{self.path}/{name}"):
-                live.append((int(number), kind))
+                live.append(_Folder(int(number), kind))
                 if kind == SNAPSHOT:
                     break
         return live

@@ -38,7 +38,7 @@ def stream_genre_success(
 
     def merge_batch(number: int, incoming: DataFrame) -> None:
         touched = incoming.select("appid")
-        changes = materialize(label_changes(with_keys_in(labels.read(before=number), touched), incoming))
+        changes = materialize(label_changes(labels.read(before=number, keys=touched), incoming))
         with_genres = changes.join(with_keys_in(genres, touched), "appid")
         rates.merge(number, updated_rates(rates.read(before=number), with_genres))
         labels.merge(number, changes.select("appid", "new.*"))

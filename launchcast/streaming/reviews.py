@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcast.operators import reviews
 from launchcast.operators.cleaning import prepare_reviews
-from launchcast.operators.records import with_keys_in
 from launchcast.sources.tables import stream_table
 from launchcast.sources.workspace import Workspace
 from launchcast.streaming.runner import each_batch, run
@@ -25,7 +24,7 @@ def stream_recent_reviews(
     table = workspace.keyed_table(RECENT_REVIEWS, reviews.newest_per_game(arriving).schema, "appid")
 
     def merge_batch(number: int, newest: DataFrame) -> None:
-        listed = with_keys_in(table.read(before=number), newest.select("appid"))
+        listed = table.read(before=number, keys=newest.select("appid"))
         table.merge(number, reviews.merge_newest(newest, listed))
 
     run(each_batch(arriving, merge_batch, reduce=reviews.newest_per_game), workspace, RECENT_REVIEWS, every)

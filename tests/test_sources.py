@@ -93,6 +93,7 @@ class TestKeyedTable:
         self.merge(table, 2, (1, "back"), (3, "gone"))
         assert self.names(table.read()) == {1: "back", 2: None}
         assert self.names(table.read(before=2)) == {2: None, 3: "c"}
+        assert self.names(table.read(keys=table.spark.range(2, 4).toDF("appid"))) == {2: None}
 
     def test_a_finished_version_is_not_written_again(self, table):
         self.merge(table, 0, (1, "a"))

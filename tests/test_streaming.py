@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from launchcast.sources import tables
+from launchcast.sources import keyed_table, tables
 from launchcast.streaming.crawl import stream_accepted_details, stream_complete_games, stream_fetch_failures
 from launchcast.streaming.genres import stream_genre_success
 from launchcast.streaming.reviews import stream_recent_reviews
@@ -23,6 +23,7 @@ STREAMS = [
 @pytest.mark.parametrize(("job", "name"), STREAMS)
 def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, tiny_dir, tmp_path, monkeypatch, job, name):
     monkeypatch.setattr(tables, "MAX_FILES_PER_BATCH", 1)
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 1)
     all_rows = {
         table: AWKWARD_TABLES[table] if table == "user_reviews" else table_rows(tiny_dir, table)
         for table in (name, "game_details")
