@@ -2,18 +2,16 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.concurrency import run_together
-from launchcast.learning.batches import as_lists, as_matrix
 from launchcast.learning.boosting import BoostedSettings, fit_boosted_models
 from launchcast.learning.forest import ForestSettings, fit_forests
 from launchcast.learning.logistic import LinearClassifier, LogisticSettings, fit_logistic_models
@@ -22,10 +20,22 @@ from launchcast.learning.trees import TreeClassifier, Trees
 from launchcast.operators.reshape import melt
 from launchcast.sources import storage
 from launchcast.sources.files import write_parquet
+from launchcast.sources.tables import small_table
 
 type Settings = LogisticSettings | ForestSettings | BoostedSettings
 type Classifier = LinearClassifier | TreeClassifier
 
+# The row that a model is saved as. Either ``linear`` or ``ensemble`` is null.
+SAVED_MODEL = """
+    name string,
+    settings string,
+    preprocessing struct<features: array<string>, medians: array<double>, cut_points: array<array<double>>>,
+    linear struct<intercept: double, coefficients: array<double>, means: array<double>, deviations: array<double>>,
+    ensemble struct<
+        base_margin: double, feature: array<array<smallint>>, cut: array<array<smallint>>, value: array<array<float>>
+    >
+"""
+
 
 @dataclass(frozen=True)
 class Family:
@@ -45,7 +55,7 @@ class Family:
     def grid(self) -> list[Settings]:
         """Every combination of the choices, the last setting varying fastest."""
         combinations = product(*self.choices.values())
-        return [type(self.default)(**dict(zip(self.choices, values, strict=True))) for values in combinations]
+        return [replace(self.default, **dict(zip(self.choices, values, strict=True))) for values in combinations]
 
     def fit_all(
         self, trainings: Sequence[TrainingSet], candidates: Sequence[Settings], **options
@@ -131,37 +141,28 @@ class Model:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table of one row, which any engine can read and which holds no code."""
-        fields = {"name": self.name, "settings": self.settings_json} | vars(self.preprocessing) | vars(self.classifier)
-        trees = fields.pop("trees", None)
-        cells = {name: pa.array([value], _CELL_TYPES.get(name)) for name, value in fields.items()}
-        for name, nodes in vars(trees).items() if trees else ():
-            per_tree = as_lists(nodes if nodes.dtype.kind == "f" else nodes.astype(np.int16))
-            cells[f"node_{name}"] = pa.ListArray.from_arrays([0, len(per_tree)], per_tree)
-        write_parquet(spark.createDataFrame(pa.table(cells)), path)
+        linear = ensemble = None
+        if isinstance(self.classifier, LinearClassifier):
+            linear = asdict(self.classifier)
+        else:
+            trees = {name: nodes.tolist() for name, nodes in vars(self.classifier.own_trees()).items()}
+            ensemble = {"base_margin": self.classifier.base_margin, **trees}
+        row = (self.name, self.settings_json, asdict(self.preprocessing), linear, ensemble)
+        write_parquet(small_table(spark, [row], SAVED_MODEL), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` wrote."""
         if not storage.is_complete(spark, path):
             raise FileNotFoundError(f"There is no completely saved model at {path}.")
-        row = spark.read.parquet(path).toArrow()
-
-        def cells(*names: str) -> list:
-            return [row[name][0].as_py() for name in names]
-
-        if "intercept" in row.column_names:
-            classifier = LinearClassifier(*cells("intercept", "coefficients", "means", "deviations"))
+        [(name, settings, preprocessing, linear, ensemble)] = spark.read.schema(SAVED_MODEL).parquet(path).collect()
+        if linear is not None:
+            classifier = LinearClassifier(**linear.asDict())
         else:
-            feature, cut, value = (as_matrix(row[f"node_{name}"][0].values) for name in ("feature", "cut", "value"))
-            trees = Trees(feature, cut.astype(np.uint8), value)
-            classifier = TreeClassifier(trees, *cells("n_trees", "depth", "base_margin"))
-        name, settings = cells("name", "settings")
-        preprocessing = Preprocessing(*cells("features", "medians", "cut_points"))
-        return cls(name, type(FAMILIES[name].default)(**json.loads(settings)), preprocessing, classifier)
-
-
-# The cells whose type cannot be told from their value, which may be empty.
-_CELL_TYPES = {"cut_points": pa.list_(pa.list_(pa.float64())), "base_margin": pa.float64()}
+            trees = Trees(np.int16(ensemble.feature), np.uint8(ensemble.cut), np.float32(ensemble.value))
+            classifier = TreeClassifier(trees, len(trees.cut), trees.depth, ensemble.base_margin)
+        settings = replace(FAMILIES[name].default, **json.loads(settings))
+        return cls(name, settings, Preprocessing(**preprocessing.asDict()), classifier)
 
 
 def long_scores(table: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -70,6 +70,10 @@ class TreeClassifier:
     depth: int
     base_margin: float | None = None
 
+    def own_trees(self) -> Trees:
+        """Just the trees and levels that this classifier reads."""
+        return self.trees.select(slice(self.n_trees), self.depth)
+
     @staticmethod
     def probabilities(classifiers: Sequence["TreeClassifier"], preprocessing: Preprocessing) -> Column:
         """A list with each classifier's probability of success. The settings bound the size of what is shipped."""

@@ -89,7 +89,7 @@ def roc_curve(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     corners = (
         steps.join(following, [*group, "point"], "left")
         .where((F.col("point") == 1) | ~step.eqNullSafe(F.col("next_step")))
-        .select(*group, "threshold", steps.colRegex("`(total_)?(true|false)_positive`"))
+        .select(*group, "threshold", "false_positive", "true_positive", "total_false_positive", "total_true_positive")
     )
     numbered = running_totals(corners, group, [F.desc("threshold")], {"point": F.lit(1)})
     return _with_origin(numbered).select(
@@ -133,7 +133,7 @@ def bounded_roc_auc(
     )
     all_bins = Window.partitionBy(*group)
     positive_share, negative_share = (F.try_divide(n, F.sum(n).over(all_bins)) for n in ("positives", "negatives"))
-    judged = histogram.withColumns(
+    weighed = histogram.withColumns(
         {
             "unknown": or_zero(F.when(F.col("mixed"), positive_share * negative_share)),
             "mass": (positive_share + negative_share) / 2,
@@ -142,13 +142,13 @@ def bounded_roc_auc(
     # The masses of a group sum to 1, so bins that keep to their part of the budget keep to it together.
     budget = max_width - 4 * _ROUNDING_MARGIN
     crowded = (F.sum("unknown").over(all_bins) > budget) & (F.col("unknown") > budget * F.col("mass"))
-    cells = materialize(judged.withColumn("crowded", crowded.eqNullSafe(True)))
+    cells = materialize(weighed.withColumn("crowded", crowded.eqNullSafe(True)))
 
-    steps = cells.where("NOT crowded").select(*group, "threshold", "positives", "negatives", "unknown")
+    steps = cells.where("NOT crowded").select(*group, "threshold", "positives", "negatives")
     if not cells.where("crowded").isEmpty():
         in_crowded_bins = with_keys_in(binned, cells.where("crowded").select(*group, "bin"))
         exact = in_crowded_bins.groupBy(*group, F.col("probability").alias("threshold")).agg(*_label_counts())
-        steps = steps.unionByName(exact.withColumn("unknown", F.lit(0.0)))
+        steps = steps.unionByName(exact)
 
     slack = cells.groupBy(*group).agg(F.sum(F.when(F.col("crowded"), 0).otherwise(F.col("unknown"))).alias("width"))
     estimate, reach = F.col("roc_auc"), F.col("width") / 2 + _ROUNDING_MARGIN

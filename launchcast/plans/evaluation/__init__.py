@@ -1 +1 @@
-"""Judging models, from a log of their scores or on the test split."""
+"""Evaluating models, from a log of their scores or on the test split."""
