@@ -42,16 +42,16 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_marku
     parsed = store(_parse(pages), "blocks")
     importances = node_importances(parsed)
     importance = F.when(F.col("furniture") & F.lit(trust_markup), 0.0).otherwise(F.col("importance"))
-    noise = importances.where(importance < min_importance).select("node", F.col("node").alias("noisy"))
+    important = importances.where(importance >= min_importance).select("node", F.col("node").alias("kept"))
 
-    # Pages with the same nodes lose the same ones, so the verdicts are made per layout, of which a site has few.
+    # Pages with the same nodes keep the same ones, so the verdicts are made per layout, of which a site has few.
     nodes = F.sort_array(F.array_distinct("blocks.node"))
     laid_out = parsed.withColumns({"nodes": nodes, "layout": F.xxhash64(nodes)})
     layouts = laid_out.select("layout", "nodes").distinct().select("layout", F.explode_outer("nodes").alias("node"))
-    verdicts = materialize(layouts.join(noise, "node", "left").groupBy("layout").agg(F.array_agg("noisy").alias("cut")))
+    verdicts = layouts.join(important, "node", "left").groupBy("layout").agg(F.collect_list("kept").alias("kept"))
 
-    kept = F.filter("blocks", lambda block: ~F.array_contains("cut", block["node"]))
-    judged = join_hot_keys(laid_out, verdicts, "layout", "page_id", 8 * F.size("cut"))
+    kept = F.filter("blocks", lambda block: F.array_contains("kept", block["node"]))
+    judged = join_hot_keys(laid_out, materialize(verdicts), "layout", "page_id", 8 * F.size("kept"))
     return judged.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
 
 
