@@ -47,8 +47,8 @@ def delete_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFra
     """Add ``clean_text``: the text without every long enough run of lines that also begins earlier in the corpus.
 
     Earlier is in a document with a smaller id, or higher up in the same one, and runs are judged on the input. Lines
-    compare by a 128-bit hash, without the white space around them. Blank lines do not count, and go only with a run
-    that surrounds them. ``spans`` are the ranges of deleted lines, which are ``n_removed`` of the text's ``n_lines``.
+    compare by a 128-bit hash, without the white space around them. Blank lines do not count, and go with the line
+    before them. ``spans`` are the ranges of deleted lines, which are ``n_removed`` of the text's ``n_lines``.
 
     A null or empty text has no lines and stays as it is. Rows equal in id and text do not repeat each other.
     """
@@ -72,14 +72,17 @@ def delete_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFra
 
 
 def _winnow(texts: pa.Array, rule: RunRule) -> dict:
-    """Per text: the hashes and numbers of its lines that are not blank, and its windows with the line each selects."""
+    """Per text: the hashes and numbers of its lines that are not blank, and its windows with the line each selects.
+
+    The last of the numbers is that of a line after the end.
+    """
     found = {"hashes": [], "numbers": [], "windows": []}
     for text in texts.cast(pa.binary()).to_pylist():
         lines = {number: bare for number, line in enumerate(text.split(b"\n")) if (bare := line.strip())}
         hashes = [xxh3_128_digest(line) for line in lines.values()]
         windows = sorted(set(rule.windows([len(line.split(None, rule.min_words)) for line in lines.values()])))
         found["hashes"].append(b"".join(hashes))
-        found["numbers"].append(list(lines))
+        found["numbers"].append([*lines, text.count(b"\n") + 1])
         found["windows"].append([(*window, min(range(*window), key=hashes.__getitem__)) for window in windows])
     return found
 
@@ -105,7 +108,7 @@ def _extend(winnowed: DataFrame, matched: DataFrame) -> DataFrame:
         def run(window: Column) -> Column:
             first, end, numbers = window["first"], window["end"], F.col("numbers")
             digest = F.unhex(F.md5(_of_lines(hashes, first, end)))
-            return F.struct(*named({"run": digest, "start": numbers[first], "end": numbers[end - 1] + 1}))
+            return F.struct(*named({"run": digest, "start": numbers[first], "end": numbers[end]}))
 
         return F.transform(F.filter("windows", lambda window: F.get("is_matched", window["selected"])), run)
 
