@@ -1,11 +1,10 @@
 """Player reviews per game. One game may hold most of the table, so nothing here gathers all of a game's reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcast.functions.arrays import or_empty
 from launchcast.functions.text import char_count
-from launchcast.operators.records import top_per_key
 
 REVIEW_LANGUAGE = "english"
 REVIEWS_PER_GAME = 30
@@ -23,11 +22,12 @@ def usable_reviews(reviews: DataFrame, language: str = REVIEW_LANGUAGE) -> DataF
 def newest_per_game(reviews: DataFrame, limit: int = REVIEWS_PER_GAME) -> DataFrame:
     """Per game, the list ``newest`` of its latest reviews as ``(created_at, review_id, review)``, newest first.
 
-    Copies are merged first, by an aggregate that spreads over review ids. The limit is applied in every task before
-    the rows of a game meet.
+    The limit is applied in every task before the one shuffle. Copies of a review tie, so they take up one place, and
+    they merge afterwards.
     """
-    newest = top_per_key(reviews.distinct(), ["appid"], [F.desc("created_at"), F.desc("review_id")], limit)
-    entries = F.collect_list(F.struct("created_at", "review_id", "review"))
+    place = F.dense_rank().over(Window.partitionBy("appid").orderBy(F.desc("created_at"), F.desc("review_id")))
+    newest = reviews.withColumn("place", place).where(F.col("place") <= limit)
+    entries = F.collect_set(F.struct("created_at", "review_id", "review"))
     return newest.groupBy("appid").agg(F.sort_array(entries, asc=False).alias("newest"))
 
 

@@ -44,7 +44,7 @@ def test_no_python_and_no_cross_join(spark, tiny_dir, name):
 def test_the_catalog_cuts_hot_keys_before_it_shuffles_and_joins_without_shuffling_again(spark, tiny_dir):
     plan = plan_of(load_catalog(spark, tiny_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(appid#\d+L, \d+\).*\n.*WindowGroupLimit.*Partial", plan)) == 4
-    assert plan.count("Exchange") == 5
+    assert plan.count("Exchange") == 4
 
 
 def test_a_report_reads_only_the_feeds_and_columns_that_it_needs(spark, tiny_dir):
