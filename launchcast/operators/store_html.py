@@ -86,6 +86,8 @@ class _StorePage(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._end_text_node()
 
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # The base class raises on an unknown '<![...': browsers read it as a comment.
         return self.parse_bogus_comment(i, report)

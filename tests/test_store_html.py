@@ -23,6 +23,7 @@ PAGES = {
     "comments": (f'{OPEN}a<!-- </div><a class="app_tag">x</a> -->b</div>', ("a b", [], 0)),
     "scripts and styles": (f'{OPEN}<script>"</div><a class=app_tag>"</script>a<style>p{{}}</style>', ("a", [], 0)),
     "unknown declaration": (f"{OPEN}a<![what]>b</div>", ("a b", [], 0)),
+    "declarations and instructions": (f"{OPEN}a<!DOCTYPE x>b<?pi?>c</div>", ("a b c", [], 0)),
     "cut off in text": (f"{OPEN}<p>salt &amp", ("salt &", [], 0)),
     "cut off in a tag": (f'{OPEN}a<p class="x', ("a", [], 0)),
     "tag links": (
