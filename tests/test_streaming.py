@@ -1,10 +1,12 @@
 """Streams give the batch result however their rows are ordered and divided, and when a batch is replayed."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from launchcast.sources import keyed_table, tables
+from launchcast.sources import keyed_table, storage, tables
 from launchcast.streaming.crawl import stream_accepted_details, stream_complete_games, stream_fetch_failures
 from launchcast.streaming.genres import stream_genre_success
 from launchcast.streaming.reviews import stream_recent_reviews
@@ -61,3 +63,13 @@ def test_a_flipped_label_is_taken_back(spark, tmp_path):
         arrivals.add(arrow_table("game_stats", [arriving]))
         seen += stream_genre_success(spark, arrivals.data_dir, arrivals.out_dir).collect()
     assert seen == [("RPG", 2, 0, 2, 0), ("RPG", 2, 2, 0, 1), ("RPG", 2, 0, 0, 0), ("RPG", 2, 0, 0, 0)]
+
+
+def test_a_batch_leaves_no_checkpoint_and_no_cache_behind(spark, tmp_path):
+    def leftovers() -> set:
+        checkpoints = Path(urlparse(storage.shared_folder(spark)).path).rglob("rdd-*")
+        return {*checkpoints, *spark.sparkContext._jsc.getPersistentRDDs().keySet()}
+
+    arrivals, before = Arrivals(tmp_path, "game_stats", game_details=[game(1, 1, genres=["RPG"])]), leftovers()
+    arrivals.add(arrow_table("game_stats", [record(1, 1, positive="900")]))
+    assert stream_genre_success(spark, arrivals.data_dir, arrivals.out_dir).count() == 1 and leftovers() <= before
