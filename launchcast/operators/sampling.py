@@ -20,9 +20,6 @@ VALIDATION_SHARE = Fraction(1, 5)
 N_FOLDS = 5
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# Up to this size, the end of a sample is found by a top-k, whose candidates meet in one task.
-TOP_K_SAMPLE_LIMIT = 1000
-
 
 def lottery_number(seed: int) -> Column:
     """A game's place in the shuffle for ``seed``."""
@@ -32,9 +29,6 @@ def lottery_number(seed: int) -> Column:
 def mark_sample(games: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Add ``sampled``, true for exactly ``size`` games, or for all if there are fewer."""
     drawn = games.withColumn("lot", lottery_number(seed))
-    if size <= TOP_K_SAMPLE_LIMIT:
-        last_lot = drawn.orderBy("lot").limit(size).select(F.max("lot")).scalar()
-        return drawn.select(*games.columns, (F.col("lot") <= last_lot).eqNullSafe(True).alias("sampled"))
     placed = running_totals(drawn, [], ["lot"], {"place": F.lit(1)})
     return placed.select(*games.columns, (F.col("place") <= size).alias("sampled"))
 

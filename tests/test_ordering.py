@@ -1,6 +1,7 @@
 """Running totals, quantiles, samples and splits, with groups that span many partitions."""
 
 from collections import Counter
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -70,9 +71,7 @@ def test_splits_are_exact_balanced_and_independent_of_the_layout(spark):
 
 
 @pytest.mark.parametrize("size", [0, 100, 900])
-def test_small_and_large_samples_are_drawn_alike(spark, monkeypatch, size):
-    games = spark.range(500).toDF("appid")
-    by_top_k = dict(sampling.mark_sample(games, size).collect())
-    monkeypatch.setattr(sampling, "TOP_K_SAMPLE_LIMIT", -1)
-    assert dict(sampling.mark_sample(games, size).collect()) == by_top_k
-    assert (len(by_top_k), sum(by_top_k.values())) == (500, min(size, 500))
+def test_a_sample_holds_the_games_with_the_first_lots(spark, size):
+    in_order = sorted(range(500), key=lambda appid: md5(f"{sampling.SEED}:{appid}".encode()).hexdigest())
+    marked = dict(sampling.mark_sample(spark.range(500).toDF("appid"), size).collect())
+    assert marked == {appid: place < size for place, appid in enumerate(in_order)}
