@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from launchcast.functions import arrays, dates, text
 from launchcast.functions.vote_maps import parse_vote_map
 from launchcast.operators import cleaning, quality, reviews
+from launchcast.operators.ordering import medians
 from launchcast.plans import inputs
+from launchcast.sources.storage import materialize
 from launchcast.sources.tables import read_table
 
 # The side feeds, each with the column that tells its records apart.
@@ -93,6 +95,21 @@ def missing_profile(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     return quality.most_missing(inputs.load_catalog(spark, data_dir), top)
 
 
+def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog in one row: its games under each label, the years that it covers, and its mean and median price."""
+    games = materialize(inputs.load_catalog(spark, data_dir, "is_successful", "release_year", "price_usd"))
+    label = F.col("is_successful")
+    return games.select(
+        F.count("*").alias("n_games"),
+        F.count_if(label == 1).alias("n_successful"),
+        F.count_if(label == 0).alias("n_unsuccessful"),
+        F.count_if(label.isNull()).alias("n_unlabelled"),
+        F.min("release_year").alias("first_year"),
+        F.max("release_year").alias("last_year"),
+        F.avg("price_usd").alias("mean_price"),
+    ).withColumn("median_price", medians(games, [], "price_usd").scalar())
+
+
 def approx_review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each game's English reviews, over all of them, with an estimated median and 90th percentile."""
     return reviews.length_profile(reviews.usable_reviews(read_table(spark, data_dir, "user_reviews")))

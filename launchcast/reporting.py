@@ -13,7 +13,9 @@ def log_table(title: str, summary: DataFrame, level: int = logging.INFO) -> None
     """Log a small aggregate as a text table, unless it has no rows."""
     if not log.isEnabledFor(level):
         return
-    rows = summary.take(MAX_LOGGED_ROWS)
+    rows = summary.take(MAX_LOGGED_ROWS + 1)
+    if len(rows) > MAX_LOGGED_ROWS:
+        rows, title = rows[:-1], f"{title} (only the first {MAX_LOGGED_ROWS} rows)"
     if rows:
         lines = [summary.columns, *[[_cell(value) for value in row] for row in rows]]
         widths = [max(map(len, column)) for column in zip(*lines, strict=True)]

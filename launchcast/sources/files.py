@@ -12,6 +12,7 @@ from launchcast.functions.json_values import conform_fields
 from launchcast.functions.text import trim_white_space
 from launchcast.operators.records import json_objects
 from launchcast.sources import storage
+from launchcast.sources.cell_types import with_inferred_types
 
 # Standard CSV: inner quotes are doubled and a backslash is an ordinary character. Naming the line separator keeps
 # Spark from rewriting carriage returns inside cells.
@@ -42,13 +43,21 @@ def write_csv(frame: DataFrame, path: str) -> None:
     _writer(frame.select(*cells), path).options(**_CSV, emptyValue="").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote. A list or map cell that is empty or no valid JSON reads as empty.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV files that share a header. A ``schema`` picks columns by name; without one, types are inferred.
 
-    Cells may span lines, so a file cannot be split: the work is spread over the files of the folder.
+    A list or map cell that is empty or no valid JSON reads as empty. Cells may span lines, so a file cannot be split:
+    the work is spread over the files of the folder.
     """
-    flat = T.StructType([T.StructField(f.name, T.StringType() if _is_nested(f) else f.dataType) for f in schema])
-    cells = spark.read.schema(flat).options(**_CSV, multiLine=True).csv(path)
+    reader = spark.read.options(**_CSV, multiLine=True, enforceSchema=False)
+    as_text = reader.csv(path)
+    if schema is None:
+        return with_inferred_types(as_text)
+    header = as_text.columns or schema.names
+    if absent := [name for name in schema.names if name not in header]:
+        raise ValueError(f"{path} has no column {', '.join(absent)}.")
+    flat = {field.name: field.dataType for field in schema if not _is_nested(field)}
+    cells = reader.csv(path, T.StructType([T.StructField(name, flat.get(name, T.StringType())) for name in header]))
     return cells.select(*[_decoded(field) if _is_nested(field) else quote(field.name) for field in schema])
 
 

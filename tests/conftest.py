@@ -8,6 +8,12 @@ from launchcast.session import create_session
 from tests.support import settings
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return create_session(os.cpu_count(), {"spark.sql.shuffle.partitions": "8"})
@@ -16,13 +22,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """About a hundred games."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About a thousand games."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import logging
 import random
 from datetime import timedelta
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from launchcast.reporting import MAX_LOGGED_ROWS, log_table
 from launchcast.sources import files, keyed_table, storage
 from launchcast.sources.keyed_table import KeyedTable
 from launchcast.sources.tables import small_table
@@ -121,3 +123,33 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    path, schema = tmp_path / "stats.csv", StructType.fromDDL("positive bigint, negative bigint")
+    path.write_text("negative,note,positive\n1,x,900\n")
+    assert files.read_csv(spark, str(path), schema).collect() == [(900, 1)]
+    with pytest.raises(ValueError, match="no column ccu"):
+        files.read_csv(spark, str(path), schema.add("ccu", "long"))
+
+
+def test_csv_types_are_inferred_from_all_cells(spark, tmp_path):
+    columns = {
+        "integers": ([" +7 ", "NA", "-3"], "bigint", [7, None, -3]),
+        "one.decimal": (["1", "12.0", "null"], "double", [1, 12, None]),
+        "too wide": ([str(2**63), "1", ""], "double", [2**63, 1, None]),
+        "flags": (["TRUE", "false", "None"], "boolean", [True, False, None]),
+        "not finite": (["1e999", "1", "nan"], "string", ["1e999", "1", None]),
+        "suffixed": (["1d", "1", "n/a"], "string", ["1d", "1", None]),
+        "missing": (["", "NaN", "NULL"], "string", [None] * 3),
+    }
+    cells, kinds, values = zip(*columns.values(), strict=True)
+    (tmp_path / "cells.csv").write_text("\n".join(map(",".join, [columns, *zip(*cells, strict=True)])))
+    table = files.read_csv(spark, str(tmp_path / "cells.csv"))
+    assert table.dtypes == list(zip(columns, kinds, strict=True)) and table.collect() == list(zip(*values, strict=True))
+
+
+def test_a_logged_table_says_when_it_is_cut_short(spark, caplog):
+    for n_rows in (MAX_LOGGED_ROWS, MAX_LOGGED_ROWS + 1):
+        log_table("numbers", spark.range(n_rows), logging.WARNING)
+    assert ["only the first" in message for message in caplog.messages] == [False, True]
