@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.sources.storage import materialize
@@ -16,12 +16,14 @@ MAX_SUMS_PER_MERGE = 32
 
 
 def task_count(n_rows: int, rows_worth_a_task: int) -> int:
-    """How many tasks share ``n_rows`` in every pass of an iterative fit.
+    """How many tasks share ``n_rows`` in each pass of a fit. It ignores the cluster's size so that results do too."""
+    return max(1, math.ceil(n_rows / rows_worth_a_task))
 
-    More tasks mean more partial results to merge in each pass, so their number grows with the square root of the
-    data, until the bound on a task's rows takes over. It ignores the cluster's size so that results do too.
-    """
-    return max(1, math.ceil(math.sqrt(n_rows / rows_worth_a_task)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+def tasks_for_cluster(spark: SparkSession, n_rows: int, rows_worth_a_task: int) -> int:
+    """:func:`task_count` for a fit that any partitioning gives the same result: once all cores are busy, tasks grow."""
+    enough = max(spark.sparkContext.defaultParallelism, task_count(n_rows, MAX_ROWS_PER_TASK))
+    return min(task_count(n_rows, rows_worth_a_task), enough)
 
 
 def pin_layout(games: DataFrame, n_tasks: int) -> DataFrame:

@@ -1,54 +1,46 @@
 """Gradient-boosted trees for log loss, with many models trained in the same passes over the games.
 
-Cuts and leaves follow the second-order, regularised rule of Chen and Guestrin (2016). In a pass, each task sums its own
-games' gradients on the left of every possible cut of every growing node, and Spark adds those sums up; their size is
-fixed by the settings and the number of features.
-
-Trees overlap, so that a round costs one pass instead of one per level: while a tree gets its last level and its leaves,
-the next gets its second last level, and so on. Leaves are always fitted to the exact residuals of all earlier trees;
-only the upper cuts are chosen a few rounds early.
+Cuts and leaves follow the second-order, regularised rule of Chen and Guestrin (2016). Each tree is finished before the
+next begins, at one pass per level. In a pass, each task sums its own games' gradients per growing node, feature and
+bin, and Spark adds those sums up; their size is fixed by the settings and the number of features.
 
 The games live in an RDD of array blocks. Hundreds of short passes over per-block state would otherwise each pay for
 query planning and for turning rows into arrays.
 
 MLlib's boosting is not used. It is first-order, and with one job per level of every tree of every model, a grid search
-would take over a hundred thousand jobs instead of two hundred.
+would take over a hundred thousand jobs instead of eight hundred.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Row
 
-from launchcast.learning.batches import MAX_SUMS_PER_MERGE, as_matrix, task_count, uniform_draws
+from launchcast.learning.batches import MAX_SUMS_PER_MERGE, tasks_for_cluster, uniform_draws
 from launchcast.learning.training_set import TrainingSet
-from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, logistic, to_bins
+from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, binned_blocks, logistic, unpack_block
 from launchcast.operators.sampling import SEED
 
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
 
-GAMES_PER_BLOCK = 1024
-ROWS_WORTH_A_TASK = 1200
+ROWS_WORTH_A_TASK = 2000
 
 # Storing the margins costs a write; until then every pass applies the newly finished trees again.
-PASSES_BETWEEN_STORES = 25
+ROUNDS_BETWEEN_STORES = 10
 
 # Gradients are rounded to multiples of 1 / this. Sums are then exact, whatever the order or partitioning of the games.
 _GRADIENT_UNITS = 2**17
 
 # A block's summed curvatures fit into this many bits. Its residuals fit above them in the 53 bits of a double, so one
-# matrix product sums both.
+# histogram sums both.
 _CURVATURE_BITS = 26
 
-_PACKED_BLOCK = "appids binary, labels binary, bins binary"
-
 
 @dataclass(frozen=True)
 class BoostedSettings:
@@ -77,19 +69,23 @@ def fit_boosted_models(
     models = list(dict.fromkeys(grown_as))
     boosters = [_Booster(training, models, seed) for training in trainings]
 
-    n_tasks = task_count(trainings[0].size, ROWS_WORTH_A_TASK * len(trainings))
-    context = trainings[0].rows.sparkSession.sparkContext
-    blocks = _store(context.union([booster.blocks(owner, n_tasks) for owner, booster in enumerate(boosters)]))
+    spark, n_rows = trainings[0].rows.sparkSession, sum(training.size for training in trainings)
+    n_tasks = max(1, tasks_for_cluster(spark, n_rows, ROWS_WORTH_A_TASK) // len(trainings))
+    owned = [booster.blocks(owner, n_tasks) for owner, booster in enumerate(boosters)]
+    blocks = _store(spark.sparkContext.union(owned))
     merge_levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), MAX_SUMS_PER_MERGE)))
-    for step in range(n_rounds + depth - 1):
-        if step and step % PASSES_BETWEEN_STORES == 0:
-            updates = [booster.take_margin_update() for booster in boosters]
-            outdated, blocks = blocks, _store(blocks.map(partial(_apply_own, functions=updates)))
-            outdated.unpersist()
-        summers = [booster.gradient_summer(step) for booster in boosters]
-        sums = blocks.map(partial(_apply_own, functions=summers)).treeAggregate({}, _merge, _merge, merge_levels)
-        for owner, booster in enumerate(boosters):
-            booster.grow(step, sums[owner] / _GRADIENT_UNITS)
+    for tree_round in range(n_rounds):
+        earlier = blocks
+        if tree_round and tree_round % ROUNDS_BETWEEN_STORES == 0:
+            updates = [booster.take_margin_update(tree_round) for booster in boosters]
+            blocks = _store(blocks.map(partial(_apply_own, functions=updates)))
+        for level in range(depth):
+            summers = [booster.gradient_summer(tree_round, level) for booster in boosters]
+            sums = blocks.map(partial(_apply_own, functions=summers)).treeAggregate({}, _merge, _merge, merge_levels)
+            for owner, booster in enumerate(boosters):
+                booster.grow(tree_round, level, sums[owner])
+        if earlier is not blocks:
+            earlier.unpersist()
     blocks.unpersist()
     return [booster.classifiers(candidates, [models.index(model) for model in grown_as]) for booster in boosters]
 
@@ -100,22 +96,19 @@ class _Model(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some games (columns) of training set ``owner``: their bins per feature, and their stored log odds per model."""
+    """Some games (columns) of training set ``owner``: their bins per feature, and their stored log odds per model.
+
+    Game ``entry_game`` counts in histogram cell ``entry_cell``. Cell 0 takes all games, and the cell of any other cut
+    those in the bin just right of it. The lowest bins, in which most games lie, need no entries.
+    """
 
     owner: int
     appids: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
     margins: np.ndarray
-
-
-class _Layout(NamedTuple):
-    """Each model's depth and row share, and all possible cuts as a feature and a bin. The first stands for no cut."""
-
-    depth: np.ndarray
-    row_share: np.ndarray
-    cut_feature: np.ndarray
-    cut_bin: np.ndarray
+    entry_game: np.ndarray
+    entry_cell: np.ndarray
 
 
 class _Booster:
@@ -123,79 +116,99 @@ class _Booster:
 
     def __init__(self, training: TrainingSet, models: Sequence[_Model], seed: int) -> None:
         self._training, self._seed, self._n_rounds = training, seed, models[0].settings.n_rounds
-        depth, row_share, self._learning_rate = (
+        self._depth, self._row_share, self._learning_rate = (
             np.array([getattr(model.settings, name) for model in models])
             for name in ("max_depth", "row_share", "learning_rate")
         )
+        # All possible cuts as a feature and a bin. The first stands for no cut.
         cut_points = training.preprocessing.cut_points
         cuts = [(0, NO_CUT), *((feature, n) for feature, points in enumerate(cut_points) for n in range(len(points)))]
-        cut_feature, cut_bin = np.array(cuts).T
-        self._layout = _Layout(depth, row_share, cut_feature, cut_bin.astype(np.uint8))
+        self._cut_feature, self._cut_bin = np.array(cuts).T
+        self._cuts_before = np.cumsum([0, *map(len, cut_points)])
         self._offered = np.vstack([_offered_features(model, training.preprocessing.features, seed) for model in models])
         self._base_margin = math.log(training.class_counts[1] / training.class_counts[0])
         self._first_tree = np.arange(len(models)) * self._n_rounds
-        self._trees = Trees.unsplit(len(models) * self._n_rounds, int(depth.max()))
-        self._unstored: list[tuple[np.ndarray, Trees]] = []
+        self._trees = Trees.unsplit(len(models) * self._n_rounds, int(self._depth.max()))
+        self._stored_rounds = 0
 
     def blocks(self, owner: int, n_tasks: int) -> RDD:
         """The training games as blocks, before the first round."""
-        pack = partial(_pack_blocks, cut_points=self._training.preprocessing.cut_points)
-        packed = self._training.rows.repartition(n_tasks, "appid").mapInArrow(pack, _PACKED_BLOCK)
-        return packed.rdd.map(partial(_unpack_block, owner, np.full((len(self._first_tree), 1), self._base_margin)))
+        margins = np.full((len(self._first_tree), 1), self._base_margin)
+        packed = binned_blocks(self._training.rows.repartition(n_tasks, "appid"), self._training.preprocessing)
+        return packed.rdd.map(partial(_first_block, owner, margins, self._cuts_before))
 
-    def take_margin_update(self) -> Callable[[_Block], _Block]:
+    def take_margin_update(self, tree_round: int) -> Callable[[_Block], _Block]:
         """A function that adds the trees finished since the last call to a block's margins."""
-        finished, self._unstored = self._unstored, []
+        finished, self._stored_rounds = self._unstored(tree_round), tree_round
         return partial(_advance, finished)
 
-    def gradient_summer(self, step: int) -> Callable[[_Block], dict[int, np.ndarray]]:
-        """What the tasks run on each block in a pass."""
-        growing = [
-            (step - level, self._trees.select(self._first_tree[models] + step - level, level))
-            for level, models in self._growing_levels(step)
-        ]
-        return partial(_sum_gradients, self._layout, list(self._unstored), growing, self._seed)
-
-    def grow(self, step: int, sums: np.ndarray) -> None:
-        """Add a level to every growing tree, from the sums of a pass."""
-        for level, models in self._growing_levels(step):
-            own, sums = np.split(sums, [len(models) << level], axis=1)
-            rows = self._first_tree[models] + step - level
-            self._cut_level(rows, level, own.reshape(2, len(models), 2**level, -1), self._learning_rate[models])
-            done = self._layout.depth[models] == level + 1
-            if done.any():
-                self._unstored.append((models[done], self._trees.select(rows[done], level + 1)))
+    def gradient_summer(self, tree_round: int, level: int) -> Callable[[_Block], dict[int, np.ndarray]]:
+        """What the tasks run on each block to sum its residuals and curvatures per model, node and cell."""
+        models, seed, finished = np.flatnonzero(self._depth > level), self._seed, self._unstored(tree_round)
+        feature, cut, _ = self._arrays(self._first_tree[models] + tree_round, level)
+        row_share, shape = self._row_share[models, None], (len(models), 2**level, len(self._cut_bin))
+
+        def sum_gradients(block: _Block) -> dict[int, np.ndarray]:
+            probability = logistic(_advance(finished, block).margins[models])
+            residual = np.rint((block.labels - probability) * _GRADIENT_UNITS)
+            curvature = np.rint(probability * (1 - probability) * _GRADIENT_UNITS)
+            sampled = uniform_draws(block.appids, np.array([tree_round]), seed) < row_share
+            gradients = (residual * 2**_CURVATURE_BITS + curvature) * sampled
+            first_cells = _nodes(feature, cut, block.bins).astype(np.intp) * shape[2]
+
+            game, cell = block.entry_game.astype(np.intp), block.entry_cell.astype(np.intp)
+            sums = [
+                np.bincount(first.take(game) + cell, own.take(game), shape[1] * shape[2])
+                for first, own in zip(first_cells, gradients, strict=True)
+            ]
+            packed = np.array(sums, np.int64).reshape(shape)
+            return {block.owner: np.stack([packed >> _CURVATURE_BITS, packed % 2**_CURVATURE_BITS], dtype=np.int32)}
+
+        return sum_gradients
+
+    def grow(self, tree_round: int, level: int, sums: np.ndarray) -> None:
+        """Give each node of a level the cut with the highest gain, and its two children their Newton steps."""
+        running = sums.cumsum(axis=-1, dtype=np.int64)
+        right = (running.take(self._cuts_before[self._cut_feature + 1], axis=-1) - running + sums) / _GRADIENT_UNITS
+        right[..., 0] = 0
+        left = sums[..., :1] / _GRADIENT_UNITS - right
+
+        models, trees = np.flatnonzero(self._depth > level), self._trees
+        rows = self._first_tree[models] + tree_round
+        left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
+        offered = self._offered[rows, None].take(self._cut_feature, axis=2)
+        allowed = offered & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE)
+        allowed[..., 0] = True
+        best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=2)
+
+        nodes, children = slice(2**level, 2 << level), slice(2 << level, 4 << level)
+        trees.feature[rows, nodes], trees.cut[rows, nodes] = self._cut_feature[best], self._cut_bin[best]
+        steps = np.dstack([np.take_along_axis(side, best[..., None], axis=2) for side in (left_step, right_step)])
+        trees.value[rows, children] = self._learning_rate[models, None] * steps.reshape(len(rows), -1)
 
     def classifiers(self, candidates: Sequence[BoostedSettings], models: Sequence[int]) -> list[TreeClassifier]:
         """Each candidate as the first rounds of the model with the corresponding number."""
         grown = [
             self._trees.select(first + np.arange(self._n_rounds), int(depth))
-            for first, depth in zip(self._first_tree, self._layout.depth, strict=True)
+            for first, depth in zip(self._first_tree, self._depth, strict=True)
         ]
         return [
             TreeClassifier(grown[model], candidate.n_rounds, candidate.max_depth, self._base_margin)
             for candidate, model in zip(candidates, models, strict=True)
         ]
 
-    def _growing_levels(self, step: int) -> list[tuple[int, np.ndarray]]:
-        """Each level that a pass adds, to the trees of round ``step - level``, with the models that go so deep."""
-        levels = [level for level in range(self._trees.depth) if 0 <= step - level < self._n_rounds]
-        return [(level, np.flatnonzero(self._layout.depth > level)) for level in levels]
-
-    def _cut_level(self, rows: np.ndarray, level: int, left: np.ndarray, learning_rate: np.ndarray) -> None:
-        """Give each node of a level the cut with the highest gain, and its two children their Newton steps."""
-        layout, trees = self._layout, self._trees
-        right = left[..., :1] - left
-        left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
-        offered = self._offered[rows, None].take(layout.cut_feature, axis=2)
-        allowed = offered & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE)
-        allowed[..., 0] = True
-        best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=2)
+    def _unstored(self, tree_round: int) -> list[tuple[np.ndarray, ...]]:
+        """The models of each depth, with the arrays of their finished trees that the stored margins lack."""
+        rounds = np.arange(self._stored_rounds, tree_round)
+        by_depth = {int(depth): np.flatnonzero(self._depth == depth) for depth in np.unique(self._depth) if len(rounds)}
+        return [
+            (models, *self._arrays((rounds[:, None] + self._first_tree[models]).ravel(), depth))
+            for depth, models in by_depth.items()
+        ]
 
-        nodes, children = slice(2**level, 2 << level), slice(2 << level, 4 << level)
-        trees.feature[rows, nodes], trees.cut[rows, nodes] = layout.cut_feature[best], layout.cut_bin[best]
-        steps = np.dstack([np.take_along_axis(side, best[..., None], axis=2) for side in (left_step, right_step)])
-        trees.value[rows, children] = learning_rate[:, None] * steps.reshape(len(rows), -1)
+    def _arrays(self, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        trees = self._trees.select(rows, depth)
+        return trees.feature, trees.cut, trees.value[:, 2**depth :]
 
 
 def _offered_features(model: _Model, features: Sequence[str], seed: int) -> np.ndarray:
@@ -206,9 +219,8 @@ def _offered_features(model: _Model, features: Sequence[str], seed: int) -> np.n
 
 
 def _store(blocks: RDD) -> RDD:
-    """Cache the blocks and checkpoint them, so that losing an executor costs a read and not the rounds so far."""
+    """Have the next pass cache and checkpoint the blocks, so that a lost executor costs a read and not all rounds."""
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
     return blocks
 
 
@@ -226,57 +238,30 @@ def _add(sums: np.ndarray, more: np.ndarray) -> np.ndarray:
     return total.astype(np.int32) if np.abs(total).max() < 2**31 else total
 
 
-def _pack_blocks(partition: Iterator[pa.RecordBatch], cut_points: list[list[float]]) -> Iterator[pa.RecordBatch]:
-    for rows in partition:
-        for first in range(0, rows.num_rows, GAMES_PER_BLOCK):
-            appids, labels, features = rows.slice(first, GAMES_PER_BLOCK).columns
-            arrays = appids.to_numpy(), labels.to_numpy(), to_bins(as_matrix(features), cut_points).T
-            yield pa.record_batch([[array.tobytes()] for array in arrays], ["appids", "labels", "bins"])
-
-
-def _unpack_block(owner: int, margins: np.ndarray, packed: Row) -> _Block:
-    appids, labels, bins = map(np.frombuffer, packed, (np.int64, np.int32, np.uint8))
-    return _Block(owner, appids, labels, bins.reshape(-1, len(appids)), np.tile(margins, len(appids)))
+def _first_block(owner: int, margins: np.ndarray, cuts_before: np.ndarray, packed: Row) -> _Block:
+    appids, labels, bins = unpack_block(*packed)
+    game, feature = np.nonzero(bins)
+    entry_game = np.concatenate([np.arange(len(appids)), game]).astype(np.uint16)
+    entry_cell = np.concatenate([np.zeros(len(appids)), cuts_before[feature] + bins[game, feature]])
+    entries = entry_game, entry_cell.astype(np.min_scalar_type(cuts_before[-1]))
+    return _Block(owner, appids, labels, bins.T.copy(), np.tile(margins, len(appids)), *entries)
 
 
-def _advance(finished: Sequence[tuple[np.ndarray, Trees]], block: _Block) -> _Block:
-    """The block with each entry of ``finished``, which is some models and one tree for each, added to its margins."""
+def _advance(finished: Sequence[tuple[np.ndarray, ...]], block: _Block) -> _Block:
     margins = block.margins.copy()
-    for models, trees in finished:
-        leaf_values = trees.value[:, None, 2**trees.depth :]
-        margins[models] += (leaf_values @ _members(trees, block.bins).astype(np.float32))[:, 0]
+    for models, feature, cut, leaf_values in finished:
+        leaves = _nodes(feature, cut, block.bins) + np.arange(len(cut))[:, None] * cut.shape[1]
+        for values in leaf_values.take(leaves).reshape(-1, len(models), len(block.appids)):
+            margins[models] += values
     return block._replace(margins=margins)
 
 
-def _members(trees: Trees, bins: np.ndarray) -> np.ndarray:
-    """For each tree and node of its last level, which games reach it. On shallow trees this beats walking down."""
-    members = np.ones((len(trees.cut), 1, bins.shape[1]), bool)
-    for level in range(trees.depth):
-        nodes = slice(2**level, 2 << level)
-        right = members & (bins.take(trees.feature[:, nodes], axis=0) > trees.cut[:, nodes, None])
-        members = np.stack([members ^ right, right], axis=2).reshape(len(members), 2 << level, bins.shape[1])
-    return members
-
-
-def _sum_gradients(
-    layout: _Layout,
-    finished: Sequence[tuple[np.ndarray, Trees]],
-    growing: Sequence[tuple[int, Trees]],
-    seed: int,
-    block: _Block,
-) -> dict[int, np.ndarray]:
-    """The block's residuals and curvatures (first axis) summed per node (second) on the left of each cut (third)."""
-    probability = logistic(_advance(finished, block).margins)
-    residual = np.rint((block.labels - probability) * _GRADIENT_UNITS)
-    curvature = np.rint(probability * (1 - probability) * _GRADIENT_UNITS)
-    gradients = residual * 2**_CURVATURE_BITS + curvature
-    goes_left = (block.bins.take(layout.cut_feature, axis=0) <= layout.cut_bin[:, None]).astype(float)
-
-    sums = []
-    for tree_round, trees in growing:
-        models = layout.depth > trees.depth
-        sampled = uniform_draws(block.appids, np.array([tree_round]), seed) < layout.row_share[models, None]
-        per_node = _members(trees, block.bins) * (gradients[models] * sampled)[:, None]
-        sums.append(per_node.reshape(-1, len(block.appids)) @ goes_left.T)
-    packed = np.vstack(sums).astype(np.int64)
-    return {block.owner: np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)], dtype=np.int32)}
+def _nodes(feature: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Each game's place in the last level of each tree. On shallow trees, testing every node beats walking down."""
+    place = np.zeros((len(cut), bins.shape[1]), np.min_scalar_type(cut.shape[1]))
+    for level in range(cut.shape[1].bit_length() - 1):
+        goes_right = np.zeros(place.shape, bool)
+        for node in range(2**level, 2 << level):
+            goes_right |= (place == node - 2**level) & (bins[feature[:, node]] > cut[:, node, None])
+        place += place + goes_right
+    return place

@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.learning.batches import as_matrix, task_count, uniform_draws
+from launchcast.learning.batches import tasks_for_cluster, uniform_draws
 from launchcast.learning.training_set import TrainingSet
-from launchcast.learning.trees import NO_CUT, PATHS_PER_STEP, TreeClassifier, Trees, to_bins
+from launchcast.learning.trees import NO_CUT, PATHS_PER_STEP, TreeClassifier, Trees, binned_blocks, unpack_block
 from launchcast.operators.sampling import SEED
 from launchcast.sources.storage import materialize
 
@@ -37,6 +37,9 @@ _FEATURES_PER_NODE = {"log2": math.log2, "sqrt": math.sqrt}
 # The cumulative shares of the Poisson distribution with mean 1.
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(10)])
 
+# Games are counted in the upper half of a number and their copies in the lower half, so one addition counts both.
+_ONE_GAME = np.int64(2**32)
+
 # What is decided for an open node. A share is the weighted share of successes.
 _CUT = np.dtype(
     [("feature", "i2"), ("cut", "u1"), ("share", "f4"), ("child_shares", "f4", 2), ("child_is_open", "?", 2)]
@@ -45,7 +48,7 @@ _CUT = np.dtype(
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Gini trees on bootstrap samples. A game counts toward ``min_leaf`` as often as its sample holds it."""
+    """Gini trees on bootstrap samples. A leaf holds at least ``min_leaf`` different games of its sample."""
 
     class_weight: str = "balanced"
     max_depth: int = 8
@@ -68,11 +71,11 @@ class _Batch(NamedTuple):
 
 
 class _Sample(NamedTuple):
-    """Part of a batch's bootstrap samples: which tree holds which game how often."""
+    """Part of a batch's bootstrap samples: which tree holds which game, and ``_ONE_GAME`` plus how often."""
 
     tree: np.ndarray
     game: np.ndarray
-    copies: np.ndarray
+    tally: np.ndarray
 
 
 def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], seed: int = SEED) -> list[TreeClassifier]:
@@ -86,7 +89,7 @@ def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], see
     rows, n_lanes = _deal_into_lanes(training, min(n_cores, math.ceil(n_trees / TREES_PER_BATCH)))
     for level in range(depth):
         batches = {key: _as_shipped(batch, level) for key, batch in growing.items() if batch.is_open.any()}
-        count = partial(_count_games, batches=batches, n_lanes=n_lanes, cut_points=training.preprocessing.cut_points)
+        count = partial(_count_games, batches=batches, n_lanes=n_lanes)
         cuts = (
             rows.mapInArrow(count, "batch bigint, dtype string, counts binary")
             .repartitionById(min(n_cores, len(growing)), F.col("batch").cast("int"))
@@ -109,12 +112,13 @@ def _plant(settings: ForestSettings, forest: Trees, training: TrainingSet, seed:
 
 
 def _deal_into_lanes(training: TrainingSet, min_tasks: int) -> tuple[DataFrame, int]:
-    """Partition the games. If that gives too few tasks, repeat each partition in lanes that share out the batches."""
-    n_shards = task_count(training.size, ROWS_WORTH_A_TASK)
+    """Store the binned games. If they make too few tasks, repeat each shard in lanes that share out the batches."""
+    n_shards = tasks_for_cluster(training.rows.sparkSession, training.size, ROWS_WORTH_A_TASK)
     n_lanes = math.ceil(min_tasks / n_shards)
-    laned = training.rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    task = F.pmod(F.hash("appid"), F.lit(n_shards)) * n_lanes + F.col("lane")
-    return materialize(laned.repartitionById(n_shards * n_lanes, task)), n_lanes
+    blocks = binned_blocks(training.rows.repartition(n_shards, "appid"), training.preprocessing)
+    laned = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    dealt = laned.withColumn("task", F.spark_partition_id() * n_lanes + F.col("lane"))
+    return materialize(dealt.repartitionById(n_shards * n_lanes, "task")), n_lanes
 
 
 def _as_shipped(batch: _Batch, level: int) -> _Batch:
@@ -139,13 +143,13 @@ def bootstrap_copies(draws: np.ndarray) -> np.ndarray:
 
 
 def _count_games(
-    partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch], n_lanes: int, cut_points: list[list[float]]
+    partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch], n_lanes: int
 ) -> Iterator[pa.RecordBatch]:
     """The histograms of this partition's games for each batch of its lane."""
     lane, chunks = None, []
-    for rows in partition:
-        lane, bins = rows["lane"][0].as_py(), to_bins(as_matrix(rows["features"]), cut_points)
-        chunks.append((rows["appid"].to_numpy(), rows["is_successful"].to_numpy().astype(np.uint8), bins))
+    for block in (block for blocks in partition for block in blocks.to_pylist()):
+        lane = block["lane"]
+        chunks.append(unpack_block(block["appids"], block["labels"], block["bins"]))
     if not chunks:
         return
     appids, labels, bins = (np.concatenate(column) for column in zip(*chunks, strict=True))
@@ -167,11 +171,11 @@ def _draw_samples(batch: _Batch, appids: np.ndarray) -> Iterator[_Sample]:
     for first in range(0, len(appids), step):
         copies = bootstrap_copies(uniform_draws(appids[first : first + step], trees, batch.seed))
         tree, game = np.nonzero(copies)
-        yield _Sample(tree.copy(), game + first, copies[tree, game].astype(np.int32))
+        yield _Sample(tree.copy(), game + first, copies[tree, game] + _ONE_GAME)
 
 
 def _histograms(batch: _Batch, samples: Sequence[_Sample], bins: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The sampled games per open node, drawn feature, bin and label, in that order in one flat array."""
+    """Per open node, drawn feature and bin (columns): copies of failures, copies of successes, and games (rows)."""
     level, drawn = batch.trees.depth, _draw_features(batch)
     sizes = 2 * batch.n_bins[drawn]
     # Games in closed nodes are counted in spare cells at the end, which is cheaper than filtering them out.
@@ -180,12 +184,13 @@ def _histograms(batch: _Batch, samples: Sequence[_Sample], bins: np.ndarray, cel
     feature_at[:, batch.is_open.ravel()] = drawn.T
     first_cell_at[:, batch.is_open.ravel()] = (np.cumsum(sizes).reshape(drawn.shape) - sizes).T
 
-    counts = np.zeros(sizes.sum() + 2 * batch.n_bins[0], np.int32)
-    for tree, game, copies in samples:
+    counts = np.zeros(sizes.sum() + 2 * batch.n_bins[0], "<i8")
+    for tree, game, tally in samples:
         node, row = batch.trees.descend(tree, bins, game, level) + ((tree - 1) << level), game * bins.shape[1]
         for feature, first_cell in zip(feature_at, first_cell_at, strict=True):
-            np.add.at(counts, first_cell.take(node) + cells.take(row + feature.take(node)), copies)
-    return counts[: sizes.sum()]
+            np.add.at(counts, first_cell.take(node) + cells.take(row + feature.take(node)), tally)
+    failures, failed_games, successes, successful_games = counts[: sizes.sum()].view("<i4").reshape(-1, 4).T
+    return np.stack([failures, successes, failed_games + successful_games])
 
 
 def _choose_cuts(partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch]) -> Iterator[pa.RecordBatch]:
@@ -193,23 +198,23 @@ def _choose_cuts(partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Bat
     rows = (row for received in partition for row in received.to_pylist())
     for key, parts in groupby(rows, key=lambda row: row["batch"]):
         counts = sum(np.frombuffer(part["counts"], part["dtype"]).astype(np.int64) for part in parts)
-        yield pa.record_batch({"batch": [key], "cuts": [_purest_cuts(batches[key], counts.reshape(-1, 2).T).tobytes()]})
+        yield pa.record_batch({"batch": [key], "cuts": [_purest_cuts(batches[key], counts.reshape(3, -1)).tobytes()]})
 
 
 def _purest_cuts(batch: _Batch, counts: np.ndarray) -> np.ndarray:
-    """Per open node, the cut that leaves the least weighted Gini impurity. ``counts`` has a row for each label."""
+    """Per open node, the cut that leaves the least weighted Gini impurity, from summed :func:`_histograms`."""
     drawn = _draw_features(batch)
     widths = batch.n_bins[drawn].ravel()
     starts = np.cumsum(widths) - widths
     running = np.pad(np.cumsum(counts, axis=1), ((0, 0), (1, 0)))
     before, after = running.take(starts, axis=1), running.take(starts + widths, axis=1)
 
-    # Every occupied bin of every histogram offers a cut. ``sides`` counts its games by label, by side, and by cut.
-    cell = np.flatnonzero(counts[0] + counts[1])
+    # Every occupied bin of every histogram offers a cut. ``sides`` has the three counts by side and by cut.
+    cell = np.flatnonzero(counts[2])
     histogram = np.repeat(np.arange(len(widths)), widths)[cell]
     so_far = running.take(cell + 1, axis=1)
     sides = np.stack([so_far - before.take(histogram, axis=1), after.take(histogram, axis=1) - so_far], axis=1)
-    allowed = np.flatnonzero(sides.sum(axis=0).min(axis=0) >= batch.min_leaf)
+    allowed = np.flatnonzero(sides[2].min(axis=0) >= batch.min_leaf)
     cell, histogram, sides = cell[allowed], histogram[allowed], sides.take(allowed, axis=2)
 
     # Up to a constant factor, a side's weighted impurity is its failures times its share of successes.
@@ -222,7 +227,7 @@ def _purest_cuts(batch: _Batch, counts: np.ndarray) -> np.ndarray:
     cuts["child_shares"] = cuts["share"][:, None]
     cuts["feature"][node], cuts["cut"][node] = drawn.ravel()[histogram], cell[best] - starts[histogram]
     cuts["child_shares"][node] = shares[:, best].T
-    cuts["child_is_open"][node] = (sides.all(axis=0) & (sides.sum(axis=0) >= 2 * batch.min_leaf)).T
+    cuts["child_is_open"][node] = (sides.all(axis=0) & (sides[2] >= 2 * batch.min_leaf)).T
     return cuts
 
 

@@ -154,4 +154,6 @@ def _shrunk_minimum(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
             break
         streak = 0 if uphill @ change > 0 else streak + 1
         point, ahead = moved, moved + change * (streak / (streak + 3))
+    else:
+        log.warning("An L1 step was still moving after %d updates; the fit goes on from there.", _MAX_SHRINKAGE_STEPS)
     return moved

@@ -29,6 +29,7 @@ type Classifier = LinearClassifier | TreeClassifier
 SAVED_MODEL = """
     name string,
     settings string,
+    trained_on string,
     preprocessing struct<features: array<string>, medians: array<double>, cut_points: array<array<double>>>,
     linear struct<intercept: double, coefficients: array<double>, means: array<double>, deviations: array<double>>,
     ensemble struct<
@@ -39,17 +40,12 @@ SAVED_MODEL = """
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its usual settings, the values that tuning tries, and the function that fits candidates.
-
-    On up to ``pass_bound_size`` games, a fit's time goes into starting its many passes and not into arithmetic. A
-    search then fits every candidate on all games along with the folds, which is quicker than refitting the winner.
-    """
+    """A kind of model: its usual settings, the values that tuning tries, and the function that fits candidates."""
 
     name: str
     default: Settings
     choices: Mapping[str, Sequence]
     fit_candidates: Callable[..., Sequence[Sequence[Classifier]]]
-    pass_bound_size: int = 0
 
     @property
     def grid(self) -> list[Settings]:
@@ -72,7 +68,7 @@ class Family:
         """A model with ``settings``, or with the usual ones."""
         settings = settings or self.default
         [[classifier]] = self.fit_all([training], [settings])
-        return Model(self.name, settings, training.preprocessing, classifier)
+        return Model(self.name, settings, training.digest, training.preprocessing, classifier)
 
 
 def _side_by_side(
@@ -111,7 +107,6 @@ BOOSTED = Family(
         "feature_share": (0.8, 0.9),
     },
     fit_boosted_models,
-    pass_bound_size=10_000,
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, FOREST, BOOSTED)}
 
@@ -123,10 +118,14 @@ def probabilities(classifiers: Sequence[Classifier], preprocessing: Preprocessin
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted classifier with all that scoring needs: the order of its features and their preprocessing."""
+    """A fitted classifier with all that scoring needs: the order of its features and their preprocessing.
+
+    ``trained_on`` is the digest of its training games, by which a later job can tell that it has become stale.
+    """
 
     name: str
     settings: Settings
+    trained_on: str
     preprocessing: Preprocessing
     classifier: Classifier
 
@@ -147,7 +146,7 @@ class Model:
         else:
             trees = {name: nodes.tolist() for name, nodes in vars(self.classifier.own_trees()).items()}
             ensemble = {"base_margin": self.classifier.base_margin, **trees}
-        row = (self.name, self.settings_json, asdict(self.preprocessing), linear, ensemble)
+        row = (self.name, self.settings_json, self.trained_on, asdict(self.preprocessing), linear, ensemble)
         write_parquet(small_table(spark, [row], SAVED_MODEL), path)
 
     @classmethod
@@ -155,14 +154,15 @@ class Model:
         """Read what :meth:`save` wrote."""
         if not storage.is_complete(spark, path):
             raise FileNotFoundError(f"There is no completely saved model at {path}.")
-        [(name, settings, preprocessing, linear, ensemble)] = spark.read.schema(SAVED_MODEL).parquet(path).collect()
+        saved = spark.read.schema(SAVED_MODEL).parquet(path)
+        [(name, settings, trained_on, preprocessing, linear, ensemble)] = saved.collect()
         if linear is not None:
             classifier = LinearClassifier(**linear.asDict())
         else:
             trees = Trees(np.int16(ensemble.feature), np.uint8(ensemble.cut), np.float32(ensemble.value))
             classifier = TreeClassifier(trees, len(trees.cut), trees.depth, ensemble.base_margin)
         settings = replace(FAMILIES[name].default, **json.loads(settings))
-        return cls(name, settings, Preprocessing(**preprocessing.asDict()), classifier)
+        return cls(name, settings, trained_on, Preprocessing(**preprocessing.asDict()), classifier)
 
 
 def long_scores(table: DataFrame, models: Sequence[Model]) -> DataFrame:

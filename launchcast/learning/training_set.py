@@ -1,20 +1,27 @@
 """The games that a classifier learns from, and the preprocessing that is learned from them alone."""
 
+import hashlib
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchcast.concurrency import run_together
 from launchcast.functions.columns import constant_list, quote
 from launchcast.learning.batches import pin_layout, task_count
 from launchcast.operators.features import feature_names
-from launchcast.operators.ordering import quantile, value_ranks
+from launchcast.operators.ordering import accumulate, cut_into_ranges, quantile
+from launchcast.operators.records import top_per_key
 from launchcast.operators.reshape import melt
-from launchcast.operators.sampling import class_counts
 
-MAX_BINS = 32
-ROWS_WORTH_A_TASK = 5000
+N_BINS = 32
+ROWS_WORTH_A_TASK = 1500
+
+# With more bins, a bin's number and a label would no longer fit into one byte.
+_MAX_BINS = 64
 
 
 @dataclass(frozen=True)
@@ -26,21 +33,25 @@ class Preprocessing:
     cut_points: list[list[float]]
 
     @classmethod
-    def fit(cls, table: DataFrame) -> Self:
-        """Learn from a feature table. The cut points are exact quantiles, or all values if there are few."""
-        features = feature_names(table)
-        seen, total = F.col("seen"), F.col("total_seen")
-        ends_a_bin = F.floor(seen * MAX_BINS / total) > F.floor((seen - F.col("n")) * MAX_BINS / total)
-        is_cut = (seen < total) & (ends_a_bin | (F.col("total_rank") <= MAX_BINS))
-        profile = (
-            value_ranks(melt(table, [], features), ["position"], "value")
-            .groupBy("position")
-            .agg(quantile(0.5), F.sort_array(F.collect_list(F.when(is_cut, F.col("value")))))
+    def fit_each(cls, table: DataFrame, subsets: Sequence[Column], n_bins: int = N_BINS) -> list[Self]:
+        """Learn from each of some subsets of a feature table on its own, in one pass over the table.
+
+        Each feature is divided into about ``n_bins`` bins. A value that would fill a bin gets one to itself, and the
+        other bins are exact quantiles of the remaining rows. So if there are few values, each has its own bin.
+        """
+        if not 1 <= n_bins <= _MAX_BINS:
+            raise ValueError(f"The number of bins must be from 1 to {_MAX_BINS}.")
+        features, members = feature_names(table), {f"_in_{number}": subset for number, subset in enumerate(subsets)}
+        counts = (
+            melt(table.withColumns(members), list(members), features)
+            .groupBy("position", "value")
+            .agg(F.posexplode(F.array(*map(F.count_if, members))).alias("subset", "n"))
+            .where(F.col("value").isNotNull() & (F.col("n") > 0))
+            .select((F.col("subset") * len(features) + F.col("position")).alias("column"), "value", "n")
         )
-        medians, cut_points = [0.0] * len(features), [[] for _ in features]
-        for position, median, cuts in profile.collect():
-            medians[position], cut_points[position] = median, cuts
-        return cls(features, medians, cut_points)
+        medians, cut_points = _medians_and_cuts(counts, len(subsets) * len(features), n_bins)
+        parts = [slice(number * len(features), (number + 1) * len(features)) for number in range(len(subsets))]
+        return [cls(features, medians[part], cut_points[part]) for part in parts]
 
     @property
     def fills(self) -> dict[str, float]:
@@ -54,19 +65,23 @@ class Preprocessing:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``appid``, ``is_successful`` and ``features``, with the number of games under each label."""
+    """Stored rows of ``appid``, ``is_successful`` and ``features``, and their :func:`census`."""
 
     rows: DataFrame
     preprocessing: Preprocessing
     class_counts: dict[int, int]
+    digest: str
 
     @classmethod
-    def of(cls, table: DataFrame) -> Self:
-        """Prepare the labelled rows of a feature table."""
-        preprocessing, counts = Preprocessing.fit(table), class_counts(table)
-        key, label = F.col("appid").cast("bigint"), F.col("is_successful").cast("int")
-        rows = table.select(key, label, preprocessing.vector().alias("features"))
-        return cls(pin_layout(rows, task_count(sum(counts.values()), ROWS_WORTH_A_TASK)), preprocessing, counts)
+    def of(cls, table: DataFrame, preprocessing: Preprocessing | None = None, n_bins: int = N_BINS) -> Self:
+        """Prepare the labelled rows of a feature table. Their ``preprocessing`` is learned now unless it is given."""
+
+        def learn() -> Preprocessing:
+            return preprocessing or Preprocessing.fit_each(table, [F.lit(True)], n_bins)[0]
+
+        learned, (counts, digest) = run_together(table.sparkSession, [learn, lambda: census(table)])
+        rows = table.select(*_key_and_label(), learned.vector().alias("features"))
+        return cls(pin_layout(rows, task_count(sum(counts.values()), ROWS_WORTH_A_TASK)), learned, counts, digest)
 
     @property
     def size(self) -> int:
@@ -84,5 +99,49 @@ class TrainingSet:
         return {"none": (1.0, 1.0), "balanced": balanced}[class_weight]
 
 
+def census(table: DataFrame) -> tuple[dict[int, int], str]:
+    """The number of games under each label, and a digest that changes with any game, label or feature of the table."""
+    features, (key, label) = feature_names(table), _key_and_label()
+    content = F.bit_xor(F.xxhash64(key, *map(quote, features)))
+    classes = sorted(table.where(label.isin(0, 1)).groupBy(label).agg(F.count("*"), content).collect())
+    digest = hashlib.sha256(json.dumps([features, classes]).encode()).hexdigest()
+    return {label: count for label, count, _ in classes}, digest
+
+
+def _medians_and_cuts(counts: DataFrame, n_columns: int, n_bins: int) -> tuple[list[float], list[list[float]]]:
+    """Per numbered ``column``, from the count ``n`` of each ``value``."""
+    group, order, n = ["column"], ["value"], F.col("n")
+    ranged = cut_into_ranges(counts, group, order)
+    bin_size = constant_list(_bin_sizes(ranged, n_columns, n_bins), "double")[F.col("column")]
+    is_heavy = (n >= bin_size).cast("int")
+    light = n * (1 - is_heavy)
+    ranked = accumulate(ranged, group, order, {"seen": n, "heavy_values": is_heavy, "light_rows": light})
+    light_bins = F.floor((F.col("light_rows") - light) / bin_size)
+    binned = ranked.withColumn("bin", light_bins + 2 * F.col("heavy_values") - is_heavy)
+    profile = binned.groupingSets([group, [*group, "bin"]], *group, "bin").agg(quantile(0.5), F.max("value"))
+
+    medians, bin_ends = [0.0] * n_columns, [[] for _ in range(n_columns)]
+    for column, number, median, greatest in profile.collect():
+        if number is None:
+            medians[column] = median
+        else:
+            bin_ends[column].append(greatest)
+    return medians, [sorted(ends)[:-1] for ends in bin_ends]
+
+
+def _bin_sizes(counts: DataFrame, n_columns: int, n_bins: int) -> list[float]:
+    """Per column, the rows left for each bin once every value with at least that many has taken a bin of its own."""
+    largest = top_per_key(counts, ["column"], [F.desc("n")], n_bins).groupBy("column").agg(F.collect_list("n"))
+    sizes = [1.0] * n_columns
+    for column, top, total in largest.join(counts.groupBy("column").sum("n"), "column").collect():
+        top = sorted(top, reverse=True)
+        sizes[column] = max(1.0, min((total - sum(top[:taken])) / (n_bins - taken) for taken in range(n_bins)))
+    return sizes
+
+
+def _key_and_label() -> tuple[Column, Column]:
+    return F.col("appid").cast("bigint"), F.col("is_successful").cast("int")
+
+
 def _either(value: Column, fallback: Column) -> Column:
     return F.coalesce(value, fallback)

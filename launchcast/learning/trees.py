@@ -1,12 +1,12 @@
 """Decision trees as arrays, and scoring with them. Forests and boosted trees share this form."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchcast.learning.batches import as_lists, as_matrix
@@ -18,6 +18,8 @@ NO_CUT = 255
 # Games times trees that are routed at a time, few enough to stay in the processor's cache.
 PATHS_PER_STEP = 32_768
 
+GAMES_PER_BLOCK = 1024
+
 
 @dataclass(frozen=True, eq=False)
 class Trees:
@@ -96,6 +98,26 @@ def to_bins(features: np.ndarray, cut_points: Sequence[Sequence[float]]) -> np.n
     return bins
 
 
+def binned_blocks(rows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
+    """The rows of a training set in blocks of up to ``GAMES_PER_BLOCK``, at one byte per feature of a game."""
+    cut_points, names = preprocessing.cut_points, ["appids", "labels", "bins"]
+
+    def pack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for games in partition:
+            for first in range(0, games.num_rows, GAMES_PER_BLOCK):
+                appids, labels, features = games.slice(first, GAMES_PER_BLOCK).columns
+                arrays = appids.to_numpy(), labels.to_numpy().astype(np.uint8), to_bins(as_matrix(features), cut_points)
+                yield pa.record_batch([[array.tobytes()] for array in arrays], names)
+
+    return rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in names))
+
+
+def unpack_block(appids: bytes, labels: bytes, bins: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of :func:`binned_blocks` as arrays; the bins have one row per game."""
+    ids = np.frombuffer(appids, np.int64)
+    return ids, np.frombuffer(labels, np.uint8), np.frombuffer(bins, np.uint8).reshape(len(ids), -1)
+
+
 def logistic(margin: np.ndarray) -> np.ndarray:
     """Log odds as a probability that is never exactly 0 or 1."""
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))

@@ -1,12 +1,12 @@
 """The learning queries from end to end, on made-up feeds with a planted answer among awkward rows."""
 
 import random
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 import pandas as pd
 import pytest
 
-from launchcast.learning.models import Model
+from launchcast.learning.models import BOOSTED, FOREST, LOGISTIC, Model
 from launchcast.plans.discovery import queries as discovery
 from launchcast.plans.features.jobs import build_features
 from launchcast.plans.training import experiments
@@ -79,16 +79,16 @@ def test_models_find_the_rule_in_unseen_games(spark, data_dir, fit):
 
 
 @pytest.mark.parametrize(
-    ("tune", "family", "choices"),
-    [
-        (experiments.tune_logistic, "LOGISTIC", {"penalty": ("l1",), "c": (0.001, 1.0)}),
-        (experiments.tune_forest, "FOREST", {"max_depth": (4,), "min_leaf": (500, 1)}),
-        (experiments.tune_boosted, "BOOSTED", {"max_depth": (1,), "n_rounds": (1, 15)}),
-    ],
+    ("tune", "family"),
+    [(experiments.tune_logistic, LOGISTIC), (experiments.tune_forest, FOREST), (experiments.tune_boosted, BOOSTED)],
+    ids=["logistic", "forest", "boosted"],
 )
-def test_tuning_prefers_the_candidate_that_can_learn_it(spark, data_dir, tmp_path, monkeypatch, tune, family, choices):
-    monkeypatch.setattr(experiments, family, replace(getattr(experiments, family), choices=choices))
-    too_weak, able = sorted(tune(spark, data_dir, str(tmp_path)).collect())
-    assert able.is_best and not too_weak.is_best and able.mean_cv_auc > 0.9
+def test_tuning_scores_its_whole_grid_and_saves_the_earliest_best_candidate(spark, data_dir, tmp_path, tune, family):
+    results = tune(spark, data_dir, str(tmp_path)).toPandas().set_index("candidate").sort_index()
+    assert results[list(family.choices)].to_dict("index") == dict(enumerate(map(asdict, family.grid)))
+    best = results["mean_cv_auc"].idxmax()
+    assert results.index[results["is_best"]].tolist() == [best]
+    assert results["mean_cv_auc"][best] > max(0.9, results["mean_cv_auc"].min())
+    assert results["mean_cv_auc"].tolist() == pytest.approx([sum(aucs) / 5 for aucs in results["fold_aucs"]])
     [path] = (tmp_path / experiments.PLAIN_TUNED_MODELS).iterdir()
-    assert asdict(Model.load(spark, str(path)).settings).items() <= able.asDict().items()
+    assert Model.load(spark, str(path)).settings == family.grid[best]
