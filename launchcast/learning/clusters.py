@@ -1,5 +1,7 @@
 """Kinds of games: k-means on the tag vectors, and the tables that describe the clusters."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,7 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcast.concurrency import run_together
+from launchcast.functions.arrays import or_empty
+from launchcast.functions.columns import constant_list
+from launchcast.functions.labels import cluster_name, success_text
 from launchcast.learning.terms import TagVectors, sparse_entries
+from launchcast.operators.cleaning import labelled
+from launchcast.operators.rates import rate_by
 from launchcast.operators.records import top_per_key
 from launchcast.operators.reshape import melt
 from launchcast.operators.sampling import SEED
@@ -30,38 +37,63 @@ def cluster_games(
 
     Clusters are numbered from the largest.
     """
-    spark = vectors.games.sparkSession
-    if not vectors.n_games:
-        return small_table(spark, [], "appid bigint, cluster_id int, squared_distance double")
+    if not vectors.vocabulary.n_games:
+        return small_table(vectors.games.sparkSession, [], "appid bigint, cluster_id int, squared_distance double")
+    assigned, means = _best_clustering(vectors, n_clusters, n_starts, seed)
+    squared_distance = _squared_distance(sparse_entries("vector"), F.col("mean"), F.col("mean_square"))
+    # One row per cluster is broadcast.
+    return assigned.join(F.broadcast(means), "centre").select(
+        "appid", "cluster_id", squared_distance.alias("squared_distance")
+    )
 
-    def start(number: int) -> KMeansModel:
-        settings = {"k": n_clusters, "maxIter": MAX_ITERATIONS, "initSteps": SEEDING_STEPS, "seed": seed + number}
-        # The block solver, which MLlib may pick by itself, fails on fewer distinct vectors than clusters.
-        return KMeans(featuresCol="vector", predictionCol="centre", solver="row", **settings).fit(vectors.games)
 
-    starts = run_together(spark, [partial(start, number) for number in range(n_starts)])
-    best = min(starts, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(vectors.games)
+def cluster_means(vectors: TagVectors) -> list[list[float]]:
+    """The mean vector of each cluster of :func:`cluster_games`, in order."""
+    if not vectors.vocabulary.n_games:
+        return []
+    _, means = _best_clustering(vectors, N_CLUSTERS, N_STARTS, SEED)
+    return [mean for _, mean in sorted(means.select("cluster_id", "mean").collect())]
 
-    by_size = Window.orderBy(F.desc("n_games"), "first_appid")
-    means = (
-        assigned.groupBy("centre")
-        .agg(
-            F.count("*").alias("n_games"),
-            F.min("appid").alias("first_appid"),
-            vector_to_array(Summarizer.mean(F.col("vector"))).alias("mean"),
-        )
-        .withColumns({"cluster_id": F.row_number().over(by_size) - 1, "mean_square": _sum_of_squares(F.col("mean"))})
-    )
 
-    def add_entry(total: Column, entry: Column) -> Column:
-        return total + entry["value"] * (entry["value"] - 2 * F.col("mean")[entry["position"]])
+def nearest_cluster(entries: Column, means: Sequence[Sequence[float]]) -> dict[str, Column]:
+    """The ``cluster_id`` of the mean that is nearest to a vector's ``entries``, and the ``squared_distance`` to it."""
+    clusters = [{"mean": mean, "square": math.sumprod(mean, mean)} for mean in means]
 
-    squared_distance = F.greatest(F.aggregate(sparse_entries("vector"), "mean_square", add_entry), F.lit(0.0))
-    # One row per cluster is broadcast.
-    return assigned.join(F.broadcast(means), "centre").select(
-        "appid", "cluster_id", squared_distance.alias("squared_distance")
+    def measure(cluster: Column, number: Column) -> Column:
+        distance = _squared_distance(entries, cluster["mean"], cluster["square"])
+        return F.struct(distance.alias("squared_distance"), number.alias("cluster_id"))
+
+    nearest = F.array_min(F.transform(constant_list(clusters, "struct<mean: array<double>, square: double>"), measure))
+    return {name: nearest[name] for name in ("cluster_id", "squared_distance")}
+
+
+def landscape(placed: DataFrame) -> DataFrame:
+    """The table behind the game map, from games with their ``name``, label, cluster and position."""
+    name = cluster_name(F.col("cluster_id")).alias("cluster_name")
+    reception = success_text(F.col("is_successful")).alias("success_label")
+    return placed.select("appid", "name", "cluster_id", name, "map_x", "map_y", "is_successful", reception)
+
+
+def success_rates(clustered: DataFrame) -> DataFrame:
+    """The number of labelled games in each cluster that has any, and their success rate."""
+    name = cluster_name(F.col("cluster_id")).alias("cluster_name")
+    return rate_by(labelled(clustered), "cluster_id").select("cluster_id", name, "n_games", "success_rate")
+
+
+def overview(clustered: DataFrame, ranked_tags: DataFrame) -> DataFrame:
+    """One row per cluster: its sizes, success rate and mean topic mix, and its :func:`top_tags` as a list."""
+    topics = _topic_columns(clustered)
+    tags = ranked_tags.groupBy("cluster_id").agg(F.sort_array(F.collect_list(F.struct("rank", "tag"))).alias("ranked"))
+    figures = clustered.groupBy("cluster_id").agg(
+        cluster_name(F.col("cluster_id")).alias("cluster_name"),
+        F.count("*").alias("n_games"),
+        F.count("is_successful").alias("n_labelled"),
+        F.count(topics[0]).alias("n_described"),
+        F.avg("is_successful").alias("success_rate"),
+        F.when(F.count(topics[0]) > 0, F.array(*map(F.avg, topics))).alias("topic_shares"),
     )
+    listed = or_empty(F.col("ranked.tag")).alias("top_tags")
+    return figures.join(tags, "cluster_id", "left").select(*figures.columns[:-1], listed, "topic_shares")
 
 
 def top_tags(clustered: DataFrame, top: int = 10) -> DataFrame:
@@ -77,12 +109,47 @@ def top_tags(clustered: DataFrame, top: int = 10) -> DataFrame:
 
 def topic_profile(structure: DataFrame) -> DataFrame:
     """The mean share of each topic among the described games of each cluster."""
-    topics = [name for name in structure.columns if name.startswith("topic_")]
+    topics = _topic_columns(structure)
     shares = melt(structure.dropna(subset=topics), ["cluster_id"], topics)
     return shares.groupBy("cluster_id", F.col("position").alias("topic")).agg(
         F.count("*").alias("n_games"), F.avg("value").alias("mean_share")
     )
 
 
+def _topic_columns(structure: DataFrame) -> list[str]:
+    return [name for name in structure.columns if name.startswith("topic_")]
+
+
+def _best_clustering(vectors: TagVectors, n_clusters: int, n_starts: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The games with their ``centre``, and each centre's ``cluster_id``, ``mean`` and the square of that mean."""
+
+    def start(number: int) -> KMeansModel:
+        settings = {"k": n_clusters, "maxIter": MAX_ITERATIONS, "initSteps": SEEDING_STEPS, "seed": seed + number}
+        # The block solver, which MLlib may pick by itself, fails on fewer distinct vectors than clusters.
+        return KMeans(featuresCol="vector", predictionCol="centre", solver="row", **settings).fit(vectors.games)
+
+    starts = run_together(vectors.games.sparkSession, [partial(start, number) for number in range(n_starts)])
+    assigned = min(starts, key=lambda model: model.summary.trainingCost).transform(vectors.games)
+
+    by_size = Window.orderBy(F.desc("n_games"), "first_appid")
+    means = (
+        assigned.groupBy("centre")
+        .agg(
+            F.count("*").alias("n_games"),
+            F.min("appid").alias("first_appid"),
+            vector_to_array(Summarizer.mean(F.col("vector"))).alias("mean"),
+        )
+        .withColumns({"cluster_id": F.row_number().over(by_size) - 1, "mean_square": _sum_of_squares(F.col("mean"))})
+    )
+    return assigned, means
+
+
+def _squared_distance(entries: Column, mean: Column, mean_square: Column) -> Column:
+    def add_entry(total: Column, entry: Column) -> Column:
+        return total + entry["value"] * (entry["value"] - 2 * mean[entry["position"]])
+
+    return F.greatest(F.aggregate(entries, mean_square, add_entry), F.lit(0.0))
+
+
 def _sum_of_squares(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)

@@ -1,23 +1,28 @@
-"""Each game's nearest games by tags, at a cost that grows linearly with the catalog.
+"""Each game's nearest games by tags, searched in passes whose cost is linear in the catalog.
 
-Games with equal vectors are merged into one point first, however many they are. A sweep files every point under a few
-of its heaviest terms, sorts the filings so that points with more terms in common lie next to each other, and cuts that
-order into blocks of a fixed size. A task searches a block and returns only each point's best few. Sweeps with newly
-drawn terms are repeated until the recall, measured exactly for some probe points against all points, is high enough.
+Games with equal vectors are merged into one point first, however many they are. A pass files every point under a few
+headings, sorts the filings, and cuts that order into blocks of a fixed size. A task searches a block and returns only
+each point's best few. Two kinds of pass take turns. A sweep files points under newly drawn heavy terms. A refinement
+files them under their neighbours so far, so that neighbours of neighbours meet.
+
+Passes go on until the recall, measured exactly for some probe games against all points, is high enough. A larger or
+more diffuse catalog needs more of them.
 """
 
 import logging
-import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from launchcast.learning.batches import as_triplets, task_count
+from launchcast.concurrency import run_together
+from launchcast.functions.columns import as_rows, constant_list
+from launchcast.learning.batches import as_triplets, tasks_for_cluster
 from launchcast.learning.terms import TagVectors, sparse_entries
 from launchcast.operators.ordering import running_totals
 from launchcast.operators.records import look_up, top_per_key
@@ -26,14 +31,16 @@ from launchcast.sources.storage import materialize
 
 N_NEIGHBORS = 15
 TARGET_RECALL = 0.96
-MAX_SWEEPS = 40
+MIN_RECALL = 0.9
+PATIENCE = 4
 N_PROBES = 400
 
 BLOCK_SIZE = 2048
 FILINGS_PER_POINT = 5
-POINTS_WORTH_A_TASK = 130
+POINTS_WORTH_A_TASK = 400
 
-_EDGES = "point bigint, neighbor bigint, distance double"
+# An edge also tells how many games its neighbour stands for.
+_EDGES = "point bigint, neighbor bigint, distance double, n_games bigint"
 
 # Weights are rounded to multiples of this, which moves no distance by 1e-6 and makes all their products and sums
 # exact: a pair gets the very same distance in every block.
@@ -60,27 +67,33 @@ class NeighborGraph:
     def build(
         cls, vectors: TagVectors, n_neighbors: int = N_NEIGHBORS, seed: int = SEED, block_size: int = BLOCK_SIZE
     ) -> Self:
-        """Search until the probes' recall reaches ``TARGET_RECALL``."""
+        """Search until the probes' recall reaches ``TARGET_RECALL``, or has not risen for ``PATIENCE`` passes.
+
+        If it stalls below ``MIN_RECALL``, the search fails instead of returning poor neighbours.
+        """
         entries = sparse_entries("vector")
         keyed = vectors.games.select("appid", entries.alias("entries"), F.md5(entries.cast("string")).alias("key"))
-        points = materialize(keyed.groupBy("key", "entries").agg(F.min("appid").alias("point")))
+        merged = keyed.groupBy("key", "entries").agg(F.min("appid").alias("point"), F.count("*").alias("n_games"))
+        points, games = materialize(merged), keyed.select("appid", "key")
         n_points, origin = points.select(F.count("*"), F.min(F.when(F.size("entries") == 0, F.col("point")))).first()
-        search = _Search(points.select("point", "entries"), n_points, origin, len(vectors.terms), n_neighbors)
-
-        edges, reach = None, search.true_reach_of_probes(seed)
-        for sweep in range(MAX_SWEEPS):
-            found = search.sweep(seed + sweep, block_size)
-            candidates = (found if edges is None else edges.unionByName(found)).repartition("point").distinct()
-            edges = materialize(top_per_key(candidates, ["point"], ["distance", "neighbor"], n_neighbors).drop("rank"))
-            # There is one row of ``reach`` per probe.
-            hits = edges.join(F.broadcast(reach), "point").select((F.col("distance") <= F.col("reach")).alias("hit"))
-            recall = hits.select(F.coalesce(F.avg(F.col("hit").cast("int")), F.lit(1.0))).first()[0]
-            log.info("Neighbour recall after sweep %d: %.3f", sweep + 1, recall)
-            if recall >= TARGET_RECALL:
-                break
-        else:
-            log.warning("The neighbour search ended at a recall of %.3f; a larger block size would raise it.", recall)
-        return cls(keyed.select("appid", "key"), points, edges, n_points, n_neighbors)
+        search = _Search(points, n_points, origin, len(vectors.vocabulary.terms), n_neighbors, block_size)
+
+        def best_of(found: DataFrame) -> DataFrame:
+            candidates = found.repartition("point").distinct()
+            return materialize(top_per_key(candidates, ["point"], ["distance", "neighbor"], n_neighbors))
+
+        first_steps = [lambda: search.probe(games, seed), lambda: best_of(search.sweep(seed))]
+        probes, edges = run_together(points.sparkSession, first_steps)
+        recalls = [probes.recall(edges)]
+        while recalls[-1] < TARGET_RECALL and (len(recalls) <= PATIENCE or recalls[-1] > recalls[-1 - PATIENCE]):
+            log.info("Neighbour recall after pass %d: %.3f", len(recalls), recalls[-1])
+            found = search.refine(edges) if len(recalls) % 2 == 0 else search.sweep(seed + len(recalls))
+            edges = best_of(found.unionByName(edges.drop("rank")))
+            recalls.append(probes.recall(edges))
+        if recalls[-1] < MIN_RECALL:
+            raise RuntimeError(f"The neighbour search stalled at a recall of {recalls[-1]:.3f}: raise the block size.")
+        log.info("The neighbour search ended after %d passes at a recall of %.3f", len(recalls), recalls[-1])
+        return cls(games, points, edges.select("point", "neighbor", "distance"), n_points, n_neighbors)
 
     def nearest_games(self) -> DataFrame:
         """``appid``, ``rank``, ``neighbor_appid`` and ``distance``. Games with the same vector come first."""
@@ -115,6 +128,31 @@ class NeighborGraph:
         return look_up(self.games, keyed, "key", spread_by="appid").drop("key")
 
 
+@dataclass(frozen=True)
+class _Probes:
+    """Randomly drawn games, each as its ``point`` and that point's ``n_games``, and the true edges of those points."""
+
+    games: list[tuple[int, int]]
+    true_edges: list[Row]
+    n_neighbors: int
+
+    def recall(self, edges: DataFrame) -> float:
+        """The share of the probe games' rows that are no farther than their farthest true neighbour."""
+        points = constant_list({point for point, _ in self.games}, "bigint")
+        found_edges = edges.where(F.array_contains(points, F.col("point"))).collect()
+        lists = list(zip(self._distances(self.true_edges), self._distances(found_edges), strict=True))
+        n_rows = sum(len(true) for true, _ in lists)
+        return sum(distance <= true[-1] for true, found in lists for distance in found) / n_rows if n_rows else 1.0
+
+    def _distances(self, edges: list[Row]) -> Iterator[list[float]]:
+        """For each probe game, the distances of the nearest other games that these edges lead to."""
+        reached = defaultdict(list)
+        for edge in edges:
+            reached[edge.point] += [edge.distance] * min(edge.n_games, self.n_neighbors)
+        for point, n_games in self.games:
+            yield sorted([0.0] * min(n_games - 1, self.n_neighbors) + reached[point])[: self.n_neighbors]
+
+
 @dataclass(frozen=True)
 class _Search:
     """The points to search. ``origin`` is the id of the zero vector, if some game has no vocabulary term."""
@@ -124,47 +162,59 @@ class _Search:
     origin: int | None
     n_terms: int
     n_neighbors: int
+    block_size: int
 
-    def sweep(self, seed: int, block_size: int) -> DataFrame:
-        """Edges from each point to the nearest points in each of its blocks."""
-        origin, n_terms, n_neighbors = self.origin, self.n_terms, self.n_neighbors
-
-        def search_block(block: pa.Table) -> pa.Table:
-            ids, vectors = _dense(block, n_terms)
-            if origin is None:
-                return _nearest(ids, vectors, ids, vectors, n_neighbors)
-            # The zero vector shares no term with any point, yet is nearer than most. It joins every block.
-            all_ids, all_vectors = np.append(ids, origin), np.vstack([vectors, np.zeros(n_terms)])
-            asking = slice(None if block["block"][0].as_py() == 0 else -1)
-            return _nearest(all_ids[asking], all_vectors[asking], all_ids, all_vectors, n_neighbors)
-
+    def sweep(self, seed: int) -> DataFrame:
+        """Search blocks of points that share a drawn term. Those that share their next terms too lie side by side."""
         filings = (
-            self.points.withColumn("terms", _terms_in_drawn_order(seed))
+            self.points.select("point", _terms_in_drawn_order(seed).alias("terms"))
             .withColumn("heading", F.explode(F.slice("terms", 1, FILINGS_PER_POINT)))
             .withColumn("terms", F.array_remove("terms", F.col("heading")))
         )
-        placed = running_totals(filings, [], ["heading", "terms", "point"], {"place": F.lit(1)})
-        even_size = F.col("total_place") / F.ceil(F.col("total_place") / block_size)
-        n_blocks = math.ceil(self.n_points * FILINGS_PER_POINT / block_size)
-        return (
-            placed.select(F.floor((F.col("place") - 1) / even_size).alias("block"), "point", "entries")
-            .repartition(max(1, min(n_blocks, task_count(self.n_points, POINTS_WORTH_A_TASK))), "block")
-            .groupBy("block")
-            .applyInArrow(search_block, _EDGES)
-        )
+        return self._search_blocks(filings, ["heading", "terms", "point"])
 
-    def true_reach_of_probes(self, seed: int) -> DataFrame:
-        """For up to ``N_PROBES`` random points, the exact distance ``reach`` of their farthest true neighbour."""
+    def refine(self, ranked_edges: DataFrame) -> DataFrame:
+        """Search blocks of points that are among the nearest of one point, or have it among their own nearest."""
+        ends = [F.col("point"), F.col("neighbor")]
+        filed = as_rows({"heading": heading, "point": point} for heading in ends for point in ends)
+        filings = ranked_edges.where(F.col("rank") <= FILINGS_PER_POINT).select(filed).distinct()
+        return self._search_blocks(filings, ["heading", "point"])
+
+    def probe(self, games: DataFrame, seed: int) -> _Probes:
+        """Draw up to ``N_PROBES`` games, and search all points for their true neighbours."""
         n_terms, n_neighbors = self.n_terms, self.n_neighbors
-        drawn = self.points.orderBy(F.xxhash64("point", F.lit(seed)), "point").limit(N_PROBES)
-        probes = _dense(drawn.toArrow(), n_terms)
+        drawn = games.orderBy(F.xxhash64("appid", F.lit(seed)), "appid").limit(N_PROBES)
+        drawn = self.points.join(F.broadcast(drawn), "key").toArrow()
+        asking = _dense(drawn, n_terms)
 
         def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _nearest(*probes, *_dense(batch, n_terms), n_neighbors).to_batches()
+                yield from _nearest(asking, _dense(batch, n_terms), n_neighbors).to_batches()
 
         nearest = top_per_key(self.points.mapInArrow(search_all, _EDGES), ["point"], ["distance"], n_neighbors)
-        return materialize(nearest.groupBy("point").agg(F.max("distance").alias("reach")))
+        probe_games = zip(drawn["point"].to_pylist(), drawn["n_games"].to_pylist(), strict=True)
+        return _Probes(list(probe_games), nearest.collect(), n_neighbors)
+
+    def _search_blocks(self, filings: DataFrame, order: list[str]) -> DataFrame:
+        """Edges from each point to the nearest points in each of its blocks. Only ids are sorted; vectors move once."""
+        origin, n_terms, n_neighbors = self.origin, self.n_terms, self.n_neighbors
+
+        def search_block(block: pa.Table) -> pa.Table:
+            points = _dense(block, n_terms)
+            return _nearest(points, points, n_neighbors)
+
+        placed = running_totals(filings, [], order, {"place": F.lit(1)})
+        even_size = F.col("total_place") / F.ceil(F.col("total_place") / self.block_size)
+        seats = placed.select(F.floor((F.col("place") - 1) / even_size).alias("block"), "point")
+        if origin is not None:
+            # The zero vector shares no term with any point, yet is nearer than most. It joins every block.
+            seats = seats.union(seats.select("block", F.lit(origin)).distinct())
+        return (
+            seats.join(self.points.drop("key"), "point")
+            .repartition(tasks_for_cluster(seats.sparkSession, self.n_points, POINTS_WORTH_A_TASK), "block")
+            .groupBy("block")
+            .applyInArrow(search_block, _EDGES)
+        )
 
 
 def _terms_in_drawn_order(seed: int) -> Column:
@@ -177,25 +227,32 @@ def _terms_in_drawn_order(seed: int) -> Column:
     return F.sort_array(F.transform("entries", arrival))["term"]
 
 
-def _dense(points: pa.Table | pa.RecordBatch, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of some points in ascending order, and their vectors as the rows of a matrix."""
+class _Points(NamedTuple):
+    ids: np.ndarray
+    n_games: np.ndarray
+    vectors: np.ndarray
+
+
+def _dense(points: pa.Table | pa.RecordBatch, n_terms: int) -> _Points:
+    """The distinct ones of some points in the order of their ids, with their vectors as the rows of a matrix."""
     rows, positions, values = as_triplets(points["entries"])
     vectors = np.zeros((points.num_rows, n_terms))
     vectors[rows, positions] = np.rint(values / _GRID) * _GRID
     ids, first_rows = np.unique(points["point"].to_numpy(), return_index=True)
-    return ids, vectors[first_rows]
+    return _Points(ids, points["n_games"].to_numpy()[first_rows], vectors[first_rows])
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray, limit: int) -> pa.Table:
+def _nearest(asking: _Points, others: _Points, limit: int) -> pa.Table:
     """Edges from each of some points to its ``limit`` nearest among ``others``, itself excepted."""
-    shared = vectors.any(axis=0) & others.any(axis=0)
-    squared = (-2 * vectors[:, shared]) @ others[:, shared].T
-    squared += (others * others).sum(axis=1)
-    squared[ids[:, None] == other_ids] = np.inf
-    limit = min(limit, len(other_ids))
+    shared = asking.vectors.any(axis=0) & others.vectors.any(axis=0)
+    squared = (-2 * asking.vectors[:, shared]) @ others.vectors[:, shared].T
+    squared += np.square(others.vectors).sum(axis=1)
+    squared[asking.ids[:, None] == others.ids] = np.inf
+    limit = min(limit, len(others.ids))
     columns = np.argpartition(squared, limit - 1, axis=1)[:, :limit]
-    distances = np.sqrt(np.take_along_axis(squared, columns, axis=1) + (vectors * vectors).sum(axis=1, keepdims=True))
+    own_squares = np.square(asking.vectors).sum(axis=1, keepdims=True)
+    distances = np.sqrt(np.take_along_axis(squared, columns, axis=1) + own_squares)
     rows, slots = np.nonzero(np.isfinite(distances))
-    return pa.table(
-        {"point": ids[rows], "neighbor": other_ids[columns[rows, slots]], "distance": distances[rows, slots]}
-    )
+    found = columns[rows, slots]
+    edges = [asking.ids[rows], others.ids[found], distances[rows, slots], others.n_games[found]]
+    return pa.table(edges, ["point", "neighbor", "distance", "n_games"])

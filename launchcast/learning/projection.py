@@ -1,5 +1,10 @@
 """A 2-D map of games along the first two principal components of their tag vectors."""
 
+import math
+from dataclasses import dataclass
+from itertools import zip_longest
+from typing import Self
+
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.stat import Summarizer
@@ -15,21 +20,32 @@ AXES = ("map_x", "map_y")
 DECIMALS = 9
 
 
-def principal_map(vectors: TagVectors) -> DataFrame:
-    """``appid``, ``map_x`` and ``map_y`` of every game."""
-    return vectors.games.select("appid", *named(principal_axes(vectors, sparse_entries("vector"))))
+@dataclass(frozen=True)
+class PrincipalAxes:
+    """Up to two ``components`` of the tag vectors, and the ``mean`` vector, which is the origin of the map."""
+
+    components: list[list[float]]
+    mean: list[float]
 
+    @classmethod
+    def fit(cls, vectors: TagVectors) -> Self:
+        """Fit the components on all games. Fewer than two games have none."""
+        terms = vectors.vocabulary.terms
+        if vectors.vocabulary.n_games < 2:
+            return cls([], [])
+        components = PCA(k=min(len(AXES), len(terms)), inputCol="vector").fit(vectors.games).pc.toArray().T
+        mean = vectors.games.select(Summarizer.mean(F.col("vector"))).first()[0].toArray()
+        return cls([(component * _sign(component, terms)).tolist() for component in components], mean.tolist())
 
-def principal_axes(vectors: TagVectors, entries: Column) -> dict[str, Column]:
-    """Fit the two components on all games, and return the coordinates of a vector's ``entries`` along them."""
-    axes = dict.fromkeys(AXES, F.lit(0.0))
-    if vectors.n_games < 2:
-        return axes
-    model = PCA(k=min(len(AXES), len(vectors.terms)), inputCol="vector").fit(vectors.games)
-    mean = vectors.games.select(Summarizer.mean(F.col("vector"))).first()[0].toArray()
-    for name, component in zip(AXES, model.pc.toArray().T, strict=False):
-        axes[name] = _coordinate(entries, component * _sign(component, vectors.terms), mean)
-    return axes
+    def of(self, entries: Column) -> dict[str, Column]:
+        """The coordinates of a vector's ``entries``; 0 along an axis that has no component."""
+        coordinates = [_coordinate(entries, component, self.mean) for component in self.components]
+        return dict(zip_longest(AXES, coordinates, fillvalue=F.lit(0.0)))
+
+
+def principal_map(vectors: TagVectors) -> DataFrame:
+    """``appid``, ``map_x`` and ``map_y`` of every game."""
+    return vectors.games.select("appid", *named(PrincipalAxes.fit(vectors).of(sparse_entries("vector"))))
 
 
 def _sign(component: np.ndarray, terms: list[str]) -> float:
@@ -38,8 +54,8 @@ def _sign(component: np.ndarray, terms: list[str]) -> float:
     return np.sign(component[min(strongest, key=terms.__getitem__)])
 
 
-def _coordinate(entries: Column, component: np.ndarray, mean: np.ndarray) -> Column:
+def _coordinate(entries: Column, component: list[float], mean: list[float]) -> Column:
     # Subtracting the mean's own coordinate centres the result while the vectors stay sparse.
-    loadings = constant_list(component.tolist(), "double")
-    start = F.lit(-float(component @ mean))
+    loadings = constant_list(component, "double")
+    start = F.lit(-math.sumprod(component, mean))
     return F.round(F.aggregate(entries, start, lambda total, e: total + e["value"] * loadings[e["position"]]), DECIMALS)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchcast.functions.arrays import tag_terms
-from launchcast.functions.columns import as_rows, constant_list
+from launchcast.functions.columns import as_rows, constant_list, let
 from launchcast.functions.text import letter_words
 from launchcast.learning.batches import pin_layout, task_count
 from launchcast.sources.storage import materialize
@@ -19,8 +19,8 @@ from launchcast.sources.storage import materialize
 TAG_VOCABULARY_SIZE = 500
 WORD_VOCABULARY_SIZE = 1000
 
-TAG_VECTORS_WORTH_A_TASK = 10_000
-TEXTS_WORTH_A_TASK = 150
+TAG_VECTORS_WORTH_A_TASK = 3000
+TEXTS_WORTH_A_TASK = 1200
 
 
 def tagged_games(catalog: DataFrame) -> DataFrame:
@@ -31,25 +31,23 @@ def tagged_games(catalog: DataFrame) -> DataFrame:
 
 def sparse_entries(vector: str) -> Column:
     """The non-zero entries of a sparse MLlib vector, as a list of ``(position, value)``."""
-    parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"], parts["values"]).cast("array<struct<position: int, value: double>>")
+    pairs = let(F.unwrap_udt(vector), lambda parts: F.arrays_zip(parts["indices"], parts["values"]))
+    return pairs.cast("array<struct<position: int, value: double>>")
 
 
 @dataclass(frozen=True)
-class TagVectors:
-    """Stored ``games`` with ``appid``, tag ``counts`` and the TF-IDF ``vector``, whose length is 1 unless it is 0."""
+class TagVocabulary:
+    """The most frequent ``terms`` of ``n_games`` games, and how many of those games have each."""
 
-    games: DataFrame
-    n_games: int
     terms: list[str]
     game_counts: list[int]
+    n_games: int
 
     @classmethod
     def fit(cls, tagged: DataFrame, size: int = TAG_VOCABULARY_SIZE) -> Self:
-        """Weight the ``size`` most frequent terms of :func:`tagged_games`, which are read three times."""
-        n_games = tagged.count()
+        """Pick ``size`` terms of :func:`tagged_games`, which are read twice."""
         lists = [{"once": False, "listed": F.col("terms")}, {"once": True, "listed": F.array_distinct("terms")}]
-        vocabulary = (
+        frequent = (
             tagged.select(as_rows(lists))
             .select("once", F.explode("listed").alias("term"))
             .groupBy("term")
@@ -57,18 +55,21 @@ class TagVectors:
             .orderBy(F.desc("n_occurrences"), "term")
             .take(size)
         )
-        terms, game_counts = [row.term for row in vocabulary], [row.n_games for row in vocabulary]
+        return cls([row.term for row in frequent], [row.n_games for row in frequent], tagged.count())
+
+    def vectorize(self, tagged: DataFrame) -> DataFrame:
+        """Add the tag ``counts`` and the TF-IDF ``vector``, whose length is 1 unless it is 0."""
         # MLlib's IDF lacks the added 1, and so would erase a tag that every game has.
-        rarity = [math.log((1 + n_games) / (1 + count)) + 1 for count in game_counts] or [1.0]
+        rarity = [math.log((1 + self.n_games) / (1 + count)) + 1 for count in self.game_counts] or [1.0]
         weigh = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="weighted")
         normalize = Normalizer(inputCol="weighted", outputCol="vector")
-        vectors = normalize.transform(weigh.transform(_with_counts(tagged, terms))).select("appid", "counts", "vector")
-        return cls(pin_layout(vectors, task_count(n_games, TAG_VECTORS_WORTH_A_TASK)), n_games, terms, game_counts)
+        return normalize.transform(weigh.transform(_with_counts(tagged, self.terms))).drop("weighted")
 
-    def weights(self) -> DataFrame:
+    def weights(self, tagged: DataFrame) -> DataFrame:
         """One row per game and vocabulary term that it has: ``term``, ``tf``, ``df`` and ``weight``."""
         cells = F.arrays_zip(sparse_entries("counts").alias("count"), sparse_entries("vector").alias("weight"))
-        return self.games.select("appid", F.inline(cells)).select(
+        games = self.vectorize(tagged)
+        return games.select("appid", F.inline(cells)).select(
             "appid",
             constant_list(self.terms, "string")[F.col("count.position")].alias("term"),
             F.col("count.value").cast("long").alias("tf"),
@@ -77,38 +78,71 @@ class TagVectors:
         )
 
 
+@dataclass(frozen=True)
+class TagVectors:
+    """The ``games`` with ``appid`` and their TF-IDF ``vector``, stored for the many passes of seeded fits."""
+
+    games: DataFrame
+    vocabulary: TagVocabulary
+
+    @classmethod
+    def fit(cls, tagged: DataFrame, size: int = TAG_VOCABULARY_SIZE) -> Self:
+        """Weight the ``size`` most frequent terms of :func:`tagged_games`, which are read three times."""
+        vocabulary = TagVocabulary.fit(tagged, size)
+        vectors = vocabulary.vectorize(tagged).select("appid", "vector")
+        return cls(pin_layout(vectors, task_count(vocabulary.n_games, TAG_VECTORS_WORTH_A_TASK)), vocabulary)
+
+
+def is_described() -> Column:
+    """Whether a game has a short description."""
+    return F.col("short_description") != ""
+
+
+def described_games(tagged: DataFrame) -> DataFrame:
+    """``appid`` and ``short_description`` of the games that have one, stored."""
+    return materialize(tagged.where(is_described()).select("appid", "short_description"))
+
+
+def frequent_words(described: DataFrame, stop_words: DataFrame, size: int = WORD_VOCABULARY_SIZE) -> list[str]:
+    """The ``size`` most frequent words of the descriptions that are not in the column ``word`` of ``stop_words``."""
+    frequent = (
+        described.select(F.explode(letter_words(F.col("short_description"))).alias("word"))
+        .groupBy("word")
+        .count()
+        .join(stop_words, "word", "left_anti")
+        .orderBy(F.desc("count"), "word")
+    )
+    return [row.word for row in frequent.take(size)]
+
+
+def with_word_counts(games: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Add the ``counts`` of ``words`` in each description, as a list of ``(position, value)``."""
+    terms = letter_words(F.coalesce("short_description", F.lit("")))
+    return _with_counts(games.withColumn("terms", terms), words).withColumn("counts", sparse_entries("counts"))
+
+
+def word_occurrences(described: DataFrame, words: Sequence[str]) -> DataFrame:
+    """One row per game and each of ``words`` that it uses: ``term`` and ``n_occurrences``."""
+    cells = with_word_counts(described, words).select("appid", F.inline("counts"))
+    term = constant_list(words, "string")[F.col("position")]
+    return cells.select("appid", term.alias("term"), F.col("value").cast("long").alias("n_occurrences"))
+
+
 @dataclass(frozen=True)
 class WordCounts:
-    """Stored ``games`` with ``appid`` and the ``counts`` of their vocabulary words, as ``(position, value)``."""
+    """The described ``games`` with ``appid`` and their ``counts`` of the ``terms``, stored for the passes of a fit."""
 
     games: DataFrame
     terms: list[str]
 
     @classmethod
     def fit(cls, tagged: DataFrame, stop_words: DataFrame, size: int = WORD_VOCABULARY_SIZE) -> Self:
-        """Count the ``size`` most frequent words that are not in the column ``word`` of ``stop_words``."""
-        text = F.col("short_description")
-        described = materialize(tagged.where(text != "").select("appid", letter_words(text).alias("terms")))
-        vocabulary = (
-            described.select(F.explode("terms").alias("word"))
-            .groupBy("word")
-            .count()
-            .join(stop_words, "word", "left_anti")
-            .orderBy(F.desc("count"), "word")
-            .take(size)
-        )
-        terms = [row.word for row in vocabulary]
-        counts = _with_counts(described, terms).select("appid", sparse_entries("counts").alias("counts"))
+        """Count the :func:`frequent_words`."""
+        described = described_games(tagged)
+        terms = frequent_words(described, stop_words, size)
+        counts = with_word_counts(described, terms).select("appid", "counts")
         return cls(pin_layout(counts, task_count(described.count(), TEXTS_WORTH_A_TASK)), terms)
 
-    def occurrences(self) -> DataFrame:
-        """One row per game and vocabulary word that it uses: ``term`` and ``n_occurrences``."""
-        return self.games.select("appid", F.inline("counts")).select(
-            "appid",
-            constant_list(self.terms, "string")[F.col("position")].alias("term"),
-            F.col("value").cast("long").alias("n_occurrences"),
-        )
-
 
 def _with_counts(games: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     # MLlib refuses an empty vocabulary. No term holds a space, so the stand-in counts nothing.

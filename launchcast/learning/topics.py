@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.learning.batches import as_lists, as_triplets, sum_over_rows
@@ -42,17 +42,20 @@ class TopicModel:
             weights = 1 / n_topics + counts.reshape(weights.shape)
         return cls(words.terms, weights)
 
-    def mixes(self, words: WordCounts) -> DataFrame:
-        """``appid``, ``n_words`` and the shares ``topic_0`` onward. A game without known words gets equal shares."""
+    def shares(self) -> Column:
+        """The list of topic shares for the column ``counts``. A game without known words gets equal shares."""
         affinity = _affinity(self.word_weights)
 
         @F.arrow_udf("array<double>")
-        def shares(counts: pa.Array) -> pa.Array:
+        def topic_shares(counts: pa.Array) -> pa.Array:
             mixes = _fit_mixes(len(counts), *as_triplets(counts), affinity)
             return as_lists(mixes / mixes.sum(axis=1, keepdims=True))
 
-        n_words = F.aggregate("counts.value", F.lit(0.0), lambda total, count: total + count).cast("long")
-        return words.games.select("appid", n_words.alias("n_words"), shares("counts").alias("shares")).select(
+        return topic_shares("counts")
+
+    def mixes(self, words: WordCounts) -> DataFrame:
+        """``appid``, ``n_words`` and the :meth:`shares` as ``topic_0`` onward."""
+        return words.games.select("appid", n_words().alias("n_words"), self.shares().alias("shares")).select(
             "appid", "n_words", *[F.col("shares")[n].alias(f"topic_{n}") for n in range(len(self.word_weights))]
         )
 
@@ -65,6 +68,11 @@ class TopicModel:
         return small_table(spark, rows, "topic int, rank int, term string, weight double")
 
 
+def n_words() -> Column:
+    """The number of vocabulary words in the column ``counts``."""
+    return F.aggregate("counts.value", F.lit(0.0), lambda total, count: total + count).cast("long")
+
+
 def _affinity(word_weights: np.ndarray) -> np.ndarray:
     """The exponential of the expected log probability of each word (row) in each topic."""
     if not word_weights.size:

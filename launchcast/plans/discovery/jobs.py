@@ -1,17 +1,22 @@
-"""The discovery stage."""
+"""The discovery stage, and the jobs that work from what it has found."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from launchcast.functions.arrays import tag_terms
 from launchcast.learning import clusters
+from launchcast.learning.placement import Landscape
 from launchcast.learning.structure import DEFAULT_MAP, SOURCE_COLUMNS, find_structure
+from launchcast.learning.terms import tagged_games
 from launchcast.plans.cleaning.jobs import stored_catalog
+from launchcast.plans.inputs import load_catalog
 from launchcast.sources.storage import materialize
-from launchcast.sources.tables import read_table
-from launchcast.sources.workspace import Workspace
+from launchcast.sources.tables import read_table, small_table
+from launchcast.sources.workspace import REPORTS, Workspace
 
-STRUCTURE = "structure"
+STRUCTURE, STRUCTURE_SETTINGS, LANDSCAPE_MODEL = "structure", "structure_settings", "landscape_model"
 TOP_TAGS, TOP_TERMS, TOPIC_PROFILE = DISCOVERY_REPORTS = ("cluster_top_tags", "topic_terms", "cluster_topic_profile")
 
 
@@ -26,6 +31,7 @@ def discover_structure(
     catalog = stored_catalog(workspace, data_dir, *SOURCE_COLUMNS)
     found = find_structure(catalog, read_table(spark, data_dir, "stop_words"), map_kind)
     structure = workspace.write(STRUCTURE, found.table)
+    workspace.write(STRUCTURE_SETTINGS, small_table(spark, [(map_kind,)], "map_kind string"))
     workspace.report(
         {
             TOP_TAGS: partial(clusters.top_tags, found.tagged.join(structure, "appid")),
@@ -36,8 +42,55 @@ def discover_structure(
     return structure
 
 
-def stored_structure(workspace: Workspace, data_dir: str, catalog: DataFrame) -> DataFrame:
-    """The workspace's structure table or, if it has none, one found in ``catalog`` now."""
+def describe_structure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sum up each cluster of the stored structure in one row, and write the map table and the reports on clusters.
+
+    The structure is discovered first if it is absent. Otherwise nothing is fitted, and it is left as it is.
+    """
+    workspace = Workspace.open(spark, out_dir, "structure-report")
+    if not workspace.has(STRUCTURE):
+        discover_structure(spark, data_dir, workspace.folder)
+    games = materialize(structured_games(workspace, data_dir))
+    workspace.write(f"{REPORTS}/game_landscape", clusters.landscape(games))
+    summaries = {
+        "success_by_cluster": clusters.success_rates,
+        TOP_TAGS: clusters.top_tags,
+        TOPIC_PROFILE: clusters.topic_profile,
+    }
+    reports = workspace.report({name: partial(summarize, games) for name, summarize in summaries.items()})
+    return clusters.overview(games, materialize(reports[TOP_TAGS]))
+
+
+def place_upcoming_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give each announced game with tags its kind, its position on the principal map and its topic mix.
+
+    They come from the saved models of the released games, which are fitted first if they are absent.
+    """
+    workspace = Workspace.open(spark, out_dir, "placement")
+    if not workspace.has(LANDSCAPE_MODEL):
+        released = tagged_games(stored_catalog(workspace, data_dir, *SOURCE_COLUMNS))
+        fitted = Landscape.fit(released, read_table(spark, data_dir, "stop_words"))
+        workspace.write(LANDSCAPE_MODEL, fitted.to_table(spark))
+    upcoming = tagged_games(load_catalog(spark, data_dir, *SOURCE_COLUMNS, coming_soon=True))
+    return Landscape.from_table(workspace.read(LANDSCAPE_MODEL)).place(upcoming)
+
+
+def holds_map(workspace: Workspace, map_kind: str) -> bool:
+    """Whether the stored structure was made with this kind of map. Settings that are older than it are another's."""
+    if not workspace.is_newer([STRUCTURE_SETTINGS], than=[STRUCTURE]):
+        return False
+    return workspace.read(STRUCTURE_SETTINGS).first().map_kind == map_kind
+
+
+def structured_games(workspace: Workspace, data_dir: str) -> DataFrame:
+    """Every row of the stored structure, with the game's ``name``, label and tag ``terms`` from the catalog."""
+    catalog = stored_catalog(workspace, data_dir, "name", "is_successful", "store_user_tags")
+    facts = catalog.withColumn("terms", tag_terms(F.col("store_user_tags"))).drop("store_user_tags")
+    return workspace.read(STRUCTURE).join(facts, "appid", "left")
+
+
+def stored_structure(workspace: Workspace, data_dir: str, catalog: DataFrame, map_kind: str = DEFAULT_MAP) -> DataFrame:
+    """The workspace's structure table or, if it has none, one with ``map_kind`` that is found in ``catalog`` now."""
     if workspace.has(STRUCTURE):
         return workspace.read(STRUCTURE)
-    return materialize(find_structure(catalog, read_table(workspace.spark, data_dir, "stop_words")).table)
+    return materialize(find_structure(catalog, read_table(workspace.spark, data_dir, "stop_words"), map_kind).table)

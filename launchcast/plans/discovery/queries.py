@@ -1,28 +1,34 @@
-"""Vectors, clusters, maps and topics. Every fit is seeded, so all queries agree on cluster and topic numbers."""
+"""Vectors, clusters, maps and topics. Every fit is seeded, so all queries agree on cluster and topic numbers.
+
+The reports on clusters take an ``out_dir``. If it holds a structure table, they describe that one and fit nothing.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from launchcast.functions.labels import cluster_name, success_text
-from launchcast.learning import clusters, layout, projection, structure
+from launchcast.concurrency import run_together
+from launchcast.learning import clusters, layout, projection, structure, terms
 from launchcast.learning.neighbors import N_NEIGHBORS, NeighborGraph
-from launchcast.learning.terms import TagVectors, WordCounts, tagged_games
+from launchcast.learning.terms import TagVectors, TagVocabulary, WordCounts
 from launchcast.learning.topics import TopicModel
-from launchcast.operators.cleaning import labelled
-from launchcast.operators.rates import rate_by
+from launchcast.plans.discovery.jobs import STRUCTURE, structured_games
 from launchcast.plans.inputs import load_catalog
 from launchcast.sources.storage import materialize
 from launchcast.sources.tables import read_table
+from launchcast.sources.workspace import Workspace
 
 
 def tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's tags weighted by rarity and scaled to unit length, over the 500 most frequent tags."""
-    return TagVectors.fit(_tagged(spark, data_dir)).weights()
+    tagged = _tagged(spark, data_dir)
+    return TagVocabulary.fit(tagged).weights(tagged)
 
 
 def description_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tagged game's short description uses each of the 1,000 most frequent words."""
-    return _word_counts(spark, data_dir).occurrences()
+    described = terms.described_games(_with_descriptions(spark, data_dir))
+    return terms.word_occurrences(described, terms.frequent_words(described, read_table(spark, data_dir, "stop_words")))
 
 
 def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,47 +62,54 @@ def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return TopicModel.fit(_word_counts(spark, data_dir)).top_terms(spark)
 
 
-def cluster_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten most frequent tags of each cluster."""
-    return clusters.top_tags(materialize(_clustered(_tagged(spark, data_dir))))
+    games = _stored(spark, data_dir, out_dir) or _clustered(_tagged(spark, data_dir))
+    return clusters.top_tags(materialize(games))
 
 
-def cluster_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_topic_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which description topics go with which tag clusters."""
-    catalog = load_catalog(spark, data_dir, *structure.SOURCE_COLUMNS)
-    return clusters.topic_profile(structure.find_structure(catalog, read_table(spark, data_dir, "stop_words")).table)
+    fits = [partial(query, spark, data_dir) for query in (tag_clusters, description_topics)]
+    games = _stored(spark, data_dir, out_dir) or DataFrame.join(*run_together(spark, fits), "appid")
+    return clusters.topic_profile(games)
 
 
-def success_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_by_cluster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The number of labelled games in each cluster, and their success rate."""
-    per_cluster = rate_by(labelled(_clustered(_tagged(spark, data_dir, "is_successful"))), "cluster_id")
-    name = cluster_name(F.col("cluster_id")).alias("cluster_name")
-    return per_cluster.select("cluster_id", name, "n_games", "success_rate")
+    games = _stored(spark, data_dir, out_dir) or _clustered(_tagged(spark, data_dir, "is_successful"))
+    return clusters.success_rates(games)
 
 
-def game_landscape(spark: SparkSession, data_dir: str, map_kind: str = structure.DEFAULT_MAP) -> DataFrame:
-    """The table behind the game map: name, cluster, position and reception of every tagged game."""
+def game_landscape(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, map_kind: str = structure.DEFAULT_MAP
+) -> DataFrame:
+    """The table behind the game map: name, cluster, position and reception of every tagged game.
+
+    A stored structure is shown with whichever map it holds; ``map_kind`` applies if there is none.
+    """
+    if stored := _stored(spark, data_dir, out_dir):
+        return clusters.landscape(stored)
     tagged = _tagged(spark, data_dir, "name", "is_successful")
-    return tagged.join(structure.place_games(tagged, map_kind), "appid").select(
-        "appid",
-        "name",
-        "cluster_id",
-        cluster_name(F.col("cluster_id")).alias("cluster_name"),
-        "map_x",
-        "map_y",
-        "is_successful",
-        success_text(F.col("is_successful")).alias("success_label"),
-    )
+    return clusters.landscape(tagged.join(structure.place_games(tagged, map_kind), "appid"))
+
+
+def _stored(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame | None:
+    has_structure = out_dir and Workspace(spark, out_dir).has(STRUCTURE)
+    return structured_games(Workspace(spark, out_dir), data_dir) if has_structure else None
 
 
 def _tagged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return materialize(tagged_games(load_catalog(spark, data_dir, "store_user_tags", *columns)))
+    return materialize(terms.tagged_games(load_catalog(spark, data_dir, "store_user_tags", *columns)))
 
 
 def _clustered(tagged: DataFrame) -> DataFrame:
     return tagged.join(clusters.cluster_games(TagVectors.fit(tagged)).select("appid", "cluster_id"), "appid")
 
 
+def _with_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.tagged_games(load_catalog(spark, data_dir, *structure.SOURCE_COLUMNS))
+
+
 def _word_counts(spark: SparkSession, data_dir: str) -> WordCounts:
-    tagged = tagged_games(load_catalog(spark, data_dir, *structure.SOURCE_COLUMNS))
-    return WordCounts.fit(tagged, read_table(spark, data_dir, "stop_words"))
+    return WordCounts.fit(_with_descriptions(spark, data_dir), read_table(spark, data_dir, "stop_words"))

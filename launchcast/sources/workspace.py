@@ -1,6 +1,6 @@
 """The folder through which jobs hand their outputs to later jobs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -41,6 +41,11 @@ class Workspace:
         """Whether all these outputs are completely written."""
         return all(storage.is_complete(self.spark, self.path(name)) for name in names)
 
+    def is_newer(self, names: Sequence[str], than: Sequence[str]) -> bool:
+        """Whether all these outputs are complete, and none was written before any of the outputs ``than``."""
+        own, others = ([storage.completed_at(self.spark, self.path(name)) for name in side] for side in (names, than))
+        return None not in own + others and min(own) >= max(others, default=0)
+
     def require(self, *names: str) -> None:
         """Fail unless all these outputs are completely written."""
         if missing := [name for name in names if not self.has(name)]:
