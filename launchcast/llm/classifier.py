@@ -121,7 +121,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def sum_by_bucket(frame: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], width: int) -> np.ndarray:
+def sum_by_bucket(
+    frame: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], width: int
+) -> np.ndarray:
     """The sum of the tasks' matrices, which have one row per bucket. Only rows that are not all zero are shuffled."""
     names = [f"value_{place}" for place in range(width)]
 

@@ -11,7 +11,7 @@ CHECKPOINT_EVERY = 256
 
 
 def limited_code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
-    """The code lengths of at most ``max_bits`` with the least total, by package-merge (Larmore and Hirschberg, 1990)."""
+    """The best code lengths of at most ``max_bits``, by package-merge (Larmore and Hirschberg, 1990)."""
     if max_bits > MAX_CODE_BITS or len(counts) > 1 << max_bits:
         raise ValueError(f"{len(counts)} ids cannot be coded in {max_bits} bits; up to {MAX_CODE_BITS} are supported.")
     by_count = np.argsort(counts, stable=True)

@@ -34,7 +34,8 @@ def pack_sequences(tokens: DataFrame, capacity: int = 2048, max_padding: float =
     numbered = tokens.select("doc_id", "n_tokens", "ids", F.monotonically_increasing_id().alias("row"))
     stored = store(numbered, "tokens")
     placed = _place_pieces(stored.drop("ids"), capacity, max_padding)
-    by_row = placed.groupBy("row").agg(F.array_agg(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    pieces = F.collect_list(F.struct("start", "length", "sequence_id", "offset"))
+    by_row = placed.groupBy("row").agg(pieces.alias("pieces"))
 
     def cut(ids: Column) -> Column:
         def own_ids(piece: Column) -> Column:
@@ -65,7 +66,7 @@ def _place_pieces(lengths: DataFrame, capacity: int, max_padding: float) -> Data
         return F.struct(*named({"start": start, "length": length.cast("bigint"), "sequence_id": sequence_id}))
 
     def whole_piece(number: Column) -> Column:
-        return piece(number * capacity, F.lit(capacity), F.col("whole_end") - n_whole + number)
+        return piece(number.cast("bigint") * capacity, F.lit(capacity), F.col("whole_end") - n_whole + number)
 
     left_over, laid_before = F.col("per_sequence").isNull(), F.col("tails_end") - tail - F.col("skipped")
     fitting = F.when(left_over, F.least(tail, capacity - laid_before % capacity)).otherwise(tail)
@@ -73,7 +74,7 @@ def _place_pieces(lengths: DataFrame, capacity: int, max_padding: float) -> Data
     sequence = F.col("first_sequence") + F.when(left_over, _div(laid_before, capacity)).otherwise(in_pattern)
     tail_start = n_whole * capacity
     pieces = F.concat(
-        F.transform(F.array_repeat(F.lit(0), n_whole.cast("int")), lambda _, number: whole_piece(number.cast("bigint"))),
+        F.transform(F.array_repeat(F.lit(0), n_whole.cast("int")), lambda _, number: whole_piece(number)),
         F.array(piece(tail_start, fitting, sequence), piece(tail_start + fitting, tail - fitting, sequence + 1)),
     )
     offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank")) - F.col("length")

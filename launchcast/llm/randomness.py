@@ -43,7 +43,7 @@ def randomness(token: Column) -> Column:
     def battery(alphabet: Column) -> Column:
         n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
         centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2)
-        of_order = let(let(centred, _neighbor_products), lambda products: F.array(_runs(products), _serial(products, k)))
+        of_order = let(let(centred, _neighbor_products), lambda pairs: F.array(_runs(pairs), _serial(pairs, k)))
         of_counts = F.array(_symbol_uniformity(token, alphabet, n, k), _class_uniformity(token, alphabet, n, k))
         ranked = F.array_sort(F.concat(of_counts, of_order))
         return F.when(alphabet.isNotNull(), F.array_min(F.transform(ranked, lambda p, rank: 4 * p / (rank + 1))))

@@ -65,7 +65,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens`` and ``ids``, little-endian in 32 bits each."""
+    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens`` and its ``ids`` as ``ID_TYPE``."""
     lengths = _read(spark, folder, "code", CODE_SCHEMA).toArrow()
     shared = Shared(spark, HuffmanCode(lengths["id"].to_numpy(), lengths["length"].to_numpy()))
 

@@ -29,7 +29,8 @@ def plain_deletion(rows: list[tuple], rule: RunRule) -> Counter:
 
 def test_later_runs_go_and_short_repeats_stay(spark):
     long_line = prose(1, 50)
-    rows = [(1, f"a\nb\nc\nd\n{long_line}"), (2, "x\n b\n\nc\r\nd\n\ny\na\nb"), (3, f"d\n{long_line}\nz"), (4, "a\nb\nc")]
+    texts = [f"a\nb\nc\nd\n{long_line}", "x\n b\n\nc\r\nd\n\ny\na\nb", f"d\n{long_line}\nz", "a\nb\nc"]
+    rows = list(enumerate(texts, start=1))
     found = dict(delete_repeated_lines(documents(spark, rows)).select("doc_id", "clean_text").collect())
     assert found == {1: rows[0][1], 2: "x\ny\na\nb", 3: "z", 4: ""}
 

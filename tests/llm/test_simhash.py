@@ -62,7 +62,8 @@ def test_components_span_long_chains_and_hubs_across_tasks(spark):
 
 @pytest.mark.usefixtures("both_join_paths")
 def test_groups_and_their_survivors_equal_brute_force(spark):
-    rows = [*AWKWARD_ROWS, *((n, prose(n % 3, 700 + n // 3 * 4)) for n in range(90)), *((n, "a b") for n in range(90, 150))]
+    rows = [*AWKWARD_ROWS, *((n, prose(n % 3, 700 + n // 3 * 4)) for n in range(90))]
+    rows += [(n, "a b") for n in range(90, 150)]
     expected, docs = plain_groups(rows), documents(spark, rows)
     assert len({own for _, own, _ in expected}) > len({first for *_, first in expected}) + 10
     groups = bag(near_duplicate_groups(docs), "doc_id", "component_id")

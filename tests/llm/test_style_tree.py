@@ -25,8 +25,8 @@ def unlabelled_page(seed: int, blocks: list[str]) -> str:
     """A page whose markup gives no hint of what is template."""
     links = "".join(f"<li><a href='/{number}'>{prose(seed + 5000 + number, 4)}</a>" for number in range(3))
     body = "".join(f"<p>{block}" for block in blocks)
-    slogan = prose(seed % 2, 30)
-    return f"<div>Site name</div><div><div>{body}<div>Tell a friend</div></div><ul>{links}</ul></div><div>{slogan}</div>"
+    slogan = f"<div>{prose(seed % 2, 30)}</div>"
+    return f"<div>Site name</div><div><div>{body}<div>Tell a friend</div></div><ul>{links}</ul></div>{slogan}"
 
 
 @pytest.mark.parametrize(

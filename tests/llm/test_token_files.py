@@ -22,7 +22,8 @@ PIECES = [*"  \n\n\t\r\x85 　 aB1.é漢я🎮", "'s", "'", "<|endoftext|>",
 
 
 def library_ids(vocabulary: Vocabulary, texts: list[str | None]) -> list[bytes]:
-    encodings = Tokenizer.from_str(vocabulary.definition).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*encoding.ids, vocabulary.end_id], "<u4").tobytes() for encoding in encodings]
 
 
