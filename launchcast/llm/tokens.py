@@ -1,10 +1,14 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters, punctuation
 from typing import Self
 
 import numpy as np
@@ -26,6 +30,11 @@ MAX_CACHED_PIECE_BYTES = 32
 _PRINTABLE = range(0x21, 0x7F)
 _SOLID_STARTS = (*_PRINTABLE, *range(0xC3, 0xE1), *range(0xE4, 0xF5))
 
+# A byte-level model spells a visible Latin-1 byte as itself, and numbers the other bytes from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,8 +72,9 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_type: np.dtype = ID_TYP
 class Encoder:
     """Gives the library's ids several times faster, by handing it each distinct word once.
 
-    A byte-level tokenizer never merges across the start of a word, so a text may be cut there and its pieces encoded
-    on their own. With any other kind of tokenizer, a piece is a whole text.
+    A byte-level tokenizer never merges across the start or end of a word, so a text may be cut there and its pieces
+    encoded on their own. A piece that is plainly one word goes straight to the library's model. With any other kind of
+    tokenizer, a piece is a whole text.
     """
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE) -> None:
@@ -73,7 +83,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._id_type = vocabulary.end_id, id_type
+        self._model, self._end_id, self._id_type = self._tokenizer.model, vocabulary.end_id, id_type
         self._cache: dict[bytes, bytes] = {}
 
         settings = json.loads(vocabulary.definition)
@@ -82,10 +92,13 @@ class Encoder:
             splitting.get("type") == "ByteLevel"
             and splitting.get("use_regex", True)
             and not (splitting["add_prefix_space"] or settings["normalizer"])
-            and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", "\n"} for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and all(re.fullmatch(r"<\S+", token["content"]) for token in added)
         )
+        in_added = set("".join(token["content"] for token in added).encode())
+        self._letters, self._marks = byte_set(ascii_letters.encode()), byte_set(set(punctuation.encode()) - in_added)
         self._ends_word = byte_set(_PRINTABLE)
-        self._starts_word = byte_set(set(_SOLID_STARTS) - {token["content"].encode()[0] for token in added})
+        self._starts_word = byte_set(set(_SOLID_STARTS) - {ord("<")})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a chunk of texts end to end, and the bounds of each text's ids."""
@@ -103,16 +116,21 @@ class Encoder:
             gaps = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n"))) + 1
             leads_word = (data[gaps] == ord(" ")) & self._starts_word[data[gaps + 1]]
             is_cut[gaps] = leads_word | self._ends_word[data[gaps - 1]]
+            marks = np.flatnonzero(self._marks.take(data[1:])) + 1
+            is_cut[marks] = self._letters[data[marks - 1]]
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
     def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        texts = [pieces[place].decode() for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(missing, encodings, strict=True):
-            encoded[place] = np.array(encoding.ids, self._id_type).tobytes()
-            if len(self._cache) < MAX_CACHED_PIECES and len(pieces[place]) <= MAX_CACHED_PIECE_BYTES:
-                self._cache[pieces[place]] = encoded[place]
+        return [self._cache.get(piece) or self._encode_piece(piece) for piece in pieces]
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if self._by_word and _LATIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, None, _SPELLING)[0])]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        encoded = array(self._id_type.char, ids).tobytes()
+        if len(self._cache) < MAX_CACHED_PIECES and len(piece) <= MAX_CACHED_PIECE_BYTES:
+            self._cache[piece] = encoded
         return encoded
