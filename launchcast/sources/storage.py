@@ -3,6 +3,8 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder for working data in the shared folder. It is deleted when the application ends."""
+    file_system, location = _locate(spark, folder := fresh_folder(spark, purpose))
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporarily_stored(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends, so a long-running stream piles up none."""
+    spark, folder = frame.sparkSession, fresh_folder(frame.sparkSession, "batch")
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)

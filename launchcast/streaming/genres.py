@@ -9,9 +9,10 @@ from launchcast.functions.numbers import indicator
 from launchcast.operators.cleaning import review_outcomes
 from launchcast.operators.records import current_records, with_keys_in
 from launchcast.plans.inputs import load_catalog
+from launchcast.sources.storage import temporarily_stored
 from launchcast.sources.tables import stream_table
 from launchcast.sources.workspace import Workspace
-from launchcast.streaming.runner import cached, each_batch, run
+from launchcast.streaming.runner import each_batch, run
 
 GAME_GENRES, GAME_LABELS, GENRE_SUCCESS = "game_genres", "game_labels", "genre_success"
 COUNTS = ("n_games", "n_successful", "n_unlabelled")
@@ -37,7 +38,7 @@ def stream_genre_success(
 
     def merge_batch(number: int, incoming: DataFrame) -> None:
         touched = incoming.select("appid")
-        with cached(label_changes(labels.read(before=number, keys=touched), incoming)) as changes:
+        with temporarily_stored(label_changes(labels.read(before=number, keys=touched), incoming)) as changes:
             with_genres = changes.join(with_keys_in(genres, touched), "appid")
             rates.merge(number, updated_rates(rates.read(before=number), with_genres))
             labels.merge(number, changes.select("appid", "new.*"))

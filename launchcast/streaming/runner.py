@@ -1,11 +1,11 @@
 """Running a stream into a workspace, with its progress saved beside its output."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from launchcast.sources.storage import temporarily_stored
 from launchcast.sources.workspace import Workspace
 
 
@@ -19,16 +19,6 @@ def run(writer: DataStreamWriter, workspace: Workspace, name: str, every: str |
         query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows of a batch now and keep them for the block. No file is left, and what is lost is computed again."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def each_batch(
     updates: DataFrame,
     apply: Callable[[int, DataFrame], None],
@@ -37,8 +27,8 @@ def each_batch(
     """A writer that hands each batch's number and its rows, after ``reduce``, to ``apply``, which may see a replay."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        # All of the batch is computed, even if ``apply`` skips a replay: that is when Spark saves its state.
-        with cached(reduce(batch) if reduce else batch) as rows:
+        # The batch is computed exactly once, however often ``apply`` reads it: that is when Spark saves its state.
+        with temporarily_stored(reduce(batch) if reduce else batch) as rows:
             apply(number, rows)
 
     return updates.writeStream.outputMode("update").foreachBatch(handle)

@@ -65,10 +65,9 @@ def test_a_flipped_label_is_taken_back(spark, tmp_path):
     assert seen == [("RPG", 2, 0, 2, 0), ("RPG", 2, 2, 0, 1), ("RPG", 2, 0, 0, 0), ("RPG", 2, 0, 0, 0)]
 
 
-def test_a_batch_leaves_no_checkpoint_and_no_cache_behind(spark, tmp_path):
-    def leftovers() -> set:
-        checkpoints = Path(urlparse(storage.shared_folder(spark)).path).rglob("rdd-*")
-        return {*checkpoints, *spark.sparkContext._jsc.getPersistentRDDs().keySet()}
+def test_a_batch_leaves_no_working_files_behind(spark, tmp_path):
+    def leftovers() -> set[Path]:
+        return set(Path(urlparse(storage.shared_folder(spark)).path).rglob("part-*"))
 
     arrivals, before = Arrivals(tmp_path, "game_stats", game_details=[game(1, 1, genres=["RPG"])]), leftovers()
     arrivals.add(arrow_table("game_stats", [record(1, 1, positive="900")]))
