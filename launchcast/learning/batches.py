@@ -1,5 +1,6 @@
 """How rows are spread over tasks for a fit, and how a task sees them as arrays."""
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 
@@ -14,6 +15,8 @@ from launchcast.sources.storage import materialize
 MAX_ROWS_PER_TASK = 250_000
 MAX_SUMS_PER_MERGE = 32
 
+_OBJECTS_WORTH_FREEZING = 20_000
+
 
 def task_count(n_rows: int, rows_worth_a_task: int) -> int:
     """How many tasks share ``n_rows`` in each pass of a fit. It ignores the cluster's size so that results do too."""
@@ -31,6 +34,12 @@ def pin_layout(games: DataFrame, n_tasks: int) -> DataFrame:
     return materialize(games.repartition(n_tasks, "appid").sortWithinPartitions("appid"))
 
 
+def freeze_loaded_modules() -> None:
+    """Spare the garbage collection that follows every Python task a walk which takes longer than a short pass."""
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()
+
+
 def sum_over_rows(frame: DataFrame, batch_sum: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """One pass of a fit: the sum of ``batch_sum``, an array of a fixed size, over a stored table that has rows.
 
@@ -39,6 +48,7 @@ def sum_over_rows(frame: DataFrame, batch_sum: Callable[[pa.RecordBatch], np.nda
     schema = "task bigint, total binary"
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_loaded_modules()
         total = sum(batch_sum(batch) for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"task": [TaskContext.get().partitionId()], "total": [total.tobytes()]})

@@ -21,7 +21,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Row
 
-from launchcast.learning.batches import MAX_SUMS_PER_MERGE, tasks_for_cluster, uniform_draws
+from launchcast.learning.batches import MAX_SUMS_PER_MERGE, freeze_loaded_modules, tasks_for_cluster, uniform_draws
 from launchcast.learning.training_set import TrainingSet
 from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, binned_blocks, logistic, unpack_block
 from launchcast.operators.sampling import SEED
@@ -225,6 +225,7 @@ def _store(blocks: RDD) -> RDD:
 
 
 def _apply_own[T](block: _Block, functions: Sequence[Callable[[_Block], T]]) -> T:
+    freeze_loaded_modules()
     return functions[block.owner](block)
 
 

@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,6 +21,8 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m -Xms2g",
     # Feeds compress well and are costly to parse, so even a small shuffle is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Iterative fits run hundreds of short Python tasks, each of which would wait for a TCP acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
