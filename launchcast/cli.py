@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,14 @@ from launchcast import plans, streaming
 from launchcast.session import create_session
 from launchcast.sources.workspace import MissingOutputError
 
+PACKAGES = (plans, streaming)
 SHOWN_ROWS = 30
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in the plans and the streams, by name."""
+def commands(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` in some packages, by name."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages:
         for _, name, _ in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             if name != f"{plans.__name__}.inputs":
                 functions = inspect.getmembers(importlib.import_module(name), inspect.isfunction)
@@ -28,11 +30,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = PACKAGES) -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of :func:`commands`."""
     parser = argparse.ArgumentParser(prog="launchcast", description="Run one query or job.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(packages).items():
         description = inspect.getdoc(function)
         headline = description.splitlines()[0].replace("%", "%%")
         command = subcommands.add_parser(name, help=headline, description=description)
@@ -48,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = PACKAGES) -> None:
     """Run the chosen command, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     function, local_cores, save = (options.pop(name) for name in ("function", "local_cores", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("launchcast").setLevel(logging.INFO)
