@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 
 from launchcast.llm.automaton import SuffixAutomaton
 from launchcast.llm.decontamination import decontaminate
+from launchcast.llm.definitions import BENCHMARK_OVERLAP
 from launchcast.llm.queries import benchmark_overlap
 from launchcast.sources.tables import small_table
 from tests.llm.corpora import AWKWARD_ROWS, bag, documents, prose, sample_rows
+from tests.support import assert_same_rows, run_sql
 
 ITEMS = "item_id bigint, text string"
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
@@ -92,3 +94,8 @@ def test_the_query_equals_brute_force(spark, small_dir):
     expected = plain_overlaps(sample_rows(small_dir), sample_rows(small_dir, "benchmark", ("item_id", "text")))
     digested = [(*row[:3], len(row[3]), sha256(",".join(row[3]).encode()).hexdigest(), row[4]) for row in expected]
     assert bag(benchmark_overlap(spark, small_dir)) == Counter(digested) and any(row[4] for row in expected)
+
+
+def test_the_query_equals_its_sql_definition(spark, small_dir):
+    views = [f"CREATE VIEW {name} AS FROM '{small_dir}/{name}.parquet';" for name in ("documents", "benchmark")]
+    assert_same_rows(benchmark_overlap(spark, small_dir), run_sql(small_dir, "".join(views) + BENCHMARK_OVERLAP))

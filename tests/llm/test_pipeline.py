@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from launchcast import cli, llm
 from launchcast.llm import queries
 from launchcast.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS, read_corpus_table
 from launchcast.llm.language import LanguageModel, identify_language
@@ -109,3 +110,7 @@ def test_results_survive_the_loss_of_shuffle_files_and_caches(spark, tiny_dir, q
     expected = result.toArrow()
     lose_shuffle_files_and_caches(spark)
     assert_same_rows(result, expected)
+
+
+def test_the_command_line_offers_every_query():
+    assert set(cli.commands([llm]).values()) == set(RESULT_SCHEMAS) - {corpus_pipeline.run}
