@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchcast.llm.corpus import fits_broadcast
+from launchcast.llm.skew import sliced_join
 from launchcast.sources.storage import materialize
 
 # The binary Golay code: its length, generator polynomial, number of check bits and covering radius.
@@ -25,7 +25,7 @@ RADIUS = 3
 BLOCKS = 2
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, residents_per_slice: int = 256) -> DataFrame:
+def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each pair ``a``, ``b`` of a stored table's distinct ``fingerprint`` values within ``max_distance`` bits, once.
 
     The residents of a crowded anchor are dealt into slices, and each slice meets the visitors on its own.
@@ -34,23 +34,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, residents_per_slice:
     homes = materialize(_with_anchors(fingerprints.select(own), 0).select(own, F.col("anchor").alias("home")))
     # Two partners reach each other's homes, so it is enough that they meet at the greater one.
     visits = _with_anchors(homes, max_distance).where(F.col("anchor") >= F.col("home"))
-    residents = homes.withColumnRenamed("home", "anchor")
-
-    crowded = residents.groupBy("anchor").agg(F.ceil(F.count("*") / residents_per_slice).alias("n_slices"))
-    crowded = materialize(crowded.where(F.col("n_slices") > 1))
-    crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    residents = residents.join(crowded, "anchor", "left").select(
-        "anchor", F.pmod(F.xxhash64(own), n_slices).alias("slice"), own.alias("b")
-    )
-    visits = visits.join(crowded, "anchor", "left").select(
-        "anchor",
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"),
-        own.alias("a"),
-        (F.col("anchor") != F.col("home")).alias("is_away"),
-    )
+    visits = visits.select("anchor", own.alias("a"), (F.col("anchor") != F.col("home")).alias("is_away"))
+    met = sliced_join(homes.toDF("b", "anchor"), visits, "anchor", spread_by="b")
     is_close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    met = visits.join(residents.hint("merge"), ["anchor", "slice"])
     return met.where(is_close & (F.col("is_away") | (F.col("a") < F.col("b")))).select("a", "b")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchcast.learning.batches import uniform_draws
+from launchcast.llm.skew import sliced_join
 from launchcast.sources.storage import materialize
 from launchcast.sources.tables import small_table
 
@@ -27,14 +28,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = links.mapInArrow(partial(_contract, seed=len(rounds)), "node bigint, leader bigint, priority double")
         leader = F.min(F.struct("priority", "leader"))["leader"]
         rounds.append(materialize(offers.groupBy("node").agg(leader.alias("component"))))
-        for end in ("a", "b"):
-            links = links.join(rounds[-1].toDF(end, f"new_{end}"), end)
+        links = materialize(sliced_join(links, rounds[-1].toDF("a", "new_a"), "a", spread_by="b"))
+        links = sliced_join(links, rounds[-1].toDF("b", "new_b"), "b", spread_by="a")
         links = links.where(F.col("new_a") != F.col("new_b"))
         links = links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
 
     components = rounds.pop() if rounds else small_table(links.sparkSession, [], "node bigint, component bigint")
     for leaders in reversed(rounds):
-        followed = leaders.join(components.toDF("component", "final"), "component", "left")
+        followed = sliced_join(leaders, components.toDF("component", "final"), "component", "node", keep_all=True)
         components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return components
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.functions.columns import quote
-from launchcast.operators.records import look_up
-from launchcast.sources.storage import fresh_folder
+from launchcast.sources.storage import scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -24,10 +23,10 @@ MAX_BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 64
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, under its declared schema if it has one."""
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, under its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def whole_text() -> Column:
@@ -50,8 +49,8 @@ def with_fields(frame: DataFrame, record: Column, names: Sequence[str]) -> DataF
 
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
-    """Keep a bulky table on shared storage. Unlike a checkpoint, it is well compressed and can be read by column."""
-    path = fresh_folder(frame.sparkSession, purpose)
+    """Keep a bulky table on shared storage until the application ends, well compressed and readable by column."""
+    path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
     frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -65,12 +64,3 @@ def attach(docs: DataFrame, stored: DataFrame, list_bytes: Column | int = 0, how
     """Join findings, stored with one row per ``IDENTITY``, to their documents. If they are few, no text is shuffled."""
     findings = F.broadcast(stored) if fits_broadcast(stored, list_bytes) else stored.hint("merge")
     return docs.drop(*stored.columns).select("*", *identity()).join(findings, list(IDENTITY), how).drop(*IDENTITY)
-
-
-def join_hot_keys(
-    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, list_bytes: Column | int = 0
-) -> DataFrame:
-    """Inner-join ``rows`` to a stored table with one row per key: by broadcast if it is small, else with salt."""
-    if fits_broadcast(stored, list_bytes):
-        return rows.join(F.broadcast(stored), key)
-    return look_up(rows, stored, key, spread_by)

@@ -17,7 +17,8 @@ from xxhash import xxh3_128_digest
 
 from launchcast.functions.columns import let, named
 from launchcast.llm.batches import annotate
-from launchcast.llm.corpus import IDENTITY, identity, join_hot_keys, store
+from launchcast.llm.corpus import IDENTITY, identity, store
+from launchcast.llm.skew import sliced_join
 from launchcast.llm.spans import total_length, with_spans, without_lines
 from launchcast.sources.storage import materialize
 
@@ -57,8 +58,9 @@ def delete_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFra
     runs = materialize(_extend(winnowed, _matched_places(winnowed)))
 
     place = F.struct(*IDENTITY, "start")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    repeats = join_hot_keys(runs, materialize(firsts), "run", "_doc").where(place > F.col("first"))
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    firsts = materialize(firsts.where(F.col("count") > 1))
+    repeats = sliced_join(runs, firsts, "run", "_doc", counts=firsts).where(place > F.col("first"))
 
     text, spans = F.col("text"), F.col("spans")
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
@@ -97,8 +99,8 @@ def _matched_places(winnowed: DataFrame) -> DataFrame:
         return F.transform(F.array_distinct("windows.selected"), place)
 
     selected = winnowed.select(*IDENTITY, F.inline(let(F.col("hashes"), places)))
-    shared = materialize(selected.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
-    return join_hot_keys(selected, shared, "fingerprint", "_doc").drop("fingerprint")
+    shared = materialize(selected.groupBy("fingerprint").count().where(F.col("count") > 1))
+    return sliced_join(selected, shared, "fingerprint", "_doc", counts=shared)
 
 
 def _extend(winnowed: DataFrame, matched: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from xxhash import xxh64_intdigest
 from launchcast.llm.anchors import close_pairs
 from launchcast.llm.batches import WHITE_SPACE, Words, annotate, byte_set, flat_bytes
 from launchcast.llm.components import connected_components
-from launchcast.llm.corpus import IDENTITY, attach, identity, join_hot_keys
+from launchcast.llm.corpus import IDENTITY, attach, identity
+from launchcast.llm.skew import sliced_join
 from launchcast.sources.storage import materialize
 
 SEED = 42
@@ -75,11 +76,13 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     texts = docs.select("doc_id", "text", *identity())
     signed = annotate(texts, "fingerprint bigint", lambda chunk: {"fingerprint": fingerprints(chunk, shingle_words)})
     signed = materialize(signed.drop("text"))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(F.struct(*IDENTITY, "doc_id")).alias("first")))
+    itself, n = F.struct(*IDENTITY, "doc_id"), F.count("*").alias("count")
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(itself).alias("first_copy"), n))
 
     components = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "component")
-    linked = materialize(distinct.join(components, "fingerprint"))
-    firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("first")))
-    regrouped = join_hot_keys(linked.drop("first"), firsts, "component", "fingerprint").select("fingerprint", "first")
-    groups = materialize(distinct.union(regrouped).groupBy("fingerprint").agg(F.min("first").alias("first")))
-    return join_hot_keys(signed, groups, "fingerprint", "_doc")
+    shared = distinct.join(components, "fingerprint", "left").where((F.col("count") > 1) | F.isnotnull("component"))
+    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = materialize(shared.groupBy("component").agg(F.min("first_copy").alias("first"), n))
+    groups = sliced_join(shared, firsts, "component", "fingerprint", counts=firsts).select("fingerprint", "first")
+    members = sliced_join(signed, groups, "fingerprint", "_doc", keep_all=True, counts=shared)
+    return members.withColumn("first", F.coalesce("first", itself))

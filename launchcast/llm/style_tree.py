@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from launchcast.functions.columns import named
 from launchcast.llm.batches import chunks
-from launchcast.llm.corpus import join_hot_keys, store
+from launchcast.llm.corpus import fits_broadcast, store
 from launchcast.llm.page_blocks import read_blocks, stable_hash
+from launchcast.llm.skew import sliced_join
 from launchcast.operators.records import first_per_key
 from launchcast.sources.storage import materialize
 
@@ -49,9 +50,12 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_marku
     laid_out = parsed.withColumns({"nodes": nodes, "layout": F.xxhash64(nodes)})
     layouts = laid_out.select("layout", "nodes").distinct().select("layout", F.explode_outer("nodes").alias("node"))
     verdicts = layouts.join(important, "node", "left").groupBy("layout").agg(F.collect_list("kept").alias("kept"))
-
+    verdicts = materialize(verdicts)
+    if fits_broadcast(verdicts, 8 * F.size("kept")):
+        judged = laid_out.join(F.broadcast(verdicts), "layout")
+    else:
+        judged = sliced_join(laid_out, verdicts, "layout", spread_by="page_id")
     kept = F.filter("blocks", lambda block: F.array_contains("kept", block["node"]))
-    judged = join_hot_keys(laid_out, materialize(verdicts), "layout", "page_id", 8 * F.size("kept"))
     return judged.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
 
 

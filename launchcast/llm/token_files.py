@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchcast.llm.batches import Shared, as_binaries, bounds_of, chunks, flat_bytes
-from launchcast.llm.corpus import join_hot_keys, store
+from launchcast.llm.corpus import fits_broadcast, store
 from launchcast.llm.huffman import HuffmanCode
 from launchcast.llm.tokens import ID_TYPE, Vocabulary, tokenize
 
@@ -82,7 +82,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.record_batch(documents)
 
     blocks, parts = _read(spark, folder, "blocks", BLOCK_SCHEMA), _read(spark, folder, "parts", PART_SCHEMA)
-    placed = join_hot_keys(blocks, parts, "part", "start_in_part")
+    placed = blocks.join(F.broadcast(parts) if fits_broadcast(parts) else parts, "part")
     return placed.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

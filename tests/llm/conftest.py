@@ -1,6 +1,6 @@
 import pytest
 
-from launchcast.llm import corpus
+from launchcast.llm import corpus, skew
 from tests.support import settings
 
 
@@ -10,5 +10,6 @@ def both_join_paths(request, spark, monkeypatch):
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     if request.param == "shuffled":
         monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
     with settings(spark, large if request.param == "shuffled" else {}):
         yield

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from launchcast.llm import skew
 from launchcast.llm.anchors import close_pairs
 from launchcast.llm.components import connected_components
 from launchcast.llm.queries import simhash_groups
@@ -40,13 +41,14 @@ def test_fingerprints_equal_their_definition(texts):
 
 
 @pytest.mark.parametrize(("max_distance", "residents_per_slice"), [(2, 256), (2, 3), (3, 256)])
-def test_anchors_bring_together_exactly_the_close_pairs(spark, max_distance, residents_per_slice):
+def test_anchors_bring_together_exactly_the_close_pairs(spark, monkeypatch, max_distance, residents_per_slice):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", residents_per_slice)
     generator = np.random.default_rng(max_distance)
     prints = np.append(generator.integers(-(2**63), 2**63, 150), [0, -1])
     for _ in range(4):
         prints = np.union1d(prints, prints ^ 1 << generator.integers(64, size=len(prints)))
     table = spark.createDataFrame(pa.table({"fingerprint": prints}))
-    found = Counter(tuple(sorted(pair)) for pair in close_pairs(table, max_distance, residents_per_slice).collect())
+    found = Counter(tuple(sorted(pair)) for pair in close_pairs(table, max_distance).collect())
     close = np.triu(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= max_distance, 1)
     assert found == Counter(map(tuple, prints[np.argwhere(close)].tolist()))
 
