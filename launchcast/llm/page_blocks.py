@@ -35,6 +35,9 @@ FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe".split()
 )
 
+# A longer row of like siblings is no layout but a series, and its further members share one node.
+NUMBERED_SIBLINGS = 32
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -47,8 +50,9 @@ def read_blocks(html: str, site: int) -> list[dict]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
     ``node`` and ``parent`` name the block's element and the one around it by their paths from the root, alike in all
-    pages of the ``site``. ``style`` names the sequence of that parent's children on this page. ``furniture`` tells
-    whether the markup puts the block in a menu, advert, comment or the like, or outside a declared article.
+    pages of the ``site``. A parent's first block has its ``style``, which names the sequence of its children on this
+    page. ``furniture`` tells whether the markup puts the block in a menu, advert, comment or the like, or outside a
+    declared article. A block ``is_new`` unless its node has had the same text higher up.
     """
     reader = _Reader(site)
     # The standard parser rejects unknown marked sections, which browsers take for comments.
@@ -65,12 +69,14 @@ def read_blocks(html: str, site: int) -> list[dict]:
 
     has_article = any(element.in_article and not element.furniture for element, _, _ in reader.blocks)
     styles = {path: stable_hash(" ".join(children)) for path, children in reader.children_of.items()}
-    blocks = []
+    blocks, seen = [], set()
     for element, text, link_chars in reader.blocks:
         parent = (element.parent or element).path
         furniture = element.furniture or (has_article and not element.in_article)
-        place = {"node": element.path ^ furniture, "parent": parent, "style": styles.get(parent, 0)}
-        blocks.append(place | {"furniture": furniture, "link_chars": link_chars, "text": text})
+        place = {"node": element.path ^ furniture, "parent": parent, "style": styles.pop(parent, None)}
+        flags = {"furniture": furniture, "is_new": (element.path, text) not in seen}
+        blocks.append(place | flags | {"link_chars": link_chars, "text": text})
+        seen.add((element.path, text))
     return blocks
 
 
@@ -91,7 +97,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.elements = [_Element("", site)]
         self.blocks: list[tuple[_Element, str, int]] = []
-        self.children_of: dict[int, list[str]] = {}
+        self.children_of: dict[int, list[str]] = {site: []}
         self._open = list(self.elements)
         self._depths_of: dict[str, list[int]] = {}
         self._unseen: list[str] = []
@@ -139,7 +145,7 @@ class _Reader(HTMLParser):
         words = {word.lower() for name in naming for word in _NAME_WORD.findall(attributes.get(name, ""))}
         look = ".".join([tag, *sorted(words)])
         self.children_of.setdefault(parent.path, []).append(look)
-        parent.n_children[look] += 1
+        parent.n_children[look] = min(parent.n_children[look] + 1, NUMBERED_SIBLINGS)
         step = "p" if look in FLOW_TAGS else look if tag in SERIES_TAGS else f"{look}[{parent.n_children[look]}]"
 
         is_article = tag in ("article", "main") or attributes.get("role") == "main"

@@ -28,7 +28,7 @@ PRIOR_PAGES = 3
 ATTENUATION = 0.9
 
 _PARSED = """page_id bigint, url string, blocks array<struct<
-    node: bigint, parent: bigint, style: bigint, furniture: boolean, link_chars: int, text: string>>"""
+    node: bigint, parent: bigint, style: bigint, furniture: boolean, is_new: boolean, link_chars: int, text: string>>"""
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_markup: bool = True) -> DataFrame:
@@ -73,21 +73,19 @@ def node_importances(parsed: DataFrame) -> DataFrame:
         return F.struct(*named(place | measures))
 
     own_blocks = F.filter("blocks", lambda block: ~block["furniture"])
-    digests = parsed.select(F.array_distinct(F.transform("blocks", digest)).alias("blocks"))
+    digests = parsed.select(F.transform(F.filter("blocks", lambda block: block["is_new"]), digest).alias("blocks"))
     pages = first_per_key(digests.withColumn("page", F.xxhash64(own_blocks)), ["page"], [F.xxhash64("blocks")])
 
-    n = F.col("count")
-    styles = F.array_distinct(F.transform("blocks", lambda block: F.struct(block["parent"], block["style"])))
+    blocks, n = pages.select(F.inline("blocks")), F.col("count")
     parents = (
-        pages.select(F.inline(styles).alias("parent", "style"))
+        blocks.where(F.isnotnull("style"))
         .groupBy("parent", "style")
         .count()
         .groupBy("parent")
         .agg(F.sum(n).alias("n_pages"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"))
     )
     nodes = (
-        pages.select(F.inline("blocks"))
-        .groupBy("node", "parent", "furniture", "text", "n_chars", "link_chars")
+        blocks.groupBy("node", "parent", "furniture", "text", "n_chars", "link_chars")
         .count()
         .groupBy("node", "parent", "furniture")
         .agg(F.avg(F.log(n)).alias("text_entropy"), (F.sum("link_chars") / F.sum("n_chars")).alias("link_share"))

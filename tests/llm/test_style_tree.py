@@ -79,6 +79,7 @@ def test_declared_furniture_goes_from_a_lone_page_and_odd_pages_get_results(spar
         (3, None, ""),
         (None, "", ""),
         (4, long_text, long_text),
+        (5, "".join(f"<div>{number}</div>" for number in range(20_000)), "\n".join(map(str, range(20_000)))),
     ]
     rows = [(page_id, f"//host{page_id}.example", markup) for page_id, markup, _ in cases]
     found = extract_main_text(small_table(spark, rows * 5, PAGES).selectExpr("*", "1 AS text", "2 AS host"))
