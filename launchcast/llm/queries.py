@@ -77,15 +77,15 @@ def token_file_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packing_manifest` of all documents."""
-    return packing_manifest(_documents(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, with the checksum of its ids."""
+    return training_pieces(_documents(spark, data_dir)).drop("ids")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of 2,048 tokens, with the checksum of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents tokenized and packed into sequences of 2,048 tokens: each piece's place, checksum and ids."""
     pieces = pack_sequences(tokenize(docs, Vocabulary.load(PACKING_END_ID)))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ RESULT_SCHEMAS = {
     queries.repeated_lines: "doc_id long, n_lines long, n_removed long, n_runs long, text string",
     queries.repeated_strings: "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
 }
-RESULT_SCHEMAS[corpus_pipeline.run] = RESULT_SCHEMAS[queries.packed_pieces]
+RESULT_SCHEMAS[corpus_pipeline.run] = f"{RESULT_SCHEMAS[queries.packed_pieces]}, ids binary"
 
 
 def full_documents(spark, rows: list[tuple]):
