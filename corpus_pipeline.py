@@ -12,7 +12,7 @@ from launchcast.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table, store
 from launchcast.llm.decontamination import decontaminate
 from launchcast.llm.line_dedup import delete_repeated_lines
 from launchcast.llm.quality import QualityModel, judge_quality
-from launchcast.llm.queries import packing_manifest
+from launchcast.llm.queries import training_pieces
 from launchcast.llm.simhash import drop_near_duplicates
 
 
@@ -50,7 +50,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every row in a sequence of at most 2,048. A null or empty text is its end token alone."""
-    return packing_manifest(docs)
+    return training_pieces(docs)
 
 
 STAGES = [
