@@ -17,11 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from launchcast.functions.columns import constant_list, let
-from launchcast.learning.batches import as_matrix, sum_over_rows
+from launchcast.learning.batches import as_matrix, pin_layout, sum_over_rows, task_count
 from launchcast.learning.training_set import Preprocessing, TrainingSet
 from launchcast.operators.preprocessing import learn_scales
 
 MAX_ITERATIONS = 3000
+ROWS_WORTH_A_TASK = 1500
 
 # A fit ends once a step promises less than this much loss per game.
 TOLERANCE = 1e-10
@@ -78,7 +79,8 @@ class LinearClassifier:
 def fit_logistic_models(training: TrainingSet, candidates: Sequence[LogisticSettings]) -> list[LinearClassifier]:
     """One classifier per candidate."""
     n_features = len(training.preprocessing.features)
-    columns = training.rows.selectExpr(*[f"features[{i}] AS x{i}" for i in range(n_features)])
+    rows = pin_layout(training.rows, task_count(training.size, ROWS_WORTH_A_TASK))
+    columns = rows.selectExpr(*[f"features[{i}] AS x{i}" for i in range(n_features)])
     means, deviations = np.array(list(learn_scales(columns, columns.columns).values())).T
 
     fits = [_Fit(settings, training) for settings in candidates]
@@ -87,7 +89,7 @@ def fit_logistic_models(training: TrainingSet, candidates: Sequence[LogisticSett
         if not running:
             break
         points = [(fit.trial, training.class_weights(fit.settings.class_weight)) for fit in running]
-        sums = sum_over_rows(training.rows, partial(_loss_terms, points=points, means=means, deviations=deviations))
+        sums = sum_over_rows(rows, partial(_loss_terms, points=points, means=means, deviations=deviations))
         for fit, terms in zip(running, sums.reshape(len(running), -1), strict=True):
             (loss,), gradient, hessian = np.split(terms, [1, n_features + 2])
             fit.advance(loss, gradient, hessian.reshape(n_features + 1, -1))

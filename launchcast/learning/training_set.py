@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from launchcast.concurrency import run_together
 from launchcast.functions.columns import constant_list, quote
-from launchcast.learning.batches import pin_layout, task_count
 from launchcast.operators.features import feature_names
 from launchcast.operators.ordering import accumulate, cut_into_ranges, quantile
 from launchcast.operators.records import top_per_key
 from launchcast.operators.reshape import melt
 
 N_BINS = 32
-ROWS_WORTH_A_TASK = 1500
 
 # With more bins, a bin's number and a label would no longer fit into one byte.
 _MAX_BINS = 64
@@ -65,7 +63,7 @@ class Preprocessing:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``appid``, ``is_successful`` and ``features``, and their :func:`census`."""
+    """Rows of ``appid``, ``is_successful`` and ``features``, which each learner stores in the form that it needs."""
 
     rows: DataFrame
     preprocessing: Preprocessing
@@ -74,14 +72,13 @@ class TrainingSet:
 
     @classmethod
     def of(cls, table: DataFrame, preprocessing: Preprocessing | None = None, n_bins: int = N_BINS) -> Self:
-        """Prepare the labelled rows of a feature table. Their ``preprocessing`` is learned now unless it is given."""
+        """Prepare the labelled rows of a stored feature table. Their ``preprocessing`` is learned unless given."""
 
         def learn() -> Preprocessing:
             return preprocessing or Preprocessing.fit_each(table, [F.lit(True)], n_bins)[0]
 
         learned, (counts, digest) = run_together(table.sparkSession, [learn, lambda: census(table)])
-        rows = table.select(*_key_and_label(), learned.vector().alias("features"))
-        return cls(pin_layout(rows, task_count(sum(counts.values()), ROWS_WORTH_A_TASK)), learned, counts, digest)
+        return cls(table.select(*_key_and_label(), learned.vector().alias("features")), learned, counts, digest)
 
     @property
     def size(self) -> int:
