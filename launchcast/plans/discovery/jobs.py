@@ -10,7 +10,7 @@ from launchcast.learning import clusters
 from launchcast.learning.placement import Landscape
 from launchcast.learning.structure import DEFAULT_MAP, SOURCE_COLUMNS, find_structure
 from launchcast.learning.terms import tagged_games
-from launchcast.plans.cleaning.jobs import stored_catalog
+from launchcast.plans.cleaning.jobs import CATALOG, stored_catalog
 from launchcast.plans.inputs import load_catalog
 from launchcast.sources.storage import materialize
 from launchcast.sources.tables import read_table, small_table
@@ -64,10 +64,10 @@ def describe_structure(spark: SparkSession, data_dir: str, out_dir: str | None =
 def place_upcoming_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each announced game with tags its kind, its position on the principal map and its topic mix.
 
-    They come from the saved models of the released games, which are fitted first if they are absent.
+    They come from the saved models of the released games, which are fitted first if absent or older than the catalog.
     """
     workspace = Workspace.open(spark, out_dir, "placement")
-    if not workspace.has(LANDSCAPE_MODEL):
+    if not workspace.is_newer([LANDSCAPE_MODEL], than=[CATALOG] if workspace.has(CATALOG) else []):
         released = tagged_games(stored_catalog(workspace, data_dir, *SOURCE_COLUMNS))
         fitted = Landscape.fit(released, read_table(spark, data_dir, "stop_words"))
         workspace.write(LANDSCAPE_MODEL, fitted.to_table(spark))
