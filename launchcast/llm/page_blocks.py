@@ -41,18 +41,13 @@ NUMBERED_SIBLINGS = 32
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
-def stable_hash(text: str, seed: int = 0) -> int:
-    """A hash that fits a ``bigint``."""
-    return xxh64_intdigest(text.encode(), seed) >> 1
-
-
 def read_blocks(html: str, site: int) -> list[dict]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
     ``node`` and ``parent`` name the block's element and the one around it by their paths from the root, alike in all
     pages of the ``site``. A parent's first block has its ``style``, which names the sequence of its children on this
-    page. ``furniture`` tells whether the markup puts the block in a menu, advert, comment or the like, or outside a
-    declared article. A block ``is_new`` unless its node has had the same text higher up.
+    page. ``furniture`` tells whether the markup puts the block in a menu, advert, comment or the like. A block
+    ``is_new`` unless its node has had the same text higher up.
     """
     reader = _Reader(site)
     # The standard parser rejects unknown marked sections, which browsers take for comments.
@@ -67,12 +62,10 @@ def read_blocks(html: str, site: int) -> list[dict]:
         wraps_page = element.holds_title and 2 * element.n_chars > reader.elements[0].n_chars
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
-    has_article = any(element.in_article and not element.furniture for element, _, _ in reader.blocks)
-    styles = {path: stable_hash(" ".join(children)) for path, children in reader.children_of.items()}
+    styles = {path: _hash(" ".join(children)) for path, children in reader.children_of.items()}
     blocks, seen = [], set()
     for element, text, link_chars in reader.blocks:
-        parent = (element.parent or element).path
-        furniture = element.furniture or (has_article and not element.in_article)
+        parent, furniture = (element.parent or element).path, element.furniture
         place = {"node": element.path ^ furniture, "parent": parent, "style": styles.pop(parent, None)}
         flags = {"furniture": furniture, "is_new": (element.path, text) not in seen}
         blocks.append(place | flags | {"link_chars": link_chars, "text": text})
@@ -80,6 +73,11 @@ def read_blocks(html: str, site: int) -> list[dict]:
     return blocks
 
 
+def _hash(text: str, seed: int = 0) -> int:
+    """A hash that fits a ``bigint``."""
+    return xxh64_intdigest(text.encode(), seed) >> 1
+
+
 @dataclass
 class _Element:
     tag: str
@@ -153,7 +151,7 @@ class _Reader(HTMLParser):
         is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or "hidden" in attributes
         element = _Element(
             tag,
-            stable_hash(step, parent.path),
+            _hash(step, parent.path),
             parent,
             in_article=is_article or parent.in_article,
             furniture=is_furniture or is_page_header,

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from launchcast.functions.columns import named
 from launchcast.llm.batches import chunks
 from launchcast.llm.corpus import fits_broadcast, store
-from launchcast.llm.page_blocks import read_blocks, stable_hash
+from launchcast.llm.page_blocks import read_blocks
 from launchcast.llm.skew import sliced_join
 from launchcast.operators.records import first_per_key
 from launchcast.sources.storage import materialize
@@ -27,13 +27,16 @@ HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PRIOR_PAGES = 3
 ATTENUATION = 0.9
 
-_PARSED = """page_id bigint, url string, blocks array<struct<
+_PARSED = """page_id bigint, url string, site bigint, blocks array<struct<
     node: bigint, parent: bigint, style: bigint, furniture: boolean, is_new: boolean, link_chars: int, text: string>>"""
 
 
-def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_markup: bool = True) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_importance: float = 0.75, trust_markup: bool = True) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each page: its blocks, one per line, without the unimportant branches.
 
+    A node stays if it has over ``min_importance`` times the importance of its site's main node, which is the one with
+    the most important text in all.
+
     Comments and rotating adverts differ from page to page as articles do, and a host with one page has nothing to
     compare. With ``trust_markup``, nodes that the markup declares as furniture therefore have no importance.
 
@@ -41,9 +44,12 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_marku
     gets a result, and copies of a page count once in the tree. Other columns are dropped.
     """
     parsed = store(_parse(pages), "blocks")
-    importances = node_importances(parsed)
     importance = F.when(F.col("furniture") & F.lit(trust_markup), 0.0).otherwise(F.col("importance"))
-    important = importances.where(importance >= min_importance).select("node", F.col("node").alias("kept"))
+    tree = materialize(node_importances(parsed).withColumn("importance", importance))
+    main_node = F.max(F.struct(F.col("importance") * F.col("n_chars"), "importance"))
+    thresholds = tree.groupBy("site").agg((min_importance * main_node["importance"]).alias("threshold"))
+    important = sliced_join(tree, thresholds, "site", "node").where("importance > threshold")
+    important = important.select("node", F.col("node").alias("kept"))
 
     # Pages with the same nodes keep the same ones, so the verdicts are made per layout, of which a site has few.
     nodes = F.sort_array(F.array_distinct("blocks.node"))
@@ -60,11 +66,11 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_marku
 
 
 def node_importances(parsed: DataFrame) -> DataFrame:
-    """Each node that holds text, with three measures between 0 and 1.
+    """Each node that holds text, with the ``n_chars`` of its distinct texts and three measures between 0 and 1.
 
     ``content`` is one minus the mean entropy with which each of its texts is spread over the pages. ``presentation``
     grows with the entropy of the styles in which its parent is laid out. Its ``importance`` is its content, raised by
-    its presentation by up to half of what is lacking, and lowered by the share of its text that is links.
+    its presentation by up to half of what is lacking, and lowered if over half of its text is links.
     """
 
     def digest(block: Column) -> Column:
@@ -73,10 +79,11 @@ def node_importances(parsed: DataFrame) -> DataFrame:
         return F.struct(*named(place | measures))
 
     own_blocks = F.filter("blocks", lambda block: ~block["furniture"])
-    digests = parsed.select(F.transform(F.filter("blocks", lambda block: block["is_new"]), digest).alias("blocks"))
+    new_blocks = F.filter("blocks", lambda block: block["is_new"])
+    digests = parsed.select("site", F.transform(new_blocks, digest).alias("blocks"))
     pages = first_per_key(digests.withColumn("page", F.xxhash64(own_blocks)), ["page"], [F.xxhash64("blocks")])
 
-    blocks, n = pages.select(F.inline("blocks")), F.col("count")
+    blocks, n = pages.select("site", F.inline("blocks")), F.col("count")
     parents = (
         blocks.where(F.isnotnull("style"))
         .groupBy("parent", "style")
@@ -85,16 +92,17 @@ def node_importances(parsed: DataFrame) -> DataFrame:
         .agg(F.sum(n).alias("n_pages"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"))
     )
     nodes = (
-        blocks.groupBy("node", "parent", "furniture", "text", "n_chars", "link_chars")
+        blocks.groupBy("site", "node", "parent", "furniture", "text", "n_chars", "link_chars")
         .count()
-        .groupBy("node", "parent", "furniture")
-        .agg(F.avg(F.log(n)).alias("text_entropy"), (F.sum("link_chars") / F.sum("n_chars")).alias("link_share"))
+        .groupBy("site", "node", "parent", "furniture")
+        .agg(F.avg(F.log(n)).alias("text_entropy"), *[F.sum(name).alias(name) for name in ("n_chars", "link_chars")])
     )
     content = 1 - F.col("text_entropy") / F.log(F.col("n_pages") + PRIOR_PAGES)
     presentation = 1 - F.pow(ATTENUATION, F.expm1("style_entropy"))
-    importance = (content + (1 - content) * presentation / 2) * (1 - F.col("link_share"))
+    prose = F.least(2 * (1 - F.col("link_chars") / F.col("n_chars")), F.lit(1.0))
+    importance = (content + (1 - content) * presentation / 2) * prose
     measures = {"content": content, "presentation": presentation, "importance": importance}
-    return nodes.join(parents, "parent").select("node", "furniture", *named(measures))
+    return nodes.join(parents, "parent").select("site", "node", "furniture", "n_chars", *named(measures))
 
 
 def _parse(pages: DataFrame) -> DataFrame:
@@ -102,9 +110,10 @@ def _parse(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, "html"):
-            pages = zip(rows["html"].to_pylist(), rows["host"].to_pylist(), strict=True)
-            blocks = [read_blocks(html, stable_hash(host or html)) for html, host in pages]
-            yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], "blocks": blocks}, arrow_schema)
+            blocks = list(map(read_blocks, rows["html"].to_pylist(), rows["site"].to_pylist()))
+            yield pa.record_batch([*rows.drop_columns("html").columns, blocks], schema=arrow_schema)
 
-    inputs = {"host": F.lower(F.regexp_extract("url", HOST, 1)), "html": F.coalesce("html", F.lit(""))}
-    return pages.select(F.col("page_id").cast("bigint"), "url", *named(inputs)).mapInArrow(parse, _PARSED)
+    host, html = F.lower(F.regexp_extract("url", HOST, 1)), F.coalesce("html", F.lit(""))
+    site = F.shiftrightunsigned(F.xxhash64(F.when(host != "", host).otherwise(html)), 1)
+    inputs = pages.select(F.col("page_id").cast("bigint"), "url", *named({"site": site, "html": html}))
+    return inputs.mapInArrow(parse, _PARSED)

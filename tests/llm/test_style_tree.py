@@ -59,6 +59,13 @@ def test_entropy_alone_tells_the_template_from_the_article_even_among_copies(spa
     assert bag(found, "page_id", "text") == Counter(enumerate(map("\n".join, articles)))
 
 
+def test_a_site_of_near_copies_keeps_its_article(spark):
+    articles = [[*paragraphs(6), f"edition {number % 3}"] for number in range(9)]
+    rows = [(n, "http://site.example", "<p>".join(["", *blocks])) for n, blocks in enumerate(articles)]
+    found = extract_main_text(small_table(spark, rows, PAGES))
+    assert bag(found, "page_id", "text") == Counter(enumerate(map("\n".join, articles)))
+
+
 def test_hosts_do_not_share_their_templates(spark):
     page = "<div>Shared words</div><div>{}</div>".format
     rows = [(n, f"http://user@big.example:80/{n}", page(prose(n, 9))) for n in range(9)]
@@ -71,7 +78,7 @@ def test_declared_furniture_goes_from_a_lone_page_and_odd_pages_get_results(spar
     page = """<form><div class="has-sidebar"><header><p>Site</header><nav>Menu</nav><div id="cookieNotice">Accept</div>
         <article><header><h1><a href="/">Title</a></h1></header><p>Body with <a href="/x">a link</a>.
         <div class="ad-slot">Buy</div><ul><li>Point</ul><section class="comments"><article>First!</article></section>
-        </article><aside>More</aside><div>Unmarked teaser</div><footer>Imprint</footer></div></form>"""
+        </article><aside>More</aside><div hidden>Teaser</div><footer>Imprint</footer></div></form>"""
     long_text = prose(0, 200_000)
     cases = [
         (1, page, "Title\nBody with a link.\nPoint"),
