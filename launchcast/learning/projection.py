@@ -1,6 +1,7 @@
 """A 2-D map of games along the first two principal components of their tag vectors."""
 
 import math
+import threading
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import Self
@@ -19,6 +20,9 @@ AXES = ("map_x", "map_y")
 # Coordinates are cut to this many decimals, which removes the trace that the order of a distributed sum leaves.
 DECIMALS = 9
 
+# Without a native LAPACK, decompositions that run in one JVM at the same time can fail to converge.
+_ONE_AT_A_TIME = threading.Lock()
+
 
 @dataclass(frozen=True)
 class PrincipalAxes:
@@ -33,7 +37,8 @@ class PrincipalAxes:
         terms = vectors.vocabulary.terms
         if vectors.vocabulary.n_games < 2:
             return cls([], [])
-        components = PCA(k=min(len(AXES), len(terms)), inputCol="vector").fit(vectors.games).pc.toArray().T
+        with _ONE_AT_A_TIME:
+            components = PCA(k=min(len(AXES), len(terms)), inputCol="vector").fit(vectors.games).pc.toArray().T
         mean = vectors.games.select(Summarizer.mean(F.col("vector"))).first()[0].toArray()
         return cls([(component * _sign(component, terms)).tolist() for component in components], mean.tolist())
 
