@@ -52,6 +52,8 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Keep a bulky table on shared storage until the application ends, well compressed and readable by column."""
     path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
     frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    # The shuffle files behind the table are dead now, but Spark's cleaner sees that only after a garbage collection.
+    frame.sparkSession._jvm.System.gc()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -12,20 +12,24 @@ from launchcast.sources.storage import materialize
 SPAN_BYTES = 32
 
 
-def with_spans(docs: DataFrame, marks: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``spans``: the ranges that ``marks`` holds for a document, in order, with those that touch merged."""
-    in_order = Window.partitionBy(*IDENTITY).orderBy("start", "end")
+def with_spans(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the :func:`merged_spans` that ``marks`` holds for each document, or an empty list."""
+    joined = attach(docs, materialize(merged_spans(marks, *IDENTITY)), SPAN_BYTES * F.size("spans"))
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def merged_spans(marks: DataFrame, *key: str) -> DataFrame:
+    """Per key, the list ``spans`` of its ranges in order, with those that overlap or touch merged."""
+    in_order = Window.partitionBy(*key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        marks.select(*IDENTITY, "start", "end", (F.col("start") > reached).alias("after_gap"))
+    return (
+        marks.select(*key, "start", "end", (F.col("start") > reached).alias("after_gap"))
         .withColumn("gaps", F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*IDENTITY, "gaps")
+        .groupBy(*key, "gaps")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*IDENTITY)
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
-    joined = attach(docs, materialize(merged), SPAN_BYTES * F.size("spans"), how)
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def total_length(spans: Column) -> Column:

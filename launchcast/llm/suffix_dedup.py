@@ -28,7 +28,7 @@ from launchcast.functions.columns import let, named
 from launchcast.llm.batches import as_binaries, bounds_of, chunks, flat_bytes
 from launchcast.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identity, store, whole_text
 from launchcast.llm.minimizers import AnchoredRuns
-from launchcast.llm.spans import total_length, with_spans, without_bytes
+from launchcast.llm.spans import merged_spans, total_length, with_spans, without_bytes
 from launchcast.llm.suffix_arrays import (
     WORD_BYTES,
     as_strings,
@@ -76,11 +76,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, shard_bytes: int
 
 
 def _regions_that_may_repeat(docs: DataFrame, length: int) -> DataFrame:
-    """The ``bytes`` from ``start`` on that hold the strings whose anchor occurs more than once."""
-    texts = docs.select(*identity(), whole_text().alias("bytes"))
-    runs = texts.mapInArrow(partial(_list_anchors, length=length), f"{_SPAN}, anchor bigint")
-    occurrences = F.count("*").over(Window.partitionBy(F.shiftright("anchor", 1)))
-    shared = runs.withColumn("n", occurrences).where((F.col("n") > 1) | (F.col("anchor") % 2 != 0))
+    """The ``bytes`` from ``start`` on that hold the strings whose anchor occurs more than once.
+
+    Anchors are the largest shuffle, so they name their ``owner`` by one number. Documents that share it get each
+    other's regions too, which only adds text to search. Most documents have a region, so nothing is broadcast.
+    """
+    owned = docs.withColumn("owner", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+    runs = owned.select("owner", whole_text().alias("bytes")).mapInArrow(
+        partial(_list_anchors, length=length), "owner bigint, start int, end int, anchor bigint, repeats boolean"
+    )
+    shared = runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("repeats OR n > 1")
 
     def regions(data: Column) -> Column:
         def region(span: Column) -> Column:
@@ -89,29 +94,31 @@ def _regions_that_may_repeat(docs: DataFrame, length: int) -> DataFrame:
 
         return F.transform("spans", region)
 
-    return with_spans(docs, shared, "inner").select(*identity(), F.inline(let(F.col("text").cast("binary"), regions)))
+    marked = owned.join(merged_spans(shared, "owner").hint("merge"), "owner")
+    return marked.select(*identity(), F.inline(let(F.col("text").cast("binary"), regions)))
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The runs of strings in the texts. An anchor is odd if this task already knows that it repeats.
+    """The runs of strings in the texts, and whether this task already knows that their anchor ``repeats``.
 
-    Such an anchor is sent on only once more, to meet those of other tasks. Its other runs go under numbers that
-    scatter them, so a passage in a third of all documents does not end up in one task.
+    Such an anchor is sent on only once more, to meet those of other tasks. Its other runs go under the number of
+    their owner, so a passage in a third of all documents does not end up in one task.
     """
-    known = np.empty(0, np.int64)
+    known = np.array([np.iinfo(np.int64).max])
     for texts in chunks(batches, "bytes"):
         runs = AnchoredRuns.find(*flat_bytes(texts["bytes"]), length)
         distinct, firsts, which, counts = np.unique_all(runs.anchors)
-        was_known = np.isin(distinct, known, assume_unique=True)
+        slots = np.searchsorted(known, distinct)
+        was_known = known[slots] == distinct
         is_news = (counts > 1) & ~was_known
-        known = np.concatenate([known, distinct[is_news]])
+        known = np.insert(known, slots[is_news], distinct[is_news])
 
         repeats = (was_known | is_news)[which]
         scatters = repeats.copy()
         scatters[firsts[is_news]] = False
-        owners = {name: texts[name].to_numpy()[runs.rows] for name in IDENTITY}
-        anchors = runs.anchors + scatters * ((owners["_doc"] << 32) + 2 * runs.ends.astype(np.int64))
-        yield pa.record_batch(owners | {"start": runs.starts, "end": runs.ends, "anchor": anchors & ~1 | repeats})
+        places = {"owner": texts["owner"].to_numpy()[runs.rows], "start": runs.starts, "end": runs.ends}
+        anchors = np.where(scatters, places["owner"], runs.anchors)
+        yield pa.record_batch(places | {"anchor": anchors, "repeats": repeats})
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -185,7 +192,11 @@ def _places(pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray | int)
 
 
 def _spans(
-    pieces: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray | int, sizes: np.ndarray | int, run: dict | None = None
+    pieces: pa.RecordBatch,
+    rows: np.ndarray,
+    offsets: np.ndarray | int,
+    sizes: np.ndarray | int,
+    run: dict | None = None,
 ) -> pa.RecordBatch:
     places = _places(pieces, rows, offsets)
     run_types = {"shard": pa.int64(), "rank": pa.int32(), "bytes": pa.binary()}
