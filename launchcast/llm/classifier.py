@@ -18,7 +18,8 @@ from launchcast.learning.batches import as_lists, as_matrix
 from launchcast.llm.batches import chunks
 from launchcast.llm.corpus import whole_text
 from launchcast.llm.ngrams import BUCKETS, Ngrams, SparseRows
-from launchcast.operators.records import first_per_key, top_per_key
+from launchcast.operators.ordering import accumulate, cut_into_ranges
+from launchcast.operators.records import first_per_key
 from launchcast.sources.storage import materialize
 
 MAX_CLASSES = 256
@@ -37,29 +38,31 @@ class Sample:
 
     @classmethod
     def draw(cls, docs: DataFrame, labels: DataFrame, max_rows: int) -> Self:
-        """The first ``max_rows`` of ``labels`` (``doc_id``, ``label``) in hash order, with their texts from ``docs``.
+        """Up to ``max_rows`` of ``labels`` (``doc_id``, ``label``), with their texts from ``docs``.
 
-        A rare class is topped up to ``MIN_ROWS_PER_CLASS``. Rows without an id or a label are left out, and an id
-        counts once, with its least label and text.
+        Each class gives its share of them in hash order, and a rare one is topped up to ``MIN_ROWS_PER_CLASS``. Rows
+        without an id or a label are left out, and an id counts once, with its least label and text.
         """
-        order = [F.xxhash64(F.col("doc_id").cast("bigint")), "label"]
-        labels = labels.select("doc_id", "label").dropna().distinct()
-        top_up = top_per_key(labels, ["label"], order, MIN_ROWS_PER_CLASS).drop("rank")
-        chosen = materialize(labels.orderBy(*order).limit(max_rows).union(top_up).distinct())
-        sizes = dict(chosen.groupBy("label").count().take(MAX_CLASSES + 1))
+        lots = labels.select("doc_id", "label", F.xxhash64(F.col("doc_id").cast("bigint")).alias("lot")).dropna()
+        group, order = ["label"], ["lot", "doc_id"]
+        queues = cut_into_ranges(lots.distinct(), group, order)
+        sizes = dict(queues.groupBy("label").count().take(MAX_CLASSES + 1))
         if len(sizes) > MAX_CLASSES:
             raise ValueError(f"The labels have more than {MAX_CLASSES} distinct values.")
 
-        classes, n_shards = sorted(sizes), max(1, math.ceil(sum(sizes.values()) / ROWS_PER_SHARD))
+        classes, n_labelled = sorted(sizes), max(1, sum(sizes.values()))
+        n_shards = math.ceil(min(n_labelled, max_rows) / ROWS_PER_SHARD)
+        quota = F.greatest(F.col("total_place") * max_rows / n_labelled, F.lit(MIN_ROWS_PER_CLASS))
+        chosen = accumulate(queues, group, order, {"place": F.lit(1)}).where(F.col("place") <= quota)
         texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-        place = F.row_number().over(Window.partitionBy("shard", "label").orderBy("order"))
+        place = F.row_number().over(Window.partitionBy("shard", "label").orderBy(*order))
         rows = (
             first_per_key(texts, ["doc_id"], ["label", "text"])
-            .withColumns({"order": order[0], "shard": F.pmod(order[0], n_shards).cast("int")})
+            .withColumn("shard", F.pmod("lot", n_shards).cast("int"))
             .repartitionById(n_shards, "shard")
             .withColumn("calibrates", place % CALIBRATION_EVERY == 0)
             .withColumn("target", F.array_position(F.lit(classes), F.col("label")) - 1)
-            .sortWithinPartitions("order")
+            .sortWithinPartitions(*order)
         )
         return cls(materialize(rows.select("text", "target", "calibrates")), classes, n_shards)
 
