@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcast.llm.corpus import checkpoint
 from launchcast.llm.skew import sliced_join
-from launchcast.sources.storage import materialize
 
 # The binary Golay code: its length, generator polynomial, number of check bits and covering radius.
 BLOCK_BITS = 23
@@ -31,7 +31,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     The residents of a crowded anchor are dealt into slices, and each slice meets the visitors on its own.
     """
     own = F.col("fingerprint")
-    homes = materialize(_with_anchors(fingerprints.select(own), 0).select(own, F.col("anchor").alias("home")))
+    homes = checkpoint(_with_anchors(fingerprints.select(own), 0).select(own, F.col("anchor").alias("home")))
     # Two partners reach each other's homes, so it is enough that they meet at the greater one.
     visits = _with_anchors(homes, max_distance).where(F.col("anchor") >= F.col("home"))
     visits = visits.select("anchor", own.alias("a"), (F.col("anchor") != F.col("home")).alias("is_away"))

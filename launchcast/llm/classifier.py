@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from launchcast.learning.batches import as_lists, as_matrix
 from launchcast.llm.batches import chunks
-from launchcast.llm.corpus import whole_text
+from launchcast.llm.corpus import checkpoint, whole_text
 from launchcast.llm.ngrams import BUCKETS, Ngrams, SparseRows
 from launchcast.operators.ordering import accumulate, cut_into_ranges
 from launchcast.operators.records import first_per_key
-from launchcast.sources.storage import materialize
 
 MAX_CLASSES = 256
 MIN_ROWS_PER_CLASS = 100
@@ -64,7 +63,7 @@ class Sample:
             .withColumn("target", F.array_position(F.lit(classes), F.col("label")) - 1)
             .sortWithinPartitions(*order)
         )
-        return cls(materialize(rows.select("text", "target", "calibrates")), classes, n_shards)
+        return cls(checkpoint(rows.select("text", "target", "calibrates")), classes, n_shards)
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,25 @@
 """Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
 Each round replaces every node by one that it is connected to, and a logarithmic number of rounds leaves no links.
-Tasks contract the links that they hold on their own first, so that most graphs take very few rounds.
+Tasks contract large shares of the links on their own first, so that most graphs take very few rounds.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchcast.learning.batches import uniform_draws
+from launchcast.learning.batches import task_count, uniform_draws
+from launchcast.llm.corpus import checkpoint
 from launchcast.llm.skew import sliced_join
-from launchcast.sources.storage import materialize
 from launchcast.sources.tables import small_table
 
+LINKS_PER_TASK = 1_000_000
+
+_OFFERS = "node bigint, leader bigint, priority double"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the ``links`` between two different ``bigint`` ends ``a`` and ``b``, with its ``component``.
@@ -24,26 +27,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by one of its nodes. Which one that is depends on the partitioning.
     """
     rounds = []
-    while not (links := materialize(links.select("a", "b").distinct())).isEmpty():
-        offers = links.mapInArrow(partial(_contract, seed=len(rounds)), "node bigint, leader bigint, priority double")
+    while n_links := (links := checkpoint(links.select("a", "b"))).count():
+        shares = links.withColumn("share", F.pmod(F.xxhash64("a", "b"), task_count(n_links, LINKS_PER_TASK)))
+        offers = shares.groupBy("share").applyInArrow(_contraction(len(rounds)), _OFFERS)
         leader = F.min(F.struct("priority", "leader"))["leader"]
-        rounds.append(materialize(offers.groupBy("node").agg(leader.alias("component"))))
-        links = materialize(sliced_join(links, rounds[-1].toDF("a", "new_a"), "a", spread_by="b"))
+        rounds.append(checkpoint(offers.groupBy("node").agg(leader.alias("component"))))
+        links = checkpoint(sliced_join(links, rounds[-1].toDF("a", "new_a"), "a", spread_by="b"))
         links = sliced_join(links, rounds[-1].toDF("b", "new_b"), "b", spread_by="a")
         links = links.where(F.col("new_a") != F.col("new_b"))
-        links = links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        links = links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
     components = rounds.pop() if rounds else small_table(links.sparkSession, [], "node bigint, component bigint")
     for leaders in reversed(rounds):
         followed = sliced_join(leaders, components.toDF("component", "final"), "component", "node", keep_all=True)
-        components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+        components = checkpoint(followed.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Offer each node of a batch the node with the least priority that the batch connects it to."""
-    for batch in batches:
-        nodes, ends = np.unique(np.stack([batch["a"], batch["b"]]), return_inverse=True)
+def _contraction(seed: int) -> Callable[[pa.Table], pa.Table]:
+    def offer_leaders(links: pa.Table) -> pa.Table:
+        """Offer each node the one with the least priority that these links connect it to."""
+        nodes, ends = np.unique(np.stack([links["a"], links["b"]]), return_inverse=True)
         priorities = uniform_draws(nodes, np.zeros(1), seed)[0]
         order = np.argsort(priorities)
         ends, leaders = np.argsort(order)[ends], np.arange(len(nodes))
@@ -53,4 +57,6 @@ def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
                 leaders = leaders[leaders]
             ends = leaders[ends]
         chosen = order[leaders]
-        yield pa.record_batch({"node": nodes[order], "leader": nodes[chosen], "priority": priorities[chosen]})
+        return pa.table({"node": nodes[order], "leader": nodes[chosen], "priority": priorities[chosen]})
+
+    return offer_leaders

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.functions.columns import quote
-from launchcast.sources.storage import scratch_folder
+from launchcast.sources.storage import materialize, scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -52,9 +52,16 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Keep a bulky table on shared storage until the application ends, well compressed and readable by column."""
     path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
     frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    # The shuffle files behind the table are dead now, but Spark's cleaner sees that only after a garbage collection.
-    frame.sparkSession._jvm.System.gc()
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _release_finished_steps(frame.sparkSession)
+    return stored
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Keep a table of small rows on shared storage for as long as it is used."""
+    stored = materialize(frame)
+    _release_finished_steps(frame.sparkSession)
+    return stored
 
 
 def fits_broadcast(stored: DataFrame, list_bytes: Column | int = 0) -> bool:
@@ -66,3 +73,8 @@ def attach(docs: DataFrame, stored: DataFrame, list_bytes: Column | int = 0, how
     """Join findings, stored with one row per ``IDENTITY``, to their documents. If they are few, no text is shuffled."""
     findings = F.broadcast(stored) if fits_broadcast(stored, list_bytes) else stored.hint("merge")
     return docs.drop(*stored.columns).select("*", *identity()).join(findings, list(IDENTITY), how).drop(*IDENTITY)
+
+
+def _release_finished_steps(spark: SparkSession) -> None:
+    """Shuffles and broadcasts behind a stored table are dead, but Spark frees them only after a garbage collection."""
+    spark._jvm.System.gc()

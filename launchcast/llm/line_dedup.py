@@ -17,10 +17,9 @@ from xxhash import xxh3_128_digest
 
 from launchcast.functions.columns import let, named
 from launchcast.llm.batches import annotate
-from launchcast.llm.corpus import IDENTITY, identity, store
+from launchcast.llm.corpus import IDENTITY, checkpoint, identity, store
 from launchcast.llm.skew import sliced_join
 from launchcast.llm.spans import total_length, with_spans, without_lines
-from launchcast.sources.storage import materialize
 
 HASH_BYTES = 16
 
@@ -55,11 +54,11 @@ def delete_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFra
     """
     winnowed = annotate(docs.select("text", *identity()), _WINNOWED, lambda texts: _winnow(texts, rule))
     winnowed = store(winnowed.drop("text"), "lines")
-    runs = materialize(_extend(winnowed, _matched_places(winnowed)))
+    runs = checkpoint(_extend(winnowed, _matched_places(winnowed)))
 
     place = F.struct(*IDENTITY, "start")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    firsts = materialize(firsts.where(F.col("count") > 1))
+    firsts = checkpoint(firsts.where(F.col("count") > 1))
     repeats = sliced_join(runs, firsts, "run", "_doc", counts=firsts).where(place > F.col("first"))
 
     text, spans = F.col("text"), F.col("spans")
@@ -99,7 +98,7 @@ def _matched_places(winnowed: DataFrame) -> DataFrame:
         return F.transform(F.array_distinct("windows.selected"), place)
 
     selected = winnowed.select(*IDENTITY, F.inline(let(F.col("hashes"), places)))
-    shared = materialize(selected.groupBy("fingerprint").count().where(F.col("count") > 1))
+    shared = checkpoint(selected.groupBy("fingerprint").count().where(F.col("count") > 1))
     return sliced_join(selected, shared, "fingerprint", "_doc", counts=shared)
 
 

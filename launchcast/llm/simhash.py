@@ -10,9 +10,8 @@ from xxhash import xxh64_intdigest
 from launchcast.llm.anchors import close_pairs
 from launchcast.llm.batches import WHITE_SPACE, Words, annotate, byte_set, flat_bytes
 from launchcast.llm.components import connected_components
-from launchcast.llm.corpus import IDENTITY, attach, identity
+from launchcast.llm.corpus import IDENTITY, attach, checkpoint, identity
 from launchcast.llm.skew import sliced_join
-from launchcast.sources.storage import materialize
 
 SEED = 42
 
@@ -61,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """The first row of each of the :func:`near_duplicate_groups`, with all its columns; of its copies, any one."""
     is_later = (F.col("_doc") != F.col("first._doc")) | (F.col("_version") != F.col("first._version"))
     fates = _with_first_of_group(docs, shingle_words, max_distance).groupBy(*IDENTITY, is_later.alias("_goes")).count()
-    fates = materialize(fates.where(F.col("_goes") | (F.col("count") > 1)).drop("count"))
+    fates = checkpoint(fates.where(F.col("_goes") | (F.col("count") > 1)).drop("count"))
 
     singles = attach(docs, fates, how="left_anti")
     repeated = fates.where(~F.col("_goes"))
@@ -75,14 +74,14 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     """Equal fingerprints are merged before any are compared, so a group of copies costs no more than one document."""
     texts = docs.select("doc_id", "text", *identity())
     signed = annotate(texts, "fingerprint bigint", lambda chunk: {"fingerprint": fingerprints(chunk, shingle_words)})
-    signed = materialize(signed.drop("text"))
+    signed = checkpoint(signed.drop("text"))
     itself, n = F.struct(*IDENTITY, "doc_id"), F.count("*").alias("count")
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(itself).alias("first_copy"), n))
+    distinct = checkpoint(signed.groupBy("fingerprint").agg(F.min(itself).alias("first_copy"), n))
 
     components = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "component")
     shared = distinct.join(components, "fingerprint", "left").where((F.col("count") > 1) | F.isnotnull("component"))
-    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = materialize(shared.groupBy("component").agg(F.min("first_copy").alias("first"), n))
+    shared = checkpoint(shared.withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = checkpoint(shared.groupBy("component").agg(F.min("first_copy").alias("first"), n))
     groups = sliced_join(shared, firsts, "component", "fingerprint", counts=firsts).select("fingerprint", "first")
     members = sliced_join(signed, groups, "fingerprint", "_doc", keep_all=True, counts=shared)
     return members.withColumn("first", F.coalesce("first", itself))

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcast.functions.columns import let
-from launchcast.llm.corpus import IDENTITY, attach
-from launchcast.sources.storage import materialize
+from launchcast.llm.corpus import IDENTITY, attach, checkpoint
 
 SPAN_BYTES = 32
 
 
 def with_spans(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the :func:`merged_spans` that ``marks`` holds for each document, or an empty list."""
-    joined = attach(docs, materialize(merged_spans(marks, *IDENTITY)), SPAN_BYTES * F.size("spans"))
+    joined = attach(docs, checkpoint(merged_spans(marks, *IDENTITY)), SPAN_BYTES * F.size("spans"))
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -7,13 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from launchcast.llm import skew
+from launchcast.llm import components, skew
 from launchcast.llm.anchors import close_pairs
 from launchcast.llm.components import connected_components
 from launchcast.llm.queries import simhash_groups
 from launchcast.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
 from launchcast.sources.tables import small_table
-from tests import support
 from tests.llm.corpora import AWKWARD_ROWS, bag, corpus_order, documents, prose, sample_rows
 
 
@@ -54,10 +53,10 @@ def test_anchors_bring_together_exactly_the_close_pairs(spark, monkeypatch, max_
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_components_span_long_chains_and_hubs_across_tasks(spark):
+def test_components_span_long_chains_and_hubs_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 50)
     chain, hub = [(n, n + 1) for n in range(400)], [(-1, -n) for n in range(2, 300)]
-    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = connected_components(small_table(spark, [*chain, *hub, (900, 901)], "a bigint, b bigint")).toPandas()
+    found = connected_components(small_table(spark, [*chain, *hub, (900, 901)], "a bigint, b bigint")).toPandas()
     members = sorted(sorted(group) for _, group in found.groupby("component")["node"])
     assert members == [list(range(-299, 0)), list(range(401)), [900, 901]]
 
