@@ -53,6 +53,8 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
     frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    # Spark holds on to its latest query, so a small one has to follow before the write can be released.
+    stored.isEmpty()
     _release_finished_steps(frame.sparkSession)
     return stored
 
