@@ -41,35 +41,33 @@ NUMBERED_SIBLINGS = 32
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
-def read_blocks(html: str, site: int) -> list[dict]:
+def read_blocks(html: str, site: int, skip_furniture: bool = True) -> list[dict]:
     """The blocks of a page in order, with character references decoded and white space collapsed.
 
     ``node`` and ``parent`` name the block's element and the one around it by their paths from the root, alike in all
     pages of the ``site``. A parent's first block has its ``style``, which names the sequence of its children on this
-    page. ``furniture`` tells whether the markup puts the block in a menu, advert, comment or the like. A block
-    ``is_new`` unless its node has had the same text higher up.
+    page. A block ``is_new`` unless its node has had the same text higher up.
+
+    The elements around the titles are the page's trunk. A block's ``branch`` leaves the trunk at some ``level``; all
+    of an ``article`` is one level. With ``skip_furniture``, blocks that the markup puts in a menu, advert, comment or
+    the like are left out.
     """
     reader = _Reader(site)
     # The standard parser rejects unknown marked sections, which browsers take for comments.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-
-    for element in reversed(reader.elements[1:]):
-        element.parent.n_chars += element.n_chars
-        element.parent.holds_title |= element.holds_title
-    for element in reader.elements[1:]:
-        wraps_page = element.holds_title and 2 * element.n_chars > reader.elements[0].n_chars
-        element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
+    _complete_elements(*reader.elements)
 
     styles = {path: _hash(" ".join(children)) for path, children in reader.children_of.items()}
     blocks, seen = [], set()
     for element, text, link_chars in reader.blocks:
-        parent, furniture = (element.parent or element).path, element.furniture
-        place = {"node": element.path ^ furniture, "parent": parent, "style": styles.pop(parent, None)}
-        flags = {"furniture": furniture, "is_new": (element.path, text) not in seen}
-        blocks.append(place | flags | {"link_chars": link_chars, "text": text})
-        seen.add((element.path, text))
+        if not (skip_furniture and element.furniture):
+            parent = (element.parent or element).path
+            place = {"node": element.path, "parent": parent, "branch": element.branch, "level": element.level}
+            flags = {"is_title": element.tag == "h1", "is_new": (element.path, text) not in seen}
+            blocks.append(place | flags | {"style": styles.pop(parent, None), "link_chars": link_chars, "text": text})
+            seen.add((element.path, text))
     return blocks
 
 
@@ -86,10 +84,27 @@ class _Element:
     in_article: bool = False
     furniture: bool = False
     holds_title: bool = False
+    holds_main: bool = False
+    branch: int = 0
+    level: int = 0
     n_chars: int = 0
     n_children: Counter = field(default_factory=Counter)
 
 
+def _complete_elements(root: _Element, *elements: _Element) -> None:
+    """Hand up what each element holds, then hand down where it lies. Parents come before their children."""
+    for element in reversed(elements):
+        element.parent.n_chars += element.n_chars
+        element.parent.holds_title |= element.holds_title
+        element.parent.holds_main |= element.holds_main
+    for element in elements:
+        parent = element.parent
+        wraps_page = (element.holds_title or element.holds_main) and 2 * element.n_chars > root.n_chars
+        element.furniture = parent.furniture or (element.furniture and not wraps_page)
+        element.branch = element.path if parent.holds_title else parent.branch
+        element.level = parent.level + (element.holds_title and element.tag != "h1" and not parent.in_article)
+
+
 class _Reader(HTMLParser):
     def __init__(self, site: int) -> None:
         super().__init__()
@@ -155,7 +170,8 @@ class _Reader(HTMLParser):
             parent,
             in_article=is_article or parent.in_article,
             furniture=is_furniture or is_page_header,
-            holds_title=tag in ("h1", "main"),
+            holds_title=tag == "h1",
+            holds_main=tag == "main",
         )
         self._depths_of.setdefault(tag, []).append(len(self._open))
         self._open.append(element)

@@ -7,9 +7,10 @@ The tree is a table with one row per node, built by aggregation, so no host is e
 """
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,42 +28,42 @@ HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PRIOR_PAGES = 3
 ATTENUATION = 0.9
 
-_PARSED = """page_id bigint, url string, site bigint, blocks array<struct<
-    node: bigint, parent: bigint, style: bigint, furniture: boolean, is_new: boolean, link_chars: int, text: string>>"""
+_PARSED = """page_id bigint, url string, site bigint,
+    blocks array<struct<node: bigint, parent: bigint, style: bigint, is_new: boolean, link_chars: int, text: string>>,
+    outline array<struct<node: bigint, branch: bigint, level: int, is_title: boolean>>"""
 
 
-def extract_main_text(pages: DataFrame, min_importance: float = 0.75, trust_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_importance: float = 0.75, min_branch_weight: float = 0.5, trust_markup: bool = True
+) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each page: its blocks, one per line, without the unimportant branches.
 
-    A node stays if it has over ``min_importance`` times the importance of its site's main node, which is the one with
-    the most important text in all.
+    A node is important if it has over ``min_importance`` times the importance of its site's main node, which is the
+    one with the most important text in all. That removes the template.
 
-    Comments and rotating adverts differ from page to page as articles do, and a host with one page has nothing to
-    compare. With ``trust_markup``, nodes that the markup declares as furniture therefore have no importance.
+    Comments and rotating adverts differ from page to page as articles do, so whole branches are weighed too. A page's
+    main branch is the smallest with its heaviest node and its important titles. A branch beside it goes unless it has
+    ``min_branch_weight`` times its weight. With ``trust_markup``, what the markup declares as furniture goes at once,
+    which also cleans a host that has too few pages to compare.
 
     A null or empty ``html`` gives an empty text. A page without a host in its ``url`` is a site of its own. Every row
     gets a result, and copies of a page count once in the tree. Other columns are dropped.
     """
-    parsed = store(_parse(pages), "blocks")
-    importance = F.when(F.col("furniture") & F.lit(trust_markup), 0.0).otherwise(F.col("importance"))
-    tree = materialize(node_importances(parsed).withColumn("importance", importance))
-    main_node = F.max(F.struct(F.col("importance") * F.col("n_chars"), "importance"))
-    thresholds = tree.groupBy("site").agg((min_importance * main_node["importance"]).alias("threshold"))
-    important = sliced_join(tree, thresholds, "site", "node").where("importance > threshold")
-    important = important.select("node", F.col("node").alias("kept"))
-
-    # Pages with the same nodes keep the same ones, so the verdicts are made per layout, of which a site has few.
-    nodes = F.sort_array(F.array_distinct("blocks.node"))
-    laid_out = parsed.withColumns({"nodes": nodes, "layout": F.xxhash64(nodes)})
-    layouts = laid_out.select("layout", "nodes").distinct().select("layout", F.explode_outer("nodes").alias("node"))
-    verdicts = layouts.join(important, "node", "left").groupBy("layout").agg(F.collect_list("kept").alias("kept"))
-    verdicts = materialize(verdicts)
+    parsed = store(_parse(pages, trust_markup).withColumn("layout", F.xxhash64("outline")), "blocks")
+    important = _important_nodes(materialize(node_importances(parsed)), min_importance)
+
+    # Pages with the same outline keep the same nodes, so the verdicts are made per layout, of which a site has few.
+    layouts = materialize(parsed.select("layout", "outline").distinct().select("layout", F.inline("outline")))
+    weighed = sliced_join(layouts, important, "node", spread_by="layout")
+    verdicts = materialize(_without_light_branches(weighed, min_branch_weight))
+
+    blocks = parsed.select("page_id", "url", "layout", "blocks.node", "blocks.text")
     if fits_broadcast(verdicts, 8 * F.size("kept")):
-        judged = laid_out.join(F.broadcast(verdicts), "layout")
+        judged = blocks.join(F.broadcast(verdicts), "layout", "left")
     else:
-        judged = sliced_join(laid_out, verdicts, "layout", spread_by="page_id")
-    kept = F.filter("blocks", lambda block: F.array_contains("kept", block["node"]))
-    return judged.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
+        judged = sliced_join(blocks, verdicts, "layout", spread_by="page_id", keep_all=True)
+    kept = F.filter("text", lambda _, place: F.array_contains("kept", F.col("node")[place]))
+    return judged.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
 def node_importances(parsed: DataFrame) -> DataFrame:
@@ -70,18 +71,17 @@ def node_importances(parsed: DataFrame) -> DataFrame:
 
     ``content`` is one minus the mean entropy with which each of its texts is spread over the pages. ``presentation``
     grows with the entropy of the styles in which its parent is laid out. Its ``importance`` is its content, raised by
-    its presentation by up to half of what is lacking, and lowered if over half of its text is links.
+    its presentation by up to half of what is lacking, and lowered if over half of its text is links. Its ``weight`` is
+    its importance times its characters per page.
     """
 
     def digest(block: Column) -> Column:
         measures = {"n_chars": F.length(block["text"]), "text": F.xxhash64(block["text"])}
-        place = {name: block[name] for name in ("node", "parent", "style", "furniture", "link_chars")}
-        return F.struct(*named(place | measures))
+        return F.struct(*named({name: block[name] for name in ("node", "parent", "style", "link_chars")} | measures))
 
-    own_blocks = F.filter("blocks", lambda block: ~block["furniture"])
     new_blocks = F.filter("blocks", lambda block: block["is_new"])
     digests = parsed.select("site", F.transform(new_blocks, digest).alias("blocks"))
-    pages = first_per_key(digests.withColumn("page", F.xxhash64(own_blocks)), ["page"], [F.xxhash64("blocks")])
+    pages = first_per_key(digests.withColumn("page", F.xxhash64("blocks")), ["page"], ["site"])
 
     blocks, n = pages.select("site", F.inline("blocks")), F.col("count")
     parents = (
@@ -91,27 +91,61 @@ def node_importances(parsed: DataFrame) -> DataFrame:
         .groupBy("parent")
         .agg(F.sum(n).alias("n_pages"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"))
     )
+    sums = {"n_chars": F.sum("n_chars"), "link_chars": F.sum("link_chars"), "shown_chars": F.sum(n * F.col("n_chars"))}
     nodes = (
-        blocks.groupBy("site", "node", "parent", "furniture", "text", "n_chars", "link_chars")
+        blocks.groupBy("site", "node", "parent", "text", "n_chars", "link_chars")
         .count()
-        .groupBy("site", "node", "parent", "furniture")
-        .agg(F.avg(F.log(n)).alias("text_entropy"), *[F.sum(name).alias(name) for name in ("n_chars", "link_chars")])
+        .groupBy("site", "node", "parent")
+        .agg(F.avg(F.log(n)).alias("text_entropy"), *named(sums))
     )
     content = 1 - F.col("text_entropy") / F.log(F.col("n_pages") + PRIOR_PAGES)
     presentation = 1 - F.pow(ATTENUATION, F.expm1("style_entropy"))
     prose = F.least(2 * (1 - F.col("link_chars") / F.col("n_chars")), F.lit(1.0))
     importance = (content + (1 - content) * presentation / 2) * prose
-    measures = {"content": content, "presentation": presentation, "importance": importance}
-    return nodes.join(parents, "parent").select("site", "node", "furniture", "n_chars", *named(measures))
+    weight = importance * F.col("shown_chars") / F.col("n_pages")
+    measures = {"content": content, "presentation": presentation, "importance": importance, "weight": weight}
+    return nodes.join(parents, "parent").select("site", "node", "n_chars", *named(measures))
+
+
+def _important_nodes(tree: DataFrame, min_importance: float) -> DataFrame:
+    main_node = F.max(F.struct(F.col("importance") * F.col("n_chars"), "importance"))
+    sites = tree.groupBy("site").agg(main_node["importance"].alias("main_importance"), F.count("*").alias("count"))
+    sites = materialize(sites)
+    compared = sliced_join(tree, sites, "site", "node", counts=sites)
+    return compared.where(F.col("importance") > min_importance * F.col("main_importance")).select("node", "weight")
+
+
+def _without_light_branches(nodes: DataFrame, min_branch_weight: float) -> DataFrame:
+    """Per ``layout``, the list of its important ``nodes`` that are ``kept``. A layout has no more nodes than a page."""
+    page, branch = Window.partitionBy("layout"), Window.partitionBy("layout", "branch")
+    level, weight, in_main = F.col("level"), F.col("weight"), F.col("in_main")
+    heaviest_level = F.min(F.struct(-weight, level)).over(page)["level"]
+    title_level = F.min(F.when(F.col("is_title"), level)).over(page)
+    main_weight = F.sum(F.when(in_main, weight)).over(page)
+    return (
+        nodes.withColumn("in_main", level >= F.least(heaviest_level, title_level))
+        .withColumn("stays", in_main | (F.sum(weight).over(branch) >= min_branch_weight * main_weight))
+        .where("stays")
+        .groupBy("layout")
+        .agg(F.collect_list("node").alias("kept"))
+    )
+
+
+def _outline(blocks: list[dict]) -> list[dict]:
+    """One block for each node of a page, in the order of the nodes; a title if the node has one."""
+    in_order = sorted(blocks, key=itemgetter("node", "is_title", "level"))
+    return list({block["node"]: block for block in in_order}.values())
 
 
-def _parse(pages: DataFrame) -> DataFrame:
+def _parse(pages: DataFrame, skip_furniture: bool) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(_PARSED))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, "html"):
-            blocks = list(map(read_blocks, rows["html"].to_pylist(), rows["site"].to_pylist()))
-            yield pa.record_batch([*rows.drop_columns("html").columns, blocks], schema=arrow_schema)
+            sources = zip(rows["html"].to_pylist(), rows["site"].to_pylist(), strict=True)
+            blocks = [read_blocks(html, site, skip_furniture) for html, site in sources]
+            columns = [*rows.drop_columns("html").columns, blocks, list(map(_outline, blocks))]
+            yield pa.record_batch(columns, schema=arrow_schema)
 
     host, html = F.lower(F.regexp_extract("url", HOST, 1)), F.coalesce("html", F.lit(""))
     site = F.shiftrightunsigned(F.xxhash64(F.when(host != "", host).otherwise(html)), 1)

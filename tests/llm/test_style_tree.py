@@ -59,6 +59,28 @@ def test_entropy_alone_tells_the_template_from_the_article_even_among_copies(spa
     assert bag(found, "page_id", "text") == Counter(enumerate(map("\n".join, articles)))
 
 
+@pytest.mark.usefixtures("both_join_paths")
+def test_light_branches_beside_the_article_go_although_they_differ_on_every_page(spark):
+    # One site with several templates, none of which names its furniture, and the parts of each that are the article.
+    templates = {
+        "<div>{noise}</div><div><h1>{title}</h1><p>{body}<ul><li>{short}</ul></div>": "title body short",
+        "<div><h1>Site</h1></div><div><div><h1>{title}</h1></div><div>{body}</div></div><p>{noise}": "title body",
+        "<center><h1>{title}</h1>{body}</center><center>{more}</center><center>{noise}</center>": "title body more",
+        "<article><div><h1>{title}</h1>{body}</div><div>{short}</div></article><pre>{noise}": "title body short",
+        "<section><h1>{title}</h1><p>{short}<div><h1>{part}</h1>{body}</div></section>": "title short part body",
+        "<figure>{short}</figure><main><p>{body}</main>": "short body",
+        "<div><h1>Site</h1></div>": "",
+    }
+    n_words = {"title": 5, "part": 3, "body": 200, "more": 150, "short": 6, "noise": 30}
+    rows, expected = [], {}
+    for page_id, (template, article) in enumerate(list(templates.items()) * 12):
+        parts = {name: prose(1000 * page_id + size, size) for name, size in n_words.items()}
+        rows.append((page_id, "http://site.example", template.format(**parts)))
+        expected[page_id] = "\n".join(parts[name] for name in article.split())
+    found = extract_main_text(small_table(spark, rows, PAGES), trust_markup=False)
+    assert dict(found.select("page_id", "text").collect()) == expected
+
+
 def test_a_site_of_near_copies_keeps_its_article(spark):
     articles = [[*paragraphs(6), f"edition {number % 3}"] for number in range(9)]
     rows = [(n, "http://site.example", "<p>".join(["", *blocks])) for n, blocks in enumerate(articles)]
@@ -93,12 +115,24 @@ def test_declared_furniture_goes_from_a_lone_page_and_odd_pages_get_results(spar
     assert bag(found, "page_id", "text") == {(page_id, text): 5 for page_id, _, text in cases}
 
 
-def test_the_query_returns_the_article_element_of_every_sample_page(spark, small_dir):
-    def article(markup: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        plain = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
-        return "\n".join(filter(None, plain))
+def article_element(markup: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+    plain = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+    return "\n".join(filter(None, plain))
+
 
+def test_the_query_returns_the_article_element_of_every_sample_page(spark, small_dir):
     pages = sample_rows(small_dir, "pages", ("page_id", "url", "html"))
-    expected = Counter((page_id, url, article(markup), len(article(markup))) for page_id, url, markup in pages)
+    expected = Counter((page_id, url, text := article_element(markup), len(text)) for page_id, url, markup in pages)
     assert bag(main_texts(spark, small_dir)) == expected
+
+
+def test_the_tree_alone_cleans_sample_pages_whose_markup_names_nothing(spark, small_dir):
+    def unnamed(markup: str) -> str:
+        return re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", markup)
+
+    pages = sample_rows(small_dir, "pages", ("page_id", "url", "html"))
+    rows = [(page_id, url, unnamed(markup)) for page_id, url, markup in pages]
+    found = extract_main_text(small_table(spark, rows, PAGES), trust_markup=False)
+    expected = Counter((page_id, article_element(markup)) for page_id, _, markup in pages)
+    assert (bag(found, "page_id", "text") & expected).total() >= 0.98 * len(pages)
