@@ -1,11 +1,15 @@
 """Linking 64-bit fingerprints within a Hamming distance, by anchor points (Afrati et al., 2012).
 
-The anchors are the code words of a covering code: the perfect Golay code on each of two blocks of 23 bits. Every
-fingerprint has one home among these 2 ** 24 anchors, at most the covering radius away in each block. A partner is then
-at most the radius plus the threshold away from that anchor, so fingerprints visit the anchors within this reach and
-are compared with those at home there.
+The anchors are the code words of a covering code, which is a perfect code on each of three blocks of bits. Every
+fingerprint has one home among them, at most the covering radius away in each block. A partner is then at most the
+radius plus the threshold away from that anchor, so fingerprints visit the anchors within this reach and are compared
+with those at home there.
+
+There are 2 ** 35 anchors. Up to tens of billions of evenly spread fingerprints, a visit meets about one resident or
+none, and the comparisons cost no more than the visits.
 """
 
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -16,13 +20,42 @@ from pyspark.sql import functions as F
 from launchcast.llm.corpus import checkpoint
 from launchcast.llm.skew import sliced_join
 
-# The binary Golay code: its length, generator polynomial, number of check bits and covering radius.
-BLOCK_BITS = 23
-GENERATOR = 0b1100_0111_0101
-CHECK_BITS = 11
-RADIUS = 3
 
-BLOCKS = 2
+@dataclass(frozen=True)
+class PerfectCode:
+    """The multiples of a ``generator`` polynomial. Exactly one of them is within ``radius`` of any ``n_bits`` bits."""
+
+    n_bits: int
+    generator: int
+    radius: int
+
+    def syndrome(self, block: Column) -> Column:
+        """The remainder of the lowest ``n_bits`` bits, divided by the generator. It is 0 for a code word."""
+        return sum(F.bit_count(block.bitwiseAND(mask)) % 2 * (1 << i) for i, mask in enumerate(self._parity_checks()))
+
+    def moves(self, spark: SparkSession, reach: int) -> DataFrame:
+        """For each ``syndrome``, the ``flips`` that lead to a code word, and their ``excess`` over the radius."""
+        bits = [1 << place for place in range(self.n_bits)]
+        flips = np.array([sum(chosen) for n in range(self.radius + reach + 1) for chosen in combinations(bits, n)])
+        parities = [np.bitwise_count(flips & mask).astype(np.int32) % 2 for mask in self._parity_checks()]
+        syndromes = sum(parity << place for place, parity in enumerate(parities))
+        excess = np.maximum(np.bitwise_count(flips).astype(np.int32) - self.radius, 0)
+        return spark.createDataFrame(pa.table({"syndrome": syndromes, "flips": flips, "excess": excess}))
+
+    def _parity_checks(self) -> list[int]:
+        """For each bit of a syndrome, the bits of the block that add up to it."""
+        n_checks, remainders = self.generator.bit_length() - 1, [1]
+        while len(remainders) < self.n_bits:
+            doubled = remainders[-1] << 1
+            remainders.append(doubled ^ self.generator if doubled >> n_checks else doubled)
+        return [sum((rest >> check & 1) << bit for bit, rest in enumerate(remainders)) for check in range(n_checks)]
+
+
+# The binary Golay code and the Hamming code of length 15.
+GOLAY = PerfectCode(n_bits=23, generator=0b1100_0111_0101, radius=3)
+HAMMING = PerfectCode(n_bits=15, generator=0b1_0011, radius=1)
+
+BLOCK_CODES = (GOLAY, GOLAY, HAMMING)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -31,48 +64,26 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     The residents of a crowded anchor are dealt into slices, and each slice meets the visitors on its own.
     """
     own = F.col("fingerprint")
-    homes = checkpoint(_with_anchors(fingerprints.select(own), 0).select(own, F.col("anchor").alias("home")))
+    homes = checkpoint(with_anchors(fingerprints.select(own), 0).select(own, F.col("anchor").alias("home")))
     # Two partners reach each other's homes, so it is enough that they meet at the greater one.
-    visits = _with_anchors(homes, max_distance).where(F.col("anchor") >= F.col("home"))
+    visits = with_anchors(homes, max_distance).where(F.col("anchor") >= F.col("home"))
     visits = visits.select("anchor", own.alias("a"), (F.col("anchor") != F.col("home")).alias("is_away"))
     met = sliced_join(homes.toDF("b", "anchor"), visits, "anchor", spread_by="b")
     is_close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     return met.where(is_close & (F.col("is_away") | (F.col("a") < F.col("b")))).select("a", "b")
 
 
-def _with_anchors(fingerprints: DataFrame, reach: int) -> DataFrame:
-    """A row per ``anchor`` whose distances in the blocks exceed the radius by ``reach`` at most, taken together."""
-    own, moves = F.col("fingerprint"), F.broadcast(_moves(fingerprints.sparkSession, reach))
-    start = {"anchor": own.bitwiseAND((1 << BLOCKS * BLOCK_BITS) - 1), "reach": F.lit(reach)}
-    rows = fingerprints.withColumns(start)
-    for shift in range(0, BLOCKS * BLOCK_BITS, BLOCK_BITS):
+def with_anchors(fingerprints: DataFrame, reach: int) -> DataFrame:
+    """A row per ``anchor`` whose distances in the blocks exceed their radii by ``reach`` at most, taken together."""
+    moves = {code: F.broadcast(code.moves(fingerprints.sparkSession, reach)) for code in set(BLOCK_CODES)}
+    own, covered = F.col("fingerprint"), (1 << sum(code.n_bits for code in BLOCK_CODES)) - 1
+    rows, shift = fingerprints.withColumns({"anchor": own.bitwiseAND(covered), "reach": F.lit(reach)}), 0
+    for code in BLOCK_CODES:
         moved = {
             "anchor": F.col("anchor").bitwiseXOR(F.shiftleft("flips", shift)),
             "reach": F.col("reach") - F.col("excess"),
         }
-        rows = rows.withColumn("syndrome", _syndrome(F.shiftright(own, shift))).join(moves, "syndrome")
+        rows = rows.withColumn("syndrome", code.syndrome(F.shiftright(own, shift))).join(moves[code], "syndrome")
         rows = rows.where(F.col("excess") <= F.col("reach")).withColumns(moved).drop("syndrome", "flips", "excess")
+        shift += code.n_bits
     return rows.drop("reach")
-
-
-def _moves(spark: SparkSession, reach: int) -> DataFrame:
-    """For each ``syndrome`` of a block, the ``flips`` that turn it into a code word, and their ``excess`` in bits."""
-    flips = np.array(
-        [sum(bits) for n in range(RADIUS + reach + 1) for bits in combinations([1 << i for i in range(BLOCK_BITS)], n)]
-    )
-    syndromes = sum(np.bitwise_count(flips & mask).astype(np.int32) % 2 << i for i, mask in enumerate(_parity_checks()))
-    excess = np.maximum(np.bitwise_count(flips).astype(np.int32) - RADIUS, 0)
-    return spark.createDataFrame(pa.table({"syndrome": syndromes, "flips": flips, "excess": excess}))
-
-
-def _syndrome(block: Column) -> Column:
-    return sum(F.bit_count(block.bitwiseAND(mask)) % 2 * (1 << i) for i, mask in enumerate(_parity_checks()))
-
-
-def _parity_checks() -> list[int]:
-    """For each bit of the remainder of a block divided by the generator, the bits of the block that add up to it."""
-    remainders = [1]
-    while len(remainders) < BLOCK_BITS:
-        doubled = remainders[-1] << 1
-        remainders.append(doubled ^ GENERATOR if doubled >> CHECK_BITS else doubled)
-    return [sum((rest >> check & 1) << bit for bit, rest in enumerate(remainders)) for check in range(CHECK_BITS)]

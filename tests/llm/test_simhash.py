@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from launchcast.llm import components, skew
-from launchcast.llm.anchors import close_pairs
+from launchcast.llm.anchors import BLOCK_CODES, close_pairs, with_anchors
 from launchcast.llm.components import connected_components
 from launchcast.llm.queries import simhash_groups
 from launchcast.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
@@ -52,6 +52,16 @@ def test_anchors_bring_together_exactly_the_close_pairs(spark, monkeypatch, max_
     assert found == Counter(map(tuple, prints[np.argwhere(close)].tolist()))
 
 
+def test_every_fingerprint_has_one_home_nearby_which_strangers_hardly_ever_share(spark):
+    prints = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    homes = with_anchors(spark.createDataFrame(pa.table({"fingerprint": prints})), 0).toPandas()
+    assert sorted(homes.fingerprint) == sorted(prints) and homes.anchor.nunique() >= len(prints) - 2
+    differences = (homes.fingerprint ^ homes.anchor).to_numpy()
+    for code in BLOCK_CODES:
+        assert np.bitwise_count(differences % 2**code.n_bits).max() == code.radius
+        differences = differences >> code.n_bits
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_components_span_long_chains_and_hubs_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 50)
