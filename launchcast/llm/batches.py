@@ -33,6 +33,10 @@ class Shared:
         """The value, unpacked once per task."""
         return pickle.loads(self._pickled.value)
 
+    def release(self) -> None:
+        """Free all copies, once everything that was computed from the value is stored."""
+        self._pickled.destroy()
+
 
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A look-up table that is true for the given bytes."""

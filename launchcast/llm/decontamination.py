@@ -1,11 +1,12 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The words of the documents stream through a suffix automaton of the items, so the corpus is never shuffled. Words are
+The words of the documents stream through a suffix automaton of the items, in the tasks that read them. Words are
 runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,17 @@ from pyspark.sql.types import StructType
 
 from launchcast.llm.automaton import SuffixAutomaton
 from launchcast.llm.batches import Shared, Words, byte_set, chunk_slices
-from launchcast.llm.corpus import store, whole_text, with_fields
+from launchcast.llm.corpus import IDENTITY, attach, checkpoint, identity, store, whole_text, with_fields
 from launchcast.llm.spans import without_bytes
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 _SEPARATORS = byte_set(byte for byte in range(256) if not WORD.match(bytes([byte])))
 _HITS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+_FINDINGS = {"hits": _HITS, "items": "array<string>"}
+_ELEMENT_BYTES = 48
+
+type _Items = list[tuple[str, list[bytes]]]
 
 
 def decontaminate(
@@ -41,11 +46,10 @@ def decontaminate(
     and they make up ``max_hit_percent`` of it. ``clean_text`` lacks all hits then, else those of a full window or more.
 
     A null text has no words and stays null. Items without words match nothing, and a null ``item_id`` reads as ``''``.
-    Only about ``words_per_automaton`` words of items are broadcast at a time; a larger benchmark takes more passes.
+    Only about ``words_per_automaton`` words of items are broadcast at a time. A larger benchmark takes more passes,
+    which store their hits and no text.
     """
-    found = docs.withColumns({"hits": F.array().cast(_HITS), "items": F.array().cast("array<string>")})
-    for number, items in enumerate(_item_groups(benchmark, words_per_automaton)):
-        found = _add_hits(store(found, "hits") if number else found, SuffixAutomaton(items, window))
+    found = _match_in_passes(docs, _item_groups(benchmark, words_per_automaton), window)
 
     def length(hit: Column) -> Column:
         return hit["end_word"] - hit["first_word"]
@@ -59,7 +63,7 @@ def decontaminate(
     )
 
 
-def _item_groups(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _item_groups(benchmark: DataFrame, max_words: int) -> Iterator[_Items]:
     """The items, fetched a partition at a time, in at least one group. Only a single item may exceed ``max_words``."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), whole_text())
     group, n_words = [], 0
@@ -73,9 +77,26 @@ def _item_groups(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[st
     yield group
 
 
-def _add_hits(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
-    """One pass over the documents, which adds to their ``hits`` and ``items``."""
-    shared = Shared(docs.sparkSession, automaton)
+def _match_in_passes(docs: DataFrame, groups: Iterator[_Items], window: int) -> DataFrame:
+    """One pass per group of items. The last one takes in what all the others have stored."""
+    nothing_yet = {name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()}
+    automaton, passes = Shared(docs.sparkSession, SuffixAutomaton(next(groups), window)), []
+    for items in groups:
+        found = _add_hits(docs.select("text", *identity()).withColumns(nothing_yet), automaton)
+        passes.append(store(found.where(F.size("hits") > 0).select(*IDENTITY, *_FINDINGS), "hits"))
+        automaton.release()
+        automaton = Shared(docs.sparkSession, SuffixAutomaton(items, window))
+    if not passes:
+        return _add_hits(docs.withColumns(nothing_yet), automaton)
+
+    lists = [F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS]
+    earlier = checkpoint(reduce(DataFrame.union, passes).groupBy(*IDENTITY).agg(*lists))
+    list_bytes = _ELEMENT_BYTES * (F.size("hits") + F.size("items")) + F.octet_length(F.array_join("items", ""))
+    return _add_hits(attach(docs, earlier, list_bytes), automaton)
+
+
+def _add_hits(docs: DataFrame, automaton: Shared) -> DataFrame:
+    """One pass over the documents, which adds to their ``hits`` and ``items``. Null stands for none."""
     fields = StructType.fromDDL(f"n_words bigint, hits {_HITS}, items array<string>")
     arrow_fields = pa.schema(to_arrow_type(fields))
 
@@ -83,7 +104,7 @@ def _add_hits(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
     def match_items(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, hits, items in batches:
             for rows in chunk_slices(texts):
-                found = _match_chunk(shared.value, texts[rows], hits[rows], items[rows])
+                found = _match_chunk(automaton.value, texts[rows], hits[rows], items[rows])
                 yield pa.record_batch(found, arrow_fields).to_struct_array()
 
     return with_fields(docs, match_items(whole_text(), "hits", "items"), fields.names)
@@ -95,7 +116,7 @@ def _match_chunk(automaton: SuffixAutomaton, texts: pa.Array, earlier_hits: pa.A
     numbers = np.array([automaton.vocabulary.get(word, -1) for word in distinct.dictionary.to_numpy(False)], np.int32)
     numbers = numbers[distinct.indices.to_numpy()]
 
-    ranges = [[(hit["first_word"], hit["end_word"]) for hit in hits] for hits in earlier_hits.to_pylist()]
+    ranges = [[(hit["first_word"], hit["end_word"]) for hit in hits or ()] for hits in earlier_hits.to_pylist()]
     states = [set() for _ in ranges]
     for row, first, end in _known_runs(numbers >= 0, words.bounds, automaton.shortest_window):
         before = first - int(words.bounds[row])
@@ -111,7 +132,7 @@ def _match_chunk(automaton: SuffixAutomaton, texts: pa.Array, earlier_hits: pa.A
         "n_words": words.counts,
         "hits": [[located(row, *hit) for hit in _merged(own)] for row, own in enumerate(ranges)],
         "items": [
-            sorted(set(earlier).union(*(automaton.items_of[state] for state in own)))
+            sorted(set(earlier or ()).union(*(automaton.items_of[state] for state in own)))
             for earlier, own in zip(earlier_items.to_pylist(), states, strict=True)
         ],
     }

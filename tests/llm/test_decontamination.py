@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from launchcast.llm import decontamination
 from launchcast.llm.automaton import SuffixAutomaton
+from launchcast.llm.corpus import store
 from launchcast.llm.decontamination import decontaminate
 from launchcast.llm.definitions import BENCHMARK_OVERLAP
 from launchcast.llm.queries import benchmark_overlap
@@ -61,6 +63,7 @@ def test_the_automaton_finds_exactly_the_windows(item_words, text, window):
     assert named == occurrences(known, windows_of(items, window))
 
 
+@pytest.mark.usefixtures("both_join_paths")
 @pytest.mark.parametrize("words_per_automaton", [1000, 35])
 def test_one_automaton_or_several_equal_brute_force(spark, words_per_automaton):
     items = [(2, prose(1, 30)), (10, prose(1, 15)), (3, "Two, WORDS"), (4, None), (5, "?!"), (None, prose(9008, 13))]
@@ -77,6 +80,21 @@ def test_one_automaton_or_several_equal_brute_force(spark, words_per_automaton):
     assert bag(found, "doc_id", "n_words", "n_hit", "items", "contaminated") == Counter(plain_overlaps(rows, items))
 
 
+def test_the_passes_of_a_large_benchmark_store_their_hits_and_no_text(spark, monkeypatch):
+    stored = []
+
+    def store_and_note(frame, purpose):
+        stored.append(store(frame, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "store", store_and_note)
+    items = small_table(spark, [(n, prose(n, 20)) for n in range(4)], ITEMS)
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(50)]).selectExpr("*", "1 AS hits", "doc_id AS own")
+    found = decontaminate(docs, items, words_per_automaton=20)
+    assert bag(found, "own", "n_hit") == Counter((n, 20 if n < 4 else 0) for n in range(50))
+    assert [(table.count(), "text" in table.columns) for table in stored] == [(1, False)] * 3
+
+
 def test_long_hits_are_always_removed_and_short_ones_only_from_contaminated_texts(spark):
     passage, filler = prose(1, 20), prose(2, 600)
     rows = [(1, f"é {passage}! and two words, {filler}"), (2, "Just two words."), (3, None), (4, filler)]
