@@ -18,8 +18,10 @@ def sliced_join(
     copied, once per slice. Slices grow with the table so that at most ``MAX_HOT_KEYS`` keys are hot, and those are
     broadcast. A stored table with the ``count`` of each key's rows spares counting them here.
     """
-    frequent = (counts or rows.groupBy(key).count()).select(key, "count").where(F.col("count") > ROWS_PER_SLICE)
-    frequent = frequent if counts else materialize(frequent)
+    is_frequent = F.col("count") > ROWS_PER_SLICE
+    if counts is None:
+        counts = materialize(rows.groupBy(key).count().where(is_frequent))
+    frequent = counts.select(key, "count").where(is_frequent)
     slice_size = max(ROWS_PER_SLICE, (frequent.agg(F.sum("count")).first()[0] or 0) / MAX_HOT_KEYS)
     hot = frequent.where(F.col("count") > slice_size).select(key, F.ceil(F.col("count") / slice_size).alias("_slice"))
     rows, other = (side.join(F.broadcast(hot), key, "left") for side in (rows, other))
