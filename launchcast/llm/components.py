@@ -44,19 +44,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def merge_leaders(leaders: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given the least node that each node is connected to, the same after links between two rows of ``ends``."""
+    leaders, ends = leaders.copy(), leaders[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
+        while (leaders[leaders] != leaders).any():
+            leaders = leaders[leaders]
+        ends = leaders[ends]
+    return leaders
+
+
 def _contraction(seed: int) -> Callable[[pa.Table], pa.Table]:
     def offer_leaders(links: pa.Table) -> pa.Table:
         """Offer each node the one with the least priority that these links connect it to."""
         nodes, ends = np.unique(np.stack([links["a"], links["b"]]), return_inverse=True)
         priorities = uniform_draws(nodes, np.zeros(1), seed)[0]
         order = np.argsort(priorities)
-        ends, leaders = np.argsort(order)[ends], np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
-            while (leaders[leaders] != leaders).any():
-                leaders = leaders[leaders]
-            ends = leaders[ends]
-        chosen = order[leaders]
+        chosen = order[merge_leaders(np.arange(len(nodes)), np.argsort(order)[ends])]
         return pa.table({"node": nodes[order], "leader": nodes[chosen], "priority": priorities[chosen]})
 
     return offer_leaders

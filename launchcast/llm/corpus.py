@@ -10,8 +10,9 @@ from launchcast.sources.storage import materialize, scratch_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality bigint",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from launchcast.llm.corpus import read_corpus_table
 from launchcast.llm.decontamination import decontaminate
+from launchcast.llm.embedding_dedup import near_duplicate_vectors
+from launchcast.llm.filter_audit import audit_orders, failure_combinations
 from launchcast.llm.language import LanguageModel, identify_language
 from launchcast.llm.line_dedup import delete_repeated_lines
 from launchcast.llm.packing import pack_sequences
@@ -108,6 +110,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near duplicates each embedding has under its label, the least id of its group, and whether it stays."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, at each step of each order in which they could run."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return audit_orders(failure_combinations(_documents(spark, data_dir), labels))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

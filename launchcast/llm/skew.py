@@ -12,7 +12,15 @@ MAX_HOT_KEYS = 100_000
 def sliced_join(
     rows: DataFrame, other: DataFrame, key: str, spread_by: str, keep_all: bool = False, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join stored ``rows`` to ``other``; with ``keep_all``, those without a partner stay.
+    """Join stored ``rows`` to ``other`` :func:`in_slices`; with ``keep_all``, those without a partner stay."""
+    dealt, copied = in_slices(rows, other, key, spread_by, counts)
+    return copied.join(dealt.hint("merge"), [key, "_slice"], "right" if keep_all else "inner").drop("_slice")
+
+
+def in_slices(
+    rows: DataFrame, other: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key``, each with the further join column ``_slice``.
 
     The rows of a hot key are dealt into slices by a hash of ``spread_by``, and only that key's ``other`` rows are
     copied, once per slice. Slices grow with the table so that at most ``MAX_HOT_KEYS`` keys are hot, and those are
@@ -28,5 +36,4 @@ def sliced_join(
 
     n_slices = F.coalesce("_slice", F.lit(1))
     dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), n_slices))
-    copied = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return copied.join(dealt.hint("merge"), [key, "_slice"], "right" if keep_all else "inner").drop("_slice")
+    return dealt, other.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
@@ -48,6 +51,13 @@ def sample_rows(data_dir: str, table: str = "documents", columns: Sequence[str]
     return [tuple(row.values()) for row in rows]
 
 
+def run_corpus_sql(data_dir: str, text: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+        return connection.sql(text).to_arrow_table()
+
+
 def corpus_order(row: tuple) -> tuple:
     """Rows with equal keys are copies of one document."""
     doc_id, text = row

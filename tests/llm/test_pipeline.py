@@ -43,6 +43,9 @@ RESULT_SCHEMAS = {
     queries.simhash_groups: "doc_id long, fingerprint string, component_id long",
     queries.repeated_lines: "doc_id long, n_lines long, n_removed long, n_runs long, text string",
     queries.repeated_strings: "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+    queries.embedding_groups: "vec_id long, n_links long, component_id long, kept boolean",
+    queries.filter_interactions: "part string, filter_order string, step integer, filter string, kept long, "
+    "removed long, redundant long, unique_fails long, good_lost long, toxic_lost long, shapley long",
 }
 RESULT_SCHEMAS[corpus_pipeline.run] = f"{RESULT_SCHEMAS[queries.packed_pieces]}, ids binary"
 
@@ -52,7 +55,8 @@ def full_documents(spark, rows: list[tuple]):
 
 
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path):
-    for name, schema in (SCHEMAS | {"benchmark": "item_id bigint, text string"}).items():
+    others = {"benchmark": "item_id long, text string", "embeddings": "vec_id long, embedding array<float>, label int"}
+    for name, schema in (SCHEMAS | others).items():
         small_table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
 
     def outcome(query) -> tuple[list, str]:
