@@ -13,6 +13,8 @@ _KEY = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+["]"""
 _VALUE = rf"""{DECIMAL}|'[+-]?[0-9]++'|"[+-]?[0-9]++["]"""
 _PAIR = rf"(?s:({_KEY})\s*+:\s*+({_VALUE}))"
 _DICTIONARY = rf"\A\s*+\{{\s*+(?:{_PAIR}\s*+(?:,\s*+|(?=\}})))*+\}}\s*+\z"
+_NUMBER_PARTS = r"([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
+_TOO_MANY_DIGITS = 20
 
 # Nearly all dictionaries have whole numbers and no escapes, and the JSON reader takes those several times faster.
 _USUAL_DICTIONARY = r"""\A\{(?:(?:'[^'\\]*+'|"[^"\\]*+"): ?[0-9]{1,18}+(?:, ?(?=['"])|\}\z))++\z"""
@@ -40,11 +42,19 @@ def parse_vote_map(text: Column) -> Column:
 
 
 def _entry(quoted_tag: Column, votes: Column) -> Column:
-    number = F.btrim(votes, F.lit("'\""))
-    whole = F.coalesce(number.try_cast("long"), number.try_cast("double").try_cast("long"))
+    whole = let(F.btrim(votes, F.lit("'\"")), lambda number: F.coalesce(number.try_cast("long"), _truncated(number)))
     return F.struct(_tag(quoted_tag).alias("key"), whole.alias("value"))
 
 
+def _truncated(number: Column) -> Column:
+    """The digits before the point, once the exponent has moved it; null beyond 64 bits. A cast would round."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    n_before_point = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    width = F.greatest(F.least(n_before_point, F.lit(_TOO_MANY_DIGITS)), F.lit(0)).cast("int")
+    return F.concat(sign, F.lit("0"), F.rpad(digits, width, "0")).try_cast("long")
+
+
 def _tag(quoted: Column) -> Column:
     inner = quoted.substr(F.lit(2), F.length(quoted) - 2)
     pieces = F.regexp_extract_all(inner, F.lit(rf"(?s){_HEX_ESCAPE}|{_UTF16_ESCAPES}|{_OCTAL_ESCAPE}|\\.|[^\\]++"), 0)

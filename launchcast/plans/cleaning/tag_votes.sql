@@ -13,6 +13,6 @@ WITH dictionaries AS (
     WHERE regexp_full_match(tags, '\s*\{\s*' || pair || '(\s*,\s*' || pair || ')*\s*,?\s*\}\s*')
 )
 SELECT appid, regexp_replace(quoted[2:-2], $$\\(['"\\])$$, '\1', 'g') AS tag,
-       CAST(trunc(CAST(trim(arg_max(text, position), $$'"$$) AS DOUBLE)) AS BIGINT) AS votes
+       TRY_CAST(trunc(TRY_CAST(trim(arg_max(text, position), $$'"$$) AS DECIMAL(38, 18))) AS BIGINT) AS votes
 FROM pairs
 GROUP BY appid, tag

@@ -160,6 +160,14 @@ def test_dictionaries_are_read_as_python_reads_them(spark):
     check(spark, parse_vote_map, [(t, {key: int(value) for key, value in ast.literal_eval(t).items()}) for t in texts])
 
 
+def test_votes_are_truncated_exactly_and_null_beyond_64_bits(spark):
+    limits = {str(n): n if -(2**63) <= n < 2**63 else None for n in (2**63 - 1, 2**63, -(2**63), -(2**63) - 1)}
+    votes = limits | {f"{text}.9": n for text, n in limits.items()} | {f"'{text}'": n for text, n in limits.items()}
+    votes |= {"9007199254740993.5": 2**53 + 1, "0." + "9" * 50: 0, "-.5": 0, "0.00125e3": 1, "1250E-2": 12, "5.": 5}
+    votes |= {"9.2e18": 92 * 10**17, "1e19": None, "1e" + "9" * 400: None, "1e-" + "9" * 400: 0, "0e99": 0}
+    check(spark, parse_vote_map, [(f"{{'a': {text}, 'b': 1}}", {"a": n, "b": 1}) for text, n in votes.items()])
+
+
 def test_a_very_long_dictionary_is_read_whole(spark):
     texts = ["{" + ", ".join(f"'t{n % 30_000}': {n}{end}" for n in range(40_000)) + "}" for end in ("", ".5")]
     for votes in evaluate(spark, parse_vote_map, texts):
