@@ -3,6 +3,9 @@
 A writer replaces the earlier output at its path, and refuses a path that holds anything else.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,19 +16,18 @@ from launchcast.functions.text import trim_white_space
 from launchcast.operators.records import json_objects
 from launchcast.sources import storage
 from launchcast.sources.cell_types import with_inferred_types
+from launchcast.sources.csv_records import split_into_records
 
-# Standard CSV: inner quotes are doubled and a backslash is an ordinary character. Naming the line separator keeps
-# Spark from rewriting carriage returns inside cells.
-_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
+# Standard CSV: inner quotes are doubled and a backslash is an ordinary character.
+_CSV_CELLS = {
     "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# Naming the line separator keeps Spark from rewriting carriage returns inside cells.
+_CSV = _CSV_CELLS | {"header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
@@ -46,19 +48,18 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files that share a header. A ``schema`` picks columns by name; without one, types are inferred.
 
-    A list or map cell that is empty or no valid JSON reads as empty. Cells may span lines, so a file cannot be split:
-    the work is spread over the files of the folder.
+    Files may have Unix or Windows line ends, a byte order mark and line breaks inside cells, and even a single one is
+    read by many tasks. A whole number may end in ``.0``. A list or map cell that is empty or no JSON reads as empty.
     """
-    reader = spark.read.options(**_CSV, multiLine=True, enforceSchema=False)
-    as_text = reader.csv(path)
+    header, parse = _open_csv(spark, path)
     if schema is None:
-        return with_inferred_types(as_text)
-    header = as_text.columns or schema.names
+        return with_inferred_types(parse(T.StructType([T.StructField(name, T.StringType()) for name in header])))
+    header = header or schema.names
     if absent := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} has no column {', '.join(absent)}.")
-    flat = {field.name: field.dataType for field in schema if not _is_nested(field)}
-    cells = reader.csv(path, T.StructType([T.StructField(name, flat.get(name, T.StringType())) for name in header]))
-    return cells.select(*[_decoded(field) if _is_nested(field) else quote(field.name) for field in schema])
+    types = {field.name: field.dataType for field in schema if not _is_nested(field) and not _is_whole(field)}
+    cells = parse(T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header]))
+    return cells.select(*[quote(field.name) if field.name in types else _decoded(field) for field in schema])
 
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
@@ -98,11 +99,38 @@ def _writer(frame: DataFrame, path: str) -> DataFrameWriter:
     return frame.write.mode("overwrite")
 
 
+def _open_csv(spark: SparkSession, path: str) -> tuple[list[str], Callable[[T.StructType], DataFrame]]:
+    """The column names of CSV files, and a function that reads their rows under a schema with just those columns."""
+    text_files = spark.read.text(path, lineSep="\n")
+    first_line = text_files.first()
+    # Files that Spark wrote, and that are too small to be split, go to its own reader, which needs no extra pass.
+    has_large_files = text_files.rdd.getNumPartitions() > len(text_files.inputFiles())
+    if not first_line or (storage.is_complete(spark, path) and not has_large_files and first_line.value[-1:] != "\r"):
+        reader = spark.read.options(**_CSV, multiLine=True, enforceSchema=False)
+        return reader.csv(path).columns, partial(reader.csv, path)
+
+    header, rows = split_into_records(text_files)
+    # Nameless and repeated columns get the names that Spark's reader would give them.
+    lowered = [name.lower() for name in header]
+    names = [name if name and lowered.count(lowered[n]) == 1 else f"{name or '_c'}{n}" for n, name in enumerate(header)]
+
+    def parse(schema: T.StructType) -> DataFrame:
+        return rows.select(F.inline(F.array(F.from_csv("text", schema.toDDL(), _CSV_CELLS))))
+
+    return names, parse
+
+
+def _is_whole(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.IntegralType)
+
+
 def _is_nested(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType | T.MapType)
 
 
 def _decoded(field: T.StructField) -> Column:
+    if _is_whole(field):
+        return F.regexp_replace(quote(field.name), r"\.0*\z", "").try_cast(field.dataType).alias(field.name)
     empty = "[]" if isinstance(field.dataType, T.ArrayType) else "{}"
     decoded = [F.from_json(text, field.dataType) for text in (F.col(quote(field.name)), F.lit(empty))]
     return F.coalesce(*decoded).alias(field.name)

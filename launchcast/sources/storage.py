@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,14 +46,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def discard_checkpoint(spark: SparkSession, stored: RDD) -> None:
+    """Free the cache and the files of an RDD that this application has checkpointed and will not read again."""
+    stored.unpersist()
+    if folder := stored.getCheckpointFile():
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder for working data in the shared folder. It is deleted when the application ends."""
-    file_system, location = _locate(spark, folder := fresh_folder(spark, purpose))
+    file_system, location = locate(spark, folder := fresh_folder(spark, purpose))
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
+def store_by_column(frame: DataFrame, purpose: str) -> DataFrame:
+    """Keep a bulky table on shared storage until the application ends, well compressed and readable by column."""
+    path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
+    frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def temporarily_stored(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files go when the block ends, so a long-running stream piles up none."""
@@ -61,19 +77,19 @@ def temporarily_stored(frame: DataFrame) -> Iterator[DataFrame]:
         frame.write.parquet(folder)
         yield spark.read.schema(frame.schema).parquet(folder)
     finally:
-        file_system, location = _locate(spark, folder)
+        file_system, location = locate(spark, folder)
         file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def completed_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark finished writing ``folder``, in epoch milliseconds; None if it is absent or half written."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
@@ -84,21 +100,28 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def holds_only_spark_output(spark: SparkSession, folder: str) -> bool:
     """Whether a path is free, or a folder with nothing but part files and markers in it."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return True
-    own = file_system.globStatus(_locate(spark, f"{folder}/{{part-,_,.}}*")[1])
+    own = file_system.globStatus(locate(spark, f"{folder}/{{part-,_,.}}*")[1])
     return len(own) == len(file_system.listStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def _locate(spark: SparkSession, path: str):
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Make an empty file and the folders above it. Returns false if the file was there already."""
+    file_system, location = locate(spark, path)
+    return file_system.createNewFile(location)
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
