@@ -2,11 +2,12 @@
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,22 @@ def freeze_loaded_modules() -> None:
         gc.freeze()
 
 
+def ship_once(spark: SparkSession, function: Callable) -> Callable:
+    """A light stand-in for a function that many jobs run. The function itself is broadcast, and workers keep it."""
+    shared = spark.sparkContext.broadcast(_WithItsCode(function))
+    return lambda *arguments: shared.value(*arguments)
+
+
+class _WithItsCode:
+    """Unpickles as the function that it wraps, also where this package is not installed."""
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._function),)
+
+
 def sum_over_rows(frame: DataFrame, batch_sum: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """One pass of a fit: the sum of ``batch_sum``, an array of a fixed size, over a stored table that has rows.
 

@@ -1,35 +1,43 @@
-"""Gradient-boosted trees for log loss, with many models trained in the same passes over the games.
+"""Gradient-boosted trees for log loss, with many models and training sets in the same passes over the games.
 
 Cuts and leaves follow the second-order, regularised rule of Chen and Guestrin (2016). Each tree is finished before the
-next begins, at one pass per level. In a pass, each task sums its own games' gradients per growing node, feature and
-bin, and Spark adds those sums up; their size is fixed by the settings and the number of features.
+next begins, at one pass per level. In a pass, each task sums its own games' gradients to the right of every cut, and
+Spark adds those sums up; their size is fixed by the settings and the number of features. Only one of two siblings is
+summed, as the other is the rest of their parent.
 
-The games live in an RDD of array blocks. Hundreds of short passes over per-block state would otherwise each pay for
-query planning and for turning rows into arrays.
+The binned games are stored once. Their margins, which are all that changes, lie in a second RDD beside them. Both hold
+blocks of arrays: hundreds of short passes would otherwise each pay for query planning and for turning rows into arrays.
 
 MLlib's boosting is not used. It is first-order, and with one job per level of every tree of every model, a grid search
 would take over a hundred thousand jobs instead of eight hundred.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Row
-
-from launchcast.learning.batches import MAX_SUMS_PER_MERGE, freeze_loaded_modules, tasks_for_cluster, uniform_draws
+from pyspark import RDD, CPickleSerializer, StorageLevel
+
+from launchcast.learning.batches import (
+    MAX_SUMS_PER_MERGE,
+    freeze_loaded_modules,
+    ship_once,
+    tasks_for_cluster,
+    uniform_draws,
+)
+from launchcast.learning.shared_bins import Block, CutMap, SharedGrid
 from launchcast.learning.training_set import TrainingSet
-from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, binned_blocks, logistic, unpack_block
+from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, logistic
 from launchcast.operators.sampling import SEED
+from launchcast.sources import storage
 
 LEAF_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
 
-ROWS_WORTH_A_TASK = 2000
+ROWS_WORTH_A_TASK = 4000
 
 # Storing the margins costs a write; until then every pass applies the newly finished trees again.
 ROUNDS_BETWEEN_STORES = 10
@@ -38,9 +46,15 @@ ROUNDS_BETWEEN_STORES = 10
 _GRADIENT_UNITS = 2**17
 
 # A block's summed curvatures fit into this many bits. Its residuals fit above them in the 53 bits of a double, so one
-# histogram sums both.
+# matrix product sums both.
 _CURVATURE_BITS = 26
 
+# Models of one depth, with the cut of each node and the value of each leaf of their trees, round after round.
+type _Finished = list[tuple[slice, np.ndarray, np.ndarray]]
+
+# A block with each set's log odds per model (row) and game of that set (column).
+type _State = tuple[Block, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class BoostedSettings:
@@ -59,210 +73,192 @@ def fit_boosted_models(
     seed: int = SEED,
     feature_sets: Sequence[Sequence[str]] | None = None,
 ) -> list[list[TreeClassifier]]:
-    """For each training set, one classifier per candidate, confined to its entry of ``feature_sets`` if given.
+    """For each subset of one table, a classifier per candidate, confined to its entry of ``feature_sets`` if given.
 
     Candidates that differ only in their number of rounds share one model.
     """
     n_rounds, depth = max(c.n_rounds for c in candidates), max(c.max_depth for c in candidates)
-    usable = feature_sets or [trainings[0].preprocessing.features] * len(candidates)
-    grown_as = [_Model(replace(c, n_rounds=n_rounds), frozenset(u)) for c, u in zip(candidates, usable, strict=True)]
-    models = list(dict.fromkeys(grown_as))
+    usable = map(frozenset, feature_sets) if feature_sets else [None] * len(candidates)
+    grown_as = [_Model(replace(c, n_rounds=n_rounds), features) for c, features in zip(candidates, usable, strict=True)]
+    models = sorted(dict.fromkeys(grown_as), key=lambda model: -model.settings.max_depth)
     boosters = [_Booster(training, models, seed) for training in trainings]
 
-    spark, n_rows = trainings[0].rows.sparkSession, sum(training.size for training in trainings)
-    n_tasks = max(1, tasks_for_cluster(spark, n_rows, ROWS_WORTH_A_TASK) // len(trainings))
-    owned = [booster.blocks(owner, n_tasks) for owner, booster in enumerate(boosters)]
-    blocks = _store(spark.sparkContext.union(owned))
-    merge_levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), MAX_SUMS_PER_MERGE)))
+    spark, grid = trainings[0].table.sparkSession, SharedGrid(trainings)
+    maps, row_shares = list(map(grid.map_of, trainings)), np.array([[model.settings.row_share] for model in models])
+    advance = ship_once(spark, partial(_advance_margins, maps))
+    sum_gradients = ship_once(spark, partial(_sum_gradients, maps, row_shares, seed))
+    n_tasks = tasks_for_cluster(spark, sum(training.size for training in trainings), ROWS_WORTH_A_TASK)
+    merge_levels = max(1, math.ceil(math.log(n_tasks, MAX_SUMS_PER_MERGE)))
+
+    storage.shared_folder(spark)
+    games, stored_margins = _store(grid.blocks(n_tasks)), []
+    state = games.map(partial(_with_base_margins, [booster.base_margin for booster in boosters], len(models)))
     for tree_round in range(n_rounds):
-        earlier = blocks
         if tree_round and tree_round % ROUNDS_BETWEEN_STORES == 0:
-            updates = [booster.take_margin_update(tree_round) for booster in boosters]
-            blocks = _store(blocks.map(partial(_apply_own, functions=updates)))
+            finished = [booster.take_unstored(tree_round) for booster in boosters]
+            stored_margins.append(_store(state.map(partial(advance, finished))))
+            state = games.zip(stored_margins[-1])
         for level in range(depth):
-            summers = [booster.gradient_summer(tree_round, level) for booster in boosters]
-            sums = blocks.map(partial(_apply_own, functions=summers)).treeAggregate({}, _merge, _merge, merge_levels)
-            for owner, booster in enumerate(boosters):
-                booster.grow(tree_round, level, sums[owner])
-        if earlier is not blocks:
-            earlier.unpersist()
-    blocks.unpersist()
+            trees = [booster.trees_so_far(tree_round, level) for booster in boosters]
+            sums = state.mapPartitions(partial(sum_gradients, tree_round, trees))
+            sums = sums.treeReduce(partial(np.add, dtype=np.int64), merge_levels)
+            for booster, cut_map in zip(boosters, maps, strict=True):
+                own, sums = np.split(sums, [len(cut_map.bin)], axis=-1)
+                booster.grow(tree_round, level, own)
+        if len(stored_margins) > 1:
+            storage.discard_checkpoint(spark, stored_margins.pop(0))
+    for stored in (games, *stored_margins):
+        storage.discard_checkpoint(spark, stored)
     return [booster.classifiers(candidates, [models.index(model) for model in grown_as]) for booster in boosters]
 
 
 class _Model(NamedTuple):
     settings: BoostedSettings
-    features: frozenset[str]
-
-
-class _Block(NamedTuple):
-    """Some games (columns) of training set ``owner``: their bins per feature, and their stored log odds per model.
-
-    Game ``entry_game`` counts in histogram cell ``entry_cell``. Cell 0 takes all games, and the cell of any other cut
-    those in the bin just right of it. The lowest bins, in which most games lie, need no entries.
-    """
-
-    owner: int
-    appids: np.ndarray
-    labels: np.ndarray
-    bins: np.ndarray
-    margins: np.ndarray
-    entry_game: np.ndarray
-    entry_cell: np.ndarray
+    features: frozenset[str] | None
 
 
 class _Booster:
-    """The growing models of one training set. Model ``m`` has its tree of round ``r`` in row ``m * n_rounds + r``."""
+    """The growing models of one training set, the deepest first. Cuts are known by their number in its ``CutMap``."""
 
     def __init__(self, training: TrainingSet, models: Sequence[_Model], seed: int) -> None:
-        self._training, self._seed, self._n_rounds = training, seed, models[0].settings.n_rounds
-        self._depth, self._row_share, self._learning_rate = (
-            np.array([getattr(model.settings, name) for model in models])
-            for name in ("max_depth", "row_share", "learning_rate")
-        )
-        # All possible cuts as a feature and a bin. The first stands for no cut.
-        cut_points = training.preprocessing.cut_points
-        cuts = [(0, NO_CUT), *((feature, n) for feature, points in enumerate(cut_points) for n in range(len(points)))]
-        self._cut_feature, self._cut_bin = np.array(cuts).T
-        self._cuts_before = np.cumsum([0, *map(len, cut_points)])
-        self._offered = np.vstack([_offered_features(model, training.preprocessing.features, seed) for model in models])
-        self._base_margin = math.log(training.class_counts[1] / training.class_counts[0])
-        self._first_tree = np.arange(len(models)) * self._n_rounds
-        self._trees = Trees.unsplit(len(models) * self._n_rounds, int(self._depth.max()))
-        self._stored_rounds = 0
-
-    def blocks(self, owner: int, n_tasks: int) -> RDD:
-        """The training games as blocks, before the first round."""
-        margins = np.full((len(self._first_tree), 1), self._base_margin)
-        packed = binned_blocks(self._training.rows.repartition(n_tasks, "appid"), self._training.preprocessing)
-        return packed.rdd.map(partial(_first_block, owner, margins, self._cuts_before))
-
-    def take_margin_update(self, tree_round: int) -> Callable[[_Block], _Block]:
-        """A function that adds the trees finished since the last call to a block's margins."""
-        finished, self._stored_rounds = self._unstored(tree_round), tree_round
-        return partial(_advance, finished)
-
-    def gradient_summer(self, tree_round: int, level: int) -> Callable[[_Block], dict[int, np.ndarray]]:
-        """What the tasks run on each block to sum its residuals and curvatures per model, node and cell."""
-        models, seed, finished = np.flatnonzero(self._depth > level), self._seed, self._unstored(tree_round)
-        feature, cut, _ = self._arrays(self._first_tree[models] + tree_round, level)
-        row_share, shape = self._row_share[models, None], (len(models), 2**level, len(self._cut_bin))
-
-        def sum_gradients(block: _Block) -> dict[int, np.ndarray]:
-            probability = logistic(_advance(finished, block).margins[models])
-            residual = np.rint((block.labels - probability) * _GRADIENT_UNITS)
-            curvature = np.rint(probability * (1 - probability) * _GRADIENT_UNITS)
-            sampled = uniform_draws(block.appids, np.array([tree_round]), seed) < row_share
-            gradients = (residual * 2**_CURVATURE_BITS + curvature) * sampled
-            first_cells = _nodes(feature, cut, block.bins).astype(np.intp) * shape[2]
-
-            game, cell = block.entry_game.astype(np.intp), block.entry_cell.astype(np.intp)
-            sums = [
-                np.bincount(first.take(game) + cell, own.take(game), shape[1] * shape[2])
-                for first, own in zip(first_cells, gradients, strict=True)
-            ]
-            packed = np.array(sums, np.int64).reshape(shape)
-            return {block.owner: np.stack([packed >> _CURVATURE_BITS, packed % 2**_CURVATURE_BITS], dtype=np.int32)}
-
-        return sum_gradients
+        self.base_margin = math.log(training.class_counts[1] / training.class_counts[0])
+        self._depth = np.array([model.settings.max_depth for model in models])
+        self._learning_rate = np.array([[model.settings.learning_rate] for model in models])
+        prepared = training.preprocessing
+        cuts = [(feature, n) for feature, points in enumerate(prepared.cut_points) for n in range(len(points))]
+        self._cut_feature, self._cut_bin = np.array([(0, NO_CUT), *cuts]).T
+        # These three are indexed by round, then model.
+        self._offered = np.stack([_offered_features(model, prepared.features, seed) for model in models], axis=1)
+        self._cuts = np.zeros((*self._offered.shape[:2], 2 ** self._depth[0]), np.min_scalar_type(len(cuts)))
+        self._values = np.zeros((*self._offered.shape[:2], 2 << self._depth[0]), np.float32)
+        self._parent_sums, self._stored_rounds = np.empty(0), 0
+
+    def take_unstored(self, tree_round: int) -> _Finished:
+        """The trees that were finished since the last call."""
+        finished, self._stored_rounds = self._unstored(tree_round, 0), tree_round
+        return finished
+
+    def trees_so_far(self, tree_round: int, level: int) -> tuple[_Finished, np.ndarray]:
+        """For the models that grow a level: the trees that their stored margins lack, and the cuts above the level."""
+        return self._unstored(tree_round, level), self._cuts[tree_round, self._depth > level, : 2**level]
 
     def grow(self, tree_round: int, level: int, sums: np.ndarray) -> None:
         """Give each node of a level the cut with the highest gain, and its two children their Newton steps."""
-        running = sums.cumsum(axis=-1, dtype=np.int64)
-        right = (running.take(self._cuts_before[self._cut_feature + 1], axis=-1) - running + sums) / _GRADIENT_UNITS
+        right, models = sums / _GRADIENT_UNITS, slice(sums.shape[1])
+        if level:
+            siblings = np.stack([self._parent_sums[:, models] - right, right], axis=3)
+            right = siblings.reshape(*sums.shape[:2], 2**level, -1)
+        self._parent_sums = right.copy()
         right[..., 0] = 0
-        left = sums[..., :1] / _GRADIENT_UNITS - right
+        left = self._parent_sums[..., :1] - right
 
-        models, trees = np.flatnonzero(self._depth > level), self._trees
-        rows = self._first_tree[models] + tree_round
         left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
-        offered = self._offered[rows, None].take(self._cut_feature, axis=2)
+        offered = self._offered[tree_round, models, None].take(self._cut_feature, axis=2)
         allowed = offered & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE)
         allowed[..., 0] = True
         best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=2)
 
-        nodes, children = slice(2**level, 2 << level), slice(2 << level, 4 << level)
-        trees.feature[rows, nodes], trees.cut[rows, nodes] = self._cut_feature[best], self._cut_bin[best]
         steps = np.dstack([np.take_along_axis(side, best[..., None], axis=2) for side in (left_step, right_step)])
-        trees.value[rows, children] = self._learning_rate[models, None] * steps.reshape(len(rows), -1)
+        nodes, children = slice(2**level, 2 << level), slice(2 << level, 4 << level)
+        self._cuts[tree_round, models, nodes] = best
+        self._values[tree_round, models, children] = self._learning_rate[models] * steps.reshape(len(best), -1)
 
     def classifiers(self, candidates: Sequence[BoostedSettings], models: Sequence[int]) -> list[TreeClassifier]:
         """Each candidate as the first rounds of the model with the corresponding number."""
-        grown = [
-            self._trees.select(first + np.arange(self._n_rounds), int(depth))
-            for first, depth in zip(self._first_tree, self._depth, strict=True)
-        ]
+        grown = []
+        for model, depth in enumerate(self._depth):
+            cuts, values = self._cuts[:, model, : 2**depth], self._values[:, model, : 2 << depth]
+            grown.append(Trees(np.int16(self._cut_feature[cuts]), np.uint8(self._cut_bin[cuts]), values.copy()))
         return [
-            TreeClassifier(grown[model], candidate.n_rounds, candidate.max_depth, self._base_margin)
+            TreeClassifier(grown[model], candidate.n_rounds, candidate.max_depth, self.base_margin)
             for candidate, model in zip(candidates, models, strict=True)
         ]
 
-    def _unstored(self, tree_round: int) -> list[tuple[np.ndarray, ...]]:
-        """The models of each depth, with the arrays of their finished trees that the stored margins lack."""
-        rounds = np.arange(self._stored_rounds, tree_round)
-        by_depth = {int(depth): np.flatnonzero(self._depth == depth) for depth in np.unique(self._depth) if len(rounds)}
-        return [
-            (models, *self._arrays((rounds[:, None] + self._first_tree[models]).ravel(), depth))
-            for depth, models in by_depth.items()
-        ]
-
-    def _arrays(self, rows: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        trees = self._trees.select(rows, depth)
-        return trees.feature, trees.cut, trees.value[:, 2**depth :]
+    def _unstored(self, tree_round: int, level: int) -> _Finished:
+        rounds, finished = slice(self._stored_rounds, tree_round), []
+        for depth in set(self._depth[self._depth > level]) if tree_round > self._stored_rounds else ():
+            models = slice(int((self._depth > depth).sum()), int((self._depth >= depth).sum()))
+            cuts, leaves = self._cuts[rounds, models, : 2**depth], self._values[rounds, models, 2**depth : 2 << depth]
+            finished.append((models, cuts.reshape(-1, 2**depth), leaves.reshape(-1, 2**depth)))
+        return finished
 
 
 def _offered_features(model: _Model, features: Sequence[str], seed: int) -> np.ndarray:
     """Whether each round (row) may cut on each feature (column)."""
-    lots = np.random.default_rng(seed).random((model.settings.n_rounds, len(features)))
-    lots[:, [name not in model.features for name in features]] = np.inf
-    return lots.argsort(axis=1).argsort(axis=1) < max(1, int(model.settings.feature_share * len(model.features)))
+    is_usable = np.array([model.features is None or name in model.features for name in features])
+    lots = np.where(is_usable, np.random.default_rng(seed).random((model.settings.n_rounds, len(features))), np.inf)
+    return lots.argsort(axis=1).argsort(axis=1) < max(1, int(model.settings.feature_share * is_usable.sum()))
 
 
 def _store(blocks: RDD) -> RDD:
     """Have the next pass cache and checkpoint the blocks, so that a lost executor costs a read and not all rounds."""
+    # Unless both sides are pickled item by item, `zip` sends each through a Python worker of its own in every pass.
+    blocks = blocks._reserialize(CPickleSerializer())
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     return blocks
 
 
-def _apply_own[T](block: _Block, functions: Sequence[Callable[[_Block], T]]) -> T:
-    freeze_loaded_modules()
-    return functions[block.owner](block)
-
-
-def _merge(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    return sums | {owner: _add(sums[owner], part) if owner in sums else part for owner, part in more.items()}
+def _with_base_margins(base_margins: Sequence[float], n_models: int, block: Block) -> _State:
+    sizes = block[2].sum(axis=1)
+    return block, [np.full((n_models, size), margin) for size, margin in zip(sizes, base_margins, strict=True)]
 
 
-def _add(sums: np.ndarray, more: np.ndarray) -> np.ndarray:
-    """The sum, in 32 bits for as long as it fits, which halves what a small task sends."""
-    total = np.add(sums, more, dtype=np.int64)
-    return total.astype(np.int32) if np.abs(total).max() < 2**31 else total
+def _advance_margins(maps: Sequence[CutMap], finished: Sequence[_Finished], state: _State) -> list[np.ndarray]:
+    (_, _, members, bins), margins = state
+    sides = (cut_map.sides(bins.compress(own, axis=1)) for cut_map, own in zip(maps, members, strict=True))
+    return list(map(_add_trees, margins, finished, sides))
 
 
-def _first_block(owner: int, margins: np.ndarray, cuts_before: np.ndarray, packed: Row) -> _Block:
-    appids, labels, bins = unpack_block(*packed)
-    game, feature = np.nonzero(bins)
-    entry_game = np.concatenate([np.arange(len(appids)), game]).astype(np.uint16)
-    entry_cell = np.concatenate([np.zeros(len(appids)), cuts_before[feature] + bins[game, feature]])
-    entries = entry_game, entry_cell.astype(np.min_scalar_type(cuts_before[-1]))
-    return _Block(owner, appids, labels, bins.T.copy(), np.tile(margins, len(appids)), *entries)
+def _sum_gradients(
+    maps: Sequence[CutMap],
+    row_shares: np.ndarray,
+    seed: int,
+    tree_round: int,
+    trees: Sequence[tuple[_Finished, np.ndarray]],
+    partition: Iterator[_State],
+) -> Iterator[np.ndarray]:
+    """The residuals and the curvatures, per model, root or right child, and cut of each set, of the games to its right.
 
-
-def _advance(finished: Sequence[tuple[np.ndarray, ...]], block: _Block) -> _Block:
-    margins = block.margins.copy()
-    for models, feature, cut, leaf_values in finished:
-        leaves = _nodes(feature, cut, block.bins) + np.arange(len(cut))[:, None] * cut.shape[1]
-        for values in leaf_values.take(leaves).reshape(-1, len(models), len(block.appids)):
-            margins[models] += values
-    return block._replace(margins=margins)
-
-
-def _nodes(feature: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    The first cut of a set takes all games of the node.
+    """
+    freeze_loaded_modules()
+    total = 0
+    for (appids, labels, members, bins), stored_margins in partition:
+        draws, sums = uniform_draws(appids, np.array([tree_round]), seed)[0], []
+        for cut_map, own, margins, (finished, cuts) in zip(maps, members, stored_margins, trees, strict=True):
+            sides, (n_models, n_nodes) = cut_map.sides(bins.compress(own, axis=1)), cuts.shape
+            probability = logistic(_add_trees(margins[:n_models], finished, sides))
+            residual = np.rint((labels[own] - probability) * _GRADIENT_UNITS)
+            curvature = np.rint(probability * (1 - probability) * _GRADIENT_UNITS)
+            gradients = (residual * 2**_CURVATURE_BITS + curvature) * (draws[own] < row_shares[:n_models])
+
+            summed = np.arange(min(1, n_nodes - 1), n_nodes, 2)
+            by_node = gradients[:, None] * (_places(cuts, sides)[:, None] == summed[:, None])
+            sides[0] = True
+            product = by_node.reshape(n_models * len(summed), -1) @ sides.T.astype(float)
+            sums.append(product.reshape(n_models, len(summed), -1))
+        packed = np.concatenate(sums, axis=-1).astype(np.int64)
+        total = total + np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)])
+    if isinstance(total, np.ndarray):
+        # Sums that fit 32 bits halve what a small task sends.
+        yield total.astype(np.int32) if np.abs(total).max() < 2**31 else total
+
+
+def _add_trees(margins: np.ndarray, finished: _Finished, sides: np.ndarray) -> np.ndarray:
+    margins = margins.copy()
+    for models, cuts, leaves in finished:
+        reached = leaves.take(_places(cuts, sides) + np.arange(0, leaves.size, leaves.shape[1])[:, None])
+        for first in range(0, len(reached), n_models := models.stop - models.start):
+            margins[models] += reached[first : first + n_models]
+    return margins
+
+
+def _places(cuts: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """Each game's place in the last level of each tree. On shallow trees, testing every node beats walking down."""
-    place = np.zeros((len(cut), bins.shape[1]), np.min_scalar_type(cut.shape[1]))
-    for level in range(cut.shape[1].bit_length() - 1):
+    place = np.zeros((len(cuts), sides.shape[1]), np.min_scalar_type(cuts.shape[1]))
+    for level in range(cuts.shape[1].bit_length() - 1):
         goes_right = np.zeros(place.shape, bool)
-        for node in range(2**level, 2 << level):
-            goes_right |= (place == node - 2**level) & (bins[feature[:, node]] > cut[:, node, None])
+        for node in range(2**level):
+            goes_right |= (place == node) & sides[cuts[:, 2**level + node]]
         place += place + goes_right
     return place

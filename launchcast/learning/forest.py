@@ -85,7 +85,7 @@ def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], see
     forests = {settings: Trees.unsplit(n_trees, depth) for settings in dict.fromkeys(grown_as.values())}
     growing = dict(enumerate(batch for entry in forests.items() for batch in _plant(*entry, training, seed)))
 
-    n_cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    n_cores = training.table.sparkSession.sparkContext.defaultParallelism
     rows, n_lanes = _deal_into_lanes(training, min(n_cores, math.ceil(n_trees / TREES_PER_BATCH)))
     for level in range(depth):
         batches = {key: _as_shipped(batch, level) for key, batch in growing.items() if batch.is_open.any()}
@@ -113,7 +113,7 @@ def _plant(settings: ForestSettings, forest: Trees, training: TrainingSet, seed:
 
 def _deal_into_lanes(training: TrainingSet, min_tasks: int) -> tuple[DataFrame, int]:
     """Store the binned games. If they make too few tasks, repeat each shard in lanes that share out the batches."""
-    n_shards = tasks_for_cluster(training.rows.sparkSession, training.size, ROWS_WORTH_A_TASK)
+    n_shards = tasks_for_cluster(training.table.sparkSession, training.size, ROWS_WORTH_A_TASK)
     n_lanes = math.ceil(min_tasks / n_shards)
     blocks = binned_blocks(training.rows.repartition(n_shards, "appid"), training.preprocessing)
     laned = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))

@@ -40,12 +40,16 @@ SAVED_MODEL = """
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: its usual settings, the values that tuning tries, and the function that fits candidates."""
+    """A kind of model: its usual settings, the values that tuning tries, and the function that fits candidates.
+
+    If it ``takes_many_passes``, a search fits all training games along with the folds instead of refitting after them.
+    """
 
     name: str
     default: Settings
     choices: Mapping[str, Sequence]
     fit_candidates: Callable[..., Sequence[Sequence[Classifier]]]
+    takes_many_passes: bool = False
 
     @property
     def grid(self) -> list[Settings]:
@@ -68,13 +72,17 @@ class Family:
         """A model with ``settings``, or with the usual ones."""
         settings = settings or self.default
         [[classifier]] = self.fit_all([training], [settings])
+        return self.model(training, settings, classifier)
+
+    def model(self, training: TrainingSet, settings: Settings, classifier: Classifier) -> "Model":
+        """A classifier of :meth:`fit_all` as a model."""
         return Model(self.name, settings, training.digest, training.preprocessing, classifier)
 
 
 def _side_by_side(
     fit: Callable[..., Sequence[Classifier]], trainings: Sequence[TrainingSet], candidates: Sequence[Settings]
 ) -> list[Sequence[Classifier]]:
-    return run_together(trainings[0].rows.sparkSession, [partial(fit, training, candidates) for training in trainings])
+    return run_together(trainings[0].table.sparkSession, [partial(fit, own, candidates) for own in trainings])
 
 
 # The three kinds of model, each with the values that tuning tries for its settings.
@@ -107,6 +115,7 @@ BOOSTED = Family(
         "feature_share": (0.8, 0.9),
     },
     fit_boosted_models,
+    takes_many_passes=True,
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, FOREST, BOOSTED)}
 

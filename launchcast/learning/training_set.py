@@ -4,6 +4,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,11 @@ class Preprocessing:
         parts = [slice(number * len(features), (number + 1) * len(features)) for number in range(len(subsets))]
         return [cls(features, medians[part], cut_points[part]) for part in parts]
 
+    def restricted_to(self, features: Sequence[str]) -> Self:
+        """What was learned about those of ``features`` that are known here, in their order."""
+        positions = [self.features.index(name) for name in features if name in self.features]
+        return type(self)(*([known[n] for n in positions] for known in (self.features, self.medians, self.cut_points)))
+
     @property
     def fills(self) -> dict[str, float]:
         """Each feature's median by name."""
@@ -63,22 +69,31 @@ class Preprocessing:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``appid``, ``is_successful`` and ``features``, which each learner stores in the form that it needs."""
+    """A ``subset`` of the rows of a stored, labelled feature ``table``, which each learner stores in its own form."""
 
-    rows: DataFrame
+    table: DataFrame
+    subset: Column
     preprocessing: Preprocessing
     class_counts: dict[int, int]
     digest: str
 
     @classmethod
-    def of(cls, table: DataFrame, preprocessing: Preprocessing | None = None, n_bins: int = N_BINS) -> Self:
-        """Prepare the labelled rows of a stored feature table. Their ``preprocessing`` is learned unless given."""
+    def of(cls, table: DataFrame, n_bins: int = N_BINS) -> Self:
+        """Prepare a whole table."""
+        steps = [partial(Preprocessing.fit_each, table, [F.lit(True)], n_bins), partial(census, table)]
+        [learned], counted = run_together(table.sparkSession, steps)
+        return cls(table, F.lit(True), learned, *counted)
 
-        def learn() -> Preprocessing:
-            return preprocessing or Preprocessing.fit_each(table, [F.lit(True)], n_bins)[0]
+    @classmethod
+    def each(cls, table: DataFrame, subsets: Sequence[Column], learned: Sequence[Preprocessing]) -> list[Self]:
+        """Prepare several subsets of a table, each with what was ``learned`` from it."""
+        counted = run_together(table.sparkSession, [partial(census, table.where(subset)) for subset in subsets])
+        return [cls(table, subset, own, *counts) for subset, own, counts in zip(subsets, learned, counted, strict=True)]
 
-        learned, (counts, digest) = run_together(table.sparkSession, [learn, lambda: census(table)])
-        return cls(table.select(*_key_and_label(), learned.vector().alias("features")), learned, counts, digest)
+    @property
+    def rows(self) -> DataFrame:
+        """``appid``, ``is_successful`` and the list of ``features`` of each game."""
+        return self.table.where(self.subset).select(*_key_and_label(), self.preprocessing.vector().alias("features"))
 
     @property
     def size(self) -> int:
