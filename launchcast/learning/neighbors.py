@@ -5,14 +5,16 @@ headings, sorts the filings, and cuts that order into blocks of a fixed size. A
 each point's best few. Two kinds of pass take turns. A sweep files points under newly drawn heavy terms. A refinement
 files them under their neighbours so far, so that neighbours of neighbours meet.
 
-Passes go on until the recall, measured exactly for some probe games against all points, is high enough. A larger or
-more diffuse catalog needs more of them.
+Later passes search only around the points whose lists have changed of late, and return only what improves a list. They
+go on until the recall, measured exactly for some probe games against all points, is high enough. A larger or more
+diffuse catalog needs more of them. The exact result takes one more pass, in which every two blocks meet.
 """
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,16 +27,19 @@ from launchcast.functions.columns import as_rows, constant_list
 from launchcast.learning.batches import as_triplets, tasks_for_cluster
 from launchcast.learning.terms import TagVectors, sparse_entries
 from launchcast.operators.ordering import running_totals
-from launchcast.operators.records import look_up, top_per_key
+from launchcast.operators.records import look_up, top_per_key, with_keys_in
 from launchcast.operators.sampling import SEED
 from launchcast.sources.storage import materialize
 
 N_NEIGHBORS = 15
 TARGET_RECALL = 0.96
-MIN_RECALL = 0.9
 PATIENCE = 4
 N_PROBES = 400
 
+# A point stops asking once this many passes have left its list alone, unless they raised the recall by too little.
+SETTLED_AFTER = 2
+MIN_PROGRESS = 0.01
+
 BLOCK_SIZE = 2048
 FILINGS_PER_POINT = 5
 POINTS_WORTH_A_TASK = 400
@@ -65,34 +70,41 @@ class NeighborGraph:
 
     @classmethod
     def build(
-        cls, vectors: TagVectors, n_neighbors: int = N_NEIGHBORS, seed: int = SEED, block_size: int = BLOCK_SIZE
+        cls,
+        vectors: TagVectors,
+        n_neighbors: int = N_NEIGHBORS,
+        seed: int = SEED,
+        block_size: int = BLOCK_SIZE,
+        target_recall: float = TARGET_RECALL,
     ) -> Self:
-        """Search until the probes' recall reaches ``TARGET_RECALL``, or has not risen for ``PATIENCE`` passes.
+        """Search until the probes' recall reaches ``target_recall``.
 
-        If it stalls below ``MIN_RECALL``, the search fails instead of returning poor neighbours.
+        A target of 1 gives the exact result, at a cost that grows with the square of the catalog. So does a search
+        whose recall has not risen for ``PATIENCE`` passes.
         """
         entries = sparse_entries("vector")
         keyed = vectors.games.select("appid", entries.alias("entries"), F.md5(entries.cast("string")).alias("key"))
         merged = keyed.groupBy("key", "entries").agg(F.min("appid").alias("point"), F.count("*").alias("n_games"))
         points, games = materialize(merged), keyed.select("appid", "key")
         n_points, origin = points.select(F.count("*"), F.min(F.when(F.size("entries") == 0, F.col("point")))).first()
-        search = _Search(points, n_points, origin, len(vectors.vocabulary.terms), n_neighbors, block_size)
-
-        def best_of(found: DataFrame) -> DataFrame:
-            candidates = found.repartition("point").distinct()
-            return materialize(top_per_key(candidates, ["point"], ["distance", "neighbor"], n_neighbors))
+        unlisted = points.withColumns({"reach": F.lit(math.inf), "asks": F.lit(True)})
+        search = _Search(unlisted, n_points, origin, len(vectors.vocabulary.terms), n_neighbors, block_size)
 
-        first_steps = [lambda: search.probe(games, seed), lambda: best_of(search.sweep(seed))]
+        first_steps = [lambda: search.probe(games, seed), lambda: search.best_of(search.sweep(seed), 0)]
         probes, edges = run_together(points.sparkSession, first_steps)
         recalls = [probes.recall(edges)]
-        while recalls[-1] < TARGET_RECALL and (len(recalls) <= PATIENCE or recalls[-1] > recalls[-1 - PATIENCE]):
-            log.info("Neighbour recall after pass %d: %.3f", len(recalls), recalls[-1])
-            found = search.refine(edges) if len(recalls) % 2 == 0 else search.sweep(seed + len(recalls))
-            edges = best_of(found.unionByName(edges.drop("rank")))
+        while recalls[-1] < target_recall < 1 and _progress(recalls, PATIENCE) > 0:
+            log.info("Neighbour recall after pass %d: %.3f", number := len(recalls), recalls[-1])
+            since = number - SETTLED_AFTER if _progress(recalls, SETTLED_AFTER) >= MIN_PROGRESS else 0
+            around = search.around_changes(edges, since)
+            found = around.refine(edges) if number % 2 == 0 else around.sweep(seed + number)
+            edges = search.best_of(found, number, edges)
             recalls.append(probes.recall(edges))
-        if recalls[-1] < MIN_RECALL:
-            raise RuntimeError(f"The neighbour search stalled at a recall of {recalls[-1]:.3f}: raise the block size.")
         log.info("The neighbour search ended after %d passes at a recall of %.3f", len(recalls), recalls[-1])
+        if recalls[-1] < target_recall < 1:
+            log.warning("The neighbour search stalled, and is finished exactly. A larger block size may be faster.")
+        if recalls[-1] < target_recall or target_recall >= 1:
+            edges = search.best_of(search.around_changes(edges, 0).exhaust(), len(recalls), edges)
         return cls(games, points, edges.select("point", "neighbor", "distance"), n_points, n_neighbors)
 
     def nearest_games(self) -> DataFrame:
@@ -128,6 +140,10 @@ class NeighborGraph:
         return look_up(self.games, keyed, "key", spread_by="appid").drop("key")
 
 
+def _progress(recalls: list[float], n_passes: int) -> float:
+    return recalls[-1] - recalls[-1 - n_passes] if len(recalls) > n_passes else math.inf
+
+
 @dataclass(frozen=True)
 class _Probes:
     """Randomly drawn games, each as its ``point`` and that point's ``n_games``, and the true edges of those points."""
@@ -155,7 +171,10 @@ class _Probes:
 
 @dataclass(frozen=True)
 class _Search:
-    """The points to search. ``origin`` is the id of the zero vector, if some game has no vocabulary term."""
+    """The points to search. ``origin`` is the id of the zero vector, if some game has no vocabulary term.
+
+    Two points are compared if one of them ``asks``, and a point takes only neighbours nearer than its ``reach``.
+    """
 
     points: DataFrame
     n_points: int
@@ -163,6 +182,24 @@ class _Search:
     n_terms: int
     n_neighbors: int
     block_size: int
+    all_ask: bool = True
+
+    def best_of(self, found: DataFrame, number: int, ranked_edges: DataFrame | None = None) -> DataFrame:
+        """Store the best of what a pass ``found`` and of the edges so far, each with the pass it was ``found_in``."""
+        edges = found.withColumn("found_in", F.lit(number))
+        if ranked_edges is not None:
+            edges = edges.unionByName(ranked_edges.drop("rank"))
+        candidates = edges.repartition("point").groupBy(*found.columns).agg(F.min("found_in").alias("found_in"))
+        return materialize(top_per_key(candidates, ["point"], ["distance", "neighbor"], self.n_neighbors))
+
+    def around_changes(self, ranked_edges: DataFrame, since: int) -> Self:
+        """A search for better edges than these, by the points whose lists changed in the pass ``since`` or later."""
+        lists = ranked_edges.groupBy("point").agg(
+            F.max(F.when(F.col("rank") == self.n_neighbors, F.col("distance"))).alias("reach"),
+            ((F.max("found_in") >= since) | (F.count("*") < self.n_neighbors)).alias("asks"),
+        )
+        points = self.points.drop("reach", "asks").join(lists, "point", "left")
+        return replace(self, points=points.fillna({"reach": math.inf, "asks": True}), all_ask=since <= 0)
 
     def sweep(self, seed: int) -> DataFrame:
         """Search blocks of points that share a drawn term. Those that share their next terms too lie side by side."""
@@ -180,6 +217,14 @@ class _Search:
         filings = ranked_edges.where(F.col("rank") <= FILINGS_PER_POINT).select(filed).distinct()
         return self._search_blocks(filings, ["heading", "point"])
 
+    def exhaust(self) -> DataFrame:
+        """Deal the points into hands of about a block's size, and search every two hands together."""
+        n_hands = max(1, math.ceil(self.n_points / self.block_size))
+        own, other = F.pmod(F.xxhash64("point"), n_hands), F.col("other")
+        seats = self.points.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_hands - 1))))
+        block = F.least(own, other) * n_hands + F.greatest(own, other)
+        return self._search_seats(seats.withColumns({"block": block, "asks": own <= other}), self.n_points * n_hands)
+
     def probe(self, games: DataFrame, seed: int) -> _Probes:
         """Draw up to ``N_PROBES`` games, and search all points for their true neighbours."""
         n_terms, n_neighbors = self.n_terms, self.n_neighbors
@@ -197,24 +242,27 @@ class _Search:
 
     def _search_blocks(self, filings: DataFrame, order: list[str]) -> DataFrame:
         """Edges from each point to the nearest points in each of its blocks. Only ids are sorted; vectors move once."""
-        origin, n_terms, n_neighbors = self.origin, self.n_terms, self.n_neighbors
-
-        def search_block(block: pa.Table) -> pa.Table:
-            points = _dense(block, n_terms)
-            return _nearest(points, points, n_neighbors)
-
+        if not self.all_ask:
+            asked = filings.join(self.points.where("asks"), "point", "left_semi").select("heading").distinct()
+            filings = with_keys_in(filings, materialize(asked))
         placed = running_totals(filings, [], order, {"place": F.lit(1)})
         even_size = F.col("total_place") / F.ceil(F.col("total_place") / self.block_size)
         seats = placed.select(F.floor((F.col("place") - 1) / even_size).alias("block"), "point")
-        if origin is not None:
+        if self.origin is not None:
             # The zero vector shares no term with any point, yet is nearer than most. It joins every block.
-            seats = seats.union(seats.select("block", F.lit(origin)).distinct())
-        return (
-            seats.join(self.points.drop("key"), "point")
-            .repartition(tasks_for_cluster(seats.sparkSession, self.n_points, POINTS_WORTH_A_TASK), "block")
-            .groupBy("block")
-            .applyInArrow(search_block, _EDGES)
-        )
+            seats = seats.union(seats.select("block", F.lit(self.origin)).distinct())
+        return self._search_seats(seats.join(self.points, "point"), self.n_points)
+
+    def _search_seats(self, seats: DataFrame, n_rows: int) -> DataFrame:
+        n_terms, n_neighbors = self.n_terms, self.n_neighbors
+
+        def search_block(block: pa.Table) -> pa.Table:
+            points = _dense(block, n_terms)
+            asking, others = (_Points(*(column[own] for column in points)) for own in (points.asks, ~points.asks))
+            return pa.concat_tables([_nearest(asking, points, n_neighbors), _nearest(others, asking, n_neighbors)])
+
+        n_tasks = tasks_for_cluster(seats.sparkSession, n_rows, POINTS_WORTH_A_TASK)
+        return seats.drop("key").repartition(n_tasks, "block").groupBy("block").applyInArrow(search_block, _EDGES)
 
 
 def _terms_in_drawn_order(seed: int) -> Column:
@@ -230,6 +278,8 @@ def _terms_in_drawn_order(seed: int) -> Column:
 class _Points(NamedTuple):
     ids: np.ndarray
     n_games: np.ndarray
+    reach: np.ndarray
+    asks: np.ndarray
     vectors: np.ndarray
 
 
@@ -239,11 +289,12 @@ def _dense(points: pa.Table | pa.RecordBatch, n_terms: int) -> _Points:
     vectors = np.zeros((points.num_rows, n_terms))
     vectors[rows, positions] = np.rint(values / _GRID) * _GRID
     ids, first_rows = np.unique(points["point"].to_numpy(), return_index=True)
-    return _Points(ids, points["n_games"].to_numpy()[first_rows], vectors[first_rows])
+    columns = [np.asarray(points[name]) for name in ("n_games", "reach", "asks")]
+    return _Points(ids, *(column[first_rows] for column in (*columns, vectors)))
 
 
 def _nearest(asking: _Points, others: _Points, limit: int) -> pa.Table:
-    """Edges from each of some points to its ``limit`` nearest among ``others``, itself excepted."""
+    """Edges from each of some points to its ``limit`` nearest among ``others`` within its reach, itself excepted."""
     shared = asking.vectors.any(axis=0) & others.vectors.any(axis=0)
     squared = (-2 * asking.vectors[:, shared]) @ others.vectors[:, shared].T
     squared += np.square(others.vectors).sum(axis=1)
@@ -252,7 +303,7 @@ def _nearest(asking: _Points, others: _Points, limit: int) -> pa.Table:
     columns = np.argpartition(squared, limit - 1, axis=1)[:, :limit]
     own_squares = np.square(asking.vectors).sum(axis=1, keepdims=True)
     distances = np.sqrt(np.take_along_axis(squared, columns, axis=1) + own_squares)
-    rows, slots = np.nonzero(np.isfinite(distances))
+    rows, slots = np.nonzero(distances < asking.reach[:, None])
     found = columns[rows, slots]
     edges = [asking.ids[rows], others.ids[found], distances[rows, slots], others.n_games[found]]
     return pa.table(edges, ["point", "neighbor", "distance", "n_games"])

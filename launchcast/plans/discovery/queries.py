@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcast.concurrency import run_together
 from launchcast.learning import clusters, layout, projection, structure, terms
-from launchcast.learning.neighbors import N_NEIGHBORS, NeighborGraph
+from launchcast.learning.neighbors import BLOCK_SIZE, N_NEIGHBORS, TARGET_RECALL, NeighborGraph
 from launchcast.learning.terms import TagVectors, TagVocabulary, WordCounts
 from launchcast.learning.topics import TopicModel
 from launchcast.plans.discovery.jobs import STRUCTURE, structured_games
@@ -41,14 +41,27 @@ def tag_principal_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.principal_map(TagVectors.fit(_tagged(spark, data_dir)))
 
 
-def tag_neighbors(spark: SparkSession, data_dir: str, n_neighbors: int = N_NEIGHBORS) -> DataFrame:
-    """Each tagged game's most similar games. Distances are exact; a few of the true neighbours may be missed."""
-    return NeighborGraph.build(TagVectors.fit(_tagged(spark, data_dir)), n_neighbors).nearest_games()
+def tag_neighbors(
+    spark: SparkSession,
+    data_dir: str,
+    n_neighbors: int = N_NEIGHBORS,
+    block_size: int = BLOCK_SIZE,
+    target_recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Each tagged game's most similar games, with their exact distances.
+
+    About ``target_recall`` of the rows are true neighbours; at 1, all are.
+    """
+    vectors = TagVectors.fit(_tagged(spark, data_dir))
+    return NeighborGraph.build(vectors, n_neighbors, block_size=block_size, target_recall=target_recall).nearest_games()
 
 
-def tag_neighbor_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_neighbor_map(
+    spark: SparkSession, data_dir: str, block_size: int = BLOCK_SIZE, target_recall: float = TARGET_RECALL
+) -> DataFrame:
     """Each tagged game's position on a map that keeps similar games together."""
-    return layout.neighbor_map(TagVectors.fit(_tagged(spark, data_dir)))
+    vectors = TagVectors.fit(_tagged(spark, data_dir))
+    return layout.neighbor_map(vectors, block_size=block_size, target_recall=target_recall)
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
