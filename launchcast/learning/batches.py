@@ -3,7 +3,7 @@
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ def tasks_for_cluster(spark: SparkSession, n_rows: int, rows_worth_a_task: int)
     return min(task_count(n_rows, rows_worth_a_task), enough)
 
 
-def pin_layout(games: DataFrame, n_tasks: int) -> DataFrame:
-    """Store ``games`` in a partitioning and order that depend on their ids alone, as seeded MLlib fits require."""
-    return materialize(games.repartition(n_tasks, "appid").sortWithinPartitions("appid"))
+def pin_layout(games: DataFrame, n_tasks: int, key: Sequence[str] = ("appid",)) -> DataFrame:
+    """Store ``games`` in a partitioning and order that depend on their ``key`` alone, as seeded MLlib fits require."""
+    return materialize(games.repartition(n_tasks, *key).sortWithinPartitions(*key))
 
 
 def freeze_loaded_modules() -> None:

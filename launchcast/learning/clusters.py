@@ -14,7 +14,8 @@ from launchcast.concurrency import run_together
 from launchcast.functions.arrays import or_empty
 from launchcast.functions.columns import constant_list
 from launchcast.functions.labels import cluster_name, success_text
-from launchcast.learning.terms import TagVectors, sparse_entries
+from launchcast.learning.batches import pin_layout, task_count
+from launchcast.learning.terms import TAG_VECTORS_WORTH_A_TASK, TagVectors, sparse_entries
 from launchcast.operators.cleaning import labelled
 from launchcast.operators.rates import rate_by
 from launchcast.operators.records import top_per_key
@@ -28,6 +29,7 @@ MAX_ITERATIONS = 300
 
 # With MLlib's default of 2 seeding steps, most starts on sparse tag vectors end with two kinds in one cluster.
 SEEDING_STEPS = 5
+MIN_SEEDING_ROWS = 200
 
 
 def cluster_games(
@@ -122,26 +124,42 @@ def _topic_columns(structure: DataFrame) -> list[str]:
 
 def _best_clustering(vectors: TagVectors, n_clusters: int, n_starts: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The games with their ``centre``, and each centre's ``cluster_id``, ``mean`` and the square of that mean."""
+    merged = _merged_vectors(vectors)
 
     def start(number: int) -> KMeansModel:
         settings = {"k": n_clusters, "maxIter": MAX_ITERATIONS, "initSteps": SEEDING_STEPS, "seed": seed + number}
         # The block solver, which MLlib may pick by itself, fails on fewer distinct vectors than clusters.
-        return KMeans(featuresCol="vector", predictionCol="centre", solver="row", **settings).fit(vectors.games)
+        k_means = KMeans(featuresCol="vector", weightCol="n_games", predictionCol="centre", solver="row", **settings)
+        return k_means.fit(merged)
 
     starts = run_together(vectors.games.sparkSession, [partial(start, number) for number in range(n_starts)])
-    assigned = min(starts, key=lambda model: model.summary.trainingCost).transform(vectors.games)
+    best = min(starts, key=lambda model: model.summary.trainingCost)
 
     by_size = Window.orderBy(F.desc("n_games"), "first_appid")
     means = (
-        assigned.groupBy("centre")
+        best.transform(merged)
+        .groupBy("centre")
         .agg(
-            F.count("*").alias("n_games"),
+            F.round(F.sum("n_games")).alias("n_games"),
             F.min("appid").alias("first_appid"),
-            vector_to_array(Summarizer.mean(F.col("vector"))).alias("mean"),
+            vector_to_array(Summarizer.mean(F.col("vector"), F.col("n_games"))).alias("mean"),
         )
         .withColumns({"cluster_id": F.row_number().over(by_size) - 1, "mean_square": _sum_of_squares(F.col("mean"))})
     )
-    return assigned, means
+    return best.transform(vectors.games), means
+
+
+def _merged_vectors(vectors: TagVectors) -> DataFrame:
+    """Each distinct ``vector`` weighted by its ``n_games``, so that the passes of a fit do not read the copies.
+
+    MLlib's seeding ignores weights, and would overlook a vector that very many games share. One with more games than
+    the average is therefore spread over several rows, which adds no more rows than there are distinct vectors.
+    """
+    n_games, n_distinct = F.col("n_games"), vectors.games.select(F.count_distinct(F.xxhash64("vector"))).first()[0]
+    n_rows = F.least(n_games, F.ceil(n_games / vectors.vocabulary.n_games * max(n_distinct, MIN_SEEDING_ROWS)))
+    distinct = vectors.games.groupBy("vector").agg(F.min("appid").alias("appid"), F.count("*").alias("n_games"))
+    rows = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), n_rows))).withColumn("n_games", n_games / n_rows)
+    return pin_layout(rows, task_count(n_distinct, TAG_VECTORS_WORTH_A_TASK), ("appid", "copy"))
 
 
 def _squared_distance(entries: Column, mean: Column, mean_square: Column) -> Column:
