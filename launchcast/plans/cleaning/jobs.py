@@ -1,11 +1,13 @@
 """The cleaning stage."""
 
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcast.operators import distributions, quality, rates
-from launchcast.plans.inputs import load_catalog
+from launchcast.plans.inputs import feed_locations, load_catalog
 from launchcast.sources.storage import materialize
 from launchcast.sources.workspace import Workspace
 
@@ -16,6 +18,8 @@ CLEANING_REPORTS = {
     "catalog_most_missing": quality.most_missing,
 }
 
+log = logging.getLogger(__name__)
+
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the four feeds into the catalog, store it for later stages, and report on it.
@@ -23,13 +27,24 @@ def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ``data_dir`` holds either the feed tables or the files of a collection.
     """
     workspace = Workspace.open(spark, out_dir, "cleaning")
-    catalog = workspace.write(CATALOG, load_catalog(spark, data_dir))
+    return store_catalog(workspace, partial(load_catalog, spark, data_dir), feed_locations(spark, data_dir))
+
+
+def store_catalog(workspace: Workspace, load: Callable[[], DataFrame], sources: Sequence[str]) -> DataFrame:
+    """Store a catalog with its reports, and with a fingerprint of the ``sources`` that it is loaded from."""
+    with workspace.making(CATALOG, sources):
+        catalog = workspace.write(CATALOG, load())
     workspace.report({name: partial(summarize, catalog) for name, summarize in CLEANING_REPORTS.items()})
     return catalog
 
 
 def stored_catalog(workspace: Workspace, data_dir: str, *columns: str) -> DataFrame:
-    """``appid`` and ``columns`` of the workspace's catalog or, if it has none, of one made from the feeds now."""
-    if workspace.has(CATALOG):
-        return workspace.read(CATALOG).select(*dict.fromkeys(["appid", *columns]))
-    return materialize(load_catalog(workspace.spark, data_dir, *columns))
+    """``appid`` and ``columns`` of the workspace's catalog or, if it has none, of one made from the feeds now.
+
+    A single job builds on the stored catalog even if its feeds have changed since, but it says so.
+    """
+    if not workspace.has(CATALOG):
+        return materialize(load_catalog(workspace.spark, data_dir, *columns))
+    if changed := workspace.changed_sources(CATALOG):
+        log.warning("The catalog in %s is out of date with %s: run the stages again.", workspace.folder, changed)
+    return workspace.read(CATALOG).select(*dict.fromkeys(["appid", *columns]))

@@ -11,7 +11,7 @@ from launchcast.learning.placement import Landscape
 from launchcast.learning.structure import DEFAULT_MAP, SOURCE_COLUMNS, find_structure
 from launchcast.learning.terms import tagged_games
 from launchcast.plans.cleaning.jobs import CATALOG, stored_catalog
-from launchcast.plans.inputs import load_catalog
+from launchcast.plans.inputs import load_catalog, word_list_locations
 from launchcast.sources.storage import materialize
 from launchcast.sources.tables import read_table, small_table
 from launchcast.sources.workspace import REPORTS, Workspace
@@ -29,8 +29,9 @@ def discover_structure(
     """
     workspace = Workspace.open(spark, out_dir, "discovery")
     catalog = stored_catalog(workspace, data_dir, *SOURCE_COLUMNS)
-    found = find_structure(catalog, read_table(spark, data_dir, "stop_words"), map_kind)
-    structure = workspace.write(STRUCTURE, found.table)
+    with workspace.making(STRUCTURE, word_list_locations(spark, data_dir)):
+        found = find_structure(catalog, read_table(spark, data_dir, "stop_words"), map_kind)
+        structure = workspace.write(STRUCTURE, found.table)
     workspace.write(STRUCTURE_SETTINGS, small_table(spark, [(map_kind,)], "map_kind string"))
     workspace.report(
         {

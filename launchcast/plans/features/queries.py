@@ -2,7 +2,7 @@
 
 from functools import reduce
 from operator import add
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from launchcast.operators import features, preprocessing
 from launchcast.operators.cleaning import labelled
 from launchcast.operators.features import BASE_FEATURES, DATE_FEATURES, LIST_BLOCKS, Vocabulary
 from launchcast.operators.reshape import melt
-from launchcast.plans.inputs import catalog_column_names, load_catalog
+from launchcast.plans.inputs import catalog_schema, load_catalog
 from launchcast.sources.storage import materialize
 from launchcast.sources.tables import read_table, small_table
 
@@ -23,17 +23,21 @@ OFTEN_MISSING = ("price_usd", "description_len_chars", "description_len_words",
 
 
 class PlainFeatures(NamedTuple):
-    """The labelled games' feature ``table`` without cluster, map and topics, and the ``vocabulary`` table behind it."""
+    """The labelled games' feature ``table`` without cluster, map and topics, and the ``vocabulary`` behind it."""
 
     table: DataFrame
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "PlainFeatures":
-        """Clean the feeds once, and pick the vocabulary from all games before the unlabelled ones go."""
-        catalog = materialize(load_catalog(spark, data_dir, *features.SOURCE_COLUMNS, "is_successful"))
-        vocabulary = features.common_values(catalog)
-        return cls(features.feature_table(labelled(catalog), Vocabulary.from_table(vocabulary)), vocabulary)
+    def of(cls, catalog: DataFrame) -> Self:
+        """Pick the vocabulary from all games of a stored catalog, before the unlabelled ones go."""
+        vocabulary = Vocabulary.fit(catalog)
+        return cls(features.feature_table(labelled(catalog), vocabulary), vocabulary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str) -> Self:
+        """Clean the feeds once, and make the features of their catalog."""
+        return cls.of(materialize(load_catalog(spark, data_dir, *features.SOURCE_COLUMNS, "is_successful")))
 
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalog columns and list features the guard against post-release information drops, and for what word."""
-    columns = [("catalog", name) for name in catalog_column_names(spark) if name != "appid"]
+    columns = [("catalog", name) for name in catalog_schema(spark).names if name != "appid"]
     candidates = small_table(spark, columns, "origin string, column_name string").union(
         list_vocabularies(spark, data_dir).select(F.lit("vocabulary"), "feature")
     )

@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from launchcast.operators import cleaning, crawl, reviews
 from launchcast.operators.cleaning import Feeds
 from launchcast.operators.records import current_records
 from launchcast.sources import files, schemas, storage
-from launchcast.sources.tables import read_optional_table, read_table, small_table
+from launchcast.sources.tables import read_optional_table, read_table, small_table, table_path
 
 # The folders that a collection writes.
 GAME_LIST_FILE = "games.csv"
@@ -18,6 +19,8 @@ STATS_FILE = "stats.csv"
 PAGES_FILE = "store_pages.jsonl"
 REVIEWS_FILE = "reviews.jsonl"
 
+FEED_TABLES = ("game_details", "game_stats", "store_pages", "user_reviews")
+
 _FROM_STATS = {*cleaning.STATS_COLUMNS, "price_usd", "total_reviews", "positive_review_ratio", "is_successful"}
 
 
@@ -57,6 +60,18 @@ def collected_feeds(spark: SparkSession, folder: str) -> Feeds:
     )
 
 
+def feed_locations(spark: SparkSession, data_dir: str) -> list[str]:
+    """Where :func:`load_catalog` looks for the four feeds, whether they are there or not."""
+    if storage.exists(spark, f"{data_dir}/{DETAILS_FILE}"):
+        return [f"{data_dir.rstrip('/')}/{name}" for name in (DETAILS_FILE, STATS_FILE, PAGES_FILE, REVIEWS_FILE)]
+    return [table_path(data_dir, name) for name in FEED_TABLES]
+
+
+def word_list_locations(spark: SparkSession, data_dir: str) -> list[str]:
+    """Where the words lie that topics leave out."""
+    return [table_path(data_dir, "stop_words")]
+
+
 def load_catalog(spark: SparkSession, data_dir: str, *columns: str, coming_soon: bool = False) -> DataFrame:
     """The catalog as a lazy plan, from a folder of feed tables or of collected files.
 
@@ -80,6 +95,6 @@ def load_catalog(spark: SparkSession, data_dir: str, *columns: str, coming_soon:
     return catalog.select(*dict.fromkeys(["appid", *columns])) if columns else catalog
 
 
-def catalog_column_names(spark: SparkSession) -> list[str]:
+def catalog_schema(spark: SparkSession) -> StructType:
     """The catalog's columns, found without reading any feed."""
-    return cleaning.build_catalog(Feeds(small_table(spark, [], schemas.DETAILS_RECORD))).columns
+    return cleaning.build_catalog(Feeds(small_table(spark, [], schemas.DETAILS_RECORD))).schema

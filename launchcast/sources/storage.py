@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_BULKY = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
 log = logging.getLogger(__name__)
 
 
@@ -65,16 +67,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def store_by_column(frame: DataFrame, purpose: str) -> DataFrame:
     """Keep a bulky table on shared storage until the application ends, well compressed and readable by column."""
     path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
-    frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    frame.write.options(**_BULKY).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def temporarily_stored(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the files go when the block ends, so a long-running stream piles up none."""
-    spark, folder = frame.sparkSession, fresh_folder(frame.sparkSession, "batch")
+def temporarily_stored(frame: DataFrame, purpose: str = "batch") -> Iterator[DataFrame]:
+    """Like :func:`store_by_column`, but the files go when the block ends, so a long run piles up none."""
+    spark, folder = frame.sparkSession, fresh_folder(frame.sparkSession, purpose)
     try:
-        frame.write.parquet(folder)
+        frame.write.options(**_BULKY).parquet(folder)
         yield spark.read.schema(frame.schema).parquet(folder)
     finally:
         file_system, location = locate(spark, folder)

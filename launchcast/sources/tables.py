@@ -16,14 +16,19 @@ MAX_FILES_PER_BATCH = 1000
 log = logging.getLogger(__name__)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but a table that does not exist reads as empty."""
-    if storage.exists(spark, f"{data_dir}/{name}.parquet"):
+    if storage.exists(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
     log.warning("%s has no table %s; it is taken as empty.", data_dir, name)
     return small_table(spark, [], TABLES[name])

@@ -1,6 +1,7 @@
 """The folder through which jobs hand their outputs to later jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -12,9 +13,14 @@ from launchcast.concurrency import run_together
 from launchcast.reporting import log_table
 from launchcast.sources import storage
 from launchcast.sources.files import write_parquet
+from launchcast.sources.fingerprints import fingerprints
 from launchcast.sources.keyed_table import KeyedTable
+from launchcast.sources.tables import small_table
 
 REPORTS = "reports"
+MADE_FROM = "made_from"
+
+_FINGERPRINTS = "location string, fingerprint string"
 
 
 class MissingOutputError(FileNotFoundError):
@@ -46,6 +52,24 @@ class Workspace:
         own, others = ([storage.completed_at(self.spark, self.path(name)) for name in side] for side in (names, than))
         return None not in own + others and min(own) >= max(others, default=0)
 
+    @contextmanager
+    def making(self, name: str, sources: Sequence[str]) -> Iterator[None]:
+        """Record the state of the files and folders from which the block writes an output.
+
+        It is taken before the block and stored after it, so neither a change during the work nor a stop goes unnoticed.
+        """
+        state = fingerprints(self.spark, sources)
+        yield
+        self.write(f"{MADE_FROM}/{name}", small_table(self.spark, state.items(), _FINGERPRINTS).coalesce(1))
+
+    def changed_sources(self, name: str, sources: Sequence[str] | None = None) -> list[str]:
+        """Which ``sources``, by default the recorded ones, are not known to be as they were when an output was made."""
+        record, state = f"{MADE_FROM}/{name}", {}
+        if self.is_newer([record], than=[name]):
+            state = dict(self.spark.read.schema(_FINGERPRINTS).parquet(self.path(record)).collect())
+        now = fingerprints(self.spark, state if sources is None else sources)
+        return [location for location, fingerprint in now.items() if state.get(location) != fingerprint]
+
     def require(self, *names: str) -> None:
         """Fail unless all these outputs are completely written."""
         if missing := [name for name in names if not self.has(name)]:
