@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcast.operators import scenarios
-from launchcast.plans.scoring.jobs import final_model_and_defaults
+from launchcast.plans.training.publishing import final_model
 from launchcast.sources.tables import stream_table
 from launchcast.sources.workspace import Workspace
 from launchcast.streaming.runner import run
@@ -12,14 +12,15 @@ SCENARIO_VERDICTS = "scenario_verdicts"
 
 
 def stream_score_scenarios(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None, version: int | None = None
 ) -> DataFrame:
-    """Append the saved final model's verdict on each new scenario to a table, exactly once. The stream has no state."""
+    """Append the saved final model's verdict on each new scenario to a table, exactly once.
+
+    The stream has no state. It keeps the version of the model that is current when it starts, or the given one.
+    """
     workspace = Workspace.open(spark, out_dir, "scenario-verdicts")
-    model, defaults = final_model_and_defaults(workspace, data_dir)
-    kept = ("scenario_id", "submitted_at")
-    rows = scenarios.complete(stream_table(spark, data_dir, "scenarios"), defaults, kept)
-    verdicts = scenarios.with_verdict(rows.select(*kept, model.probability().alias("probability")))
+    saved, submitted = final_model(workspace, data_dir, version), stream_table(spark, data_dir, "scenarios")
+    verdicts = scenarios.with_verdict(saved.score_scenarios(submitted, keep=("scenario_id", "submitted_at")))
 
     path = workspace.path(SCENARIO_VERDICTS)
     run(verdicts.writeStream.format("parquet").option("path", path), workspace, SCENARIO_VERDICTS, every)

@@ -6,7 +6,8 @@ from dataclasses import asdict
 import pandas as pd
 import pytest
 
-from launchcast.learning.models import BOOSTED, FOREST, LOGISTIC, Model
+from launchcast.learning.models import BOOSTED, FOREST, LOGISTIC
+from launchcast.learning.versions import Registry
 from launchcast.plans.discovery import queries as discovery
 from launchcast.plans.features.jobs import build_features
 from launchcast.plans.training import experiments
@@ -91,4 +92,4 @@ def test_tuning_scores_its_whole_grid_and_saves_the_earliest_best_candidate(spar
     assert results["mean_cv_auc"][best] > max(0.9, results["mean_cv_auc"].min())
     assert results["mean_cv_auc"].tolist() == pytest.approx([sum(aucs) / 5 for aucs in results["fold_aucs"]])
     [path] = (tmp_path / experiments.PLAIN_TUNED_MODELS).iterdir()
-    assert Model.load(spark, str(path)).settings == family.grid[best]
+    assert Registry(spark, str(path)).load().model.settings == family.grid[best]
