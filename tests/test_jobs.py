@@ -116,6 +116,8 @@ def test_merges_survive_a_stop_and_a_repeat(spark, tmp_path, job, unchanged):
         ("tag_neighbors", 0),
         ("tag_neighbor_map", 0),
         ("fit_boosted", 0),
+        ("backtest_by_year", 0),
+        ("compare_model_versions", 0),
         ("approx_roc_auc", 0),
         ("stream_genre_success", 0),
     ],
