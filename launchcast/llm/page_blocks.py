@@ -8,13 +8,19 @@ from typing import Self
 
 from xxhash import xxh64_intdigest
 
-# Elements of running text, which all look alike to the style tree unless a class sets them apart.
-FLOW_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre hr".split())
+# The kinds of node: running text with its lists, tables and figures, and the elements that group it.
+TEXT, BOX, SECTION, ARTICLE, MAIN = "text", "box", "section", "article", "main"
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are no more than the text of their parent, unless a class sets them apart.
+FLOW_TAGS = HEADINGS | frozenset("p pre hr".split())
 # Elements that come in series, so that their number among their siblings means nothing.
-SERIES_TAGS = FLOW_TAGS | frozenset("li dt dd tr".split())
-BLOCK_TAGS = SERIES_TAGS | frozenset(
-    "address article aside caption center details dialog div dl fieldset figcaption figure footer form header hgroup "
-    "main menu nav ol section summary table tbody td tfoot th thead ul".split()
+SERIES_TAGS = FLOW_TAGS | frozenset("blockquote li dt dd tr".split())
+TEXT_TAGS = SERIES_TAGS | frozenset(
+    "address caption details dl figcaption figure hgroup ol summary table tbody td tfoot th thead ul".split()
+)
+BLOCK_TAGS = TEXT_TAGS | frozenset(
+    "article aside center dialog div fieldset footer form header main menu nav section".split()
 )
 # Elements whose content a reader does not see as text of the page.
 UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
@@ -29,46 +35,60 @@ IMPLIED_ENDS = {
 }
 # The tags, and the words in a class, id or ARIA role, by which markup declares an element to be page furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer menu nav navbar navigation newsletter notice popup promo related share sidebar "
-    "social sponsor sponsored subscribe".split()
-)
-
-# A longer row of like siblings is no layout but a series, and its further members share one node.
-NUMBERED_SIBLINGS = 32
+FURNITURE_WORDS = (
+    "ad advert advertisement banner breadcrumb comment complementary consent contentinfo cookie footer menu nav "
+    "navigation newsletter notice popup promo related share sidebar social sponsor sponsored subscribe"
+).split()
+# The only other words that such a name may have: `comment-list` is furniture, `has-comments` and `related-work` not.
+LAYOUT_WORDS = (
+    "area article bar block bottom box button container form global item left link list main page post primary reader "
+    "right section site slot top unit user widget wrap wrapper"
+).split()
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_FURNITURE, _LAYOUT = ("(?:{})s?".format("|".join(words)) for words in (FURNITURE_WORDS, LAYOUT_WORDS))
+_FURNITURE_NAME = re.compile(f"(?:{_LAYOUT})*{_FURNITURE}(?:{_FURNITURE}|{_LAYOUT})*")
 
 
-def read_blocks(html: str, site: int, skip_furniture: bool = True) -> list[dict]:
-    """The blocks of a page in order, with character references decoded and white space collapsed.
+def read_page(html: str, site: int, trust_markup: bool = True) -> tuple[list[dict], list[dict]]:
+    """All blocks of a page in order, with character references decoded and white space collapsed, and its outline.
 
-    ``node`` and ``parent`` name the block's element and the one around it by their paths from the root, alike in all
-    pages of the ``site``. A parent's first block has its ``style``, which names the sequence of its children on this
-    page. A block ``is_new`` unless its node has had the same text higher up.
+    The outline has the root, every element with text in it and, as leaves, its headings of each rank and its other
+    text. A ``node`` is named by its path, alike in all pages of the ``site``, and its ``parent`` is a place in the
+    outline. Without ``trust_markup``, no node ``is_furniture``.
 
-    The elements around the titles are the page's trunk. A block's ``branch`` leaves the trunk at some ``level``; all
-    of an ``article`` is one level. With ``skip_furniture``, blocks that the markup puts in a menu, advert, comment or
-    the like are left out.
+    A block lies in the ``node`` at the ``place``, under the node ``parent``. A parent's first block has its ``style``,
+    which names the sequence of its children on this page. A block ``is_new`` unless its node had the same text before.
     """
-    reader = _Reader(site)
+    reader = _Reader(site, trust_markup)
     # The standard parser rejects unknown marked sections, which browsers take for comments.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    _complete_elements(*reader.elements)
+    root, *elements = reader.elements
+    _complete_elements(root, elements)
+
+    outline, places = [], {}
+
+    def place_of(node: int, parent: int, look: str, kind: str = TEXT, is_furniture: bool = False) -> int:
+        if places.setdefault(node, len(outline)) == len(outline):
+            traits = {"look": look, "kind": kind, "is_furniture": is_furniture}
+            outline.append({"node": node, "parent": places[parent]} | traits)
+        return places[node]
+
+    for element in [root, *(element for element in elements if element.n_chars and not element.is_plain)]:
+        place_of(element.path, (element.parent or root).path, element.look, element.kind, element.is_furniture)
 
     styles = {path: _hash(" ".join(children)) for path, children in reader.children_of.items()}
     blocks, seen = [], set()
     for element, text, link_chars in reader.blocks:
-        if not (skip_furniture and element.furniture):
-            parent = (element.parent or element).path
-            place = {"node": element.path, "parent": parent, "branch": element.branch, "level": element.level}
-            flags = {"is_title": element.tag == "h1", "is_new": (element.path, text) not in seen}
-            blocks.append(place | flags | {"style": styles.pop(parent, None), "link_chars": link_chars, "text": text})
-            seen.add((element.path, text))
-    return blocks
+        look = element.tag if element.tag in HEADINGS else "p"
+        node, parent = _hash(f"#{look}", element.path), element.path
+        where = {"node": node, "parent": parent, "place": place_of(node, parent, look)}
+        flags = {"in_furniture": element.in_furniture, "is_new": (node, text) not in seen}
+        blocks.append(where | flags | {"style": styles.pop(parent, None), "link_chars": link_chars, "text": text})
+        seen.add((node, text))
+    return blocks, outline
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -78,36 +98,37 @@ def _hash(text: str, seed: int = 0) -> int:
 
 @dataclass
 class _Element:
+    """An element that ``is_plain`` is no node of its own, and has the path of its parent."""
+
     tag: str
     path: int
     parent: Self | None = None
+    look: str = ""
+    kind: str = BOX
+    is_plain: bool = False
+    is_furniture: bool = False
+    in_furniture: bool = False
     in_article: bool = False
-    furniture: bool = False
-    holds_title: bool = False
     holds_main: bool = False
-    branch: int = 0
-    level: int = 0
     n_chars: int = 0
     n_children: Counter = field(default_factory=Counter)
 
 
-def _complete_elements(root: _Element, *elements: _Element) -> None:
+def _complete_elements(root: _Element, elements: list[_Element]) -> None:
     """Hand up what each element holds, then hand down where it lies. Parents come before their children."""
     for element in reversed(elements):
         element.parent.n_chars += element.n_chars
-        element.parent.holds_title |= element.holds_title
         element.parent.holds_main |= element.holds_main
     for element in elements:
-        parent = element.parent
-        wraps_page = (element.holds_title or element.holds_main) and 2 * element.n_chars > root.n_chars
-        element.furniture = parent.furniture or (element.furniture and not wraps_page)
-        element.branch = element.path if parent.holds_title else parent.branch
-        element.level = parent.level + (element.holds_title and element.tag != "h1" and not parent.in_article)
+        wraps_page = element.holds_main and 2 * element.n_chars > root.n_chars
+        element.is_furniture &= not wraps_page
+        element.in_furniture = element.is_furniture or element.parent.in_furniture
 
 
 class _Reader(HTMLParser):
-    def __init__(self, site: int) -> None:
+    def __init__(self, site: int, trust_markup: bool) -> None:
         super().__init__()
+        self._trust_markup = trust_markup
         self.elements = [_Element("", site)]
         self.blocks: list[tuple[_Element, str, int]] = []
         self.children_of: dict[int, list[str]] = {site: []}
@@ -155,24 +176,27 @@ class _Reader(HTMLParser):
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         naming = ("class", "role") if tag in SERIES_TAGS else ("class", "role", "id")
-        words = {word.lower() for name in naming for word in _NAME_WORD.findall(attributes.get(name, ""))}
+        names = [_NAME_WORD.findall(name) for key in naming for name in attributes.get(key, "").split()]
+        words = {word.lower() for name in names for word in name} | ({"hidden"} & attributes.keys())
         look = ".".join([tag, *sorted(words)])
-        self.children_of.setdefault(parent.path, []).append(look)
-        parent.n_children[look] = min(parent.n_children[look] + 1, NUMBERED_SIBLINGS)
-        step = "p" if look in FLOW_TAGS else look if tag in SERIES_TAGS else f"{look}[{parent.n_children[look]}]"
-
-        is_article = tag in ("article", "main") or attributes.get("role") == "main"
-        is_page_header = (tag == "header" or "header" in words) and not parent.in_article
-        is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or "hidden" in attributes
-        element = _Element(
-            tag,
-            _hash(step, parent.path),
-            parent,
-            in_article=is_article or parent.in_article,
-            furniture=is_furniture or is_page_header,
-            holds_title=tag == "h1",
-            holds_main=tag == "main",
-        )
+        parent.n_children[look] += 1
+        step = look if tag in SERIES_TAGS else f"{look}[{parent.n_children[look]}]"
+        is_plain = look in FLOW_TAGS
+        element = _Element(tag, parent.path if is_plain else _hash(step, parent.path), parent, look, is_plain=is_plain)
+        self.children_of[parent.path].append(look)
+        self.children_of.setdefault(element.path, [])
+
+        declared = MAIN if attributes.get("role") == MAIN else tag
+        element.kind = declared if declared in (SECTION, ARTICLE, MAIN) else TEXT if tag in TEXT_TAGS else BOX
+        element.in_article = parent.in_article or element.kind in (ARTICLE, MAIN)
+        element.holds_main = declared in ("h1", MAIN)
+        if parent.tag == "td":
+            parent.kind = BOX
+        if self._trust_markup and not is_plain:
+            is_page_header = (tag == "header" or "header" in words) and not parent.in_article
+            is_named = any(_FURNITURE_NAME.fullmatch("".join(name).lower()) for name in names)
+            element.is_furniture = tag in FURNITURE_TAGS or "hidden" in attributes or is_page_header or is_named
+
         self._depths_of.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
         self.elements.append(element)

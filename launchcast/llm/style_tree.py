@@ -7,18 +7,18 @@ The tree is a table with one row per node, built by aggregation, so no host is e
 """
 
 from collections.abc import Iterator
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from launchcast.functions.columns import named
 from launchcast.llm.batches import chunks
+from launchcast.llm.branches import FURNITURE_FACTOR, main_text_nodes
 from launchcast.llm.corpus import fits_broadcast, store
-from launchcast.llm.page_blocks import read_blocks
+from launchcast.llm.page_blocks import read_page
 from launchcast.llm.skew import sliced_join
 from launchcast.operators.records import first_per_key
 from launchcast.sources.storage import materialize
@@ -27,10 +27,14 @@ HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # Entropies are taken as if a site had this many more pages, so that two similar pages do not make a template.
 PRIOR_PAGES = 3
 ATTENUATION = 0.9
+MAX_LINK_SHARE = 0.6
 
 _PARSED = """page_id bigint, url string, site bigint,
-    blocks array<struct<node: bigint, parent: bigint, style: bigint, is_new: boolean, link_chars: int, text: string>>,
-    outline array<struct<node: bigint, branch: bigint, level: int, is_title: boolean>>"""
+    blocks array<struct<
+        node: bigint, parent: bigint, place: int, in_furniture: boolean, is_new: boolean, style: bigint,
+        link_chars: int, text: string
+    >>,
+    outline array<struct<node: bigint, parent: int, look: string, kind: string, is_furniture: boolean>>"""
 
 
 def extract_main_text(
@@ -38,31 +42,36 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of each page: its blocks, one per line, without the unimportant branches.
 
-    A node is important if it has over ``min_importance`` times the importance of its site's main node, which is the
-    one with the most important text in all. That removes the template.
+    Every block enters the tree. A node is template unless it has over ``min_importance`` times the importance of its
+    site's main node, which is the one with the most important text in all. The other nodes' weights decide which whole
+    :mod:`~launchcast.llm.branches` stay: one beside the article needs ``min_branch_weight`` times its weight.
 
-    Comments and rotating adverts differ from page to page as articles do, so whole branches are weighed too. A page's
-    main branch is the smallest with its heaviest node and its important titles. A branch beside it goes unless it has
-    ``min_branch_weight`` times its weight. With ``trust_markup``, what the markup declares as furniture goes at once,
-    which also cleans a host that has too few pages to compare.
+    Comments and rotating adverts vary as articles do, and a lone page has nothing to be compared with. So with
+    ``trust_markup``, a branch that is declared as furniture weighs far less.
 
-    A null or empty ``html`` gives an empty text. A page without a host in its ``url`` is a site of its own. Every row
-    gets a result, and copies of a page count once in the tree. Other columns are dropped.
+    A null or empty ``html`` gives an empty text, and a page of any length is read whole. A page without a host in its
+    ``url`` is a site of its own. Every row gets a result, so no rows give no rows, and copies of a page count once in
+    the tree. Of equally heavy branches the first is followed. Other columns are dropped.
     """
-    parsed = store(_parse(pages, trust_markup).withColumn("layout", F.xxhash64("outline")), "blocks")
+    parsed = store(parse_pages(pages, trust_markup).withColumn("layout", F.xxhash64("outline")), "blocks")
     important = _important_nodes(materialize(node_importances(parsed)), min_importance)
 
-    # Pages with the same outline keep the same nodes, so the verdicts are made per layout, of which a site has few.
-    layouts = materialize(parsed.select("layout", "outline").distinct().select("layout", F.inline("outline")))
-    weighed = sliced_join(layouts, important, "node", spread_by="layout")
-    verdicts = materialize(_without_light_branches(weighed, min_branch_weight))
+    @F.arrow_udf("array<boolean>")
+    def judge(outlines: pa.Array) -> pa.Array:
+        return pa.array((main_text_nodes(own.as_py(), min_branch_weight) for own in outlines), pa.list_(pa.bool_()))
 
-    blocks = parsed.select("page_id", "url", "layout", "blocks.node", "blocks.text")
-    if fits_broadcast(verdicts, 8 * F.size("kept")):
-        judged = blocks.join(F.broadcast(verdicts), "layout", "left")
+    # Pages with the same outline keep the same nodes, so the verdicts are made per layout, of which a site has few.
+    layouts = parsed.select("layout", "outline").distinct().select("layout", F.posexplode("outline"))
+    weighed = sliced_join(materialize(layouts.select("layout", "pos", "col.*")), important, "node", "layout", True)
+    outline = F.sort_array(F.collect_list(F.struct("pos", "parent", "look", "kind", "is_furniture", "weight")))
+    verdicts = materialize(weighed.groupBy("layout").agg(judge(outline).alias("kept")))
+
+    blocks = parsed.select("page_id", "url", "layout", "blocks.place", "blocks.text")
+    if fits_broadcast(verdicts, 2 * F.size("kept")):
+        judged = blocks.join(F.broadcast(verdicts), "layout")
     else:
-        judged = sliced_join(blocks, verdicts, "layout", spread_by="page_id", keep_all=True)
-    kept = F.filter("text", lambda _, place: F.array_contains("kept", F.col("node")[place]))
+        judged = sliced_join(blocks, verdicts, "layout", spread_by="page_id")
+    kept = F.filter("text", lambda _, block: F.col("kept")[F.col("place")[block]])
     return judged.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
@@ -71,13 +80,14 @@ def node_importances(parsed: DataFrame) -> DataFrame:
 
     ``content`` is one minus the mean entropy with which each of its texts is spread over the pages. ``presentation``
     grows with the entropy of the styles in which its parent is laid out. Its ``importance`` is its content, raised by
-    its presentation by up to half of what is lacking, and lowered if over half of its text is links. Its ``weight`` is
-    its importance times its characters per page.
+    its presentation by up to half of what is lacking. Its ``weight`` is its importance times its characters per page,
+    or 0 if its text is mostly links.
     """
 
     def digest(block: Column) -> Column:
         measures = {"n_chars": F.length(block["text"]), "text": F.xxhash64(block["text"])}
-        return F.struct(*named({name: block[name] for name in ("node", "parent", "style", "link_chars")} | measures))
+        traits = {name: block[name] for name in ("node", "parent", "in_furniture", "style", "link_chars")}
+        return F.struct(*named(traits | measures))
 
     new_blocks = F.filter("blocks", lambda block: block["is_new"])
     digests = parsed.select("site", F.transform(new_blocks, digest).alias("blocks"))
@@ -93,59 +103,38 @@ def node_importances(parsed: DataFrame) -> DataFrame:
     )
     sums = {"n_chars": F.sum("n_chars"), "link_chars": F.sum("link_chars"), "shown_chars": F.sum(n * F.col("n_chars"))}
     nodes = (
-        blocks.groupBy("site", "node", "parent", "text", "n_chars", "link_chars")
+        blocks.groupBy("site", "node", "parent", "in_furniture", "text", "n_chars", "link_chars")
         .count()
         .groupBy("site", "node", "parent")
-        .agg(F.avg(F.log(n)).alias("text_entropy"), *named(sums))
+        .agg(F.avg(F.log(n)).alias("text_entropy"), F.bool_and("in_furniture").alias("in_furniture"), *named(sums))
     )
     content = 1 - F.col("text_entropy") / F.log(F.col("n_pages") + PRIOR_PAGES)
     presentation = 1 - F.pow(ATTENUATION, F.expm1("style_entropy"))
-    prose = F.least(2 * (1 - F.col("link_chars") / F.col("n_chars")), F.lit(1.0))
-    importance = (content + (1 - content) * presentation / 2) * prose
-    weight = importance * F.col("shown_chars") / F.col("n_pages")
+    importance = content + (1 - content) * presentation / 2
+    is_prose = F.col("link_chars") <= MAX_LINK_SHARE * F.col("n_chars")
+    weight = F.when(is_prose, importance * F.col("shown_chars") / F.col("n_pages")).otherwise(0.0)
     measures = {"content": content, "presentation": presentation, "importance": importance, "weight": weight}
-    return nodes.join(parents, "parent").select("site", "node", "n_chars", *named(measures))
+    return nodes.join(parents, "parent").select("site", "node", "in_furniture", "n_chars", *named(measures))
 
 
 def _important_nodes(tree: DataFrame, min_importance: float) -> DataFrame:
-    main_node = F.max(F.struct(F.col("importance") * F.col("n_chars"), "importance"))
+    factor = F.when(F.col("in_furniture"), FURNITURE_FACTOR).otherwise(1)
+    main_node = F.max(F.struct(F.col("weight") > 0, factor * F.col("importance") * F.col("n_chars"), "importance"))
     sites = tree.groupBy("site").agg(main_node["importance"].alias("main_importance"), F.count("*").alias("count"))
     sites = materialize(sites)
     compared = sliced_join(tree, sites, "site", "node", counts=sites)
     return compared.where(F.col("importance") > min_importance * F.col("main_importance")).select("node", "weight")
 
 
-def _without_light_branches(nodes: DataFrame, min_branch_weight: float) -> DataFrame:
-    """Per ``layout``, the list of its important ``nodes`` that are ``kept``. A layout has no more nodes than a page."""
-    page, branch = Window.partitionBy("layout"), Window.partitionBy("layout", "branch")
-    level, weight, in_main = F.col("level"), F.col("weight"), F.col("in_main")
-    heaviest_level = F.min(F.struct(-weight, level)).over(page)["level"]
-    title_level = F.min(F.when(F.col("is_title"), level)).over(page)
-    main_weight = F.sum(F.when(in_main, weight)).over(page)
-    return (
-        nodes.withColumn("in_main", level >= F.least(heaviest_level, title_level))
-        .withColumn("stays", in_main | (F.sum(weight).over(branch) >= min_branch_weight * main_weight))
-        .where("stays")
-        .groupBy("layout")
-        .agg(F.collect_list("node").alias("kept"))
-    )
-
-
-def _outline(blocks: list[dict]) -> list[dict]:
-    """One block for each node of a page, in the order of the nodes; a title if the node has one."""
-    in_order = sorted(blocks, key=itemgetter("node", "is_title", "level"))
-    return list({block["node"]: block for block in in_order}.values())
-
-
-def _parse(pages: DataFrame, skip_furniture: bool) -> DataFrame:
+def parse_pages(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
+    """``page_id``, ``url``, ``site``, and the ``blocks`` and the ``outline`` of each page."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(_PARSED))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, "html"):
             sources = zip(rows["html"].to_pylist(), rows["site"].to_pylist(), strict=True)
-            blocks = [read_blocks(html, site, skip_furniture) for html, site in sources]
-            columns = [*rows.drop_columns("html").columns, blocks, list(map(_outline, blocks))]
-            yield pa.record_batch(columns, schema=arrow_schema)
+            blocks, outlines = zip(*(read_page(html, site, trust_markup) for html, site in sources), strict=True)
+            yield pa.record_batch([*rows.drop_columns("html").columns, blocks, outlines], schema=arrow_schema)
 
     host, html = F.lower(F.regexp_extract("url", HOST, 1)), F.coalesce("html", F.lit(""))
     site = F.shiftrightunsigned(F.xxhash64(F.when(host != "", host).otherwise(html)), 1)

@@ -1,16 +1,21 @@
 """All pages here, with their reader comments, are made up for the test."""
 
 import html
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from launchcast.llm.page_blocks import read_blocks
+from launchcast.llm import style_tree
+from launchcast.llm.branches import main_text_nodes
+from launchcast.llm.page_blocks import read_page
 from launchcast.llm.queries import main_texts
-from launchcast.llm.style_tree import extract_main_text
+from launchcast.llm.style_tree import extract_main_text, node_importances, parse_pages
 from launchcast.sources.tables import small_table
 from tests.llm.corpora import bag, prose, sample_rows
 
@@ -41,13 +46,83 @@ def unlabelled_page(seed: int, blocks: list[str]) -> str:
     ids=["inline", "unseen", "implied ends", "stray and nested", "deep"],
 )
 def test_blocks_are_read_as_a_browser_shows_them(markup, blocks):
-    assert [block["text"] for block in read_blocks(markup, 0)] == blocks
+    assert [block["text"] for block in read_page(markup, 0)[0]] == blocks
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/![]-&#;= a\x00", "<p", "<li>", "</ul>", "<td>", "<nav>", "<h1 class>", "<svg>"])))
 def test_broken_markup_never_fails(pieces):
-    assert all(block["text"] == block["text"].strip() != "" for block in read_blocks("".join(pieces), 0))
+    blocks, outline = read_page("".join(pieces), 0)
+    assert all(block["text"] == block["text"].strip() != "" for block in blocks)
+    weights = {block["node"]: 1.0 for block in blocks}
+    assert len(main_text_nodes([node | {"weight": weights.get(node["node"])} for node in outline], 0.5)) == len(outline)
+
+
+def test_importances_equal_those_of_a_tree_that_is_merged_page_by_page(spark):
+    pages = [unlabelled_page(seed, paragraphs(seed % 9) * (1 + seed % 2)) for seed in range(14)]
+    texts, styles, parents = defaultdict(Counter), defaultdict(Counter), {}
+    for blocks, _ in (read_page(page, 0) for page in pages):
+        for node, text in {(block["node"], block["text"]) for block in blocks}:
+            texts[node][text] += 1
+        for block in blocks:
+            parents[block["node"]] = block["parent"]
+            styles[block["parent"]].update([block["style"]] if block["style"] else [])
+
+    def measures(node: int) -> tuple[float, ...]:
+        n_pages = styles[parents[node]].total()
+        spreads = [-sum(math.log(1 / n, n_pages + 3) / n for _ in range(n)) for n in texts[node].values()]
+        n_styles = math.exp(-sum(n / n_pages * math.log(n / n_pages) for n in styles[parents[node]].values()))
+        content, presentation = 1 - fmean(spreads), 1 - 0.9 ** (n_styles - 1)
+        return sum(map(len, texts[node])), content, presentation, content + (1 - content) * presentation / 2
+
+    table = small_table(spark, [(n, "//site.example", page) for n, page in enumerate(pages + pages[:5])], PAGES)
+    found = node_importances(parse_pages(table)).select("n_chars", "content", "presentation", "importance").collect()
+    assert list(map(tuple, sorted(found))) == [pytest.approx(own) for own in sorted(map(measures, texts))]
+
+
+# Pages of one host each, and their main texts with a bar between the blocks.
+SITES = {
+    '<h1>{title}</h1><article class="post category-social"><p>{body}</article><div>{noise}</div>': "{title}|{body}",
+    '<article class="post has-comments"><h2>{title}</h2><p>{body}</article>': "{title}|{body}",
+    '<article><p>{body}<section id="related-work"><p>{noise}</section></article>': "{body}|{noise}",
+    '<article><h1>{title}</h1><h2 class="sec">Method</h2><p>{body}</article>': "{title}|Method|{body}",
+    "<div><p>{body}<table><tr><th>Name<th>Size<tr><td>{short}<td>1</table></div>": "{body}|Name|Size|{short}|1",
+    '<div><p>{body}<ul><li><a href="/x">{short}</a></ul></div>': "{body}|{short}",
+    '<article><p>{body}<section><h2>See</h2><ul><li><a href="/">{short}</a></section></article>': "{body}|See|{short}",
+    '<div><div><h1>{title}</h1><p>{body}</div><div id="commentlist"><p>{more}</div></div>': "{title}|{body}",
+    "<main><article><p>{more}</article><div><h2>Replies</h2><p>{body}</div></main>": "{more}",
+    '<article><p>{noise}<div class="ad">{short}</div><ol class="comment-list"><li>{body}</ol></article>': "{noise}",
+    "<div>{noise}</div><div><p>{body}<p>{short}</div>": "{body}|{short}",
+    "<div><div><h2>{title}</h2><p>{body}</div><p>{noise}</div>": "{title}|{body}",
+    "<div><p>{short}<div><p>{body}</div></div>": "{short}|{body}",
+    '<div class="sidebar"><p>{body}</div>': "{body}",
+    "<table><tr><td>Home<br>About<td><p>{body}<p>{short}<td>{noise}</table>": "{body}|{short}",
+    "<h1>{title}</h1><p>{body}<h2>Notes</h2><ul><li>{short}</ul><div>{noise}</div>": "{title}|{body}|Notes|{short}",
+    "<div><p>{noise}</div><div><p>{terms}</div>": "{noise}",
+    "<article><p>{body}<div>Tell a friend</div></article>": "{body}",
+}
+
+
+def test_the_query_keeps_whole_articles_and_only_those_and_needs_the_entropies_for_it(spark, tmp_path, monkeypatch):
+    n_words, rows, expected = {"title": 5, "body": 200, "more": 130, "short": 6, "noise": 30}, [], {}
+    for page_id, (template, article) in enumerate(list(SITES.items()) * 30):
+        parts = {name: prose(1000 * page_id + size, size) for name, size in n_words.items()} | {"terms": prose(1, 300)}
+        page = f"<div>Site name</div>{template.format(**parts)}<div>Imprint</div>"
+        rows.append((page_id, f"//host{page_id % len(SITES)}.example", page))
+        expected[page_id] = article.format(**parts).replace("|", "\n")
+    small_table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def wrong_sites() -> set[str]:
+        found = dict(main_texts(spark, str(tmp_path)).select("page_id", "text").collect())
+        return {list(SITES)[page_id % len(SITES)] for page_id in expected if found[page_id] != expected[page_id]}
+
+    def without_entropies(parsed):
+        equal = {"importance": F.lit(1.0), "weight": F.col("weight") / F.col("importance")}
+        return node_importances(parsed).withColumns(equal)
+
+    assert wrong_sites() == set()
+    monkeypatch.setattr(style_tree, "node_importances", without_entropies)
+    assert wrong_sites() >= set(list(SITES)[-2:])
 
 
 @pytest.mark.usefixtures("both_join_paths")
@@ -68,7 +143,8 @@ def test_light_branches_beside_the_article_go_although_they_differ_on_every_page
         "<center><h1>{title}</h1>{body}</center><center>{more}</center><center>{noise}</center>": "title body more",
         "<article><div><h1>{title}</h1>{body}</div><div>{short}</div></article><pre>{noise}": "title body short",
         "<section><h1>{title}</h1><p>{short}<div><h1>{part}</h1>{body}</div></section>": "title short part body",
-        "<figure>{short}</figure><main><p>{body}</main>": "short body",
+        "<figure>{short}</figure><main><p>{body}</main>": "body",
+        "<main><figure>{short}</figure><p>{body}</main>": "short body",
         "<div><h1>Site</h1></div>": "",
     }
     n_words = {"title": 5, "part": 3, "body": 200, "more": 150, "short": 6, "noise": 30}
