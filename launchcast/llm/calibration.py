@@ -3,6 +3,9 @@
 Both fits smooth their targets by the rule of succession, so rows that separate perfectly still give finite results.
 """
 
+from bisect import bisect_left
+from itertools import pairwise
+
 import numpy as np
 
 TEMPERATURES = np.geomspace(1 / 32, 32, 241)
@@ -39,9 +42,11 @@ def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     n_rows, n_classes = logits.shape
     if not n_rows:
         return 1.0
-    shares = (n_rows * np.eye(n_classes)[targets] + 1) / (n_rows + n_classes)
+    shares = (n_rows * (targets[:, None] == np.arange(n_classes)) + 1) / (n_rows + n_classes)
 
     def loss(temperature: float) -> float:
         return np.logaddexp.reduce(logits / temperature, axis=1).sum() - (shares * logits).sum() / temperature
 
-    return float(min(TEMPERATURES, key=loss))
+    # The loss falls to its minimum and then rises.
+    best = bisect_left(list(pairwise(TEMPERATURES)), True, key=lambda pair: loss(pair[0]) <= loss(pair[1]))
+    return float(TEMPERATURES[best])

@@ -2,12 +2,15 @@
 
 Each task runs FTRL-Proximal (McMahan et al., 2013) over its own shard of the sample. After every round Spark averages
 the shards' states, and the next round starts from that average (McDonald, Hall and Mann, 2010).
+
+A class has a weight only for the buckets that occur in its own examples, and only those that the L1 penalty leaves are
+kept. So the state follows the n-grams of the sample and not the buckets times the classes.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcast.learning.batches import as_lists, as_matrix
-from launchcast.llm.batches import chunks
+from launchcast.llm.batches import Shared, chunks
 from launchcast.llm.corpus import checkpoint, whole_text
 from launchcast.llm.ngrams import BUCKETS, Ngrams, SparseRows
 from launchcast.operators.ordering import accumulate, cut_into_ranges
 from launchcast.operators.records import first_per_key
 
-MAX_CLASSES = 256
 MIN_ROWS_PER_CLASS = 100
 CALIBRATION_EVERY = 5
 ROWS_PER_SHARD = 1000
@@ -45,9 +47,7 @@ class Sample:
         lots = labels.select("doc_id", "label", F.xxhash64(F.col("doc_id").cast("bigint")).alias("lot")).dropna()
         group, order = ["label"], ["lot", "doc_id"]
         queues = cut_into_ranges(lots.distinct(), group, order)
-        sizes = dict(queues.groupBy("label").count().take(MAX_CLASSES + 1))
-        if len(sizes) > MAX_CLASSES:
-            raise ValueError(f"The labels have more than {MAX_CLASSES} distinct values.")
+        sizes = dict(queues.groupBy("label").count().collect())
 
         classes, n_labelled = sorted(sizes), max(1, sum(sizes.values()))
         n_shards = math.ceil(min(n_labelled, max_rows) / ROWS_PER_SHARD)
@@ -66,6 +66,25 @@ class Sample:
         return cls(checkpoint(rows.select("text", "target", "calibrates")), classes, n_shards)
 
 
+class State(NamedTuple):
+    """For the ascending ``keys``, each ``bucket * n_classes + class``, two rows of ``sums``: gradients and squares."""
+
+    n_classes: int
+    keys: np.ndarray = np.empty(0, np.int64)
+    sums: np.ndarray = np.empty((2, 0), np.float32)
+
+    def widened(self, more_keys: np.ndarray) -> Self:
+        """A copy that has these keys too."""
+        keys = np.union1d(self.keys, more_keys)
+        sums = np.zeros((2, len(keys)), np.float32)
+        sums[:, np.searchsorted(keys, self.keys)] = self.sums
+        return type(self)(self.n_classes, keys, sums)
+
+    def keys_of(self, vectors: SparseRows, targets: np.ndarray) -> np.ndarray:
+        """The keys that some examples bring with them."""
+        return np.unique(vectors.buckets * self.n_classes + np.repeat(targets, np.diff(vectors.bounds)))
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Follow-the-regularised-leader with an elastic-net penalty. A bucket's rate is ``alpha / (beta + sqrt(n))``."""
@@ -77,44 +96,55 @@ class Ftrl:
     rounds: int = 2
     passes_per_round: int = 3
 
-    def weights(self, state: np.ndarray) -> np.ndarray:
-        """The weights for a state of summed gradients ``z`` and summed squares ``n``; zero within the L1 penalty."""
-        z, n = state
-        return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
+    def weights(self, state: State) -> SparseRows:
+        """The weights that a state stands for, with one row per class."""
+        buckets, classes = np.divmod(state.keys, state.n_classes)
+        return SparseRows.of(state.n_classes, classes, buckets, self._minimum(*state.sums))
 
-    def learn(self, state: np.ndarray, vectors: SparseRows, targets: np.ndarray) -> None:
-        """Update ``state``, of the shape (2, buckets, classes), with one example after the other."""
+    def learn(self, state: State, vectors: SparseRows, targets: np.ndarray) -> None:
+        """Update a state that has their keys with one example after the other."""
+        starts = np.searchsorted(state.keys, np.arange(BUCKETS + 1) * state.n_classes)
+        classes, (all_z, all_n) = state.keys % state.n_classes, state.sums
         for first, end, target in zip(vectors.bounds[:-1], vectors.bounds[1:], targets, strict=True):
-            buckets, values = vectors.buckets[first:end], vectors.values[first:end]
-            z, n = touched = state.take(buckets, axis=1)
-            weights = self.weights(touched)
-            errors = softmax(values @ weights)
+            buckets = vectors.buckets[first:end]
+            widths = starts[buckets + 1] - starts[buckets]
+            touched = np.repeat(starts[buckets + 1] - np.cumsum(widths), widths) + np.arange(widths.sum())
+            z, n, own = all_z[touched], all_n[touched], classes[touched]
+            values, weights = np.repeat(vectors.values[first:end], widths), self._minimum(z, n)
+            errors = softmax(np.bincount(own, values * weights, state.n_classes)).astype(np.float32)
             errors[target] -= 1
-            gradient = np.outer(values, errors)
+            gradient = values * errors[own]
             squares = n + gradient * gradient
-            state[0, buckets] = z + gradient - (np.sqrt(squares) - np.sqrt(n)) / self.alpha * weights
-            state[1, buckets] = squares
+            all_z[touched] = z + gradient - (np.sqrt(squares) - np.sqrt(n)) / self.alpha * weights
+            all_n[touched] = squares
 
-    def fit(self, sample: Sample, ngrams: Ngrams) -> np.ndarray:
-        """A weight per bucket and class, learned from the rows that do not calibrate."""
-        state = np.zeros((2, BUCKETS, len(sample.classes)), np.float32)
+    def fit(self, sample: Sample, ngrams: Ngrams) -> SparseRows:
+        """The weights of each class, learned from the rows that do not calibrate."""
+        state = State(len(sample.classes))
         for _ in range(self.rounds):
-            state += self._summed_changes(sample.rows.where(~F.col("calibrates")), ngrams, state) / sample.n_shards
-        return np.asfortranarray(self.weights(state))
+            keys, changes = self._summed_changes(sample.rows.where(~F.col("calibrates")), ngrams, state)
+            state = state.widened(keys)
+            state.sums[:, np.searchsorted(state.keys, keys)] += changes / sample.n_shards
+        return self.weights(state)
+
+    def _minimum(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def _summed_changes(self, shards: DataFrame, ngrams: Ngrams, state: np.ndarray) -> np.ndarray:
-        start = shards.sparkSession.sparkContext.broadcast(state)
+    def _summed_changes(self, shards: DataFrame, ngrams: Ngrams, state: State) -> tuple[np.ndarray, np.ndarray]:
+        shared = Shared(shards.sparkSession, state)
 
-        def change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        def change(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
             examples = [(ngrams.vectors(rows["text"]), rows["target"].to_numpy()) for rows in chunks(batches, "text")]
-            own = start.value.copy()
+            start = shared.value
+            own = start.widened(np.concatenate([start.keys[:0], *(start.keys_of(*example) for example in examples)]))
+            before = own.sums.copy()
             for vectors, targets in examples * self.passes_per_round:
                 self.learn(own, vectors, targets)
-            return (own - start.value).transpose(1, 0, 2).reshape(BUCKETS, -1)
+            return own.keys, own.sums - before
 
-        total = sum_by_bucket(shards, change, 2 * state.shape[2])
-        start.destroy()
-        return total.reshape(BUCKETS, 2, -1).transpose(1, 0, 2)
+        summed = sum_by_key(shards, change, 2)
+        shared.release()
+        return summed
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -123,25 +153,22 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def sum_by_bucket(
-    frame: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], width: int
-) -> np.ndarray:
-    """The sum of the tasks' matrices, which have one row per bucket. Only rows that are not all zero are shuffled."""
-    names = [f"value_{place}" for place in range(width)]
+def sum_by_key(
+    frame: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]], height: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sum up the tasks' keys and matrices with a column per key. Only columns that are not all zero are shuffled."""
+    names = [f"value_{place}" for place in range(height)]
 
-    def filled_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = of_task(batches)
-        buckets = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch([buckets, *matrix[buckets].T.astype(np.float64, order="C")], ["bucket", *names])
+    def filled_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, matrix = of_task(batches)
+        yield pa.record_batch([keys, *matrix.astype(np.float64)], ["key", *names]).filter(matrix.any(axis=0))
 
-    schema = ", ".join(["bucket bigint", *(f"{name} double" for name in names)])
-    buckets, *sums = frame.mapInArrow(filled_rows, schema).groupBy("bucket").sum(*names).toArrow().columns
-    total = np.zeros((BUCKETS, width))
-    total[buckets.to_numpy()] = np.column_stack(sums)
-    return total
+    schema = ", ".join(["key bigint", *(f"{name} double" for name in names)])
+    keys, *sums = frame.mapInArrow(filled_columns, schema).groupBy("key").sum(*names).toArrow().columns
+    return keys.to_numpy(), np.stack(sums)
 
 
-def calibration_logits(sample: Sample, ngrams: Ngrams, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def calibration_logits(sample: Sample, ngrams: Ngrams, weights: SparseRows) -> tuple[np.ndarray, np.ndarray]:
     """The logits and targets of the rows that the fit has not seen."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from launchcast.llm.batches import Shared, annotate, chunks
 from launchcast.llm.calibration import best_temperature
-from launchcast.llm.classifier import Ftrl, Sample, calibration_logits, softmax, sum_by_bucket
-from launchcast.llm.ngrams import BUCKETS, Ngrams
+from launchcast.llm.classifier import Ftrl, Sample, calibration_logits, softmax, sum_by_key
+from launchcast.llm.ngrams import BUCKETS, Ngrams, SparseRows
 
 UNDETERMINED = "und"
 NGRAMS = Ngrams(char_orders=(1, 2, 3), lower_case=True)
@@ -23,11 +23,11 @@ _LETTER = r"\p{L}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A sparse weight per n-gram bucket and language, and the temperature that calibrates their sums."""
+    """The non-zero weights of each language's n-gram buckets, and the temperature that calibrates their sums."""
 
     languages: list[str]
     ngrams: Ngrams
-    weights: np.ndarray
+    weights: SparseRows | None
     temperature: float
 
     @classmethod
@@ -35,12 +35,12 @@ class LanguageModel:
         """Learn from the documents that have a ``lang`` and a letter.
 
         Document frequencies are counted over all of them. The weights and the temperature are fitted to a
-        :class:`Sample` of ``max_rows``. Without such documents the model knows no language.
+        :class:`Sample` of ``max_rows``. There may be any number of languages; without such documents there is none.
         """
         known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         sample = Sample.draw(known, known.select("doc_id", F.col("lang").alias("label")), max_rows)
         if not sample.classes:
-            return cls([], NGRAMS, np.zeros((BUCKETS, 0), np.float32), 1.0)
+            return cls([], NGRAMS, None, 1.0)
         ngrams = replace(NGRAMS, idf=inverse_document_frequencies(known.select("text")))
         weights = optimizer.fit(sample, ngrams)
         return cls(sample.classes, ngrams, weights, best_temperature(*calibration_logits(sample, ngrams, weights)))
@@ -71,12 +71,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     """The smoothed inverse document frequency of each bucket."""
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         found = np.zeros(BUCKETS)
         for rows in chunks(batches, "text"):
             found += np.bincount(NGRAMS.counts(rows["text"]).buckets, minlength=BUCKETS)
-        return found[:, None]
+        return np.arange(BUCKETS), found[None]
 
-    found = sum_by_bucket(texts, frequencies, 1)[:, 0]
+    buckets, [counts] = sum_by_key(texts, frequencies, 1)
+    found = np.bincount(buckets, counts, BUCKETS)
     # Every text is padded with spaces, so the most frequent bucket counts the documents.
     return (1 + np.log((1 + found.max()) / (1 + found))).astype(np.float32)

@@ -1,6 +1,9 @@
 """Hashed character and word n-grams of a chunk of texts, as the rows of a sparse matrix."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +20,29 @@ _SPACE = np.uint32(ord(" "))
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``i`` has the entries from ``bounds[i]`` up to ``bounds[i + 1]``, and at least one."""
+    """Row ``i`` has the entries from ``bounds[i]`` up to ``bounds[i + 1]``, in the order of their buckets."""
 
     bounds: np.ndarray
     buckets: np.ndarray
     values: np.ndarray
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a matrix that has one row per bucket."""
-        sums = [np.add.reduceat(column[self.buckets] * self.values, self.bounds[:-1]) for column in weights.T]
+    @classmethod
+    def of(cls, n_rows: int, rows: np.ndarray, buckets: np.ndarray, values: np.ndarray) -> Self:
+        """The matrix with those of some entries that are not zero."""
+        kept = np.lexsort([buckets, rows])
+        kept = kept[values[kept] != 0]
+        return cls(np.searchsorted(rows[kept], np.arange(n_rows + 1)), np.int32(buckets[kept]), values[kept])
+
+    def dense_rows(self) -> Iterator[np.ndarray]:
+        """One row after the other, with a value for every bucket."""
+        for first, end in pairwise(self.bounds):
+            row = np.zeros(BUCKETS, np.float32)
+            row[self.buckets[first:end]] = self.values[first:end]
+            yield row
+
+    def times(self, weights: Self) -> np.ndarray:
+        """The products of these rows, none of which is empty, with each row of ``weights``."""
+        sums = [np.add.reduceat(row[self.buckets] * self.values, self.bounds[:-1]) for row in weights.dense_rows()]
         return np.column_stack(sums).astype(np.float64)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from launchcast.llm.batches import WHITE_SPACE, Shared, Words, annotate, byte_set, flat_bytes
 from launchcast.llm.calibration import platt_scaling, sigmoid
 from launchcast.llm.classifier import Ftrl, Sample, calibration_logits
-from launchcast.llm.ngrams import BUCKETS, Ngrams
+from launchcast.llm.ngrams import BUCKETS, Ngrams, SparseRows
 
 SYMBOLS = b"#*$%&|<>"
 NGRAMS = Ngrams(char_orders=(2, 3), with_words=True)
@@ -25,7 +25,7 @@ _MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bi
 class QualityModel:
     """The log-odds of a text being good, linear in its n-grams."""
 
-    weights: np.ndarray
+    weights: SparseRows
     intercept: float
 
     @classmethod
@@ -37,11 +37,12 @@ class QualityModel:
         known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
         sample = Sample.draw(docs, known.join(docs.select("doc_id"), "doc_id", "left_semi"), max_rows)
         if len(sample.classes) < 2:
-            return cls(np.zeros((BUCKETS, 1), np.float32), 0.0)
+            return cls(_as_row(np.zeros(BUCKETS)), 0.0)
         weights = optimizer.fit(sample, NGRAMS)
         logits, targets = calibration_logits(sample, NGRAMS, weights)
         slope, intercept = platt_scaling(logits[:, 1] - logits[:, 0], targets == 1)
-        return cls(slope * np.diff(weights), intercept)
+        of_bad, of_good = weights.dense_rows()
+        return cls(_as_row(slope * (of_good - of_bad)), intercept)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text of a chunk is good."""
@@ -83,6 +84,10 @@ def measures(texts: pa.Array) -> dict:
     }
 
 
+def _as_row(weights: np.ndarray) -> SparseRows:
+    return SparseRows.of(1, np.zeros(BUCKETS), np.arange(BUCKETS), weights)
+
+
 def _repeated_words(words: Words) -> np.ndarray:
     rows, ids = words.rows, _dense_ids(words.values)
     pairs = _dense_ids(pa.array((rows[:-2] * len(ids) + ids[:-2]) * len(ids) + ids[1:-1]))

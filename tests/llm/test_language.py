@@ -1,4 +1,7 @@
+import math
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchcast.llm.calibration import best_temperature
-from launchcast.llm.classifier import MIN_ROWS_PER_CLASS, Ftrl, Sample, softmax
+from launchcast.llm.classifier import MIN_ROWS_PER_CLASS, Ftrl, Sample, State, softmax
 from launchcast.llm.corpus import read_corpus_table
 from launchcast.llm.language import NGRAMS, LanguageModel, identify_language
 from launchcast.llm.ngrams import BUCKETS
@@ -81,14 +84,62 @@ def test_a_stronger_l1_penalty_leaves_fewer_weights():
     vectors, targets = NGRAMS.vectors(pa.array([rows[number][1] for number in order])), (order >= 30).astype(int)
 
     def n_weights(optimizer: Ftrl) -> int:
-        state = np.zeros((2, BUCKETS, 2), np.float32)
+        state = State(2).widened(State(2).keys_of(vectors, targets))
         optimizer.learn(state, vectors, targets)
         assert (vectors.times(optimizer.weights(state)).argmax(axis=1) == targets).all()
-        return np.count_nonzero(optimizer.weights(state))
+        return len(optimizer.weights(state).values)
 
     assert n_weights(Ftrl(l1=0.3)) < n_weights(Ftrl(l1=0)) / 2
 
 
+def test_vectors_equal_plainly_counted_ngrams():
+    for text in ("Abab\tab ab", prose(0, 12), "да 🎮🎮🎮"):
+        padded = f" {text.lower()} ".replace("\t", " ")
+        counts = Counter(padded[start : start + n] for n in (1, 2, 3) for start in range(len(padded) - n + 1))
+        # The three n-grams that would run past the end share one bucket, which acts as an intercept.
+        expected = np.sort(1 + np.log([*counts.values(), 3]))
+        assert np.sort(NGRAMS.vectors(pa.array([text])).values) == pytest.approx(expected / np.linalg.norm(expected))
+
+
+def test_a_pass_equals_the_published_update_rule():
+    rows = random.Random(0).sample(labelled_rows({"aa": 8, "bb": 8, "cc": 8}), 24)
+    vectors, ftrl = NGRAMS.vectors(pa.array([text for _, text, _ in rows])), Ftrl()
+    targets = np.array([list(LANGUAGES).index(lang) for *_, lang in rows])
+    pairs = list(zip(vectors.buckets.tolist(), vectors.values.tolist(), strict=True))
+    examples = [dict(pairs[first:end]) for first, end in zip(vectors.bounds, vectors.bounds[1:], strict=False)]
+    z = {(bucket, target): 0.0 for example, target in zip(examples, targets, strict=True) for bucket in example}
+    n = dict(z)
+
+    def weight(key: tuple) -> float:
+        shrunk = math.copysign(max(abs(z.get(key, 0)) - ftrl.l1, 0), z.get(key, 0))
+        return -shrunk / ((ftrl.beta + math.sqrt(n.get(key, 0))) / ftrl.alpha + ftrl.l2)
+
+    for example, target in zip(examples, targets, strict=True):
+        odds = [math.exp(sum(x * weight((bucket, label)) for bucket, x in example.items())) for label in range(3)]
+        for key in [key for key in z if key[0] in example]:
+            gradient = example[key[0]] * (odds[key[1]] / sum(odds) - (key[1] == target))
+            z[key] += gradient - (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / ftrl.alpha * weight(key)
+            n[key] += gradient**2
+
+    state = State(3).widened(State(3).keys_of(vectors, targets))
+    ftrl.learn(state, vectors, targets)
+    found = list(ftrl.weights(state).dense_rows())
+    assert [found[label][bucket] for bucket, label in z] == pytest.approx(list(map(weight, z)), abs=1e-5)
+
+
+def test_three_hundred_languages_are_learned_with_few_weights(spark):
+    syllables = [random.Random(n).sample([a + b for a in "bdfgklmnprstvz" for b in "aeiouy"], 5) for n in range(300)]
+    docs = small_table(spark, [(n, prose(n, 12, syllables[n % 300]), f"x{n % 300}") for n in range(1200)], SCHEMA)
+    model = LanguageModel.fit(docs.where("doc_id < 900"))
+    assert len(model.languages) == 300 and len(model.weights.values) < 300 * 200
+    assert identify_language(docs.where("doc_id >= 900"), model).where("lang_pred != lang").count() <= 3
+
+
+def test_of_equally_likely_languages_the_first_wins():
+    undecided = LanguageModel(["aa", "bb"], NGRAMS, Ftrl().weights(State(2)), 1.0).predict(pa.array(["text"]))
+    assert pa.table(undecided).to_pylist() == [{"lang_pred": "aa", "score": 0.5}]
+
+
 def test_the_temperature_undoes_overconfidence():
     generator = np.random.default_rng(0)
     logits = generator.normal(0, 2, (20_000, 4))
