@@ -1,16 +1,21 @@
 """Every credential here is made up for the test."""
 
+import math
 import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
+from launchcast.llm import secrets as scan
 from launchcast.llm.queries import secret_scan
 from launchcast.llm.randomness import ENCODINGS, inferred_alphabet, randomness
 from launchcast.llm.secrets import find_secrets
+from launchcast.sources.tables import small_table
 from tests.llm.corpora import AWKWARD_ROWS, bag, documents, sample_rows
 from tests.support import evaluate
 
@@ -94,3 +99,53 @@ def test_random_tokens_are_reported_and_structured_ones_dismissed(spark):
     }
     assert max(reported) < len(keys) and len(reported) >= 0.98 * len(keys)
     assert all(span == ("random", 2, 2 + len(keys[doc_id])) for doc_id, span in reported.items())
+
+
+def test_keys_are_found_inside_urls_and_after_hyphenated_names(spark):
+    keys = [drawn(ENCODINGS["base64url"][1], 32, seed) for seed in range(100)]
+    keys += ["+" + drawn(ENCODINGS["base64"][1], 32, seed) for seed in range(100)]
+    texts = [f"my_app-{key}" if "+" in key else f"https://example.com/my-app/hooks/{key}/new" for key in keys]
+    found = find_secrets(documents(spark, enumerate(texts))).collect()
+    assert sum([texts[n][start:end] for _, start, end in spans] == [keys[n]] for n, spans in found) >= 198
+
+
+def plain_p_value(token: str, alphabet: str) -> float:
+    def chi_squared_tail(statistic: float, freedom: float) -> float:
+        return 1 - NormalDist(1 - 2 / (9 * freedom), math.sqrt(2 / (9 * freedom))).cdf(math.cbrt(statistic / freedom))
+
+    def chi_squared(cells: list[str]) -> float:
+        return sum((sum(map(token.count, cell)) - n * len(cell) / k) ** 2 / (n * len(cell) / k) for cell in cells)
+
+    n, k = len(token), len(alphabet)
+    variance, third_moment = 2 * (k - 1) * (n - 1) / n, 4 * (k - 1) * (n - 1) * (2 * n + k - 6) / n**2
+    freedom = 8 * variance**3 / third_moment**2
+    classes = [cell for look in ("[A-Za-z]", "[^A-Z]", "[^a-z]") if (cell := re.sub(look, "", alphabet))]
+    values = [alphabet.index(symbol) - (k - 1) / 2 for symbol in token]
+    n_runs = 1 + sum((a > 0) != (b > 0) for a, b in pairwise(values))
+    correlation = sum(a * b for a, b in pairwise(values)) / (n - 1) / np.var(range(k))
+    p_values = [
+        chi_squared_tail(freedom + (chi_squared(list(alphabet)) - k + 1) * math.sqrt(2 * freedom / variance), freedom),
+        chi_squared_tail(chi_squared(classes), len(classes) - 1),
+        2 * NormalDist(0, math.sqrt(n - 1) / 2).cdf(-abs(n_runs - (n + 1) / 2)),
+        2 * NormalDist(0, 1 / math.sqrt(n - 1)).cdf(-abs(correlation)),
+    ]
+    return min(4 * p / rank for rank, p in enumerate(sorted(p_values), 1))
+
+
+def test_the_battery_equals_its_four_textbook_statistics(spark):
+    tokens = NOT_RANDOM + [drawn(alphabet, size, size) for _, alphabet in ENCODINGS.values() for size in (20, 33, 200)]
+    expected = map(plain_p_value, tokens, evaluate(spark, inferred_alphabet, tokens))
+    assert evaluate(spark, randomness, tokens) == pytest.approx(list(expected), abs=1e-6)
+
+
+def test_the_cut_offs_dismiss_what_the_step_up_rule_dismisses(spark):
+    draw = random.Random(0)
+    rows = [(f"t{n}", 8 + n % 3, int(draw.expovariate(0.09) * (1 + n % 3 * (n % 2) * 4))) for n in range(900)]
+    tokens = small_table(spark, rows + rows[:200], "value string, length_class int, step int")
+    cut_offs = scan._first_dismissed_steps(tokens, 0.05)
+    for length_class in (8, 9, 10):
+        steps = sorted((step for _, own, step in rows if own == length_class), reverse=True)
+        p_values = [2 ** (-step / scan.STEPS_PER_HALVING) for step in steps]
+        n_dismissed = max((rank for rank, p in enumerate(p_values, 1) if p <= 0.05 * rank / len(steps)), default=0)
+        assert sum(step >= cut_offs[length_class] for step in steps) == n_dismissed
+    assert n_dismissed > 50
