@@ -2,9 +2,15 @@
 
 A document fills as many whole sequences as it can, and what is left is its tail. Tails are packed uncut by a
 cutting-stock plan that is made from their histogram alone. Ranked by length, each tail then finds its sequence by
-arithmetic. The few that the plan leaves over are laid end to end, and cut where a sequence is full.
+arithmetic.
+
+Tails that fill no pattern well are planned again on other stock: short ones on a part of a sequence, to the token, and
+long ones on a run of several sequences, where they are cut at the borders. The few that all plans leave over are laid
+end to end.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +24,15 @@ from launchcast.operators.ordering import running_totals
 from launchcast.sources.tables import small_table
 
 SIZE_CLASSES = 256
+RUN_LENGTHS = (2, 4, 8, 16)
+
+# Other stock is tried while over this share of the tails is left, and its patterns may have this share of padding.
+NEGLIGIBLE = 0.02
 
-_SLOTS = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, per_sequence bigint, skipped bigint"
+_SLOTS = """
+    tail bigint, first_rank bigint, end_rank bigint, first_sequence bigint, before bigint, per_run bigint,
+    run_length bigint
+"""
 
 
 def pack_sequences(tokens: DataFrame, capacity: int = 2048, max_padding: float = 0.05) -> DataFrame:
@@ -27,7 +40,7 @@ def pack_sequences(tokens: DataFrame, capacity: int = 2048, max_padding: float =
 
     A piece is the ``length`` ``ids`` from ``start`` on, of a document with ``doc_tokens`` ids. It lies at ``offset``
     in the sequence ``sequence_id``; both count from 0 without gaps. Patterns that would be more than ``max_padding``
-    empty, as when all tails are just over half the capacity, are given up, and their tails laid end to end.
+    empty, as when all tails are just over half the capacity, are given up.
 
     Every row is packed, whatever its ``doc_id``. Of equally long tails, the one with the smaller id comes first.
     """
@@ -48,7 +61,6 @@ def pack_sequences(tokens: DataFrame, capacity: int = 2048, max_padding: float =
 
 
 def _place_pieces(lengths: DataFrame, capacity: int, max_padding: float) -> DataFrame:
-    grain = _grain(capacity)
     tail, n_whole, rank = F.col("tail"), F.col("n_whole"), F.col("rank") - 1
     lengths = lengths.withColumns({"tail": F.col("n_tokens") % capacity, "n_whole": _div(F.col("n_tokens"), capacity)})
 
@@ -59,60 +71,75 @@ def _place_pieces(lengths: DataFrame, capacity: int, max_padding: float) -> Data
 
     amounts = {"rank": F.lit(1), "tails_end": tail, "whole_end": n_whole}
     ranked = running_totals(lengths, [], ["tail", F.asc_nulls_last("doc_id"), "row"], amounts)
-    slotted = ranked.withColumn("size", _div(tail + grain - 1, grain)).join(F.broadcast(slots), "size")
+    slotted = ranked.join(F.broadcast(slots), "tail")
     slotted = slotted.where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
 
-    def piece(start: Column, length: Column, sequence_id: Column) -> Column:
-        return F.struct(*named({"start": start, "length": length.cast("bigint"), "sequence_id": sequence_id}))
+    def piece(start: Column, length: Column, sequence_id: Column, offset: Column | int = 0) -> Column:
+        fields = {"start": start, "length": length, "sequence_id": sequence_id, "offset": F.lit(offset)}
+        return F.struct(*named({name: value.cast("bigint") for name, value in fields.items()}))
 
     def whole_piece(number: Column) -> Column:
         return piece(number.cast("bigint") * capacity, F.lit(capacity), F.col("whole_end") - n_whole + number)
 
-    left_over, laid_before = F.col("per_sequence").isNull(), F.col("tails_end") - tail - F.col("skipped")
-    fitting = F.when(left_over, F.least(tail, capacity - laid_before % capacity)).otherwise(tail)
-    in_pattern = _div(rank - F.col("first_rank"), F.col("per_sequence"))
-    sequence = F.col("first_sequence") + F.when(left_over, _div(laid_before, capacity)).otherwise(in_pattern)
-    tail_start = n_whole * capacity
+    left_over, in_slot = F.col("per_run").isNull(), rank - F.col("first_rank")
+    laid_before = F.col("before") + in_slot * tail
+    in_pattern = _div(F.col("before") + in_slot, F.col("per_run")) * F.col("run_length")
+    run = F.col("first_sequence") + F.when(left_over, _div(laid_before, capacity)).otherwise(in_pattern)
+    # Documents without a tail share no run, however many they are.
+    in_run = Window.partitionBy("run", F.when(tail == 0, rank)).orderBy("rank")
+    at = F.when(left_over, laid_before % capacity).otherwise(F.sum(tail).over(in_run) - tail)
+    slotted = slotted.withColumn("run", run).withColumn("at", at)
+
+    sequence, offset = F.col("run") + _div(F.col("at"), capacity), F.col("at") % capacity
+    fitting = F.least(tail, capacity - offset)
+    first_part = piece(n_whole * capacity, fitting, sequence, offset)
     pieces = F.concat(
         F.transform(F.array_repeat(F.lit(0), n_whole.cast("int")), lambda _, number: whole_piece(number)),
-        F.array(piece(tail_start, fitting, sequence), piece(tail_start + fitting, tail - fitting, sequence + 1)),
+        F.array(first_part, piece(n_whole * capacity + fitting, tail - fitting, sequence + 1)),
     )
-    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank")) - F.col("length")
-    return slotted.select("row", "rank", F.inline(pieces)).where(F.col("length") > 0).withColumn("offset", offset)
+    return slotted.select("row", F.inline(pieces)).where(F.col("length") > 0)
 
 
 def _slots(histogram: np.ndarray, first_sequence: int, max_padding: float) -> list[tuple]:
-    """Where the tails of each range of ranks go; there are at most ``SIZE_CLASSES`` patterns to go to.
+    """Where the tails of each range of ranks go; the capacity bounds the number of such ranges.
 
-    They fill sequences from ``first_sequence`` on, ``per_sequence`` at a time. If that is null, they are left over, and
-    ``skipped`` of the tokens ranked before them went to patterns.
+    They follow ``before`` others of their size into runs of ``run_length`` sequences from ``first_sequence`` on,
+    ``per_run`` at a time. If that is null, they are left over, and follow ``before`` tokens that are laid end to end.
     """
-    capacity, grain = len(histogram), _grain(len(histogram))
-    lengths = np.arange(capacity)
-    rank_bounds, token_bounds = bounds_of(histogram), bounds_of(histogram * lengths)
-    class_bounds = np.searchsorted(-(-lengths // grain), np.arange(capacity // grain + 2))
-    counts = np.diff(rank_bounds[class_bounds])
-    mean_lengths = np.diff(token_bounds[class_bounds]) / np.maximum(counts, 1)
-
-    def tokens_before(rank: int) -> int:
-        length = np.searchsorted(rank_bounds, rank, "right") - 1
-        return token_bounds[length] + (rank - rank_bounds[length]) * length
-
-    slots, next_rank = [], rank_bounds[class_bounds[:-1]]
-    for pattern, n_sequences in rounded_plan(counts):
-        if pattern @ mean_lengths >= (1 - max_padding) * capacity:
-            ends = next_rank + pattern * n_sequences
-            for size in np.flatnonzero(pattern):
-                slots.append((size, next_rank[size], ends[size], first_sequence, pattern[size], None))
-            next_rank, first_sequence = ends, first_sequence + n_sequences
-
-    skipped = 0
-    for size, (first, end) in enumerate(zip(class_bounds[:-1], class_bounds[1:], strict=True)):
-        skipped += tokens_before(next_rank[size]) - token_bounds[first]
-        slots.append((size, next_rank[size], rank_bounds[end], first_sequence, None, skipped))
+    left, end_ranks, slots = histogram.copy(), np.cumsum(histogram), []
+    for pattern, n_runs, grain, run_length in _patterns(left, max_padding):
+        for size in np.flatnonzero(pattern):
+            before = 0
+            for tail in range((size - 1) * grain + 1, min(size * grain + 1, len(left))):
+                if taken := min(left[tail], pattern[size] * n_runs - before):
+                    first = end_ranks[tail] - left[tail]
+                    slots.append((tail, first, first + taken, first_sequence, before, pattern[size], run_length))
+                    left[tail], before = left[tail] - taken, before + taken
+        first_sequence += n_runs * run_length
+
+    laid_before = bounds_of(left * np.arange(len(left)))
+    for tail in np.flatnonzero(left):
+        slots.append((tail, end_ranks[tail] - left[tail], end_ranks[tail], first_sequence, laid_before[tail], None, 1))
     return slots
 
 
+def _patterns(left: np.ndarray, max_padding: float) -> Iterator[tuple[np.ndarray, int, int, int]]:
+    """Full patterns with their number of runs, grain and run length. The caller takes their tails from ``left``."""
+    capacity, usual_grain, n_tails = len(left), _grain(len(left)), left[1:].sum()
+    lengths, runs = np.arange(capacity), [(usual_grain, 1, run_length) for run_length in RUN_LENGTHS]
+    for grain, n_parts, run_length in [(usual_grain, 1, 1), (1, usual_grain, 1), *runs]:
+        n_sizes = capacity * run_length // (grain * n_parts) + 1
+        counts, tokens = (np.bincount(-(-lengths // grain), each, n_sizes)[:n_sizes] for each in (left, left * lengths))
+        for pattern, n_bins in rounded_plan(counts.astype(np.int64)):
+            filled = n_parts * pattern @ (tokens / np.maximum(counts, 1))
+            is_better_unrounded = grain > 1 and not pattern[SIZE_CLASSES // (2 * grain) :].any()
+            if filled >= (1 - max_padding) * capacity * run_length and not is_better_unrounded:
+                yield n_parts * pattern, n_bins // n_parts, grain, run_length
+        if left[1:].sum() <= max(NEGLIGIBLE * n_tails, SIZE_CLASSES):
+            return
+        max_padding = min(max_padding, NEGLIGIBLE)
+
+
 def _grain(capacity: int) -> int:
     """To how many tokens tails are rounded up for the plan: the least divisor that leaves ``SIZE_CLASSES`` or fewer."""
     return next(grain for grain in range(-(-capacity // SIZE_CLASSES), capacity + 1) if capacity % grain == 0)
