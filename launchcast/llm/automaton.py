@@ -1,55 +1,106 @@
 """A generalised suffix automaton (Blumer et al., 1987) over the words of benchmark items."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
 
 ROOT = 0
 
 
-class SuffixAutomaton:
+class SuffixAutomaton(NamedTuple):
     """Recognises the windows of some items: any ``window`` consecutive words of one, or the whole of a shorter one.
 
     A state stands for the word sequences that end at the same places of the items. They are suffixes of each other,
-    so a state holds at most one window.
+    so a state holds at most one window. Everything is a flat array, at about 60 bytes per word of the items: a word is
+    its place in the ``vocabulary``, and a state's moves and items begin at its ``first_move`` and ``first_item``.
     """
 
-    def __init__(self, items: Sequence[tuple[str, Sequence[bytes]]], window: int) -> None:
-        self.vocabulary: dict[bytes, int] = {}
-        self.shortest_window = min([window, *(len(words) for _, words in items if words)])
-        self._moves: list[dict[int, int]] = [{}]
-        self._link, self._longest = [-1], [0]
-        numbered = [(name, [self._number(word) for word in words]) for name, words in items]
-        for _, words in numbered:
-            state = ROOT
-            for word in words:
-                state = self._extend(state, word)
+    vocabulary: pa.Array
+    names: pa.Array
+    shortest_window: int
+    first_move: np.ndarray
+    move_word: np.ndarray
+    move_target: np.ndarray
+    link: np.ndarray
+    longest: np.ndarray
+    window_length: np.ndarray
+    shorter_window: np.ndarray
+    first_item: np.ndarray
+    item: np.ndarray
 
-        self._window_length = [0] * len(self._moves)
-        self.items_of: dict[int, list[str]] = {}
-        for name, words in numbered:
-            self._mark_windows(name, words, min(window, len(words)))
-        self._shorter_window = [ROOT] * len(self._moves)
-        for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
-            link = self._link[state]
-            self._shorter_window[state] = link if self._window_length[link] else self._shorter_window[link]
+    @classmethod
+    def build(cls, items: Sequence[tuple[str, Sequence[bytes]]], window: int) -> Self:
+        """The automaton of some items, each a name and its words."""
+        builder = _Builder([words for _, words in items], window)
+        vocabulary, names = pa.array(list(builder.vocabulary), pa.binary()), pa.array([name for name, _ in items])
+        shortest = min([window, *(len(words) for _, words in items if words)])
+        return cls(vocabulary, names, shortest, *(np.array(table, np.int32) for table in builder.tables()))
 
     def longest_matches(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word of the vocabulary, the state and the length of the longest suffix that an item holds."""
-        moves, state, length = self._moves, ROOT, 0
+        first_move, move_word, move_target = self.first_move.data, self.move_word.data, self.move_target.data
+        link, longest, state, length = self.link.data, self.longest.data, ROOT, 0
         for word in words:
-            while word not in moves[state]:
-                state = self._link[state]
-                length = self._longest[state]
-            state, length = moves[state][word], length + 1
+            while state != ROOT:
+                move = bisect_left(move_word, word, first_move[state], end := first_move[state + 1])
+                if move < end and move_word[move] == word:
+                    break
+                state = link[state]
+                length = longest[state]
+            else:
+                # The root has a move for every word.
+                move = word
+            state, length = move_target[move], length + 1
             yield state, length
 
     def windows_in(self, words: Iterable[int]) -> Iterator[tuple[int, int, int]]:
         """The start, end and state of each occurrence of a window among words of the vocabulary."""
+        window_length, shorter_window = self.window_length.data, self.shorter_window.data
         for end, (state, length) in enumerate(self.longest_matches(words), 1):
-            if not 0 < self._window_length[state] <= length:
-                state = self._shorter_window[state]
+            if not 0 < window_length[state] <= length:
+                state = shorter_window[state]
             while state != ROOT:
-                yield end - self._window_length[state], end, state
-                state = self._shorter_window[state]
+                yield end - window_length[state], end, state
+                state = shorter_window[state]
+
+    def items_of(self, states: Iterable[int]) -> set[str]:
+        """The names of the items that have the window of any of these states."""
+        numbers = {n for state in states for n in self.item.data[self.first_item[state] : self.first_item[state + 1]]}
+        return {self.names[number].as_py() for number in numbers}
+
+
+class _Builder:
+    def __init__(self, items: Sequence[Sequence[bytes]], window: int) -> None:
+        self.vocabulary: dict[bytes, int] = {}
+        self._moves: list[dict[int, int]] = [{}]
+        self._link, self._longest = [-1], [0]
+        numbered = [[self._number(word) for word in words] for words in items]
+        for words in numbered:
+            state = ROOT
+            for word in words:
+                state = self._extend(state, word)
+
+        self._window_length = [0] * len(self._moves)
+        self._items_of: dict[int, list[int]] = {}
+        for item, words in enumerate(numbered):
+            self._mark_windows(item, words, min(window, len(words)))
+
+    def tables(self) -> Iterator[Sequence[int]]:
+        """The arrays of the automaton, in the order of its fields."""
+        states = range(len(self._moves))
+        yield np.cumsum([0, *map(len, self._moves)])
+        yield [word for moves in self._moves for word in sorted(moves)]
+        yield [moves[word] for moves in self._moves for word in sorted(moves)]
+        shorter_window = [ROOT] * len(states)
+        for state in sorted(states[1:], key=self._longest.__getitem__):
+            link = self._link[state]
+            shorter_window[state] = link if self._window_length[link] else shorter_window[link]
+        yield from (self._link, self._longest, self._window_length, shorter_window)
+        yield np.cumsum([0, *(len(self._items_of.get(state, ())) for state in states)])
+        yield [item for state in states for item in self._items_of.get(state, ())]
 
     def _number(self, word: bytes) -> int:
         return self.vocabulary.setdefault(word, len(self.vocabulary))
@@ -83,7 +134,7 @@ class SuffixAutomaton:
         self._longest.append(longest)
         return len(self._moves) - 1
 
-    def _mark_windows(self, name: str, words: Sequence[int], length: int) -> None:
+    def _mark_windows(self, item: int, words: Sequence[int], length: int) -> None:
         state, marked = ROOT, set()
         for end, word in enumerate(words, 1):
             state = self._moves[state][word]
@@ -93,4 +144,4 @@ class SuffixAutomaton:
                 marked.add(state)
         for state in marked:
             self._window_length[state] = length
-            self.items_of.setdefault(state, []).append(name)
+            self._items_of.setdefault(state, []).append(item)

@@ -1,23 +1,27 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The words of the documents stream through a suffix automaton of the items, in the tasks that read them. Words are
-runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
+The words of the documents stream through suffix automata of the items, in the tasks that read them. Words are runs of
+ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
+import math
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from launchcast.llm.automaton import SuffixAutomaton
-from launchcast.llm.batches import Shared, Words, byte_set, chunk_slices
+from launchcast.llm.batches import Words, byte_set, chunk_slices
 from launchcast.llm.corpus import IDENTITY, attach, checkpoint, identity, store, whole_text, with_fields
 from launchcast.llm.spans import without_bytes
 
@@ -28,8 +32,6 @@ _HITS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
 _FINDINGS = {"hits": _HITS, "items": "array<string>"}
 _ELEMENT_BYTES = 48
 
-type _Items = list[tuple[str, list[bytes]]]
-
 
 def decontaminate(
     docs: DataFrame,
@@ -37,6 +39,7 @@ def decontaminate(
     window: int = 13,
     max_hit_percent: int = 5,
     words_per_automaton: int = 250_000,
+    automata_per_pass: int = 24,
 ) -> DataFrame:
     """Add what each document shares with the items (``item_id``, ``text``) of a benchmark.
 
@@ -46,10 +49,11 @@ def decontaminate(
     and they make up ``max_hit_percent`` of it. ``clean_text`` lacks all hits then, else those of a full window or more.
 
     A null text has no words and stays null. Items without words match nothing, and a null ``item_id`` reads as ``''``.
-    Only about ``words_per_automaton`` words of items are broadcast at a time. A larger benchmark takes more passes,
-    which store their hits and no text.
+    Tasks build an automaton for about every ``words_per_automaton`` words of items, and one pass over the documents
+    broadcasts ``automata_per_pass`` of them: by default six million words in some 360 MB. A larger benchmark takes more
+    passes, which store their hits and no text.
     """
-    found = _match_in_passes(docs, _item_groups(benchmark, words_per_automaton), window)
+    found = _match_in_passes(docs, *_automata(benchmark, window, words_per_automaton), automata_per_pass)
 
     def length(hit: Column) -> Column:
         return hit["end_word"] - hit["first_word"]
@@ -63,66 +67,70 @@ def decontaminate(
     )
 
 
-def _item_groups(benchmark: DataFrame, max_words: int) -> Iterator[_Items]:
-    """The items, fetched a partition at a time, in at least one group. Only a single item may exceed ``max_words``."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), whole_text())
-    group, n_words = [], 0
-    for name, text in items.toLocalIterator():
-        if words := WORD.findall(text.encode().lower()):
-            if group and n_words + len(words) > max_words:
-                yield group
-                group, n_words = [], 0
-            group.append((name, words))
-            n_words += len(words)
-    yield group
-
-
-def _match_in_passes(docs: DataFrame, groups: Iterator[_Items], window: int) -> DataFrame:
-    """One pass per group of items. The last one takes in what all the others have stored."""
-    nothing_yet = {name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()}
-    automaton, passes = Shared(docs.sparkSession, SuffixAutomaton(next(groups), window)), []
-    for items in groups:
-        found = _add_hits(docs.select("text", *identity()).withColumns(nothing_yet), automaton)
+def _automata(benchmark: DataFrame, window: int, max_words: int) -> tuple[Iterator[Broadcast], int]:
+    """The automata, each broadcast when it is asked for, and how many there are at most."""
+
+    def build(items: pa.Table) -> pa.Table:
+        words = [WORD.findall(text.encode().lower()) for text in items["text"].to_pylist()]
+        automaton = SuffixAutomaton.build(list(zip(items["name"].to_pylist(), words, strict=True)), window)
+        return pa.table({"arrays": [pickle.dumps(tuple(automaton))]})
+
+    name, context = F.coalesce(F.col("item_id").cast("string"), F.lit("")), benchmark.sparkSession.sparkContext
+    items = benchmark.select(name.alias("name"), whole_text().alias("text"))
+    n_words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0]
+    n_automata = math.ceil((n_words or 1) / max_words)
+    dealt = items.distinct().withColumn("group", F.pmod(F.hash("name", "text"), n_automata))
+    built = dealt.repartitionById(n_automata, "group").groupBy("group").applyInArrow(build, "arrays binary")
+    rows = checkpoint(built).toLocalIterator() if n_automata > 1 else built.collect()
+    return (context.broadcast(pickle.loads(row.arrays)) for row in rows), n_automata
+
+
+def _match_in_passes(docs: DataFrame, automata: Iterator[Broadcast], n_automata: int, per_pass: int) -> DataFrame:
+    """The last pass takes in what all the others have stored."""
+    nothing_yet, passes = {name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()}, []
+    for _ in range((n_automata - 1) // per_pass):
+        own = list(islice(automata, per_pass))
+        found = _add_hits(docs.select("text", *identity()).withColumns(nothing_yet), own)
         passes.append(store(found.where(F.size("hits") > 0).select(*IDENTITY, *_FINDINGS), "hits"))
-        automaton.release()
-        automaton = Shared(docs.sparkSession, SuffixAutomaton(items, window))
+        for automaton in own:
+            automaton.destroy()
     if not passes:
-        return _add_hits(docs.withColumns(nothing_yet), automaton)
+        return _add_hits(docs.withColumns(nothing_yet), list(automata))
 
     lists = [F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS]
     earlier = checkpoint(reduce(DataFrame.union, passes).groupBy(*IDENTITY).agg(*lists))
     list_bytes = _ELEMENT_BYTES * (F.size("hits") + F.size("items")) + F.octet_length(F.array_join("items", ""))
-    return _add_hits(attach(docs, earlier, list_bytes), automaton)
+    return _add_hits(attach(docs, earlier, list_bytes), list(automata))
 
 
-def _add_hits(docs: DataFrame, automaton: Shared) -> DataFrame:
+def _add_hits(docs: DataFrame, shared: Sequence[Broadcast]) -> DataFrame:
     """One pass over the documents, which adds to their ``hits`` and ``items``. Null stands for none."""
     fields = StructType.fromDDL(f"n_words bigint, hits {_HITS}, items array<string>")
     arrow_fields = pa.schema(to_arrow_type(fields))
 
     @F.arrow_udf(fields)
     def match_items(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        automata = [SuffixAutomaton(*arrays.value) for arrays in shared]
         for texts, hits, items in batches:
             for rows in chunk_slices(texts):
-                found = _match_chunk(automaton.value, texts[rows], hits[rows], items[rows])
+                found = _match_chunk(automata, texts[rows], hits[rows], items[rows])
                 yield pa.record_batch(found, arrow_fields).to_struct_array()
 
     return with_fields(docs, match_items(whole_text(), "hits", "items"), fields.names)
 
 
-def _match_chunk(automaton: SuffixAutomaton, texts: pa.Array, earlier_hits: pa.Array, earlier_items: pa.Array) -> dict:
+def _match_chunk(automata: Sequence[SuffixAutomaton], texts: pa.Array, hits: pa.Array, items: pa.Array) -> dict:
     words = Words.split(pc.ascii_lower(texts), _SEPARATORS)
     distinct = words.values.dictionary_encode()
-    numbers = np.array([automaton.vocabulary.get(word, -1) for word in distinct.dictionary.to_numpy(False)], np.int32)
-    numbers = numbers[distinct.indices.to_numpy()]
-
-    ranges = [[(hit["first_word"], hit["end_word"]) for hit in hits or ()] for hits in earlier_hits.to_pylist()]
-    states = [set() for _ in ranges]
-    for row, first, end in _known_runs(numbers >= 0, words.bounds, automaton.shortest_window):
-        before = first - int(words.bounds[row])
-        for start, stop, state in automaton.windows_in(numbers[first:end].tolist()):
-            ranges[row].append((before + start, before + stop))
-            states[row].add(state)
+    ranges = [[(hit["first_word"], hit["end_word"]) for hit in earlier or ()] for earlier in hits.to_pylist()]
+    names = [set(earlier or ()) for earlier in items.to_pylist()]
+    for automaton in automata:
+        numbers = pc.index_in(distinct.dictionary, automaton.vocabulary).fill_null(-1).take(distinct.indices).to_numpy()
+        for row, first, end in _known_runs(numbers >= 0, words.bounds, automaton.shortest_window):
+            if found := list(automaton.windows_in(numbers[first:end].tolist())):
+                before = first - int(words.bounds[row])
+                ranges[row] += [(before + start, before + stop) for start, stop, _ in found]
+                names[row] |= automaton.items_of({state for *_, state in found})
 
     def located(row: int, first_word: int, end_word: int) -> tuple[int, ...]:
         first, last = words.bounds[row] + first_word, words.bounds[row] + end_word - 1
@@ -131,10 +139,7 @@ def _match_chunk(automaton: SuffixAutomaton, texts: pa.Array, earlier_hits: pa.A
     return {
         "n_words": words.counts,
         "hits": [[located(row, *hit) for hit in _merged(own)] for row, own in enumerate(ranges)],
-        "items": [
-            sorted(set(earlier or ()).union(*(automaton.items_of[state] for state in own)))
-            for earlier, own in zip(earlier_items.to_pylist(), states, strict=True)
-        ],
+        "items": list(map(sorted, names)),
     }
 
 

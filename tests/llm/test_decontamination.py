@@ -56,16 +56,17 @@ def plain_overlaps(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 @given(st.lists(WORDS, max_size=5), WORDS, st.integers(1, 6))
 def test_the_automaton_finds_exactly_the_windows(item_words, text, window):
     items = [(str(number), words) for number, words in enumerate(item_words)]
-    automaton = SuffixAutomaton(items, window)
-    known = tuple(word for word in text if word in automaton.vocabulary)
-    found = automaton.windows_in(automaton.vocabulary[word] for word in known)
-    named = {(start, end, name) for start, end, state in found for name in automaton.items_of[state]}
+    automaton = SuffixAutomaton.build(items, window)
+    vocabulary = automaton.vocabulary.to_pylist()
+    known = tuple(word for word in text if word in vocabulary)
+    found = automaton.windows_in(map(vocabulary.index, known))
+    named = {(start, end, name) for start, end, state in found for name in automaton.items_of([state])}
     assert named == occurrences(known, windows_of(items, window))
 
 
 @pytest.mark.usefixtures("both_join_paths")
-@pytest.mark.parametrize("words_per_automaton", [1000, 35])
-def test_one_automaton_or_several_equal_brute_force(spark, words_per_automaton):
+@pytest.mark.parametrize("sizes", [(1000, 1), (12, 24), (12, 4)], ids=["one automaton", "one pass", "several passes"])
+def test_one_automaton_or_several_equal_brute_force(spark, sizes):
     items = [(2, prose(1, 30)), (10, prose(1, 15)), (3, "Two, WORDS"), (4, None), (5, "?!"), (None, prose(9008, 13))]
     rows = [
         (1, prose(1, 30).replace(" ", ",\n").replace("k", "K")),
@@ -76,7 +77,7 @@ def test_one_automaton_or_several_equal_brute_force(spark, words_per_automaton):
         (6, "words"),
         *AWKWARD_ROWS,
     ]
-    found = decontaminate(documents(spark, rows), small_table(spark, items * 2, ITEMS), 13, 5, words_per_automaton)
+    found = decontaminate(documents(spark, rows), small_table(spark, items * 2, ITEMS), 13, 5, *sizes)
     assert bag(found, "doc_id", "n_words", "n_hit", "items", "contaminated") == Counter(plain_overlaps(rows, items))
 
 
@@ -90,9 +91,11 @@ def test_the_passes_of_a_large_benchmark_store_their_hits_and_no_text(spark, mon
     monkeypatch.setattr(decontamination, "store", store_and_note)
     items = small_table(spark, [(n, prose(n, 20)) for n in range(4)], ITEMS)
     docs = documents(spark, [(n, prose(n, 40)) for n in range(50)]).selectExpr("*", "1 AS hits", "doc_id AS own")
-    found = decontaminate(docs, items, words_per_automaton=20)
+    found = decontaminate(docs, items, words_per_automaton=20, automata_per_pass=1)
     assert bag(found, "own", "n_hit") == Counter((n, 20 if n < 4 else 0) for n in range(50))
-    assert [(table.count(), "text" in table.columns) for table in stored] == [(1, False)] * 3
+    assert ["text" in table.columns for table in stored] == [False] * 3
+    assert 0 < sum(table.count() for table in stored) <= 4
+    assert decontaminate(docs, items, words_per_automaton=20).where("contaminated").count() == 4 and len(stored) == 3
 
 
 def test_long_hits_are_always_removed_and_short_ones_only_from_contaminated_texts(spark):
