@@ -2,9 +2,12 @@
 
 Every stage takes a table with the columns of ``documents``, and all but the last return just those columns; any others
 are dropped. An empty table stays empty, nulls in ``lang``, ``source`` and ``n_chars`` pass through, and ``n_chars`` is
-counted anew where a stage changes the text. Where order matters, a null ``doc_id`` comes last.
+counted anew where a stage changes the text. Where order matters, a null ``doc_id`` comes last. Texts of any length are
+processed whole.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,11 @@ from launchcast.llm.line_dedup import delete_repeated_lines
 from launchcast.llm.quality import QualityModel, judge_quality
 from launchcast.llm.queries import training_pieces
 from launchcast.llm.simhash import drop_near_duplicates
+from launchcast.sources.storage import temporarily_stored
+from launchcast.sources.tables import table_path
+from launchcast.sources.workspace import Workspace
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +70,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read again.
+
+    In ``out_dir`` the results stay under their stages' names, and a later run begins at the first stage that is not
+    finished, or again at the first if the input tables have changed. Without it they go to shared storage, where each
+    is deleted once the next is complete.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    if out_dir:
+        return _resume(Workspace(spark, out_dir), docs, sf_dir)
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as stored:
+        for name, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(temporarily_stored(stage(spark, docs, sf_dir), name))
+        return store(last_stage(spark, docs, sf_dir), last_name)
+
+
+def _resume(workspace: Workspace, docs: DataFrame, sf_dir: str) -> DataFrame:
+    sources = [table_path(sf_dir, name) for name in INPUT_TABLES]
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if workspace.changed_sources(name, sources):
+            with workspace.making(name, sources):
+                workspace.write(name, stage(workspace.spark, docs, sf_dir))
+        docs, sources = workspace.read(name), [workspace.path(name)]
     return docs
 
 
