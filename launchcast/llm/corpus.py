@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcast.functions.columns import quote
-from launchcast.sources.storage import materialize, scratch_folder
+from launchcast.sources.storage import materialize, store_by_column
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -51,9 +51,7 @@ def with_fields(frame: DataFrame, record: Column, names: Sequence[str]) -> DataF
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Keep a bulky table on shared storage until the application ends, well compressed and readable by column."""
-    path = f"{scratch_folder(frame.sparkSession, purpose)}/table"
-    frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = store_by_column(frame, purpose)
     # Spark holds on to its latest query, so a small one has to follow before the write can be released.
     stored.isEmpty()
     _release_finished_steps(frame.sparkSession)

@@ -46,6 +46,8 @@ class Vocabulary:
     @classmethod
     def load(cls, end_id: int, path: str | None = None) -> Self:
         """Read a tokenizer file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``. Executors need no copy of it."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise FileNotFoundError(f"Give a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_FILE}.")
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8"), end_id)
 
     def size(self) -> int:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,41 @@ def test_each_kind_of_planted_document_is_removed_and_the_clean_ones_are_packed(
     assert set(bag(packed, "doc_id")) == {(doc_id,) for doc_id, _ in stay}
 
 
+def test_a_stopped_run_resumes_with_equal_rows_and_an_unnamed_one_frees_its_stages(spark, tmp_path, monkeypatch):
+    inputs, stops = [], ["c"]
+
+    def stand_in(name: str):
+        def stage(spark, docs, folder):
+            if name in stops:
+                raise InterruptedError(stops.pop())
+            inputs.append((name, Path(docs.inputFiles()[0].removeprefix("file://"))))
+            return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, stage
+
+    def run(*out_dir: str) -> tuple[str, str]:
+        inputs.clear()
+        return corpus_pipeline.run(spark, str(tmp_path), *out_dir).first().text, "".join(name for name, _ in inputs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stand_in, "abcd")))
+    full_documents(spark, [(1, "old ")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        run(out_dir := f"{tmp_path}/out")
+    assert [run(out_dir), run(out_dir)] == [("old abcd", "cd"), ("old abcd", "")]
+    full_documents(spark, [(1, "new ")]).write.parquet(f"{tmp_path}/documents.parquet", mode="overwrite")
+    assert run(out_dir) == run() == ("new abcd", "abcd")
+    assert [path.exists() for _, path in inputs] == [True, False, False, False]
+
+
+def test_of_a_near_copy_with_several_lines_line_dedup_leaves_only_what_is_new(spark, tiny_dir):
+    lines = [prose(number, 400) for number in range(9)]
+    changed = [*lines[:4], f"{lines[4]} extra", *lines[5:]]
+    docs = full_documents(spark, [(1, "\n".join(lines)), (2, "\n".join(changed))])
+    assert bag(STAGES["simhash_near_dedup"](spark, docs, tiny_dir), "doc_id") == {(1,): 1}
+    found = STAGES["simhash_near_dedup"](spark, STAGES["line_dedup"](spark, docs, tiny_dir), tiny_dir)
+    assert bag(found, "doc_id", "text") == Counter([(1, "\n".join(lines)), (2, changed[4])])
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("query", [queries.packed_pieces, queries.simhash_groups, queries.repeated_strings])
 def test_results_survive_the_loss_of_shuffle_files_and_caches(spark, tiny_dir, query):

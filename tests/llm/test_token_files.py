@@ -65,7 +65,8 @@ def test_decoding_restores_the_ids_from_any_checkpoint(n_ids):
 def test_files_hold_every_row_in_order_and_are_never_replaced(spark, tmp_path):
     rows = [*AWKWARD_ROWS, *((number * 37 % 101, prose(number, number)) for number in range(101))]
     vocabulary = Vocabulary.load(0)
-    write_token_files(documents(spark, rows), str(tmp_path), vocabulary, block_tokens=700)
+    docs = documents(spark, rows).selectExpr("*", *[f"'x' AS {name}" for name in ("ids", "n_tokens", "start", "bits")])
+    write_token_files(docs, str(tmp_path), vocabulary, block_tokens=700)
 
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     expected = zip([doc_id for doc_id, _ in rows], library_ids(vocabulary, [text for _, text in rows]), strict=True)
