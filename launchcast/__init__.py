@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few Python functions that run in tasks travel with the job, so executors need no installed copy of the package.
+# An alias made by a `type` statement cannot travel, so their annotations must not use one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

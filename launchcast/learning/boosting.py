@@ -50,10 +50,10 @@ _GRADIENT_UNITS = 2**17
 _CURVATURE_BITS = 26
 
 # Models of one depth, with the cut of each node and the value of each leaf of their trees, round after round.
-type _Finished = list[tuple[slice, np.ndarray, np.ndarray]]
+_Finished = list[tuple[slice, np.ndarray, np.ndarray]]
 
 # A block with each set's log odds per model (row) and game of that set (column).
-type _State = tuple[Block, list[np.ndarray]]
+_State = tuple[Block, list[np.ndarray]]
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from launchcast.learning.training_set import TrainingSet
 from launchcast.learning.trees import GAMES_PER_BLOCK
 
 # Some games (columns): their ids, their labels, whether each set (row) has them, and their bin of each feature (row).
-type Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class CutMap(NamedTuple):

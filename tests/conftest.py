@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,8 +16,10 @@ def sample_folder(name: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return create_session(os.cpu_count(), {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory) -> SparkSession:
+    """Started in an empty folder, so that Python workers cannot import the package, as on a bare cluster."""
+    with chdir(tmp_path_factory.mktemp("spark")):
+        return create_session(os.cpu_count(), {"spark.sql.shuffle.partitions": "8"})
 
 
 @pytest.fixture(scope="session")
