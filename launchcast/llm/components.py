@@ -32,6 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = shares.groupBy("share").applyInArrow(_contraction(len(rounds)), _OFFERS)
         leader = F.min(F.struct("priority", "leader"))["leader"]
         rounds.append(checkpoint(offers.groupBy("node").agg(leader.alias("component"))))
+        if n_links <= LINKS_PER_TASK:
+            break
         links = checkpoint(sliced_join(links, rounds[-1].toDF("a", "new_a"), "a", spread_by="b"))
         links = sliced_join(links, rounds[-1].toDF("b", "new_b"), "b", spread_by="a")
         links = links.where(F.col("new_a") != F.col("new_b"))

@@ -9,7 +9,7 @@ No close pair is missed. How much is skipped depends on how much of the vectors'
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from typing import NamedTuple, Self
@@ -26,7 +26,7 @@ from launchcast.llm.corpus import checkpoint, store
 from launchcast.operators.ordering import running_totals
 
 N_AXES = 8
-FAN_OUT = 16
+FAN_OUT = 64
 BLOCK_BYTES = 1 << 20
 LEAF_VECTORS = 256
 
@@ -73,32 +73,35 @@ def near_blocks(boxes: DataFrame, epsilon: float) -> DataFrame:
     Intervals of ``FAN_OUT`` blocks, of as many such intervals and so on are each named by their first block. The join
     starts with each group's whole sequence, and only pairs of intervals that are near are opened.
     """
-    numbered = running_totals(boxes, ["group"], ["block"], {"place": F.lit(1)})
-    intervals = checkpoint(numbered.withColumn("place", F.col("place") - 1))
-    last_place, levels = intervals.agg(F.max("place")).first()[0], []
-    while last_place:
-        last_place //= FAN_OUT
-        parts = F.collect_list(F.struct("block", "low", "high")).alias("parts")
-        merged = intervals.groupBy("group", F.floor(F.col("place") / FAN_OUT).alias("place")).agg(parts)
+
+    def near_parts(opened: DataFrame, first: str, second: str) -> DataFrame:
+        rows = opened.select(F.explode(first).alias("a"), second)
+        rows = rows.select("a", F.explode(F.filter(second, lambda b: _is_near(F.col("a"), b, epsilon))).alias("b"))
+        return rows.select(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
+
+    parts, levels = F.collect_list(F.struct("block", "low", "high")).alias("parts"), []
+    n_intervals = boxes.groupBy("group").count().agg(F.max("count")).first()[0]
+    if n_intervals > FAN_OUT:
+        boxes = running_totals(boxes, ["group"], ["block"], {"place": F.lit(1)})
+    while n_intervals > FAN_OUT:
+        n_intervals = math.ceil(n_intervals / FAN_OUT)
+        merged = boxes.groupBy("group", F.ceil(F.col("place") / FAN_OUT).alias("place")).agg(parts)
         box = {"low": _corner(F.col("parts.low"), F.least), "high": _corner(F.col("parts.high"), F.greatest)}
-        levels.append(intervals := checkpoint(merged.withColumns({"block": F.array_min("parts.block"), **box})))
+        levels.append(boxes := checkpoint(merged.withColumns({"block": F.array_min("parts.block"), **box})))
 
-    pairs = intervals.select(F.col("block").alias("first"), F.col("block").alias("second"))
+    pairs = near_parts(boxes.groupBy("group").agg(parts), "parts", "parts")
     for level in reversed(levels):
         for side in ("first", "second"):
             pairs = pairs.join(level.select(F.col("block").alias(side), F.col("parts").alias(f"{side}_parts")), side)
-        opened = pairs.select(F.explode("first_parts").alias("a"), "second_parts")
-        opened = opened.select("a", F.explode(F.filter("second_parts", lambda b: _is_near(b, epsilon))).alias("b"))
-        pairs = opened.select(F.col("a.block").alias("first"), F.col("b.block").alias("second"))
+        pairs = near_parts(pairs, "first_parts", "second_parts")
     return pairs
 
 
-def _corner(corners: Column, pick) -> Column:
+def _corner(corners: Column, pick: Callable[..., Column]) -> Column:
     return F.aggregate(corners, corners[0], lambda best, other: F.zip_with(best, other, lambda x, y: pick(x, y)))
 
 
-def _is_near(b: Column, epsilon: float) -> Column:
-    a = F.col("a")
+def _is_near(a: Column, b: Column, epsilon: float) -> Column:
     gaps = F.transform(a["low"], lambda low, axis: F.greatest(low - b["high"][axis], b["low"][axis] - a["high"][axis]))
     squared = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + F.greatest(gap, F.lit(0.0)) ** 2)
     return (a["block"] <= b["block"]) & (squared <= epsilon**2)
