@@ -103,8 +103,7 @@ def _gather(rows: DataFrame) -> DataFrame:
         return F.when(fault.isNull(), letter).when(fault == TRUNCATED, F.upper(letter)).otherwise(MUST_GO)
 
     return (
-        rows.repartition("key", "part")
-        .groupBy("key", "part")
+        rows.groupBy("key", "part")
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "stood_earlier"))).alias("turns"))
         .withColumn("contents", F.arrays_zip("turns.role", "turns.text"))
         .select("key", "part", "turns", F.transform("turns", fault).alias("faults"))
