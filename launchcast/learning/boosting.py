@@ -3,7 +3,8 @@
 Cuts and leaves follow the second-order, regularised rule of Chen and Guestrin (2016). Each tree is finished before the
 next begins, at one pass per level. In a pass, each task sums its own games' gradients to the right of every cut, and
 Spark adds those sums up; their size is fixed by the settings and the number of features. Only one of two siblings is
-summed, as the other is the rest of their parent.
+summed, as the other is the rest of their parent. With few models, a tree's first pass also sums the second level under
+the likeliest roots. If one of them wins, as it nearly always does, that level needs no pass.
 
 The binned games are stored once. Their margins, which are all that changes, lie in a second RDD beside them. Both hold
 blocks of arrays: hundreds of short passes would otherwise each pay for query planning and for turning rows into arrays.
@@ -39,6 +40,10 @@ MIN_CHILD_CURVATURE = 1.0
 
 ROWS_WORTH_A_TASK = 4000
 
+# Each guess adds as many sums to a pass as another model would.
+GUESSED_ROOTS = 16
+MAX_GUESSING_MODELS = 12
+
 # Storing the margins costs a write; until then every pass applies the newly finished trees again.
 ROUNDS_BETWEEN_STORES = 10
 
@@ -81,7 +86,8 @@ def fit_boosted_models(
     usable = map(frozenset, feature_sets) if feature_sets else [None] * len(candidates)
     grown_as = [_Model(replace(c, n_rounds=n_rounds), features) for c, features in zip(candidates, usable, strict=True)]
     models = sorted(dict.fromkeys(grown_as), key=lambda model: -model.settings.max_depth)
-    boosters = [_Booster(training, models, seed) for training in trainings]
+    n_guesses = GUESSED_ROOTS if depth > 1 and len(models) * len(trainings) <= MAX_GUESSING_MODELS else 0
+    boosters = [_Booster(training, models, seed, n_guesses) for training in trainings]
 
     spark, grid = trainings[0].table.sparkSession, SharedGrid(trainings)
     maps, row_shares = list(map(grid.map_of, trainings)), np.array([[model.settings.row_share] for model in models])
@@ -90,6 +96,12 @@ def fit_boosted_models(
     n_tasks = tasks_for_cluster(spark, sum(training.size for training in trainings), ROWS_WORTH_A_TASK)
     merge_levels = max(1, math.ceil(math.log(n_tasks, MAX_SUMS_PER_MERGE)))
 
+    def run_pass(state: RDD, tree_round: int, level: int) -> list[np.ndarray]:
+        trees = [booster.trees_so_far(tree_round, level) for booster in boosters]
+        sums = state.mapPartitions(partial(sum_gradients, tree_round, trees))
+        total = sums.treeReduce(partial(np.add, dtype=np.int64), merge_levels)
+        return np.split(total, np.cumsum([len(cut_map.bin) for cut_map in maps])[:-1], axis=-1)
+
     storage.shared_folder(spark)
     games, stored_margins = _store(grid.blocks(n_tasks)), []
     state = games.map(partial(_with_base_margins, [booster.base_margin for booster in boosters], len(models)))
@@ -99,11 +111,10 @@ def fit_boosted_models(
             stored_margins.append(_store(state.map(partial(advance, finished))))
             state = games.zip(stored_margins[-1])
         for level in range(depth):
-            trees = [booster.trees_so_far(tree_round, level) for booster in boosters]
-            sums = state.mapPartitions(partial(sum_gradients, tree_round, trees))
-            sums = sums.treeReduce(partial(np.add, dtype=np.int64), merge_levels)
-            for booster, cut_map in zip(boosters, maps, strict=True):
-                own, sums = np.split(sums, [len(cut_map.bin)], axis=-1)
+            sums = [booster.foreseen for booster in boosters]
+            if any(own is None for own in sums):
+                sums = run_pass(state, tree_round, level)
+            for booster, own in zip(boosters, sums, strict=True):
                 booster.grow(tree_round, level, own)
         if len(stored_margins) > 1:
             storage.discard_checkpoint(spark, stored_margins.pop(0))
@@ -118,9 +129,13 @@ class _Model(NamedTuple):
 
 
 class _Booster:
-    """The growing models of one training set, the deepest first. Cuts are known by their number in its ``CutMap``."""
+    """The growing models of one training set, the deepest first. Cuts are known by their number in its ``CutMap``.
+
+    ``foreseen`` holds the sums for the next level if they are known without a pass.
+    """
 
-    def __init__(self, training: TrainingSet, models: Sequence[_Model], seed: int) -> None:
+    def __init__(self, training: TrainingSet, models: Sequence[_Model], seed: int, n_guesses: int) -> None:
+        self.foreseen: np.ndarray | None = None
         self.base_margin = math.log(training.class_counts[1] / training.class_counts[0])
         self._depth = np.array([model.settings.max_depth for model in models])
         self._learning_rate = np.array([[model.settings.learning_rate] for model in models])
@@ -132,19 +147,22 @@ class _Booster:
         self._cuts = np.zeros((*self._offered.shape[:2], 2 ** self._depth[0]), np.min_scalar_type(len(cuts)))
         self._values = np.zeros((*self._offered.shape[:2], 2 << self._depth[0]), np.float32)
         self._parent_sums, self._stored_rounds = np.empty(0), 0
+        self._root_gains, self._n_guesses = np.zeros((len(models), len(self._cut_bin))), n_guesses
 
     def take_unstored(self, tree_round: int) -> _Finished:
         """The trees that were finished since the last call."""
         finished, self._stored_rounds = self._unstored(tree_round, 0), tree_round
         return finished
 
-    def trees_so_far(self, tree_round: int, level: int) -> tuple[_Finished, np.ndarray]:
-        """For the models that grow a level: the trees that their stored margins lack, and the cuts above the level."""
-        return self._unstored(tree_round, level), self._cuts[tree_round, self._depth > level, : 2**level]
+    def trees_so_far(self, tree_round: int, level: int) -> tuple[_Finished, np.ndarray, np.ndarray]:
+        """For the models that grow a level: the trees that their margins lack, the cuts above it, and guessed roots."""
+        growing = self._depth > level
+        guesses = self._likely_roots(tree_round)[growing, : 0 if level else None]
+        return self._unstored(tree_round, level), self._cuts[tree_round, growing, : 2**level], guesses
 
     def grow(self, tree_round: int, level: int, sums: np.ndarray) -> None:
         """Give each node of a level the cut with the highest gain, and its two children their Newton steps."""
-        right, models = sums / _GRADIENT_UNITS, slice(sums.shape[1])
+        right, models = (sums if level else sums[:, :, :1]) / _GRADIENT_UNITS, slice(sums.shape[1])
         if level:
             siblings = np.stack([self._parent_sums[:, models] - right, right], axis=3)
             right = siblings.reshape(*sums.shape[:2], 2**level, -1)
@@ -153,10 +171,17 @@ class _Booster:
         left = self._parent_sums[..., :1] - right
 
         left_step, right_step = (residual / (curvature + LEAF_PENALTY) for residual, curvature in (left, right))
-        offered = self._offered[tree_round, models, None].take(self._cut_feature, axis=2)
-        allowed = offered & (np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE)
-        allowed[..., 0] = True
-        best = np.where(allowed, left[0] * left_step + right[0] * right_step, -1).argmax(axis=2)
+        large_enough = np.minimum(left[1], right[1]) >= MIN_CHILD_CURVATURE
+        large_enough[..., 0] = True
+        gains = np.where(large_enough, left[0] * left_step + right[0] * right_step, -1)
+        best = np.where(self._offered_cuts(tree_round)[models, None], gains, -1).argmax(axis=2)
+
+        self.foreseen = None
+        if not level:
+            was_guessed = (self._likely_roots(tree_round) == best)[self._depth > 1]
+            if was_guessed.size and was_guessed.any(axis=1).all():
+                self.foreseen = sums[:, : len(was_guessed), 1:][:, was_guessed, None]
+            self._root_gains = gains[:, 0]
 
         steps = np.dstack([np.take_along_axis(side, best[..., None], axis=2) for side in (left_step, right_step)])
         nodes, children = slice(2**level, 2 << level), slice(2 << level, 4 << level)
@@ -174,6 +199,15 @@ class _Booster:
             for candidate, model in zip(candidates, models, strict=True)
         ]
 
+    def _offered_cuts(self, tree_round: int) -> np.ndarray:
+        return self._offered[tree_round].take(self._cut_feature, axis=1) | (self._cut_bin == NO_CUT)
+
+    def _likely_roots(self, tree_round: int) -> np.ndarray:
+        """Per model, the cuts on offer that would have gained the most at the root of the round before."""
+        if not self._n_guesses:
+            return self._cuts[tree_round, :, :0]
+        return np.where(self._offered_cuts(tree_round), -self._root_gains, 1).argsort(axis=1)[:, : self._n_guesses]
+
     def _unstored(self, tree_round: int, level: int) -> _Finished:
         rounds, finished = slice(self._stored_rounds, tree_round), []
         for depth in set(self._depth[self._depth > level]) if tree_round > self._stored_rounds else ():
@@ -214,18 +248,18 @@ def _sum_gradients(
     row_shares: np.ndarray,
     seed: int,
     tree_round: int,
-    trees: Sequence[tuple[_Finished, np.ndarray]],
+    trees: Sequence[tuple[_Finished, np.ndarray, np.ndarray]],
     partition: Iterator[_State],
 ) -> Iterator[np.ndarray]:
     """The residuals and the curvatures, per model, root or right child, and cut of each set, of the games to its right.
 
-    The first cut of a set takes all games of the node.
+    The first cut of a set takes all games of the node. A root is followed by its right child under each guess.
     """
     freeze_loaded_modules()
     total = 0
-    for (appids, labels, members, bins), stored_margins in partition:
+    for (appids, labels, members, bins), stored in partition:
         draws, sums = uniform_draws(appids, np.array([tree_round]), seed)[0], []
-        for cut_map, own, margins, (finished, cuts) in zip(maps, members, stored_margins, trees, strict=True):
+        for cut_map, own, margins, (finished, cuts, guesses) in zip(maps, members, stored, trees, strict=True):
             sides, (n_models, n_nodes) = cut_map.sides(bins.compress(own, axis=1)), cuts.shape
             probability = logistic(_add_trees(margins[:n_models], finished, sides))
             residual = np.rint((labels[own] - probability) * _GRADIENT_UNITS)
@@ -233,10 +267,10 @@ def _sum_gradients(
             gradients = (residual * 2**_CURVATURE_BITS + curvature) * (draws[own] < row_shares[:n_models])
 
             summed = np.arange(min(1, n_nodes - 1), n_nodes, 2)
-            by_node = gradients[:, None] * (_places(cuts, sides)[:, None] == summed[:, None])
+            in_node = np.hstack([_places(cuts, sides)[:, None] == summed[:, None], sides[guesses]])
             sides[0] = True
-            product = by_node.reshape(n_models * len(summed), -1) @ sides.T.astype(float)
-            sums.append(product.reshape(n_models, len(summed), -1))
+            product = (gradients[:, None] * in_node).reshape(n_models * in_node.shape[1], -1) @ sides.T.astype(float)
+            sums.append(product.reshape(n_models, -1, len(sides)))
         packed = np.concatenate(sums, axis=-1).astype(np.int64)
         total = total + np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)])
     if isinstance(total, np.ndarray):
