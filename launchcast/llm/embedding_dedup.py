@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from launchcast.llm.batches import as_binaries, bounds_of
 from launchcast.llm.components import connected_components
-from launchcast.llm.corpus import checkpoint, store
+from launchcast.llm.corpus import store
 from launchcast.llm.grid_order import close_points
 from launchcast.llm.skew import sliced_join
 
@@ -35,7 +35,7 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> D
     n = F.count("*").alias("count")
     merged = rows.where(F.isnotnull("group")).groupBy("group", "vector").agg(F.min("vec_id").alias("first_copy"), n)
     points = store(merged.withColumns({"key": key, "point": F.monotonically_increasing_id()}), "distinct_vectors")
-    found = checkpoint(close_points(points, dtype, min_cosine))
+    found = store(close_points(points, dtype, min_cosine), "close_vectors")
 
     links = found.where(F.col("point") != F.col("leader")).select("point", "leader").toDF("a", "b")
     partners = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
@@ -44,8 +44,8 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> D
     linked = linked.withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)) + F.col("count") - 1, "component": F.coalesce("component", "point")}
     )
-    linked = checkpoint(linked.where(F.col("n_links") > 0))
-    firsts = checkpoint(linked.groupBy("component").agg(F.min("first_copy").alias("component_id"), n))
+    linked = store(linked.where(F.col("n_links") > 0), "linked_vectors")
+    firsts = store(linked.groupBy("component").agg(F.min("first_copy").alias("component_id"), n), "vector_groups")
     groups = sliced_join(linked, firsts, "component", "point", counts=firsts).select("key", "n_links", "component_id")
 
     # Rows that link with nothing get keys of their own, as null keys would all meet in one task.

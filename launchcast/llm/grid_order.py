@@ -175,10 +175,14 @@ class _Grid:
 
             n_links, leaders = np.zeros(len(points), np.int64), np.arange(len(points))
             for a, b, linked in self._join(self._unpack(vectors, len(points)), first, second):
-                rows, columns = np.nonzero(np.triu(linked, 1) if a == b else linked)
-                ends = np.stack([rows + a.start, columns + b.start])
-                np.add.at(n_links, ends.ravel(), counts[ends[::-1]].ravel())
-                leaders = merge_leaders(leaders, ends)
+                linked = np.triu(linked, 1) if a == b else linked
+                n_links[a] += linked @ counts[b]
+                n_links[b] += counts[a] @ linked
+                # One new link per vector at a time: in a crowd, these few already connect all the others.
+                while (new := linked & (leaders[a, None] != leaders[b])).any():
+                    rows, columns = np.flatnonzero(new.any(axis=1)), np.flatnonzero(new.any(axis=0))
+                    ends = np.hstack([(rows, new[rows].argmax(axis=1)), (new[:, columns].argmax(axis=0), columns)])
+                    leaders = merge_leaders(leaders, ends + [[a.start], [b.start]])
             if n_links.any():
                 found = {"point": points, "leader": points[leaders], "n_links": n_links}
                 yield pa.record_batch(found).filter(n_links > 0)
