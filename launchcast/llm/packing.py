@@ -69,7 +69,7 @@ def _place_pieces(lengths: DataFrame, capacity: int, max_padding: float) -> Data
         histogram[length], total_whole = n_docs, total_whole + whole
     slots = small_table(lengths.sparkSession, _slots(histogram, total_whole, max_padding), _SLOTS)
 
-    amounts = {"rank": F.lit(1), "tails_end": tail, "whole_end": n_whole}
+    amounts = {"rank": F.lit(1), "whole_end": n_whole}
     ranked = running_totals(lengths, [], ["tail", F.asc_nulls_last("doc_id"), "row"], amounts)
     slotted = ranked.join(F.broadcast(slots), "tail")
     slotted = slotted.where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))

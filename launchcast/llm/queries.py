@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcast.llm.conversations import repair_conversations
 from launchcast.llm.corpus import read_corpus_table
 from launchcast.llm.decontamination import decontaminate
 from launchcast.llm.embedding_dedup import near_duplicate_vectors
@@ -110,6 +111,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of each conversation after the cheapest repair, with its faults and edits."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many near duplicates each embedding has under its label, the least id of its group, and whether it stays."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))

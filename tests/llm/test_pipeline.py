@@ -44,6 +44,8 @@ RESULT_SCHEMAS = {
     queries.simhash_groups: "doc_id long, fingerprint string, component_id long",
     queries.repeated_lines: "doc_id long, n_lines long, n_removed long, n_runs long, text string",
     queries.repeated_strings: "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
+    queries.repaired_conversations: "conv_id long, part long, is_whole boolean, is_last boolean, messages array, "
+    "audit string, gaps long, blank long, duplicate long, truncated long, illegal long, cost long",
     queries.embedding_groups: "vec_id long, n_links long, component_id long, kept boolean",
     queries.filter_interactions: "part string, filter_order string, step integer, filter string, kept long, "
     "removed long, redundant long, unique_fails long, good_lost long, toxic_lost long, shapley long",
