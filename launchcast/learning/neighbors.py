@@ -94,7 +94,8 @@ class NeighborGraph:
         probes, edges = run_together(points.sparkSession, first_steps)
         recalls = [probes.recall(edges)]
         while recalls[-1] < target_recall < 1 and _progress(recalls, PATIENCE) > 0:
-            log.info("Neighbour recall after pass %d: %.3f", number := len(recalls), recalls[-1])
+            number = len(recalls)
+            log.info("Neighbour recall after pass %d: %.3f", number, recalls[-1])
             since = number - SETTLED_AFTER if _progress(recalls, SETTLED_AFTER) >= MIN_PROGRESS else 0
             around = search.around_changes(edges, since)
             found = around.refine(edges) if number % 2 == 0 else around.sweep(seed + number)
