@@ -4,6 +4,9 @@ In each job the tasks count their own games per open node, feature bin and label
 of trees, and the tasks that receive them add them up and choose the cuts. Games never leave their partition, and what
 is broadcast or collected is the trees, whose size the settings fix.
 
+Cuts lie on bin edges, unless they are to be exact. Then a few more jobs per level narrow each winning cut down to the
+gap between two neighbouring values of its node (see :mod:`launchcast.learning.brackets`).
+
 Candidates that differ only in depth or number of trees are read off the same trees. Counts are integers and every draw
 is a function of the seed, so the forests do not depend on how the games are partitioned.
 
@@ -23,7 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchcast.functions.columns import named
 from launchcast.learning.batches import tasks_for_cluster, uniform_draws
+from launchcast.learning.brackets import N_CELLS, bins_beside, cells_beside, cells_of, is_unsettled, midpoints
 from launchcast.learning.training_set import TrainingSet
 from launchcast.learning.trees import NO_CUT, PATHS_PER_STEP, TreeClassifier, Trees, binned_blocks, unpack_block
 from launchcast.operators.sampling import SEED
@@ -45,6 +50,9 @@ _CUT = np.dtype(
     [("feature", "i2"), ("cut", "u1"), ("share", "f4"), ("child_shares", "f4", 2), ("child_is_open", "?", 2)]
 )
 
+_COUNTS = ("failures", "successes", "games")
+_CELLS = "batch bigint, cell bigint, failures int, successes int, games int, least double, greatest double"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -78,26 +86,38 @@ class _Sample(NamedTuple):
     tally: np.ndarray
 
 
-def fit_forests(training: TrainingSet, candidates: Sequence[ForestSettings], seed: int = SEED) -> list[TreeClassifier]:
-    """One classifier per candidate."""
+class _Games(NamedTuple):
+    """A task's games (rows): their labels, their histogram cells, and the bins or values by which trees route them."""
+
+    labels: np.ndarray
+    cells: np.ndarray
+    routed: np.ndarray
+
+
+def fit_forests(
+    training: TrainingSet, candidates: Sequence[ForestSettings], seed: int = SEED, exact: bool = False
+) -> list[TreeClassifier]:
+    """One classifier per candidate. A node's feature is chosen on the bins, also where its threshold is ``exact``."""
     depth, n_trees = max(c.max_depth for c in candidates), max(c.n_trees for c in candidates)
     grown_as = {candidate: replace(candidate, max_depth=depth, n_trees=n_trees) for candidate in candidates}
-    forests = {settings: Trees.unsplit(n_trees, depth) for settings in dict.fromkeys(grown_as.values())}
+    forests = {settings: Trees.unsplit(n_trees, depth, exact) for settings in dict.fromkeys(grown_as.values())}
     growing = dict(enumerate(batch for entry in forests.items() for batch in _plant(*entry, training, seed)))
 
     n_cores = training.table.sparkSession.sparkContext.defaultParallelism
-    rows, n_lanes = _deal_into_lanes(training, min(n_cores, math.ceil(n_trees / TREES_PER_BATCH)))
+    rows, n_lanes = _deal_into_lanes(training, min(n_cores, math.ceil(n_trees / TREES_PER_BATCH)), exact)
     for level in range(depth):
         batches = {key: _as_shipped(batch, level) for key, batch in growing.items() if batch.is_open.any()}
         count = partial(_count_games, batches=batches, n_lanes=n_lanes)
-        cuts = (
+        chosen = (
             rows.mapInArrow(count, "batch bigint, dtype string, counts binary")
             .repartitionById(min(n_cores, len(growing)), F.col("batch").cast("int"))
             .sortWithinPartitions("batch")
             .mapInArrow(partial(_choose_cuts, batches=batches), "batch bigint, cuts binary")
         )
-        for key, chosen in cuts.collect():
-            growing[key] = _extend(growing[key], np.frombuffer(chosen, _CUT))
+        cuts = {key: np.frombuffer(packed, _CUT).copy() for key, packed in chosen.collect()}
+        thresholds = _sharpen(cuts, batches, rows, n_lanes, training.preprocessing.cut_points) if exact else {}
+        for key, own in cuts.items():
+            growing[key] = _extend(growing[key], own, thresholds.get(key, own["cut"]))
     return [TreeClassifier(forests[grown_as[c]], c.n_trees, c.max_depth) for c in candidates]
 
 
@@ -111,11 +131,11 @@ def _plant(settings: ForestSettings, forest: Trees, training: TrainingSet, seed:
         yield _Batch(first, trees, np.ones((len(trees.cut), 1), bool), *rules)
 
 
-def _deal_into_lanes(training: TrainingSet, min_tasks: int) -> tuple[DataFrame, int]:
+def _deal_into_lanes(training: TrainingSet, min_tasks: int, exact: bool) -> tuple[DataFrame, int]:
     """Store the binned games. If they make too few tasks, repeat each shard in lanes that share out the batches."""
     n_shards = tasks_for_cluster(training.table.sparkSession, training.size, ROWS_WORTH_A_TASK)
     n_lanes = math.ceil(min_tasks / n_shards)
-    blocks = binned_blocks(training.rows.repartition(n_shards, "appid"), training.preprocessing)
+    blocks = binned_blocks(training.rows.repartition(n_shards, "appid"), training.preprocessing, with_values=exact)
     laned = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
     dealt = laned.withColumn("task", F.spark_partition_id() * n_lanes + F.col("lane"))
     return materialize(dealt.repartitionById(n_shards * n_lanes, "task")), n_lanes
@@ -146,23 +166,31 @@ def _count_games(
     partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch], n_lanes: int
 ) -> Iterator[pa.RecordBatch]:
     """The histograms of this partition's games for each batch of its lane."""
+    for key, samples, games in _work_of_lane(partition, batches, n_lanes):
+        counts = _histograms(batches[key], samples, games)
+        packed = counts.astype(np.min_scalar_type(counts.max()))
+        yield pa.record_batch({"batch": [key], "dtype": [packed.dtype.str], "counts": [packed.tobytes()]})
+
+
+def _work_of_lane(
+    partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Batch], n_lanes: int
+) -> Iterator[tuple[int, list[_Sample], _Games]]:
+    """The key of each batch of this partition's lane, with its bootstrap samples of the partition's games."""
     lane, chunks = None, []
     for block in (block for blocks in partition for block in blocks.to_pylist()):
         lane = block["lane"]
-        chunks.append(unpack_block(block["appids"], block["labels"], block["bins"]))
+        chunks.append(unpack_block(block["appids"], block["labels"], block["bins"], block["values"]))
     if not chunks:
         return
-    appids, labels, bins = (np.concatenate(column) for column in zip(*chunks, strict=True))
-    cells = 2 * bins + labels[:, None]
+    appids, labels, bins, values = (np.concatenate(column) for column in zip(*chunks, strict=True))
+    games = _Games(labels, 2 * bins + labels[:, None], values if values.size else bins)
+    chunks.clear()
 
     # Trees with the same number have the same bootstrap sample in every forest, so it is drawn once for all of them.
     for first_tree in sorted({batch.first_tree for batch in batches.values()})[lane::n_lanes]:
         alike = {key: batch for key, batch in batches.items() if batch.first_tree == first_tree}
         samples = list(_draw_samples(next(iter(alike.values())), appids))
-        for key, batch in alike.items():
-            counts = _histograms(batch, samples, bins, cells)
-            packed = counts.astype(np.min_scalar_type(counts.max()))
-            yield pa.record_batch({"batch": [key], "dtype": [packed.dtype.str], "counts": [packed.tobytes()]})
+        yield from ((key, samples, games) for key in alike)
 
 
 def _draw_samples(batch: _Batch, appids: np.ndarray) -> Iterator[_Sample]:
@@ -174,9 +202,9 @@ def _draw_samples(batch: _Batch, appids: np.ndarray) -> Iterator[_Sample]:
         yield _Sample(tree.copy(), game + first, copies[tree, game] + _ONE_GAME)
 
 
-def _histograms(batch: _Batch, samples: Sequence[_Sample], bins: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _histograms(batch: _Batch, samples: Sequence[_Sample], games: _Games) -> np.ndarray:
     """Per open node, drawn feature and bin (columns): copies of failures, copies of successes, and games (rows)."""
-    level, drawn = batch.trees.depth, _draw_features(batch)
+    drawn = _draw_features(batch)
     sizes = 2 * batch.n_bins[drawn]
     # Games in closed nodes are counted in spare cells at the end, which is cheaper than filtering them out.
     feature_at = np.zeros((drawn.shape[1], batch.is_open.size), np.intp)
@@ -186,10 +214,20 @@ def _histograms(batch: _Batch, samples: Sequence[_Sample], bins: np.ndarray, cel
 
     counts = np.zeros(sizes.sum() + 2 * batch.n_bins[0], "<i8")
     for tree, game, tally in samples:
-        node, row = batch.trees.descend(tree, bins, game, level) + ((tree - 1) << level), game * bins.shape[1]
+        node, row = _newest_nodes(batch, tree, game, games), game * games.cells.shape[1]
         for feature, first_cell in zip(feature_at, first_cell_at, strict=True):
-            np.add.at(counts, first_cell.take(node) + cells.take(row + feature.take(node)), tally)
-    failures, failed_games, successes, successful_games = counts[: sizes.sum()].view("<i4").reshape(-1, 4).T
+            np.add.at(counts, first_cell.take(node) + games.cells.take(row + feature.take(node)), tally)
+    return _unpack_tallies(counts[: sizes.sum()])
+
+
+def _newest_nodes(batch: _Batch, tree: np.ndarray, game: np.ndarray, games: _Games) -> np.ndarray:
+    """Where each game lies in the newest level of its tree, as a flat index of ``is_open``."""
+    level = batch.trees.depth
+    return batch.trees.descend(tree, games.routed, game, level) + ((tree - 1) << level)
+
+
+def _unpack_tallies(by_cell_and_label: np.ndarray) -> np.ndarray:
+    failures, failed_games, successes, successful_games = by_cell_and_label.view("<i4").reshape(-1, 4).T
     return np.stack([failures, successes, failed_games + successful_games])
 
 
@@ -198,13 +236,80 @@ def _choose_cuts(partition: Iterator[pa.RecordBatch], batches: Mapping[int, _Bat
     rows = (row for received in partition for row in received.to_pylist())
     for key, parts in groupby(rows, key=lambda row: row["batch"]):
         counts = sum(np.frombuffer(part["counts"], part["dtype"]).astype(np.int64) for part in parts)
-        yield pa.record_batch({"batch": [key], "cuts": [_purest_cuts(batches[key], counts.reshape(3, -1)).tobytes()]})
-
-
-def _purest_cuts(batch: _Batch, counts: np.ndarray) -> np.ndarray:
-    """Per open node, the cut that leaves the least weighted Gini impurity, from summed :func:`_histograms`."""
-    drawn = _draw_features(batch)
-    widths = batch.n_bins[drawn].ravel()
+        drawn = _draw_features(batch := batches[key])
+        cuts = _purest_cuts(batch, counts.reshape(3, -1), drawn, batch.n_bins[drawn].ravel())
+        yield pa.record_batch({"batch": [key], "cuts": [cuts.tobytes()]})
+
+
+def _sharpen(
+    cuts: Mapping[int, np.ndarray],
+    batches: Mapping[int, _Batch],
+    rows: DataFrame,
+    n_lanes: int,
+    cut_points: Sequence[Sequence[float]],
+) -> dict[int, np.ndarray]:
+    """The exact thresholds of a level. What its ``cuts`` say about their children is brought up to date in place."""
+    brackets = {key: bins_beside(own["feature"], own["cut"], cut_points) for key, own in cuts.items()}
+    while unsettled := {key: nodes for key, own in brackets.items() if (nodes := is_unsettled(own)).any()}:
+        searching = {key: _with_only(batches[key], nodes) for key, nodes in unsettled.items()}
+        sought = {key: (cuts[key]["feature"][nodes], brackets[key][nodes]) for key, nodes in unsettled.items()}
+        for key, chosen, narrowed in _narrow(rows, n_lanes, searching, sought).collect():
+            cuts[key][unsettled[key]] = np.frombuffer(chosen, _CUT)
+            brackets[key][unsettled[key]] = np.frombuffer(narrowed).reshape(-1, 2, 2)
+    return {key: midpoints(own) for key, own in brackets.items()}
+
+
+def _with_only(batch: _Batch, of_open_nodes: np.ndarray) -> _Batch:
+    is_open = batch.is_open.copy()
+    is_open[batch.is_open] = of_open_nodes
+    return batch._replace(is_open=is_open)
+
+
+def _narrow(
+    rows: DataFrame, n_lanes: int, batches: Mapping[int, _Batch], sought: Mapping[int, tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """Per batch, the best cuts and the next brackets of its open nodes, given their features and present brackets."""
+
+    def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, samples, games in _work_of_lane(partition, batches, n_lanes):
+            columns = _occupied_cells(batches[key], samples, games, *sought[key])
+            yield pa.record_batch({"batch": np.full(len(columns["cell"]), key), **columns})
+
+    def choose(summed: pa.Table) -> pa.Table:
+        key, summed = summed["batch"][0].as_py(), summed.sort_by("cell")
+        (features, _), cells = sought[key], summed["cell"].to_numpy()
+        counts = np.zeros((len(_COUNTS), len(features) * N_CELLS), np.int64)
+        counts[:, cells] = [summed[name].to_numpy() for name in _COUNTS]
+        cuts = _purest_cuts(batches[key], counts, features[:, None], np.full(len(features), N_CELLS))
+        brackets = cells_beside(cuts["cut"], cells, np.column_stack([summed["least"], summed["greatest"]]))
+        return pa.table({"batch": [key], "cuts": [cuts.tobytes()], "brackets": [brackets.tobytes()]})
+
+    totals = {name: F.sum(name) for name in _COUNTS} | {"least": F.min("least"), "greatest": F.max("greatest")}
+    merged = rows.mapInArrow(count, _CELLS).repartition("batch").groupBy("batch", "cell").agg(*named(totals))
+    return merged.groupBy("batch").applyInArrow(choose, "batch bigint, cuts binary, brackets binary")
+
+
+def _occupied_cells(
+    batch: _Batch, samples: Sequence[_Sample], games: _Games, features: np.ndarray, brackets: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The cells of the open nodes' brackets that hold games, with their counts and their extreme values."""
+    n_cells = len(features) * N_CELLS
+    tallies, least, greatest = np.zeros(2 * n_cells, "<i8"), np.full(n_cells, np.inf), np.full(n_cells, -np.inf)
+    is_open, number = batch.is_open.ravel(), np.cumsum(batch.is_open) - 1
+    for tree, game, tally in samples:
+        counted = is_open[place := _newest_nodes(batch, tree, game, games)]
+        node, game, tally = number[place[counted]], game[counted], tally[counted]
+        cell = cells_of(value := games.routed[game, features[node]], node, brackets)
+        np.add.at(tallies, 2 * cell + games.labels[game], tally)
+        np.minimum.at(least, cell, value)
+        np.maximum.at(greatest, cell, value)
+    columns = dict(zip(_COUNTS, _unpack_tallies(tallies), strict=True)) | {"least": least, "greatest": greatest}
+    occupied = np.flatnonzero(columns["games"])
+    return {"cell": occupied} | {name: column[occupied] for name, column in columns.items()}
+
+
+def _purest_cuts(batch: _Batch, counts: np.ndarray, drawn: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Per open node, the cut that leaves the least weighted Gini impurity, from a histogram per ``drawn`` feature."""
     starts = np.cumsum(widths) - widths
     running = np.pad(np.cumsum(counts, axis=1), ((0, 0), (1, 0)))
     before, after = running.take(starts, axis=1), running.take(starts + widths, axis=1)
@@ -246,11 +351,11 @@ def _first_minimum_per_group(values: np.ndarray, group: np.ndarray, n_groups: in
     return tied[np.diff(group[tied], prepend=-1) > 0]
 
 
-def _extend(batch: _Batch, cuts: np.ndarray) -> _Batch:
+def _extend(batch: _Batch, cuts: np.ndarray, thresholds: np.ndarray) -> _Batch:
     """Write a level's cuts into the trees. Each child passes its share on to all the nodes below it."""
     trees, width = batch.trees, batch.is_open.shape[1]
-    for nodes, field in ((trees.feature, "feature"), (trees.cut, "cut"), (trees.value, "share")):
-        nodes[:, width : 2 * width][batch.is_open] = cuts[field]
+    for nodes, decided in ((trees.feature, cuts["feature"]), (trees.cut, thresholds), (trees.value, cuts["share"])):
+        nodes[:, width : 2 * width][batch.is_open] = decided
     children = np.repeat(trees.value[:, width : 2 * width, None], 2, axis=2)
     is_open = np.zeros(children.shape, bool)
     children[batch.is_open], is_open[batch.is_open] = cuts["child_shares"], cuts["child_is_open"]

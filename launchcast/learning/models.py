@@ -25,7 +25,7 @@ from launchcast.sources.tables import small_table
 type Settings = LogisticSettings | ForestSettings | BoostedSettings
 type Classifier = LinearClassifier | TreeClassifier
 
-# The row that a model is saved as. Either ``linear`` or ``ensemble`` is null.
+# The row that a model is saved as. Either ``linear`` or ``ensemble`` is null, and ``cut`` or ``threshold``.
 SAVED_MODEL = """
     name string,
     settings string,
@@ -33,7 +33,8 @@ SAVED_MODEL = """
     preprocessing struct<features: array<string>, medians: array<double>, cut_points: array<array<double>>>,
     linear struct<intercept: double, coefficients: array<double>, means: array<double>, deviations: array<double>>,
     ensemble struct<
-        base_margin: double, feature: array<array<smallint>>, cut: array<array<smallint>>, value: array<array<float>>
+        base_margin: double, feature: array<array<smallint>>, cut: array<array<smallint>>, value: array<array<float>>,
+        threshold: array<array<double>>
     >
 """
 
@@ -119,6 +120,8 @@ BOOSTED = Family(
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, FOREST, BOOSTED)}
 
+EXACT_FOREST = replace(FOREST, fit_candidates=partial(_side_by_side, partial(fit_forests, exact=True)))
+
 
 def probabilities(classifiers: Sequence[Classifier], preprocessing: Preprocessing) -> Column:
     """A list with each classifier's probability of success, for classifiers that came from the same fit."""
@@ -154,7 +157,9 @@ class Model:
             linear = asdict(self.classifier)
         else:
             trees = {name: nodes.tolist() for name, nodes in vars(self.classifier.own_trees()).items()}
-            ensemble = {"base_margin": self.classifier.base_margin, **trees}
+            ensemble = {"base_margin": self.classifier.base_margin, **trees, "threshold": None}
+            if self.classifier.trees.are_exact:
+                ensemble |= {"cut": None, "threshold": trees["cut"]}
         row = (self.name, self.settings_json, self.trained_on, asdict(self.preprocessing), linear, ensemble)
         write_parquet(small_table(spark, [row], SAVED_MODEL), path)
 
@@ -168,7 +173,8 @@ class Model:
         if linear is not None:
             classifier = LinearClassifier(**linear.asDict())
         else:
-            trees = Trees(np.int16(ensemble.feature), np.uint8(ensemble.cut), np.float32(ensemble.value))
+            cuts = np.uint8(ensemble.cut) if ensemble.threshold is None else np.float64(ensemble.threshold)
+            trees = Trees(np.int16(ensemble.feature), cuts, np.float32(ensemble.value))
             classifier = TreeClassifier(trees, len(trees.cut), trees.depth, ensemble.base_margin)
         settings = replace(FAMILIES[name].default, **json.loads(settings))
         return cls(name, settings, trained_on, Preprocessing(**preprocessing.asDict()), classifier)

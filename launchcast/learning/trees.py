@@ -14,6 +14,7 @@ from launchcast.learning.training_set import Preprocessing
 
 # No bin lies above this cut, so a node that has it sends every game to its left child.
 NO_CUT = 255
+NO_THRESHOLD = float(np.finfo(float).max)
 
 # Games times trees that are routed at a time, few enough to stay in the processor's cache.
 PATHS_PER_STEP = 32_768
@@ -25,7 +26,8 @@ GAMES_PER_BLOCK = 1024
 class Trees:
     """One row per tree and one column per node. Node 1 is the root, and node ``i`` has the children ``2i``, ``2i + 1``.
 
-    A game goes right if its bin of the node's ``feature`` is above the node's ``cut``.
+    A game goes right if its bin of the node's ``feature`` is above the node's ``cut``. In trees that ``are_exact``, a
+    cut is a threshold for the value itself.
     """
 
     feature: np.ndarray
@@ -33,10 +35,15 @@ class Trees:
     value: np.ndarray
 
     @classmethod
-    def unsplit(cls, n_trees: int, depth: int) -> Self:
+    def unsplit(cls, n_trees: int, depth: int, exact: bool = False) -> Self:
         """Trees with room for ``depth`` levels of cuts."""
-        inner = (n_trees, 2**depth)
-        return cls(np.zeros(inner, np.int16), np.full(inner, NO_CUT, np.uint8), np.zeros((n_trees, 2 << depth), "f4"))
+        cuts = np.full((n_trees, 2**depth), NO_THRESHOLD if exact else np.uint8(NO_CUT))
+        return cls(np.zeros(cuts.shape, np.int16), cuts, np.zeros((n_trees, 2 << depth), "f4"))
+
+    @property
+    def are_exact(self) -> bool:
+        """Whether games are routed by their :func:`comparable` values instead of their bins."""
+        return self.cut.dtype.kind == "f"
 
     @property
     def depth(self) -> int:
@@ -79,12 +86,12 @@ class TreeClassifier:
     @staticmethod
     def probabilities(classifiers: Sequence["TreeClassifier"], preprocessing: Preprocessing) -> Column:
         """A list with each classifier's probability of success. The settings bound the size of what is shipped."""
-        cut_points = preprocessing.cut_points
+        cut_points, exact = preprocessing.cut_points, classifiers[0].trees.are_exact
         step = max(1, PATHS_PER_STEP // max(classifier.n_trees for classifier in classifiers))
 
         @F.arrow_udf("array<double>")
         def predict(rows: pa.Array) -> pa.Array:
-            bins = to_bins(as_matrix(rows), cut_points)
+            bins = comparable(as_matrix(rows)) if exact else to_bins(as_matrix(rows), cut_points)
             return as_lists(np.vstack([_predict(classifiers, bins[i : i + step]) for i in range(0, len(bins), step)]))
 
         return predict(preprocessing.vector())
@@ -98,24 +105,31 @@ def to_bins(features: np.ndarray, cut_points: Sequence[Sequence[float]]) -> np.n
     return bins
 
 
-def binned_blocks(rows: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """The rows of a training set in blocks of up to ``GAMES_PER_BLOCK``, at one byte per feature of a game."""
-    cut_points, names = preprocessing.cut_points, ["appids", "labels", "bins"]
+def comparable(features: np.ndarray) -> np.ndarray:
+    """The values as finite numbers in the same order. NaN is the greatest, as in Spark."""
+    return np.nan_to_num(features.astype(float), nan=NO_THRESHOLD)
+
+
+def binned_blocks(rows: DataFrame, preprocessing: Preprocessing, with_values: bool = False) -> DataFrame:
+    """The rows of a training set in blocks of up to ``GAMES_PER_BLOCK``: a byte per feature, or nine with values."""
+    cut_points, names = preprocessing.cut_points, ["appids", "labels", "bins", "values"]
 
     def pack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for games in partition:
             for first in range(0, games.num_rows, GAMES_PER_BLOCK):
                 appids, labels, features = games.slice(first, GAMES_PER_BLOCK).columns
-                arrays = appids.to_numpy(), labels.to_numpy().astype(np.uint8), to_bins(as_matrix(features), cut_points)
+                values = as_matrix(features)
+                kept = comparable(values if with_values else values[:0])
+                arrays = appids.to_numpy(), labels.to_numpy().astype(np.uint8), to_bins(values, cut_points), kept
                 yield pa.record_batch([[array.tobytes()] for array in arrays], names)
 
     return rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in names))
 
 
-def unpack_block(appids: bytes, labels: bytes, bins: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of :func:`binned_blocks` as arrays; the bins have one row per game."""
-    ids = np.frombuffer(appids, np.int64)
-    return ids, np.frombuffer(labels, np.uint8), np.frombuffer(bins, np.uint8).reshape(len(ids), -1)
+def unpack_block(appids: bytes, labels: bytes, bins: bytes, values: bytes) -> tuple[np.ndarray, ...]:
+    """A row of :func:`binned_blocks` as arrays; the bins and the values have one row per game."""
+    ids, per_game = np.frombuffer(appids, np.int64), (np.frombuffer(bins, np.uint8), np.frombuffer(values))
+    return ids, np.frombuffer(labels, np.uint8), *(cells.reshape(len(ids), -1) for cells in per_game)
 
 
 def logistic(margin: np.ndarray) -> np.ndarray:
