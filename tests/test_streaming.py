@@ -65,7 +65,11 @@ def test_a_flipped_label_is_taken_back(spark, tmp_path):
     assert seen == [("RPG", 2, 0, 2, 0), ("RPG", 2, 2, 0, 1), ("RPG", 2, 0, 0, 0), ("RPG", 2, 0, 0, 0)]
 
 
-def test_a_batch_leaves_no_working_files_behind(spark, tmp_path):
+def test_a_batch_leaves_no_working_files_behind(spark, tmp_path, monkeypatch):
+    # Other applications may write to the shared folder, so all working files go to this one's own part of it.
+    storage.shared_folder(spark)
+    monkeypatch.setattr(storage, "shared_folder", lambda _: spark.sparkContext.getCheckpointDir())
+
     def leftovers() -> set[Path]:
         return set(Path(urlparse(storage.shared_folder(spark)).path).rglob("part-*"))
 
