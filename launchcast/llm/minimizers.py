@@ -9,6 +9,9 @@ from launchcast.llm.suffix_arrays import WORD_BYTES, words_at
 
 BLOCK_BYTES = 1 << 15
 
+# A prime, and about as many anchors as 80 MB of text have.
+MEMORY_SLOTS = 2_097_143
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -39,6 +42,28 @@ class AnchoredRuns:
         return cls(anchors[np.searchsorted(changes, starts, "right") - 1], rows, *places)
 
 
+class AnchorMemory:
+    """Counts a stream of anchors up to two, in fixed memory. It may forget an anchor, but it never counts too many."""
+
+    def __init__(self, n_slots: int = MEMORY_SLOTS) -> None:
+        self._anchors, self._counts = np.zeros(n_slots, np.int64), np.zeros(n_slots, np.int8)
+
+    def came_twice(self, anchors: np.ndarray) -> np.ndarray:
+        """Count the next anchors, and tell for each whether it is known to have come twice before."""
+        order = np.argsort(anchors, stable=True)
+        distinct, firsts, counts = np.unique(anchors[order], return_index=True, return_counts=True)
+        slots = distinct % len(self._anchors)
+        remembered = np.where(self._anchors[slots] == distinct, self._counts[slots], 0)
+
+        self._anchors[slots] = distinct
+        won_slot = self._anchors[slots] == distinct
+        self._counts[slots[won_slot]] = np.minimum(remembered + counts, 2)[won_slot]
+
+        n_earlier = np.empty(len(anchors), np.int64)
+        n_earlier[order] = np.arange(len(anchors)) + np.repeat(remembered - firsts, counts)
+        return n_earlier >= 2
+
+
 def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The strings whose anchor lies elsewhere than that of the string before, and those anchors."""
     gram = WORD_BYTES * max(1, length // (3 * WORD_BYTES))

@@ -7,7 +7,7 @@ Shards of neighbouring documents would all have to be searched in each other. He
 2. The rest is cut into segments of one anchor each, sorted by anchor and divided into shards of a fixed size.
 3. A shard's suffix array and common prefixes bring its equal strings together, and all but the first are repeats.
 4. The anchors at the two ends of a shard may go on in others; a very frequent one fills many. For these, each shard
-   hands on its first occurrences as a sorted run, and the runs are merged by binary search.
+   hands on its first occurrences as a sorted run, and the runs are merged by binary search, in a tree if need be.
 
 Hashes only decide where bytes go. What is removed is decided by comparing the bytes themselves.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from launchcast.functions.columns import let, named
 from launchcast.llm.batches import as_binaries, bounds_of, chunks, flat_bytes
 from launchcast.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identity, store, whole_text
-from launchcast.llm.minimizers import AnchoredRuns
+from launchcast.llm.minimizers import AnchoredRuns, AnchorMemory
 from launchcast.llm.spans import merged_spans, total_length, with_spans, without_bytes
 from launchcast.llm.suffix_arrays import (
     WORD_BYTES,
@@ -39,9 +39,11 @@ from launchcast.llm.suffix_arrays import (
 )
 
 STRINGS_PER_MERGE = 20_000
+COPIES_PER_MERGE = 10_000
 
 _PLACE = [*IDENTITY, "start"]
-_SPAN = f"{IDENTITY_SCHEMA}, start int, end int"
+_FOUND = f"{IDENTITY_SCHEMA}, start int, end int, shard bigint, rank int, bytes binary"
+_RUN_TYPES = {"shard": pa.int64(), "rank": pa.int32(), "bytes": pa.binary()}
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -62,13 +64,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, shard_bytes: int
     order = ["anchor", F.xxhash64("bytes"), *_PLACE]
     in_order = segments.repartitionByRange(*order).sortWithinPartitions(*order)
     search = partial(_search_shards, length=length, shard_bytes=shard_bytes)
-    found = store(in_order.mapInArrow(search, f"{_SPAN}, shard bigint, rank int, bytes binary"), "repeats")
-
-    handed_on = found.where(F.col("shard").isNotNull())
-    n_merges = max(1, math.ceil(handed_on.count() / STRINGS_PER_MERGE))
-    merges = handed_on.withColumn("merge", F.pmod(F.xxhash64("bytes"), n_merges)).groupBy("merge")
-    within_shards = found.where(F.col("shard").isNull()).select(*_PLACE, "end")
-    repeats = within_shards.union(merges.applyInArrow(_merge_shards, _SPAN))
+    repeats = _all_repeats(store(in_order.mapInArrow(search, _FOUND), "repeats"))
 
     text, spans = whole_text(), F.col("spans")
     counts = {"n_bytes": F.octet_length(text).cast("bigint"), "n_removed": total_length(spans)}
@@ -98,26 +94,38 @@ def _regions_that_may_repeat(docs: DataFrame, length: int) -> DataFrame:
     return marked.select(*identity(), F.inline(let(F.col("text").cast("binary"), regions)))
 
 
+def _all_repeats(found: DataFrame) -> DataFrame:
+    """The spans that the shards found, and those that come from merging the runs that they hand on.
+
+    The copies of a string meet in one merge, unless some string stands in more than ``COPIES_PER_MERGE`` shards. Then
+    the shards are dealt into slices, and only the first copy of each slice goes on to the next level.
+    """
+    is_handed_on = F.col("shard").isNotNull()
+    copies = found.where(is_handed_on).groupBy(F.xxhash64("bytes")).count()
+    n_strings, most_copies = copies.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    repeats, n_merges = found, math.ceil(n_strings / STRINGS_PER_MERGE)
+    while most_copies > 1:
+        most_copies = n_slices = math.ceil(most_copies / COPIES_PER_MERGE)
+        merge = F.pmod(F.xxhash64("bytes", F.pmod(F.xxhash64("shard"), n_slices)), n_merges)
+        merges = found.where(is_handed_on).withColumn("merge", merge).groupBy("merge")
+        merged = merges.applyInArrow(_merge_shards, _FOUND)
+        found = store(merged, "merged_runs") if n_slices > 1 else merged
+        repeats = repeats.union(found)
+    return repeats.where(~is_handed_on).select(*_PLACE, "end")
+
+
 def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The runs of strings in the texts, and whether this task already knows that their anchor ``repeats``.
 
-    Such an anchor is sent on only once more, to meet those of other tasks. Its other runs go under the number of
-    their owner, so a passage in a third of all documents does not end up in one task.
+    Two runs under an anchor are enough to show every task that it repeats. Its later runs, in whichever chunk, go under
+    the number of their owner, so a passage in a third of all documents does not end up in one task.
     """
-    known = np.array([np.iinfo(np.int64).max])
+    memory = AnchorMemory()
     for texts in chunks(batches, "bytes"):
         runs = AnchoredRuns.find(*flat_bytes(texts["bytes"]), length)
-        distinct, firsts, which, counts = np.unique_all(runs.anchors)
-        slots = np.searchsorted(known, distinct)
-        was_known = known[slots] == distinct
-        is_news = (counts > 1) & ~was_known
-        known = np.insert(known, slots[is_news], distinct[is_news])
-
-        repeats = (was_known | is_news)[which]
-        scatters = repeats.copy()
-        scatters[firsts[is_news]] = False
+        repeats = memory.came_twice(runs.anchors)
         places = {"owner": texts["owner"].to_numpy()[runs.rows], "start": runs.starts, "end": runs.ends}
-        anchors = np.where(scatters, places["owner"], runs.anchors)
+        anchors = np.where(repeats, places["owner"], runs.anchors)
         yield pa.record_batch(places | {"anchor": anchors, "repeats": repeats})
 
 
@@ -170,13 +178,15 @@ def _search_shard(segments: pa.RecordBatch, number: int, length: int) -> Iterato
 
 
 def _merge_shards(handed_on: pa.Table) -> pa.Table:
-    """Of the first occurrences in several shards, those that another shard has earlier."""
+    """Of the first occurrences in several shards, the earliest are handed on again; the others become spans."""
     runs = handed_on.sort_by([("shard", "ascending"), ("rank", "ascending")]).combine_chunks().to_batches()[0]
     strings = flat_bytes(runs["bytes"])[0].reshape(runs.num_rows, -1)
     order = merged_order(strings, runs["shard"].to_numpy())
     heads = group_heads(as_strings(strings[order]))
     order = order[np.lexsort([*(runs[name].to_numpy()[order] for name in reversed(_PLACE)), np.cumsum(heads)])]
-    return pa.table(runs.select([*_PLACE, "end"]).take(order[_follows_first(runs, order, heads)]))
+    firsts, later, length = order[heads], order[_follows_first(runs, order, heads)], strings.shape[1]
+    run = {name: runs[name].take(firsts).cast(kind) for name, kind in _RUN_TYPES.items()}
+    return pa.Table.from_batches([_spans(runs, later, 0, length), _spans(runs, firsts, 0, length, run)])
 
 
 def _follows_first(rows: pa.RecordBatch, order: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -199,6 +209,5 @@ def _spans(
     run: dict | None = None,
 ) -> pa.RecordBatch:
     places = _places(pieces, rows, offsets)
-    run_types = {"shard": pa.int64(), "rank": pa.int32(), "bytes": pa.binary()}
-    run = run or {name: pa.nulls(len(rows), kind) for name, kind in run_types.items()}
+    run = run or {name: pa.nulls(len(rows), kind) for name, kind in _RUN_TYPES.items()}
     return pa.record_batch(places | {"end": (places["start"] + sizes).astype(np.int32)} | run)

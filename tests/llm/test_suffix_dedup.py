@@ -4,10 +4,13 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from launchcast.llm import suffix_dedup
+from launchcast.llm.minimizers import AnchorMemory
 from launchcast.llm.queries import repeated_strings
 from launchcast.llm.suffix_arrays import common_prefixes, merged_order, suffix_array
 from launchcast.llm.suffix_dedup import remove_repeated_strings
@@ -56,6 +59,38 @@ def test_sorted_runs_are_merged(runs):
     assert order.tolist() == sorted(range(len(strings)), key=strings.__getitem__)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-6, 6))), st.integers(1, 13))
+def test_the_memory_of_anchors_forgets_only_when_full_and_never_invents(stream, n_slots):
+    memory, seen = AnchorMemory(n_slots), Counter()
+    for anchors in stream:
+        for anchor, came_twice in zip(anchors, memory.came_twice(np.array(anchors, np.int64)), strict=True):
+            assert came_twice == (seen[anchor] >= 2) or (n_slots < 13 and not came_twice)
+            seen[anchor] += 1
+
+
+def test_a_passage_that_stands_once_in_each_chunk_is_scattered():
+    draw = random.Random(0)
+    passage = draw.randbytes(150).hex()
+    texts = [draw.randbytes(1 << 19).hex() + passage for _ in range(10)]
+    batches = (pa.record_batch({"owner": [n], "bytes": [text]}) for n, text in enumerate(texts))
+    listed = list(suffix_dedup._list_anchors(batches, 100))
+    sent = Counter(anchor for runs in listed for anchor in runs.to_pandas().query("not repeats")["anchor"])
+    assert len(listed) == len(texts)
+    assert 2 <= max(sent.values()) <= 4
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_string_in_many_shards_is_merged_in_levels(spark, monkeypatch):
+    stored, store = [], suffix_dedup.store
+    monkeypatch.setattr(suffix_dedup, "store", lambda frame, purpose: stored.append(purpose) or store(frame, purpose))
+    monkeypatch.setattr(suffix_dedup, "STRINGS_PER_MERGE", 400)
+    monkeypatch.setattr(suffix_dedup, "COPIES_PER_MERGE", 4)
+    rows = [(n, f"{prose(n + 1, 6)} {prose(0, 25)} {prose(n + 200, 6)}") for n in range(80)]
+    assert_equals_brute_force(spark, [*rows, rows[0], rows[9]], 100, 200)
+    assert stored.count("merged_runs") >= 2
+
+
 def test_only_whole_later_strings_go(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=100))
     rows = [(5, f"<{passage}>"), (7, f"é{passage}é"), (8, f"[{passage[:99]}]"), (9, passage[:50]), (10, passage[50:])]
