@@ -98,6 +98,14 @@ def with_verdict(scored: DataFrame, probability: str = "probability") -> DataFra
     return scored.withColumns({"verdict": verdict(F.col(probability)), "lift_points": lift_points(F.col(probability))})
 
 
+def verdict_changes(scored: DataFrame, earlier: str, later: str) -> DataFrame:
+    """Per pair of verdicts that two probability columns give: the scenarios, and how far their probability moved."""
+    verdicts = {"earlier_verdict": verdict(F.col(earlier)), "later_verdict": verdict(F.col(later))}
+    shift = F.col(later) - F.col(earlier)
+    figures = {"n_scenarios": F.count("*"), "mean_shift": F.avg(shift), "largest_shift": F.max(F.abs(shift))}
+    return scored.groupBy(*named(verdicts)).agg(*named(figures))
+
+
 def _overlay(values: Mapping[str, Column], defaults: Mapping[str, float]) -> dict[str, Column]:
     return {
         name: F.coalesce(values[name], F.lit(default)) if name in values else F.lit(default)
