@@ -35,8 +35,10 @@ _SLOTS = """
 """
 
 
-def pack_sequences(tokens: DataFrame, capacity: int = 2048, max_padding: float = 0.05) -> DataFrame:
-    """One row per piece of the documents that :func:`~launchcast.llm.tokens.tokenize` gives.
+def pack_sequences(
+    tokens: DataFrame, capacity: int = 2048, max_padding: float = 0.05, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
+    """One row per piece of the documents that :func:`~launchcast.llm.tokens.tokenize` gives as ``id_type``.
 
     A piece is the ``length`` ``ids`` from ``start`` on, of a document with ``doc_tokens`` ids. It lies at ``offset``
     in the sequence ``sequence_id``; both count from 0 without gaps. Patterns that would be more than ``max_padding``
@@ -52,7 +54,7 @@ def pack_sequences(tokens: DataFrame, capacity: int = 2048, max_padding: float =
 
     def cut(ids: Column) -> Column:
         def own_ids(piece: Column) -> Column:
-            return F.substring(ids, piece["start"] * ID_TYPE.itemsize + 1, piece["length"] * ID_TYPE.itemsize)
+            return F.substring(ids, piece["start"] * id_type.itemsize + 1, piece["length"] * id_type.itemsize)
 
         return F.transform("pieces", lambda piece: piece.withField("ids", own_ids(piece)))
 

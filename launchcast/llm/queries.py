@@ -17,7 +17,7 @@ from launchcast.llm.simhash import near_duplicate_groups
 from launchcast.llm.style_tree import extract_main_text
 from launchcast.llm.suffix_dedup import remove_repeated_strings
 from launchcast.llm.token_files import read_token_files, write_token_files
-from launchcast.llm.tokens import Vocabulary, tokenize
+from launchcast.llm.tokens import Vocabulary, tokenize, widen_ids
 from launchcast.sources.storage import output_folder
 
 FILE_END_ID = 0
@@ -86,7 +86,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents tokenized and packed into sequences of 2,048 tokens: each piece's place, checksum and ids."""
-    pieces = pack_sequences(tokenize(docs, Vocabulary.load(PACKING_END_ID)))
+    vocabulary = Vocabulary.load(PACKING_END_ID)
+    id_type = vocabulary.narrow_type()
+    pieces = widen_ids(pack_sequences(tokenize(docs, vocabulary, id_type), id_type=id_type), id_type)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

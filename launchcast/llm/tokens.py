@@ -54,6 +54,10 @@ class Vocabulary:
         """One more than the greatest id."""
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values()) + 1
 
+    def narrow_type(self) -> np.dtype:
+        """The smallest type that holds every id."""
+        return np.min_scalar_type(self.size() - 1)
+
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids``: a text's ids without special tokens, then the end id, as one binary."""
@@ -71,6 +75,18 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_type: np.dtype = ID_TYP
     return texts.mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary")
 
 
+def widen_ids(rows: DataFrame, id_type: np.dtype) -> DataFrame:
+    """The rows with their ``ids``, which were stored and shuffled as ``id_type``, as ``ID_TYPE``."""
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "ids"):
+            data, bounds = flat_bytes(chunk["ids"])
+            ids = as_binaries(data.view(id_type).astype(ID_TYPE), bounds // id_type.itemsize)
+            yield chunk.set_column(chunk.schema.get_field_index("ids"), "ids", ids)
+
+    return rows if id_type == ID_TYPE else rows.mapInArrow(widen, rows.schema)
+
+
 class Encoder:
     """Gives the library's ids several times faster, by handing it each distinct word once.
 
