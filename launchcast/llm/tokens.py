@@ -7,12 +7,14 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 from string import ascii_letters, punctuation
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +28,9 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHED_PIECES = 400_000
 MAX_CACHED_PIECE_BYTES = 32
 
+# Enough to exceed 256 bytes. The library caches shorter inputs, and a worker would keep 50 MB of them per task.
+WORDS_PER_CALL = 86
+
 # Bytes that show a character not to be white space: printable ASCII, and UTF-8 lead bytes that no white space has.
 _PRINTABLE = range(0x21, 0x7F)
 _SOLID_STARTS = (*_PRINTABLE, *range(0xC3, 0xE1), *range(0xE4, 0xF5))
@@ -33,7 +38,10 @@ _SOLID_STARTS = (*_PRINTABLE, *range(0xC3, 0xE1), *range(0xE4, 0xF5))
 # A byte-level model spells a visible Latin-1 byte as itself, and numbers the other bytes from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _SPELLING = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+
+# A byte that no UTF-8 text has.
+_SEPARATOR, _SPELLED_SEPARATOR = b"\xff", _SPELLING[0xFF]
 
 
 @dataclass(frozen=True)
@@ -91,8 +99,8 @@ class Encoder:
     """Gives the library's ids several times faster, by handing it each distinct word once.
 
     A byte-level tokenizer never merges across the start or end of a word, so a text may be cut there and its pieces
-    encoded on their own. A piece that is plainly one word goes straight to the library's model. With any other kind of
-    tokenizer, a piece is a whole text.
+    encoded on their own. Pieces that are plainly one word go straight to the library's model, several to a call. With
+    any other kind of tokenizer, a piece is a whole text.
     """
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype = ID_TYPE) -> None:
@@ -113,6 +121,7 @@ class Encoder:
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
             and all(re.fullmatch(r"<\S+", token["content"]) for token in added)
         )
+        self._joins_words = self._by_word and _separator_parts_words(settings["model"])
         in_added = set("".join(token["content"] for token in added).encode())
         self._letters, self._marks = byte_set(ascii_letters.encode()), byte_set(set(punctuation.encode()) - in_added)
         self._ends_word = byte_set(_PRINTABLE)
@@ -123,8 +132,7 @@ class Encoder:
         data, text_bounds = flat_bytes(texts)
         cuts = self._cuts(data, text_bounds)
         pieces = as_binaries(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_distinct(pieces.dictionary.to_numpy(False).tolist()), pa.binary())
-        ids, piece_bounds = flat_bytes(encoded.take(pieces.indices))
+        ids, piece_bounds = flat_bytes(self._encode_distinct(pieces.dictionary).take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // self._id_type.itemsize
         return np.insert(ids.view(self._id_type), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
@@ -132,23 +140,47 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
             gaps = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n"))) + 1
-            leads_word = (data[gaps] == ord(" ")) & self._starts_word[data[gaps + 1]]
-            is_cut[gaps] = leads_word | self._ends_word[data[gaps - 1]]
+            is_space = data[gaps] == ord(" ")
+            follows_word, leads_word = self._ends_word[data[gaps - 1]], self._starts_word[data[gaps + 1]]
+            is_cut[gaps] = follows_word | (is_space & leads_word)
+            is_cut[gaps[follows_word & leads_word & ~is_space] + 1] = True
             marks = np.flatnonzero(self._marks.take(data[1:])) + 1
             is_cut[marks] = self._letters[data[marks - 1]]
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
-        return [self._cache.get(piece) or self._encode_piece(piece) for piece in pieces]
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
+        keys = pieces.to_numpy(False)
+        cached = pa.array(list(map(self._cache.get, keys.tolist())), pa.binary())
+        new = np.flatnonzero(cached.is_null().to_numpy(False))
+        is_word = pc.match_substring_regex(pieces.take(new).cast(pa.string()), _LATIN_WORD).to_numpy(False)
+        is_word &= self._joins_words
+        words, others = new[is_word], new[~is_word]
+        singly = pa.array(list(map(self._encode_piece, keys[others])), pa.binary())
+        new, encoded = np.concatenate([words, others]), pa.concat_arrays([self._encode_words(keys[words]), singly])
+
+        is_short = pc.binary_length(pieces).to_numpy()[new] <= MAX_CACHED_PIECE_BYTES
+        kept = np.flatnonzero(is_short)[: MAX_CACHED_PIECES - len(self._cache)]
+        self._cache.update(zip(keys[new[kept]], encoded.take(kept).to_numpy(False), strict=True))
+        places = np.arange(len(keys))
+        places[new] = len(keys) + np.arange(len(new))
+        return pa.concat_arrays([cached, encoded]).take(places)
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        joined = (_SEPARATOR.join((*group, b"")) for group in batched(words, WORDS_PER_CALL))
+        spelled = (codecs.charmap_decode(group, None, _SPELLING)[0] for group in joined)
+        ids = np.array([token.id for group in spelled for token in self._model.tokenize(group)], self._id_type)
+        ends = np.flatnonzero(ids == self._model.token_to_id(_SPELLED_SEPARATOR))
+        return as_binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._by_word and _LATIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, None, _SPELLING)[0])]
-        else:
-            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        encoded = array(self._id_type.char, ids).tobytes()
-        if len(self._cache) < MAX_CACHED_PIECES and len(piece) <= MAX_CACHED_PIECE_BYTES:
-            self._cache[piece] = encoded
-        return encoded
+        ids = self._tokenizer.encode_batch_fast([piece.decode()], add_special_tokens=False)[0].ids
+        return array(self._id_type.char, ids).tobytes()
+
+
+def _separator_parts_words(model: dict) -> bool:
+    """Whether a model encodes the words between separators as it would each alone: by merges, of which none has it."""
+    per_word = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    if "merges" not in model or any(map(model.get, per_word)):
+        return False
+    return [token for token in model["vocab"] if _SPELLED_SEPARATOR in token] == [_SPELLED_SEPARATOR]

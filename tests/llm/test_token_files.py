@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 from collections import Counter
@@ -36,6 +37,19 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(file):
     assert [own.tobytes() for own in np.split(ids, bounds[1:-1])] == library_ids(vocabulary, texts)
 
 
+@pytest.mark.parametrize("change", ["a merge with the separator", "a mark on the end of words"])
+def test_words_are_not_joined_for_a_model_that_would_notice(change):
+    definition = json.loads(Vocabulary.load(0).definition)
+    model = definition["model"]
+    if change == "a merge with the separator":
+        model["vocab"]["eÿ"] = 60_000
+        model["merges"].insert(0, "e ÿ" if isinstance(model["merges"][0], str) else ["e", "ÿ"])
+    else:
+        model["end_of_word_suffix"] = "s"
+    vocabulary, texts = Vocabulary(json.dumps(definition), 0), ["the little one\nwill come home"]
+    assert [Encoder(vocabulary).encode(pa.array(texts))[0].tobytes()] == library_ids(vocabulary, texts)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.integers(0, 12).map(lambda power: 2**power + power), min_size=1, max_size=6), st.integers(3, 4))
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
