@@ -39,7 +39,7 @@ def drawn(alphabet: str, length: int, seed: int) -> str:
 
 def by_patterns(text: str | None) -> tuple:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, regex, group, least) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -62,6 +62,12 @@ def test_pattern_spans_equal_those_of_a_plain_scan(spark):
     assert found == Counter((doc_id, by_patterns(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark):
+    rows = [(1, "🎮 token = 'abcdef'"), (2, "password = abcde")]
+    found = dict(find_secrets(documents(spark, rows)).collect())
+    assert found == {1: [("assign", 2, 17)], 2: []}
+
+
 def test_the_query_counts_and_digests_the_pattern_spans(spark, small_dir):
     def summary(doc_id: int, text: str) -> tuple:
         spans = by_patterns(text)
