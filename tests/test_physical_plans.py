@@ -5,6 +5,7 @@ import re
 import pytest
 
 from launchcast.cli import commands
+from launchcast.plans.features import jobs as feature_jobs
 from launchcast.plans.inputs import load_catalog
 from tests.support import settings
 
@@ -57,3 +58,19 @@ def test_replies_are_filtered_in_the_scan_and_parsed_once(spark, tiny_dir):
     plan = plan_of(commands()["unwrap_details"](spark, tiny_dir))
     assert re.search(r"PushedFilters: .*EqualTo\(feed,details\).*status,200", plan)
     assert plan.count("parseJson") == 1
+
+
+def test_the_features_are_never_broadcast_and_become_maps_after_the_last_exchange(spark, tmp_path, monkeypatch):
+    games = spark.range(2000).toDF("appid")
+    tables = {
+        feature_jobs.FEATURES: games.selectExpr("appid", *[f"double(appid % 2) AS tag_{n}" for n in range(60)]),
+        feature_jobs.TARGET: games.selectExpr("appid", "1 AS is_successful"),
+        feature_jobs.META: games.selectExpr("appid", "'A game' AS name", "2020 AS release_year"),
+    }
+    monkeypatch.setattr(feature_jobs, "stored_catalog", lambda *_: None)
+    monkeypatch.setattr(feature_jobs, "write_features", lambda workspace, *_: workspace.write_all(tables))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        result = feature_jobs.build_features(spark, "unread", str(tmp_path))
+        last_stage = plan_of(result).partition("Exchange")[0]
+    assert "SortMergeJoin" in last_stage and "map_from_arrays" in last_stage
+    assert result.where("appid = 7").collect() == [(7, "A game", 2020, 1, {f"tag_{n}": 1.0 for n in range(60)})]
