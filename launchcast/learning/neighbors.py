@@ -19,12 +19,13 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from launchcast.concurrency import run_together
 from launchcast.functions.columns import as_rows, constant_list
-from launchcast.learning.batches import as_triplets, tasks_for_cluster
+from launchcast.learning.batches import tasks_for_cluster
 from launchcast.learning.terms import TagVectors, sparse_entries
 from launchcast.operators.ordering import running_totals
 from launchcast.operators.records import look_up, top_per_key, with_keys_in
@@ -51,6 +52,15 @@ _EDGES = "point bigint, neighbor bigint, distance double, n_games bigint"
 # exact: a pair gets the very same distance in every block.
 _GRID = 2.0**-25
 
+# An entry travels as one number: its weight on the grid in this many bits, and its position above them.
+_WEIGHT_BITS = 32
+
+# A term goes into a matrix product if more than this share of the pairs have it in common. Rarer ones list their pairs.
+_DENSE_SHARE = 1 / 256
+
+# Distances that are computed at a time, few enough to stay in the processor's cache.
+_PAIRS_PER_STEP = 2**17
+
 log = logging.getLogger(__name__)
 
 
@@ -222,7 +232,7 @@ class _Search:
         """Deal the points into hands of about a block's size, and search every two hands together."""
         n_hands = max(1, math.ceil(self.n_points / self.block_size))
         own, other = F.pmod(F.xxhash64("point"), n_hands), F.col("other")
-        seats = self.points.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_hands - 1))))
+        seats = _packed(self.points).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_hands - 1))))
         block = F.least(own, other) * n_hands + F.greatest(own, other)
         return self._search_seats(seats.withColumns({"block": block, "asks": own <= other}), self.n_points * n_hands)
 
@@ -230,14 +240,14 @@ class _Search:
         """Draw up to ``N_PROBES`` games, and search all points for their true neighbours."""
         n_terms, n_neighbors = self.n_terms, self.n_neighbors
         drawn = games.orderBy(F.xxhash64("appid", F.lit(seed)), "appid").limit(N_PROBES)
-        drawn = self.points.join(F.broadcast(drawn), "key").toArrow()
-        asking = _dense(drawn, n_terms)
+        drawn = _packed(self.points.join(F.broadcast(drawn), "key")).toArrow()
+        asking = _unpacked(drawn)
 
         def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _nearest(asking, _dense(batch, n_terms), n_neighbors).to_batches()
+                yield from _nearest(asking, _unpacked(batch), n_terms, n_neighbors).to_batches()
 
-        nearest = top_per_key(self.points.mapInArrow(search_all, _EDGES), ["point"], ["distance"], n_neighbors)
+        nearest = top_per_key(_packed(self.points).mapInArrow(search_all, _EDGES), ["point"], ["distance"], n_neighbors)
         probe_games = zip(drawn["point"].to_pylist(), drawn["n_games"].to_pylist(), strict=True)
         return _Probes(list(probe_games), nearest.collect(), n_neighbors)
 
@@ -252,18 +262,19 @@ class _Search:
         if self.origin is not None:
             # The zero vector shares no term with any point, yet is nearer than most. It joins every block.
             seats = seats.union(seats.select("block", F.lit(self.origin)).distinct())
-        return self._search_seats(seats.join(self.points, "point"), self.n_points)
+        return self._search_seats(seats.join(_packed(self.points), "point"), self.n_points)
 
     def _search_seats(self, seats: DataFrame, n_rows: int) -> DataFrame:
         n_terms, n_neighbors = self.n_terms, self.n_neighbors
 
         def search_block(block: pa.Table) -> pa.Table:
-            points = _dense(block, n_terms)
-            asking, others = (_Points(*(column[own] for column in points)) for own in (points.asks, ~points.asks))
-            return pa.concat_tables([_nearest(asking, points, n_neighbors), _nearest(others, asking, n_neighbors)])
+            points = _unpacked(block)
+            asking, others = points.only(points.asks), points.only(~points.asks)
+            searches = (asking, points), (others, asking)
+            return pa.concat_tables([_nearest(*sides, n_terms, n_neighbors) for sides in searches])
 
         n_tasks = tasks_for_cluster(seats.sparkSession, n_rows, POINTS_WORTH_A_TASK)
-        return seats.drop("key").repartition(n_tasks, "block").groupBy("block").applyInArrow(search_block, _EDGES)
+        return seats.repartition(n_tasks, "block").groupBy("block").applyInArrow(search_block, _EDGES)
 
 
 def _terms_in_drawn_order(seed: int) -> Column:
@@ -277,34 +288,89 @@ def _terms_in_drawn_order(seed: int) -> Column:
 
 
 class _Points(NamedTuple):
+    """Points in the order of their ids, with their vectors as the ``rows``, ``terms`` and ``weights`` of a matrix."""
+
     ids: np.ndarray
     n_games: np.ndarray
     reach: np.ndarray
     asks: np.ndarray
-    vectors: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def only(self, kept: np.ndarray) -> Self:
+        """The points that are ``kept``."""
+        own, new_rows = kept[self.rows], np.cumsum(kept) - 1
+        columns = [column[kept] for column in (self.ids, self.n_games, self.reach, self.asks)]
+        return type(self)(*columns, new_rows[self.rows[own]], self.terms[own], self.weights[own])
+
+    def squares(self) -> np.ndarray:
+        """The squared length of each vector."""
+        return np.bincount(self.rows, self.weights**2, len(self.ids))
+
+    def matrix(self, is_chosen: np.ndarray) -> np.ndarray:
+        """The weight of each chosen term (column) in each vector (row)."""
+        own, matrix = is_chosen[self.terms], np.zeros((len(self.ids), is_chosen.sum()))
+        matrix[self.rows[own], (np.cumsum(is_chosen) - 1)[self.terms[own]]] = self.weights[own]
+        return matrix
+
+
+def _packed(points: DataFrame) -> DataFrame:
+    """The points as they are sent to their blocks."""
+
+    def pack(entry: Column) -> Column:
+        weight = F.rint(entry["value"] / _GRID).cast("bigint")
+        return F.shiftleft(entry["position"].cast("bigint"), _WEIGHT_BITS) + weight
+
+    return points.withColumn("entries", F.transform("entries", pack)).drop("key")
 
 
-def _dense(points: pa.Table | pa.RecordBatch, n_terms: int) -> _Points:
-    """The distinct ones of some points in the order of their ids, with their vectors as the rows of a matrix."""
-    rows, positions, values = as_triplets(points["entries"])
-    vectors = np.zeros((points.num_rows, n_terms))
-    vectors[rows, positions] = np.rint(values / _GRID) * _GRID
-    ids, first_rows = np.unique(points["point"].to_numpy(), return_index=True)
-    columns = [np.asarray(points[name]) for name in ("n_games", "reach", "asks")]
-    return _Points(ids, *(column[first_rows] for column in (*columns, vectors)))
+def _unpacked(points: pa.Table | pa.RecordBatch) -> _Points:
+    """The distinct ones of some :func:`_packed` points."""
+    points = points.take(np.unique(points["point"].to_numpy(), return_index=True)[1])
+    rows, entries = (np.asarray(part(points["entries"])) for part in (pc.list_parent_indices, pc.list_flatten))
+    columns = [np.asarray(points[name]) for name in ("point", "n_games", "reach", "asks")]
+    return _Points(*columns, rows, entries >> _WEIGHT_BITS, (entries & (2**_WEIGHT_BITS - 1)) * _GRID)
 
 
-def _nearest(asking: _Points, others: _Points, limit: int) -> pa.Table:
+def _nearest(asking: _Points, others: _Points, n_terms: int, limit: int) -> pa.Table:
     """Edges from each of some points to its ``limit`` nearest among ``others`` within its reach, itself excepted."""
-    shared = asking.vectors.any(axis=0) & others.vectors.any(axis=0)
-    squared = (-2 * asking.vectors[:, shared]) @ others.vectors[:, shared].T
-    squared += np.square(others.vectors).sum(axis=1)
-    squared[asking.ids[:, None] == others.ids] = np.inf
-    limit = min(limit, len(others.ids))
-    columns = np.argpartition(squared, limit - 1, axis=1)[:, :limit]
-    own_squares = np.square(asking.vectors).sum(axis=1, keepdims=True)
-    distances = np.sqrt(np.take_along_axis(squared, columns, axis=1) + own_squares)
-    rows, slots = np.nonzero(distances < asking.reach[:, None])
-    found = columns[rows, slots]
-    edges = [asking.ids[rows], others.ids[found], distances[rows, slots], others.n_games[found]]
-    return pa.table(edges, ["point", "neighbor", "distance", "n_games"])
+    own_squares, found = asking.squares(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    # The bound is a little wide, so that rounding loses nothing. The distances themselves decide in the end.
+    bounds, own_columns = asking.reach**2 - own_squares + _GRID, np.searchsorted(others.ids[:-1], asking.ids)
+    for rows, squared in _partial_squares(asking, others, n_terms):
+        is_present = others.ids[own_columns[rows]] == asking.ids[rows]
+        squared[is_present, own_columns[rows[is_present]]] = np.inf
+        is_near = squared < bounds[rows, None]
+        if (crowded := np.flatnonzero(is_near.sum(axis=1, dtype=np.int32) > limit)).size:
+            is_near[crowded] = False
+            is_near[crowded[:, None], np.argpartition(squared[crowded], limit - 1, axis=1)[:, :limit]] = True
+        row, column = np.divmod(np.flatnonzero(is_near), len(others.ids))
+        found.append((rows[row], column, squared[row, column]))
+    rows, columns, squared = map(np.concatenate, zip(*found, strict=True))
+    distances = np.sqrt(squared + own_squares[rows])
+    edges = [asking.ids[rows], others.ids[columns], distances, others.n_games[columns]]
+    return pa.table(edges, ["point", "neighbor", "distance", "n_games"]).filter(distances < asking.reach[rows])
+
+
+def _partial_squares(asking: _Points, others: _Points, n_terms: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few rows of ``asking`` at a time, with their squared distances to ``others`` less their own squared lengths."""
+    if not (n_pairs := len(asking.ids) * len(others.ids)):
+        return
+    n_asking, n_others = (np.bincount(points.terms, minlength=n_terms) for points in (asking, others))
+    is_common = n_asking * n_others > _DENSE_SHARE * n_pairs
+    left = np.column_stack([-2 * asking.matrix(is_common), np.ones(len(asking.ids))])
+    right = np.vstack([others.matrix(is_common).T, others.squares()])
+
+    by_term, term_starts = np.argsort(others.terms), np.cumsum(n_others) - n_others
+    holders, held = others.rows[by_term], others.weights[by_term]
+    rare = np.flatnonzero(~is_common[asking.terms])
+    rare_rows, step = asking.rows[rare], max(1, _PAIRS_PER_STEP // len(others.ids))
+    for first in range(0, len(left), step):
+        squared = left[first : first + step] @ right
+        own = rare[slice(*np.searchsorted(rare_rows, [first, first + step]))]
+        sizes = n_others[terms := asking.terms[own]]
+        partners = np.repeat(term_starts[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        cells = np.repeat((asking.rows[own] - first) * len(others.ids), sizes) + holders.take(partners)
+        np.add.at(squared.reshape(-1), cells, np.repeat(-2 * asking.weights[own], sizes) * held.take(partners))
+        yield np.arange(first, first + len(squared)), squared
