@@ -66,10 +66,11 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self._function),)
 
 
-def sum_over_rows(frame: DataFrame, batch_sum: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+def sum_over_rows(frame: DataFrame, batch_sum: Callable[[pa.RecordBatch], np.ndarray], size: int = 1) -> np.ndarray:
     """One pass of a fit: the sum of ``batch_sum``, an array of a fixed size, over a stored table that has rows.
 
     The tasks' sums are merged in a tree and in a fixed order, so the result, which is flat, repeats to the last bit.
+    If their ``size`` is large, only the total reaches the driver.
     """
     schema = "task bigint, total binary"
 
@@ -84,7 +85,7 @@ def sum_over_rows(frame: DataFrame, batch_sum: Callable[[pa.RecordBatch], np.nda
         return pa.table({"task": [sums["task"][0].as_py() // MAX_SUMS_PER_MERGE], "total": [total.tobytes()]})
 
     sums, n_sums = frame.mapInArrow(add_batches, schema), frame.rdd.getNumPartitions()
-    while n_sums > MAX_SUMS_PER_MERGE:
+    while n_sums > min(MAX_SUMS_PER_MERGE, max(1, MAX_NUMBERS_TO_DRIVER // size)):
         merge = F.floor(F.col("task") / MAX_SUMS_PER_MERGE)
         sums = sums.withColumn("merge", merge).groupBy("merge").applyInArrow(add_tasks, schema)
         n_sums = math.ceil(n_sums / MAX_SUMS_PER_MERGE)

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from launchcast.functions.columns import constant_list, let
-from launchcast.learning.batches import as_matrix, pin_layout, sum_over_rows, task_count
+from launchcast.learning.batches import as_matrix, pin_layout, sum_over_rows, tasks_for_fit
 from launchcast.learning.training_set import Preprocessing, TrainingSet
 from launchcast.operators.preprocessing import learn_scales
 
@@ -79,20 +79,24 @@ class LinearClassifier:
 def fit_logistic_models(training: TrainingSet, candidates: Sequence[LogisticSettings]) -> list[LinearClassifier]:
     """One classifier per candidate."""
     n_features = len(training.preprocessing.features)
-    rows = pin_layout(training.rows, task_count(training.size, ROWS_WORTH_A_TASK))
+    rows = pin_layout(training.rows, tasks_for_fit(training.size, ROWS_WORTH_A_TASK))
     columns = rows.selectExpr(*[f"features[{i}] AS x{i}" for i in range(n_features)])
     means, deviations = np.array(list(learn_scales(columns, columns.columns).values())).T
 
     fits = [_Fit(settings, training) for settings in candidates]
+    upper = np.triu_indices(n_features + 1)
     for _ in range(MAX_ITERATIONS):
         running = [fit for fit in fits if not fit.converged]
         if not running:
             break
         points = [(fit.trial, training.class_weights(fit.settings.class_weight)) for fit in running]
-        sums = sum_over_rows(rows, partial(_loss_terms, points=points, means=means, deviations=deviations))
+        loss_terms = partial(_loss_terms, points=points, means=means, deviations=deviations)
+        sums = sum_over_rows(rows, loss_terms, len(running) * (n_features + 2 + len(upper[0])))
         for fit, terms in zip(running, sums.reshape(len(running), -1), strict=True):
-            (loss,), gradient, hessian = np.split(terms, [1, n_features + 2])
-            fit.advance(loss, gradient, hessian.reshape(n_features + 1, -1))
+            (loss,), gradient, triangle = np.split(terms, [1, n_features + 2])
+            hessian = np.empty((n_features + 1, n_features + 1))
+            hessian[upper] = hessian.T[upper] = triangle
+            fit.advance(loss, gradient, hessian)
     else:
         log.warning("Logistic regression stopped after %d iterations without converging.", MAX_ITERATIONS)
     scaling = means.tolist(), deviations.tolist()
@@ -102,17 +106,17 @@ def fit_logistic_models(training: TrainingSet, candidates: Sequence[LogisticSett
 def _loss_terms(
     games: pa.RecordBatch, points: Sequence[tuple[np.ndarray, tuple]], means: np.ndarray, deviations: np.ndarray
 ) -> np.ndarray:
-    """For each pair of coefficients and class weights: the games' summed log loss, its gradient and its Hessian."""
+    """For each pair of coefficients and class weights: the summed log loss, its gradient and its upper Hessian."""
     labels = games["is_successful"].to_numpy()
     design = np.column_stack([np.ones(len(labels)), (as_matrix(games["features"]) - means) / deviations])
-    terms = []
+    terms, upper = [], np.triu_indices(design.shape[1])
     for coefficients, class_weights in points:
         weights, margin = np.take(class_weights, labels), design @ coefficients
         softplus = np.logaddexp(0, margin)
         probability = np.exp(margin - softplus)
         curved = design * np.sqrt(weights * probability * (1 - probability))[:, None]
         loss, gradient = weights @ (softplus - labels * margin), (weights * (probability - labels)) @ design
-        terms += [[loss], gradient, (curved.T @ curved).ravel()]
+        terms += [[loss], gradient, (curved.T @ curved)[upper]]
     return np.concatenate(terms)
 
 
