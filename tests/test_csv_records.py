@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from launchcast.plans.inputs import load_catalog
 from launchcast.plans.maintenance.jobs import import_catalog_csv
-from launchcast.sources import files
+from launchcast.sources import csv_records, files
 from tests.support import assert_same_rows, settings
 
 CELLS = StructType().add("a", "string").add("b", "string").add("c", "string")
@@ -101,3 +101,18 @@ def test_a_catalog_that_went_through_another_tool_is_imported_whole(spark, tiny_
     import_catalog_csv(spark, str(tmp_path / "foreign.csv"), str(tmp_path / "out"))
     expected = files.read_csv(spark, str(tmp_path / "own"), catalog.schema)
     assert_same_rows(spark.read.parquet(str(tmp_path / "out/catalog")), expected)
+
+
+def test_only_records_at_the_borders_of_splits_are_shuffled(spark, tmp_path, monkeypatch):
+    text = as_csv([CELLS.names, *[[n, "two\nlines", f"{n}, quoted"] for n in range(3000)]], "\r\n")
+    (tmp_path / "one.csv").write_bytes(text.encode())
+    sizes, records = [], csv_records._records
+    monkeypatch.setattr(csv_records, "_records", lambda *call: sizes.append(call[0].count()) or records(*call))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(text) // 4)}):
+        assert Counter(files.read_csv(spark, str(tmp_path / "one.csv"), CELLS).collect()) == standard_rows(text)
+    assert max(sizes) < 30
+
+
+def test_a_mark_that_begins_a_record_belongs_to_its_cell(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(f"{MARK}a,b,c\n{MARK}1,2,3\n".encode())
+    assert files.read_csv(spark, str(tmp_path / "one.csv"), CELLS).collect() == [(f"{MARK}1", "2", "3")]
