@@ -5,6 +5,7 @@ vocabulary. MLlib's optimizer is not used because it resamples the games for eve
 and so misses a third of them each time.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -25,6 +26,11 @@ N_PASSES = 10
 MAX_MIX_UPDATES = 100
 MIX_TOLERANCE = 1e-3
 
+# Words whose games are updated together, few enough to stay in the processor's cache.
+WORDS_PER_BLOCK = 32_768
+
+_WIDTH_STEP = 4
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -81,38 +87,68 @@ def _affinity(word_weights: np.ndarray) -> np.ndarray:
 
 
 def _expected_counts(games: pa.RecordBatch, affinity: np.ndarray) -> np.ndarray:
-    game, word, count = as_triplets(games["counts"])
-    assigned = _assign(_fit_mixes(games.num_rows, game, word, count, affinity), game, affinity[word], count)
-    return np.stack([np.bincount(word, topic, len(affinity)) for topic in assigned.T], dtype=float)
+    expected = np.zeros(affinity.shape[::-1])
+    for _, words, counts in _blocks(*as_triplets(games["counts"])):
+        affinities = affinity.take(words, axis=0)
+        odds = _exp_digamma(_settled_mixes(affinities, counts))
+        scaled = counts / np.einsum("gwt,gt->gw", affinities, odds)
+        for topic, own in zip(expected, odds.T, strict=True):
+            topic += np.bincount(words.ravel(), (scaled * own[:, None]).ravel(), len(affinity))
+    return expected * affinity.T
 
 
 def _fit_mixes(n_games: int, game: np.ndarray, word: np.ndarray, count: np.ndarray, affinity: np.ndarray) -> np.ndarray:
     """Each game's Dirichlet parameters. Each stops on its own, so the other games of a batch have no influence."""
-    n_topics = affinity.shape[1]
-    mixes = np.ones((n_games, n_topics))
-    moving, lengths = np.unique(game, return_counts=True)
-    affinities = affinity[word]
-    for _ in range(MAX_MIX_UPDATES):
-        if not len(moving):
-            break
-        assigned = _assign(mixes[moving], np.repeat(np.arange(len(moving)), lengths), affinities, count)
-        updated = 1 / n_topics + np.add.reduceat(assigned, np.cumsum(lengths) - lengths)
-        goes_on = np.abs(updated - mixes[moving]).mean(axis=1) >= MIX_TOLERANCE
-        mixes[moving] = updated
-        kept = np.repeat(goes_on, lengths)
-        moving, lengths, affinities, count = moving[goes_on], lengths[goes_on], affinities[kept], count[kept]
+    mixes = np.ones((n_games, affinity.shape[1]))
+    for members, words, counts in _blocks(game, word, count):
+        mixes[members] = _settled_mixes(affinity.take(words, axis=0), counts)
     return mixes
 
 
-def _assign(mixes: np.ndarray, game: np.ndarray, affinities: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Share each word count among the topics."""
-    odds = np.exp(_digamma(mixes)).take(game, axis=0) * affinities
-    return odds * (count / odds.sum(axis=1))[:, None]
+def _blocks(game: np.ndarray, word: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Games with about equally many words, and matrices of their words and counts, padded with counts of 0."""
+    lengths = np.bincount(game)
+    starts, widths = np.cumsum(lengths) - lengths, lengths + -lengths % _WIDTH_STEP
+    for width in np.unique(widths[lengths > 0]):
+        alike, slots, size = np.flatnonzero(widths == width), np.arange(width), max(1, WORDS_PER_BLOCK // width)
+        for first in range(0, len(alike), size):
+            members = alike[first : first + size]
+            is_used = slots < lengths[members, None]
+            cells = starts[members, None] + slots * is_used
+            yield members, word.take(cells), count.take(cells) * is_used
+
+
+def _settled_mixes(affinities: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The mixes of a block, from its ``affinities`` by game, word and topic. An update is two matrix products."""
+    n_games, _, n_topics = affinities.shape
+    settled, mixes, moving = np.empty((n_games, n_topics)), np.ones((n_games, n_topics)), np.arange(n_games)
+    for _ in range(MAX_MIX_UPDATES):
+        odds = _exp_digamma(mixes)
+        scaled = counts / (affinities @ odds[:, :, None])[:, :, 0]
+        before, mixes = mixes, 1 / n_topics + odds * (scaled[:, None] @ affinities)[:, 0]
+        goes_on = np.einsum("gt->g", np.abs(mixes - before)) / n_topics >= MIX_TOLERANCE
+        if not goes_on.all():
+            settled[moving[~goes_on]], kept = mixes[~goes_on], np.flatnonzero(goes_on)
+            moving, mixes, affinities, counts = (own.take(kept, axis=0) for own in (moving, mixes, affinities, counts))
+            if not len(moving):
+                break
+    settled[moving] = mixes
+    return settled
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """The exponential of :func:`_digamma`, which takes no logarithm."""
+    return (x + 6) * np.exp(_digamma_rest(x))
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:
     """The digamma function, from its asymptotic series at ``x + 6`` and the recurrence back down."""
-    shifted = x + 6
-    square = 1 / (shifted * shifted)
-    series = np.log(shifted) - 0.5 / shifted - square * (1 / 12 - square * (1 / 120 - square / 252))
-    return series - sum(1 / (x + step) for step in range(6))
+    return np.log(x + 6) + _digamma_rest(x)
+
+
+def _digamma_rest(x: np.ndarray) -> np.ndarray:
+    inverse, product = 1 / (x + 6), x * (x + 5)
+    square = inverse * inverse
+    # The reciprocals of x to x + 5, paired from both ends.
+    recurrence = (2 * x + 5) * (1 / product + 1 / (product + 4) + 1 / (product + 6))
+    return square * (square * (1 / 120 - square * (1 / 252)) - 1 / 12) - 0.5 * inverse - recurrence
