@@ -33,7 +33,7 @@ from launchcast.learning.batches import (
     tasks_for_cluster,
     uniform_draws,
 )
-from launchcast.learning.shared_bins import Block, CutMap, SharedGrid
+from launchcast.learning.shared_bins import Block, CutHistograms, CutMap, SharedGrid
 from launchcast.learning.training_set import TrainingSet
 from launchcast.learning.trees import NO_CUT, TreeClassifier, Trees, logistic
 from launchcast.operators.sampling import SEED
@@ -58,7 +58,7 @@ ROUNDS_BETWEEN_STORES = 10
 _GRADIENT_UNITS = 2**17
 
 # A block's summed curvatures fit into this many bits. Its residuals fit above them in the 53 bits of a double, so one
-# matrix product sums both.
+# addition sums both.
 _CURVATURE_BITS = 26
 
 # Models of one depth, with the cut of each node and the value of each leaf of their trees, round after round.
@@ -314,11 +314,12 @@ def _sum_gradients(
     The first cut of a set takes all games of the node. A root is followed by its right child under each guess.
     """
     freeze_loaded_modules()
-    total = 0
-    for (appids, labels, members, bins), stored in partition:
-        draws, sums = uniform_draws(appids, np.array([tree_round]), seed)[0], []
-        for cut_map, own, margins, (finished, cuts, guesses) in zip(maps, members, stored, trees, strict=True):
-            sides, (n_models, n_nodes) = cut_map.sides(bins.compress(own, axis=1)), cuts.shape
+    histograms, totals, is_sampled = list(map(CutHistograms, maps)), {}, (row_shares < 1).any()
+    for (appids, labels, members, shared), stored in partition:
+        draws = uniform_draws(appids, np.array([tree_round]), seed)[0] if is_sampled else np.zeros(len(appids))
+        for number, (own, margins, (finished, cuts, guesses)) in enumerate(zip(members, stored, trees, strict=True)):
+            bins = shared if own.all() else shared.compress(own, axis=1)
+            sides, (n_models, n_nodes) = maps[number].sides(bins), cuts.shape
             probability = logistic(_add_trees(margins[:n_models], finished, sides))
             residual = np.rint((labels[own] - probability) * _GRADIENT_UNITS)
             curvature = np.rint(probability * (1 - probability) * _GRADIENT_UNITS)
@@ -326,16 +327,13 @@ def _sum_gradients(
 
             summed = np.arange(min(1, n_nodes - 1), n_nodes, 2)
             in_node = np.hstack([_places(cuts, sides)[:, None] == summed[:, None], sides[guesses]])
-            sides[0] = True
-            product = (gradients[:, None] * in_node).reshape(n_models * in_node.shape[1], -1) @ sides.T.astype(float)
-            sums.append(product.reshape(n_models, -1, len(sides)))
-        packed = np.concatenate(sums, axis=-1).astype(np.int64)
-        total = total + np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)])
-    if isinstance(total, np.ndarray):
+            packed = histograms[number].count(gradients, in_node, bins, sides).astype(np.int64)
+            sums = np.stack([packed >> _CURVATURE_BITS, packed & (2**_CURVATURE_BITS - 1)])
+            totals[number] = totals.get(number, 0) + sums
+    for number, counted in totals.items():
+        total = histograms[number].to_the_right(counted)
         # Sums that fit 32 bits halve what a small task sends.
-        total = total.astype(np.int32) if np.abs(total).max() < 2**31 else total
-        by_set = np.split(total, np.cumsum([len(cut_map.bin) for cut_map in maps])[:-1], axis=-1)
-        yield from enumerate((level, own) for own in by_set)
+        yield number, (level, total.astype(np.int32) if np.abs(total).max() < 2**31 else total)
 
 
 def _add_trees(margins: np.ndarray, finished: _Finished, sides: np.ndarray) -> np.ndarray:
