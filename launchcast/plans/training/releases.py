@@ -64,10 +64,12 @@ def verdict_stability(
     """
     workspace = Workspace(spark, Workspace.open(spark, out_dir, STABILITY).path(STABILITY))
     modelling_table(workspace, data_dir)
+    # The typical values come from all games, so they hold for both splits.
+    typical = features.typical_values(workspace.read(FEATURES))
 
     def release_with(seed: int) -> int:
         workspace.write(SPLIT, assign_splits(workspace.read(TARGET), seed))
-        return releases_of(workspace).publish(as_stored(workspace, data_dir))
+        return releases_of(workspace).publish(as_stored(workspace, data_dir, typical))
 
     return compare_releases(spark, data_dir, workspace.folder, release_with(SEED), release_with(other_seed))
 
@@ -77,8 +79,11 @@ def releases_of(workspace: Workspace) -> Releases:
     return Releases(workspace.spark, workspace.path(RELEASES))
 
 
-def as_stored(workspace: Workspace, data_dir: str) -> Release:
-    """The workspace's models, defaults and split as they are now, not yet published."""
+def as_stored(workspace: Workspace, data_dir: str, typical: dict[str, float] | None = None) -> Release:
+    """The workspace's models, defaults and split as they are now, not yet published.
+
+    The ``typical`` values of the stored features are computed unless they are given.
+    """
     models = saved_models(workspace, data_dir)
-    defaults = models[0].preprocessing.fills | features.typical_values(workspace.read(FEATURES))
+    defaults = models[0].preprocessing.fills | (typical or features.typical_values(workspace.read(FEATURES)))
     return Release(models, defaults, workspace.read(SPLIT))

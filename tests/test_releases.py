@@ -81,3 +81,14 @@ def test_an_interrupted_release_is_never_used(spark, tiny_dir, copied, stability
 def test_the_first_release_has_nothing_to_be_compared_with(spark, tiny_dir, copied):
     with pytest.raises(MissingOutputError, match="no release before number 1"):
         releases.compare_releases(spark, tiny_dir, copied.folder, later=1)
+
+
+def test_the_typical_values_are_computed_once_for_both_splits(spark, tiny_dir, out, tmp_path, monkeypatch):
+    shutil.copytree(out, tmp_path / releases.STABILITY)
+    registry = releases.releases_of(Workspace(spark, str(tmp_path / releases.STABILITY)))
+    earlier, calls, typical_values = registry.load(), [], releases.features.typical_values
+    monkeypatch.setattr(releases, "saved_models", lambda *_: earlier.models)
+    monkeypatch.setattr(releases.features, "typical_values", lambda table: calls.append(1) or typical_values(table))
+    releases.verdict_stability(spark, tiny_dir, str(tmp_path))
+    assert len(calls) == 1
+    assert [registry.load(number).defaults for number in (3, 4)] == [earlier.defaults] * 2
