@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run ``actions`` in threads that inherit the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def run_together[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
+    """Run ``actions`` in up to ``limit`` threads that inherit the caller's job group; the results come in order."""
+    with ThreadPoolExecutor(min(limit, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

@@ -31,6 +31,9 @@ MAX_ITERATIONS = 300
 SEEDING_STEPS = 5
 MIN_SEEDING_ROWS = 200
 
+# MLlib caches the vectors once for each running start. Copies that spill are read from disk again in every pass.
+MAX_CACHED_VECTORS_PER_CORE = 1_000_000
+
 
 def cluster_games(
     vectors: TagVectors, n_clusters: int = N_CLUSTERS, n_starts: int = N_STARTS, seed: int = SEED
@@ -132,7 +135,9 @@ def _best_clustering(vectors: TagVectors, n_clusters: int, n_starts: int, seed:
         k_means = KMeans(featuresCol="vector", weightCol="n_games", predictionCol="centre", solver="row", **settings)
         return k_means.fit(merged)
 
-    starts = run_together(vectors.games.sparkSession, [partial(start, number) for number in range(n_starts)])
+    spark = vectors.games.sparkSession
+    n_copies = MAX_CACHED_VECTORS_PER_CORE * spark.sparkContext.defaultParallelism // vectors.vocabulary.n_games
+    starts = run_together(spark, [partial(start, number) for number in range(n_starts)], max(1, n_copies))
     best = min(starts, key=lambda model: model.summary.trainingCost)
 
     by_size = Window.orderBy(F.desc("n_games"), "first_appid")

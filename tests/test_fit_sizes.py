@@ -3,6 +3,7 @@
 from launchcast.learning import batches, clusters, terms
 from launchcast.learning.terms import TagVectors, WordCounts, tagged_games
 from launchcast.sources.tables import small_table
+from tests.support import assert_same_rows
 
 
 def test_tasks_grow_before_there_are_more_of_them():
@@ -19,3 +20,23 @@ def test_clusters_and_topics_are_fitted_on_few_large_tasks(spark, monkeypatch):
     vectors, words = TagVectors.fit(tagged_games(games)), WordCounts.fit(games, small_table(spark, [], "word string"))
     stored = vectors.games, clusters._merged_vectors(vectors), words.games
     assert [frame.rdd.getNumPartitions() for frame in stored] == [32] * 3
+
+
+def test_fewer_starts_run_together_when_their_copies_would_not_fit_in_memory(spark, monkeypatch):
+    rows = [(n, [f"tag{n % 7}", f"tag{n % 5}"]) for n in range(20 * spark.sparkContext.defaultParallelism)]
+    vectors = TagVectors.fit(tagged_games(small_table(spark, rows, "appid bigint, store_user_tags array<string>")))
+    expected = clusters.cluster_games(vectors, n_starts=4).toArrow()
+    running, at_once, fit = [], [], clusters.KMeans.fit
+
+    def watched(k_means, merged):
+        running.append(k_means)
+        at_once.append(len(running))
+        try:
+            return fit(k_means, merged)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(clusters.KMeans, "fit", watched)
+    monkeypatch.setattr(clusters, "MAX_CACHED_VECTORS_PER_CORE", 40)
+    assert_same_rows(clusters.cluster_games(vectors, n_starts=4), expected)
+    assert len(at_once) == 4 and max(at_once) <= 2
