@@ -44,7 +44,7 @@ class TopicModel:
         """Learn the topics from all games in every pass."""
         weights = np.random.default_rng(seed).gamma(100, 0.01, (n_topics, len(words.terms)))
         for _ in range(n_passes if words.terms else 0):
-            counts = sum_over_rows(words.games, partial(_expected_counts, affinity=_affinity(weights)))
+            counts = sum_over_rows(words.games, partial(_expected_counts, affinity=_affinity(weights)), weights.size)
             weights = 1 / n_topics + counts.reshape(weights.shape)
         return cls(words.terms, weights)
 
