@@ -89,6 +89,8 @@ def test_the_typical_values_are_computed_once_for_both_splits(spark, tiny_dir, o
     earlier, calls, typical_values = registry.load(), [], releases.features.typical_values
     monkeypatch.setattr(releases, "saved_models", lambda *_: earlier.models)
     monkeypatch.setattr(releases.features, "typical_values", lambda table: calls.append(1) or typical_values(table))
+    offered, publish = [], versions.Releases.publish
+    monkeypatch.setattr(versions.Releases, "publish", lambda self, new: offered.append(new) or publish(self, new))
     releases.verdict_stability(spark, tiny_dir, str(tmp_path))
     assert len(calls) == 1
-    assert [registry.load(number).defaults for number in (3, 4)] == [earlier.defaults] * 2
+    assert [release.defaults for release in offered] == [earlier.defaults] * 2
