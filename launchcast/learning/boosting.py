@@ -47,6 +47,9 @@ ROWS_WORTH_A_TASK = 4000
 # Beside tasks of this size, a second stage in each pass costs little.
 ROWS_WORTH_A_SHUFFLE = 50_000
 
+# Sums that are few in one round still add up over a fit. Beyond this many in all, they are shuffled.
+MAX_SUMS_TO_DRIVER_PER_FIT = 4_000_000
+
 # Each guess adds as many sums to a pass as another model would.
 GUESSED_ROOTS = 16
 MAX_GUESSING_MODELS = 12
@@ -112,7 +115,8 @@ def fit_boosted_models(
     n_rows, n_cuts = sum(training.size for training in trainings), sum(len(cut_map.bin) for cut_map in maps)
     n_tasks = tasks_for_cluster(spark, n_rows, ROWS_WORTH_A_TASK)
     n_sums = n_tasks * n_cuts * sum(2 ** (model.settings.max_depth - 1) + n_guesses for model in models)
-    is_shuffled = n_tasks > 1 and (n_sums > MAX_NUMBERS_TO_DRIVER or n_rows > n_tasks * ROWS_WORTH_A_SHUFFLE)
+    are_many = n_sums > MAX_NUMBERS_TO_DRIVER or n_sums * n_rounds > MAX_SUMS_TO_DRIVER_PER_FIT
+    is_shuffled = n_tasks > 1 and (are_many or n_rows > n_tasks * ROWS_WORTH_A_SHUFFLE)
     add_up, choose_cuts = ship_once(spark, _add_up), ship_once(spark, _choose_cuts)
 
     def run_pass(state: RDD, tree_round: int, level: int, offers: list, summed: list) -> dict[int, list[_Level]]:

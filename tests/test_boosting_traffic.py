@@ -32,3 +32,27 @@ def test_many_tasks_send_less_than_one_and_give_the_same_trees(spark, monkeypatc
     found, from_many_tasks = fit()
     np.testing.assert_equal(found, expected)
     assert from_many_tasks < from_one_task / 2
+
+
+@pytest.mark.parametrize(
+    ("n_sets", "n_models"),
+    [
+        pytest.param(4, 1, id="years"),
+    ],
+)
+def test_many_rounds_of_few_sums_stay_on_the_executors(spark, monkeypatch, n_sets, n_models):
+    trainings = random_trainings(spark, 800, n_sets)
+    finely_cut = replace(trainings[0].preprocessing, cut_points=[np.linspace(-2, 2, 31).tolist()] * 9)
+    trainings = [replace(training, preprocessing=finely_cut) for training in trainings]
+    feature_sets, collect = [finely_cut.features[n:] for n in range(n_models)], RDD.collect
+
+    def fit(n_tasks: int) -> tuple[list, int]:
+        received = []
+        monkeypatch.setattr(boosting, "tasks_for_cluster", lambda *_: n_tasks)
+        monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+        fitted = fit_boosted_models(trainings, [BoostedSettings(n_rounds=26)] * n_models, feature_sets=feature_sets)
+        return [vars(classifier.trees) for own in fitted for classifier in own], len(pickle.dumps(received))
+
+    (expected, from_one_task), (found, from_many_tasks) = fit(1), fit(8)
+    np.testing.assert_equal(found, expected)
+    assert from_many_tasks < from_one_task / 2
