@@ -38,6 +38,7 @@ def test_many_tasks_send_less_than_one_and_give_the_same_trees(spark, monkeypatc
     ("n_sets", "n_models"),
     [
         pytest.param(4, 1, id="years"),
+        pytest.param(1, 4, id="variants"),
     ],
 )
 def test_many_rounds_of_few_sums_stay_on_the_executors(spark, monkeypatch, n_sets, n_models):
