@@ -231,8 +231,9 @@ def _draw_samples(batch: _Batch, appids: np.ndarray) -> Iterator[_Sample]:
     step = PATHS_PER_STEP // len(trees)
     for first in range(0, len(appids), step):
         copies = bootstrap_copies(uniform_draws(appids[first : first + step], trees, batch.seed))
-        tree, game = np.nonzero(copies)
-        yield _Sample(tree.copy(), game + first, copies[tree, game] + _ONE_GAME)
+        drawn = np.flatnonzero(copies > 0)
+        tree = drawn // copies.shape[1]
+        yield _Sample(tree, drawn - tree * copies.shape[1] + first, copies.take(drawn) + _ONE_GAME)
 
 
 def _histograms(batch: _Batch, samples: Sequence[_Sample], places: Sequence[np.ndarray], games: _Games) -> np.ndarray:

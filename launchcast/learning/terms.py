@@ -105,20 +105,12 @@ def described_games(tagged: DataFrame) -> DataFrame:
 
 def frequent_words(described: DataFrame, stop_words: DataFrame, size: int = WORD_VOCABULARY_SIZE) -> list[str]:
     """The ``size`` most frequent words of the descriptions that are not in the column ``word`` of ``stop_words``."""
-    frequent = (
-        described.select(F.explode(letter_words(F.col("short_description"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .join(stop_words, "word", "left_anti")
-        .orderBy(F.desc("count"), "word")
-    )
-    return [row.word for row in frequent.take(size)]
+    return _most_frequent(_with_words(described), stop_words, size)
 
 
 def with_word_counts(games: DataFrame, words: Sequence[str]) -> DataFrame:
     """Add the ``counts`` of ``words`` in each description, as a list of ``(position, value)``."""
-    terms = letter_words(F.coalesce("short_description", F.lit("")))
-    return _with_counts(games.withColumn("terms", terms), words).withColumn("counts", sparse_entries("counts"))
+    return _with_counts(_with_words(games), words).withColumn("counts", sparse_entries("counts"))
 
 
 def word_occurrences(described: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -137,13 +129,28 @@ class WordCounts:
 
     @classmethod
     def fit(cls, tagged: DataFrame, stop_words: DataFrame, size: int = WORD_VOCABULARY_SIZE) -> Self:
-        """Count the :func:`frequent_words`."""
-        described = described_games(tagged)
-        terms = frequent_words(described, stop_words, size)
-        counts = with_word_counts(described, terms).select("appid", "counts")
+        """Count the :func:`frequent_words`. Each description is cut into words once."""
+        described = materialize(_with_words(tagged.where(is_described())).select("appid", "terms"))
+        terms = _most_frequent(described, stop_words, size)
+        counts = _with_counts(described, terms).select("appid", sparse_entries("counts").alias("counts"))
         return cls(pin_layout(counts, tasks_for_fit(described.count(), TEXTS_WORTH_A_TASK)), terms)
 
 
+def _with_words(games: DataFrame) -> DataFrame:
+    return games.withColumn("terms", letter_words(F.coalesce("short_description", F.lit(""))))
+
+
+def _most_frequent(games: DataFrame, stop_words: DataFrame, size: int) -> list[str]:
+    frequent = (
+        games.select(F.explode("terms").alias("word"))
+        .groupBy("word")
+        .count()
+        .join(stop_words, "word", "left_anti")
+        .orderBy(F.desc("count"), "word")
+    )
+    return [row.word for row in frequent.take(size)]
+
+
 def _with_counts(games: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     # MLlib refuses an empty vocabulary. No term holds a space, so the stand-in counts nothing.
     counter = CountVectorizerModel.from_vocabulary(list(vocabulary) or [" "], inputCol="terms", outputCol="counts")

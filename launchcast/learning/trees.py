@@ -57,14 +57,18 @@ class Trees:
 
     def descend(self, tree: np.ndarray, bins: np.ndarray, game: np.ndarray, depth: int) -> np.ndarray:
         """The node at ``depth`` that each ``game`` (a row of ``bins``) reaches in each ``tree``; the two broadcast."""
-        features, cuts, cells = self.feature.ravel(), self.cut.ravel(), bins.ravel()
-        tree_start, game_start = tree * self.cut.shape[1], game * bins.shape[1]
-        node = np.ones(np.broadcast_shapes(tree.shape, game.shape), np.intp)
-        for _ in range(depth):
-            here = tree_start + node
-            node += node
-            node += cells.take(game_start + features.take(here)) > cuts.take(here)
-        return node
+        cells, game_start = bins.ravel(), game * bins.shape[1]
+        # A level's nodes are numbered through all trees, so a step down is one doubling in place.
+        place = np.broadcast_to(tree, np.broadcast_shapes(tree.shape, game.shape)).astype(np.intp, order="C")
+        cell = np.empty_like(place)
+        for level in range(depth):
+            nodes = slice(2**level, 2 << level)
+            np.add(game_start, self.feature[:, nodes].take(place), out=cell)
+            goes_right = cells.take(cell) > self.cut[:, nodes].take(place)
+            place += place
+            place += goes_right
+        place -= (tree - 1) << depth
+        return place
 
 
 @dataclass(frozen=True)
