@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcast.concurrency import run_together
 from launchcast.learning.models import BOOSTED
 from launchcast.learning.versions import Release, Releases
 from launchcast.operators import features, scenarios
@@ -84,6 +85,11 @@ def as_stored(workspace: Workspace, data_dir: str, typical: dict[str, float] | N
 
     The ``typical`` values of the stored features are computed unless they are given.
     """
-    models = saved_models(workspace, data_dir)
-    defaults = models[0].preprocessing.fills | (typical or features.typical_values(workspace.read(FEATURES)))
-    return Release(models, defaults, workspace.read(SPLIT))
+
+    def find_typical() -> dict[str, float]:
+        return typical or features.typical_values(workspace.read(FEATURES))
+
+    modelling_table(workspace, data_dir)
+    # Both need only the stored features, and a fit leaves cores idle between its passes.
+    models, defaults = run_together(workspace.spark, [lambda: saved_models(workspace, data_dir), find_typical])
+    return Release(models, models[0].preprocessing.fills | defaults, workspace.read(SPLIT))
