@@ -10,6 +10,7 @@ from launchcast.learning import clusters
 from launchcast.learning.placement import Landscape
 from launchcast.learning.structure import DEFAULT_MAP, SOURCE_COLUMNS, find_structure
 from launchcast.learning.terms import tagged_games
+from launchcast.operators.records import join_games
 from launchcast.plans.cleaning.jobs import CATALOG, stored_catalog
 from launchcast.plans.inputs import load_catalog, word_list_locations
 from launchcast.sources.storage import materialize
@@ -35,7 +36,7 @@ def discover_structure(
     workspace.write(STRUCTURE_SETTINGS, small_table(spark, [(map_kind,)], "map_kind string"))
     workspace.report(
         {
-            TOP_TAGS: partial(clusters.top_tags, found.tagged.join(structure, "appid")),
+            TOP_TAGS: partial(clusters.top_tags, join_games(found.tagged, structure)),
             TOP_TERMS: partial(found.topics.top_terms, spark),
             TOPIC_PROFILE: partial(clusters.topic_profile, structure),
         }
@@ -87,7 +88,7 @@ def structured_games(workspace: Workspace, data_dir: str) -> DataFrame:
     """Every row of the stored structure, with the game's ``name``, label and tag ``terms`` from the catalog."""
     catalog = stored_catalog(workspace, data_dir, "name", "is_successful", "store_user_tags")
     facts = catalog.withColumn("terms", tag_terms(F.col("store_user_tags"))).drop("store_user_tags")
-    return workspace.read(STRUCTURE).join(facts, "appid", "left")
+    return join_games(workspace.read(STRUCTURE), facts, "left")
 
 
 def stored_structure(workspace: Workspace, data_dir: str, catalog: DataFrame, map_kind: str = DEFAULT_MAP) -> DataFrame:

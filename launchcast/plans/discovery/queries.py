@@ -12,6 +12,7 @@ from launchcast.learning import clusters, layout, projection, structure, terms
 from launchcast.learning.neighbors import BLOCK_SIZE, N_NEIGHBORS, TARGET_RECALL, NeighborGraph
 from launchcast.learning.terms import TagVectors, TagVocabulary, WordCounts
 from launchcast.learning.topics import TopicModel
+from launchcast.operators.records import join_games
 from launchcast.plans.discovery.jobs import STRUCTURE, structured_games
 from launchcast.plans.inputs import load_catalog
 from launchcast.sources.storage import materialize
@@ -84,7 +85,7 @@ def cluster_top_tags(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def cluster_topic_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which description topics go with which tag clusters."""
     fits = [partial(query, spark, data_dir) for query in (tag_clusters, description_topics)]
-    games = _stored(spark, data_dir, out_dir) or DataFrame.join(*run_together(spark, fits), "appid")
+    games = _stored(spark, data_dir, out_dir) or join_games(*run_together(spark, fits))
     return clusters.topic_profile(games)
 
 
@@ -104,7 +105,7 @@ def game_landscape(
     if stored := _stored(spark, data_dir, out_dir):
         return clusters.landscape(stored)
     tagged = _tagged(spark, data_dir, "name", "is_successful")
-    return clusters.landscape(tagged.join(structure.place_games(tagged, map_kind), "appid"))
+    return clusters.landscape(join_games(tagged, structure.place_games(tagged, map_kind)))
 
 
 def _stored(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame | None:
@@ -117,7 +118,7 @@ def _tagged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _clustered(tagged: DataFrame) -> DataFrame:
-    return tagged.join(clusters.cluster_games(TagVectors.fit(tagged)).select("appid", "cluster_id"), "appid")
+    return join_games(tagged, clusters.cluster_games(TagVectors.fit(tagged)).select("appid", "cluster_id"))
 
 
 def _with_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
